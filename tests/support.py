@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark.sources.files import Files
 from tidemark.sources.schemas import INPUT_TABLES, SECTIONS
 
 # Results that are differences of nearly equal numbers are compared with an absolute margin too.
-_NEAR_ZERO_COLUMNS = ("correlation", "growth_rate", "change", "slope", "intercept", "r_squared")
+_NEAR_ZERO_COLUMNS = ("correlation", "growth_rate", "change", "slope", "intercept", "r_squared", "mean_return")
+
+
+class Stop(Exception):
+    """Stands for the process dying."""
+
+
+@contextmanager
+def stop_at_move(moves: int) -> Iterator[None]:
+    """Let that many file moves of commits succeed, and stop at the next."""
+    move, counter = Files.move, itertools.count()
+
+    def move_or_stop(files: Files, source: str, target: str) -> None:
+        if next(counter) >= moves:
+            raise Stop
+        move(files, source, target)
+
+    with mock.patch.object(Files, "move", move_or_stop):
+        yield
 
 
 def sample_data(scale: str) -> str:
@@ -91,6 +114,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert _agree(name, one, other), f"{name}: {found} != {wanted}"
 
 
+def near(value: object, share: float) -> object:
+    """What equals a float within ``share`` of it, and any other value exactly."""
+    return pytest.approx(value, rel=share, abs=0) if isinstance(value, float) else value
+
+
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import shuffle_partitions
 
-_MAX_BANDS = 4_096
+# Bands are hashed to tasks. Several per task keep the tasks even.
+_BANDS_PER_TASK, _MAX_BANDS = 8, 4_096
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -57,7 +58,7 @@ def rank_and_share(rows: DataFrame, group: str, value: str, salt_by: str) -> Dat
     within its band plus the number of rows in higher bands. A value that is itself a cut has a band of its own, in
     which all rows tie and can be dealt out freely, so a mass of equal values is split too.
     """
-    bands = min(shuffle_partitions(rows.sparkSession), _MAX_BANDS)
+    bands = min(_BANDS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BANDS)
     cuts = sorted(set(rows.approxQuantile(value, [at / bands for at in range(bands)], 0.25 / bands))) or [0.0]
     edges = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
     banded = Bucketizer(splits=edges, inputCol=value, outputCol="_band").transform(rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -38,8 +40,17 @@ def export(rows: DataFrame, path: str, file_format: str) -> DataFrame:
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Rebuild a Parquet table, leaving nothing of an earlier build, and read it back."""
-    return export(rows, path, "parquet")
+    """Rebuild a Parquet table, leaving nothing of an earlier build, and read it back.
+
+    Spark cannot store columns whose names differ only in case, as those of two coins may. In the files, all but the
+    first of them get a number.
+    """
+    seen: Counter[str] = Counter()
+    stored_names = []
+    for name in rows.columns:
+        seen[name.lower()] += 1
+        stored_names.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
+    return export(rows.toDF(*stored_names), path, "parquet").toDF(*rows.columns)
 
 
 def save_view(rows: DataFrame, name: str) -> DataFrame:
