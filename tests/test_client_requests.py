@@ -4,8 +4,6 @@ import json
 from collections import defaultdict
 from datetime import date
 
-import pytest
-
 from tests.support import near, tuples
 from tidemark.metrics import Market, query_metrics
 from tidemark.plans.client_requests import metric_requests_answer

@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.support import frame, near, sorted_tuples, tuples
 from tidemark.metrics import COIN_METRICS, MARKET_METRICS, Basis, Fill, Market, TimeRange, coin_metrics, query_metrics
-from tidemark.operators.panels import time_spine
+from tidemark.operators.calendars import time_spine
 from tidemark.plans.coin_reports import moving_average_daily
 from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import ORDERED_COINS

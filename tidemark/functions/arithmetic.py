@@ -27,8 +27,9 @@ def is_nonzero(value: Column) -> Column:
 
 
 def finite(value: Column) -> Column:
-    """The value, with NaN and the infinities turned to null."""
-    return F.when(F.abs(value) < math.inf, value)
+    """The value, with NaN and the infinities turned to null. It is evaluated only once."""
+    # The remainder of a finite number by infinity is that number, and of any other NaN.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def leading_bits(value: Column, bits: int) -> Column:

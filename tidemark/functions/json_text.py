@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
 from tidemark.functions.arithmetic import finite
 
@@ -15,7 +16,7 @@ _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
 
-_PathTree = dict[str, "_PathTree"]
+_PathTree = dict[str, "_PathTree | DataType"]
 
 
 def json_double(text: Column) -> Column:
@@ -23,11 +24,6 @@ def json_double(text: Column) -> Column:
     return finite(F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
 
 
-def json_int(text: Column) -> Column:
-    """A JSON number, bare or quoted, as the nearest integer (half to even); null beyond 32 bits."""
-    return F.rint(json_double(text)).try_cast("int")
-
-
 def json_points(text: Column) -> Column:
     """A JSON array of number lists as ``array<array<double>>``; null unless the text is a valid JSON array.
 
@@ -38,62 +34,78 @@ def json_points(text: Column) -> Column:
 
 
 class JsonReader:
-    """Reads dotted, case-sensitive paths out of one JSON text column, with a single parse per row.
+    """Reads dotted, case-sensitive paths out of one JSON text column, with a single parse for every regular row.
 
-    Call ``parse`` on the DataFrame first; the other members are columns over its result.
+    Name each path under the way it will be read: as ``texts``, as ``numbers``, or as ``objects`` with free keys. Call
+    ``parse`` on the DataFrame first; the other members are columns over its result.
     """
 
-    def __init__(self, column: str, paths: Iterable[str], leaf_type: DataType | None = None) -> None:
-        self._column = column
-        self._parsed = f"_parsed_{column}"
-        self._leaf_type = leaf_type or StringType()
-        self._tree = _path_tree(paths)
+    def __init__(
+        self, column: str, texts: Iterable[str] = (), numbers: Iterable[str] = (), objects: Iterable[str] = ()
+    ) -> None:
+        self._column, self._parsed, self._reread = column, f"_parsed_{column}", f"_reread_{column}"
+        self._leaves = {
+            **dict.fromkeys(numbers, DoubleType()),
+            **dict.fromkeys(texts, StringType()),
+            **dict.fromkeys(objects, MapType(StringType(), StringType())),
+        }
+        self._tree = _path_tree(self._leaves)
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with one more, hidden column that holds the parsed text."""
+        """``rows`` with hidden columns that hold the parsed text."""
         # Spark stops reading after the first complete value. The frame makes trailing text an error.
         framed = F.concat(F.lit('{"doc":'), F.col(self._column), F.lit(',"ended":true}'))
-        schema = StructType().add("doc", self._type(self._tree)).add("ended", BooleanType()).add("complaint", "string")
+        attempt = F.from_json(framed, _frame_type(self._tree), _STRICT).cast(_frame_type(self._tree, numbered=True))
         # Behind a generator, the parse is not copied into the filters that follow.
-        attempts = rows.withColumn(self._parsed, F.explode(F.array(F.from_json(framed, schema, _STRICT))))
-        attempt = F.col(self._parsed)
+        parsed = rows.withColumn(self._parsed, F.explode(F.array(attempt)))
         # A complaint is either a syntax error or just a member of an unexpected kind; only those rows are read again.
-        well_formed = F.when(attempt["complaint"].isNull(), True).otherwise(F.try_parse_json(framed).isNotNull())
-        document = attempt["doc"].cast(self._type(self._tree, numbered=True))
-        return attempts.withColumn(self._parsed, F.when(attempt["ended"] & well_formed, F.array(document)))
+        return parsed.withColumn(self._reread, F.when(self._complaint.isNotNull(), F.try_parse_json(framed)))
 
-    @property
+    @cached_property
     def is_valid(self) -> Column:
         """Whether the text is one complete JSON value."""
-        return F.col(self._parsed).isNotNull()
+        return F.col(self._parsed)["ended"].isNotNull() & (self._complaint.isNull() | F.col(self._reread).isNotNull())
 
     @property
     def is_object(self) -> Column:
         """Whether the text is one complete JSON object."""
-        return F.get(self._parsed, 0).isNotNull()
+        return self.is_valid & F.col(self._parsed)["doc"].isNotNull()
 
     def at(self, path: str) -> Column:
-        """The value at one of the paths: strings unescaped, other values as JSON text, null if absent."""
-        value, tree = F.get(self._parsed, 0), self._tree
+        """The value at a path; null if absent. As text, strings are unescaped and other values stay JSON."""
+        value, tree = F.col(self._parsed)["doc"], self._tree
         for step in path.split("."):
             value, tree = value[f"_{list(tree).index(step)}"], tree[step]
-        return value
+        return F.when(self.is_valid, value)
 
-    def _type(self, tree: _PathTree, numbered: bool = False) -> DataType:
-        """The type that holds ``tree``. Numbered fields keep apart members whose names differ only in case."""
-        if not tree:
-            return self._leaf_type
-        names = [f"_{at}" for at in range(len(tree))] if numbered else list(tree)
-        return StructType([StructField(name, self._type(sub, numbered)) for name, sub in zip(names, tree.values())])
+    def number(self, path: str) -> Column:
+        """The JSON number at a path, bare or quoted, as a finite double. Anything else gives null."""
+        if self._leaves[path] != DoubleType():
+            return json_double(self.at(path))
+        quoted = F.try_variant_get(F.when(self.is_valid, F.col(self._reread)), f"$.doc.{path}", "string")
+        return F.coalesce(finite(self.at(path)), json_double(quoted))
+
+    @property
+    def _complaint(self) -> Column:
+        return F.col(self._parsed)["complaint"]
 
 
-def _path_tree(paths: Iterable[str]) -> _PathTree:
-    paths = list(paths)
+def _path_tree(leaves: Mapping[str, DataType]) -> _PathTree:
     tree: _PathTree = {}
-    for path in paths:
-        if any(other.startswith(path + ".") for other in paths):
+    for path, leaf in leaves.items():
+        if any(other.startswith(path + ".") for other in leaves):
             raise ValueError(f"The JSON path {path!r} cannot be read both whole and in parts.")
-        node = tree
-        for step in path.split("."):
-            node = node.setdefault(step, {})
+        *parents, last = path.split(".")
+        reduce(lambda node, step: node.setdefault(step, {}), parents, tree)[last] = leaf
     return tree
+
+
+def _frame_type(tree: _PathTree, numbered: bool = False) -> StructType:
+    """The type of a framed document. Numbered fields keep apart members whose names differ only in case."""
+
+    def type_of(node: _PathTree | DataType) -> DataType:
+        if isinstance(node, DataType):
+            return node
+        return StructType([StructField(f"_{at}" if numbered else name, type_of(node[name])) for at, name in enumerate(node)])
+
+    return StructType().add("doc", type_of(tree)).add("ended", BooleanType()).add("complaint", StringType())

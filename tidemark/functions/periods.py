@@ -5,10 +5,17 @@ A grain may be given as text or as a column, so that one plan can serve several
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-GRAINS = ("day", "week", "month", "quarter", "year")
+Grain = Column | str
+
+_LENGTHS = {"day": (1, "DAY"), "week": (7, "DAY"), "month": (1, "MONTH"), "quarter": (3, "MONTH"), "year": (12, "MONTH")}
+
+# From the finest to the coarsest.
+GRAINS = tuple(_LENGTHS)
 
 # The grain of a result without a time key. Its only period is null.
 WHOLE_SPAN = "all"
@@ -16,27 +23,32 @@ WHOLE_SPAN = "all"
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-_MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
-_DAYS_IN = {"day": 1, "week": 7}
-
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
-def period_start(day: Column, grain: Column | str) -> Column:
+def period_start(day: Column, grain: Grain) -> Column:
     """The first day of the period that holds ``day``. Weeks start on Monday."""
-    return F.when(F.lit(grain) == "day", day).otherwise(F.call_function("trunc", day, F.lit(grain)))
+    return _per_grain(grain, "date", lambda name: day if name == "day" else F.trunc(day, name))
 
 
-def period_end(start: Column, grain: Column | str) -> Column:
+def period_end(start: Column, grain: Grain) -> Column:
     """The last day of the period that begins on ``start``."""
-    return F.date_add(F.add_months(start, _length(grain, _MONTHS_IN)), _length(grain, _DAYS_IN) - 1)
 
+    def end(name: str) -> Column:
+        count, unit = _LENGTHS[name]
+        return F.date_add(start, count - 1) if unit == "DAY" else F.date_sub(F.add_months(start, count), 1)
 
-def period_starts(start: Column, last_day: Column, grain: Column | str) -> Column:
+    return _per_grain(grain, "date", end)
+
+
+def period_starts(start: Column, last_day: Column, grain: Grain) -> Column:
     """The first days of all periods from the one beginning on ``start`` to the one holding ``last_day``."""
-    step = F.make_interval(months=_length(grain, _MONTHS_IN), days=_length(grain, _DAYS_IN))
-    return F.when(start <= last_day, F.sequence(start, last_day, step))
+
+    def starts(name: str) -> Column:
+        return F.sequence(start, last_day, F.expr("INTERVAL {} {}".format(*_LENGTHS[name])))
+
+    return F.when(start <= last_day, _per_grain(grain, "array<date>", starts))
 
 
 def year_label(day: Column) -> Column:
@@ -83,5 +95,8 @@ def coin_days() -> WindowSpec:
     return Window.partitionBy("asset").orderBy(F.unix_date("date"))
 
 
-def _length(grain: Column | str, lengths: dict[str, int]) -> Column:
-    return F.coalesce(*(F.when(F.lit(grain) == name, length) for name, length in lengths.items()), F.lit(0))
+def _per_grain(grain: Grain, result_type: str, build: Callable[[str], Column]) -> Column:
+    """``build`` of the grain's name, chosen row by row if the grain is a column. Null for the whole span."""
+    if isinstance(grain, str):
+        return F.lit(None).cast(result_type) if grain == WHOLE_SPAN else build(grain)
+    return F.coalesce(*(F.when(grain == name, build(name)) for name in GRAINS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import leading_bits
@@ -40,18 +40,10 @@ def pearson(left: Column, right: Column) -> Column:
     """Correlation over the rows that hold both values; null if there are under two or either side is constant."""
     x, y = F.when(right.isNotNull(), left), F.when(left.isNotNull(), right)
     varies = ~is_constant(x) & ~is_constant(y)
-    return F.when(varies, _normalised(F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)))
+    return F.when(varies, correlation_from(F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)))
 
 
-def pearson_over(left: Column, right: Column, frame: WindowSpec) -> Column:
-    """``pearson`` over a window frame of rows that all hold both values.
-
-    A frame is added up in one go, so a constant side has a deviation of exactly 0 and needs no further test.
-    """
-    covariance = F.covar_pop(left, right).over(frame)
-    return _normalised(covariance, F.stddev_pop(left).over(frame), F.stddev_pop(right).over(frame))
-
-
-def _normalised(covariance: Column, left_deviation: Column, right_deviation: Column) -> Column:
+def correlation_from(covariance: Column, left_deviation: Column, right_deviation: Column) -> Column:
+    """A correlation from its parts, kept between -1 and 1; null if a deviation is 0."""
     ratio = F.try_divide(covariance, left_deviation * right_deviation)
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

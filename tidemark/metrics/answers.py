@@ -6,6 +6,7 @@ and turned to JSON side by side. Every answer equals what ``query_metrics`` give
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import GRAINS, WHOLE_SPAN, period_start
 from tidemark.metrics.definitions import COIN_METRICS, LABEL_DIMENSIONS, MARKET_METRICS, TIME_DIMENSION, CoinMetric
 from tidemark.metrics.market import Market
-from tidemark.metrics.per_coin import Fill, coin_metrics, fill_periods, finish_metrics, flag_dated, tally_periods
+from tidemark.metrics.per_coin import Fill, Measuring, coin_metrics, is_dated
 from tidemark.metrics.query import TIME_GRAINS
 from tidemark.operators.keyed import salted_join, spread_by
+from tidemark.operators.panels import with_rows_of
 
 _SOURCES = COIN_METRICS | {name: metric.source for name, metric in MARKET_METRICS.items()}
 
@@ -62,7 +64,6 @@ def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
 
     # At most every metric at every grain.
     in_use = asked.select("grain", "metric").distinct().collect()
-    grains = sorted({row.grain for row in in_use}) or [WHOLE_SPAN]
     of_market = [row for row in in_use if row.metric in MARKET_METRICS]
     of_coins = sorted({row.metric for row in in_use if row.metric in COIN_METRICS})
     parts = [_coin_cells(asked, market, of_coins)]
@@ -70,10 +71,11 @@ def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
         market_grains, names = (sorted(set(column)) for column in zip(*of_market))
         parts.append(_market_cells(asked, market, names, market_grains))
 
-    cells = spread_by(reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts), "request_id")
+    cells = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     by_label = F.map_from_entries(F.collect_list(F.struct("label", "cell")))
-    rows = cells.groupBy("request_id", *_ROW_KEY).agg(by_label.alias("cells")).join(requests, "request_id")
-    return _sorted_json(flag_dated(rows, market, grains).where(F.col("is_dated") | F.col("is_cumulative")))
+    rows = spread_by(cells, "request_id").groupBy("request_id", *_ROW_KEY).agg(by_label.alias("cells"))
+    rows = rows.join(_layouts(requests), "request_id")
+    return _as_json(_sorted_and_limited(rows.where(F.col("is_cumulative") | is_dated(market.calendar, F.col("grain")))))
 
 
 def _market_cells(asked: DataFrame, market: Market, names: Sequence[str], grains: Sequence[str]) -> DataFrame:
@@ -91,12 +93,11 @@ def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataF
     metrics = [COIN_METRICS[name] for name in names]
     asked = asked.where(F.col("asset").isNotNull())
     shapes = ["asset", *_SHAPE]
-    series = [*shapes, *LABEL_DIMENSIONS]
+    measuring = Measuring(metrics, [*shapes, *LABEL_DIMENSIONS], F.col("grain"))
 
-    daily = market.dated_rows().select("asset", "date", "price", "market_cap", *LABEL_DIMENSIONS)
-    rows = spread_by(asked.select(*shapes).distinct(), "asset").join(daily, "asset", "left")
+    rows = with_rows_of(spread_by(asked.select(*shapes).distinct(), "asset"), market.dated_rows())
     rows = rows.withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in LABEL_DIMENSIONS})
-    values = finish_metrics(fill_periods(tally_periods(rows, series, metrics), series, *market.ends()), series, metrics)
+    values = measuring.finish(measuring.tally(rows), market.ends())
     is_split = F.array_contains(F.array(*_SHAPE[1:]), True)
     values = values.where(~is_split | (F.col("days") > 0))
 
@@ -105,35 +106,57 @@ def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataF
     return joined.select("request_id", "label", *_ROW_KEY, _cell(chosen).alias("cell"))
 
 
-def _sorted_json(rows: DataFrame) -> DataFrame:
-    def dimension_cell(name: Column) -> Column:
-        day = period_start(F.col("period"), _grain_of(name)).cast("string")
-        return _cell(text=F.coalesce(day, *(F.when(name == label, F.col(label)) for label in LABEL_DIMENSIONS)))
+def _layouts(requests: DataFrame) -> DataFrame:
+    """Each request's ``columns`` and ``sort_keys``, worked out once instead of for every row of its answer."""
+
+    def column(name: Column) -> Column:
+        return F.struct(name.alias("name"), _grain_of(name).alias("grain"))
 
     def sort_key(key: Column) -> Column:
-        """A value that sorts ascending the way ``key`` asks for, with nulls last."""
-        descending, name = key.startswith("-"), F.regexp_replace(key, r"\A-", "")
-        cell = F.when(name == TIME_DIMENSION, dimension_cell(name)).otherwise(F.try_element_at("cells", name))
-        number, digits = cell["number"], F.hex(cell["text"])
+        return column(F.regexp_replace(key, r"\A-", "")).withField("descending", key.startswith("-"))
+
+    names = F.concat(F.array_distinct("group_by"), F.col("wanted.label"))
+    sortable = F.array_append(names, TIME_DIMENSION)
+    sort_keys = F.filter(F.transform("order_by", sort_key), lambda key: F.array_contains(sortable, key["name"]))
+    layout = {"columns": F.transform(names, column), "sort_keys": sort_keys}
+    return requests.withColumns(layout).select("request_id", "grain", "is_cumulative", "row_limit", *layout)
+
+
+def _sorted_and_limited(rows: DataFrame) -> DataFrame:
+    def ascending(key: Column) -> Column:
+        """A value whose plain order is the one that ``key`` asks for, with nulls last."""
+        number, digits = F.coalesce(F.unix_date(_date_in(key)), _number_in(key)), F.hex(_text_in(key))
         # Complemented digits reverse the order of texts, and a mark above all digits puts a prefix after the whole.
         reversed_digits = F.concat(F.translate(digits, _HEX_DIGITS, _HEX_DIGITS[::-1]), F.lit("G"))
         return F.struct(
-            number.isNull() & digits.isNull(),
-            F.when(descending, -number).otherwise(number),
-            F.when(descending, reversed_digits).otherwise(digits),
+            F.coalesce(number * F.when(key["descending"], -1).otherwise(1), F.lit(math.inf)),
+            F.coalesce(F.when(key["descending"], reversed_digits).otherwise(digits), F.lit("H")),
         )
 
-    def json_value(name: Column) -> Column:
-        cell = F.try_element_at("cells", name)
-        return F.coalesce(cell["number"].cast("variant"), cell["text"].cast("variant"))
-
-    dimensions = F.array_distinct("group_by")
-    rows = rows.withColumn("cells", F.map_concat(F.map_from_arrays(dimensions, F.transform(dimensions, dimension_cell)), "cells"))
-    in_order = Window.partitionBy("request_id").orderBy(F.transform("order_by", sort_key), *map(F.asc_nulls_last, _ROW_KEY))
-    numbered = rows.withColumn("row_no", F.row_number().over(in_order))
-    kept = numbered.where(F.col("row_limit").isNull() | (F.col("row_no") <= F.col("row_limit")))
-    names = F.concat(dimensions, F.col("wanted.label"))
-    return kept.select("request_id", "row_no", F.to_json(F.map_from_arrays(names, F.transform(names, json_value))).alias("row"))
+    order = [F.transform("sort_keys", ascending), *map(F.asc_nulls_last, _ROW_KEY)]
+    numbered = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
+    return numbered.where(F.col("row_limit").isNull() | (F.col("row_no") <= F.col("row_limit")))
+
+
+def _as_json(rows: DataFrame) -> DataFrame:
+    def value(column: Column) -> Column:
+        return F.coalesce(*(read(column).cast("variant") for read in (_number_in, _date_in, _text_in)))
+
+    row = F.to_json(F.map_from_arrays("columns.name", F.transform("columns", value)))
+    return rows.select("request_id", "row_no", row.alias("row"))
+
+
+def _number_in(column: Column) -> Column:
+    return F.try_element_at("cells", column["name"])["number"]
+
+
+def _date_in(column: Column) -> Column:
+    return period_start(F.col("period"), column["grain"])
+
+
+def _text_in(column: Column) -> Column:
+    labels = (F.when(column["name"] == label, F.col(label)) for label in LABEL_DIMENSIONS)
+    return F.coalesce(F.try_element_at("cells", column["name"])["text"], *labels)
 
 
 def _cell(number: Column | None = None, text: Column | None = None) -> Column:

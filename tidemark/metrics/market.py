@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.panels import SPINE_DAYS_AHEAD, SPINE_DAYS_BACK, anchor_dates, anchor_of, on_dates
+from tidemark.operators.calendars import SPINE_DAYS_AHEAD, SPINE_DAYS_BACK, Calendar, anchor_of
 from tidemark.sources.inputs import read_panel, read_table
 
 
@@ -38,24 +38,30 @@ class TimeRange:
     def last_day(self) -> Column:
         return F.lit(self.end).cast("date")
 
+    def not_before_start(self, day: Column) -> Column:
+        return day if self.start is None else F.greatest(day, self.first_day)
+
+    def not_after_end(self, day: Column) -> Column:
+        return day if self.end is None else F.least(day, self.last_day)
+
 
 @dataclass(frozen=True)
 class Market:
-    """``panel`` has one row per ``asset`` and ``date``; only rows on one of the distinct ``dates`` are measured."""
+    """``panel`` has one row per ``asset`` and ``date``; only rows on the ``calendar`` are measured."""
 
     panel: DataFrame
     universe: DataFrame
-    dates: DataFrame
+    calendar: Calendar
 
     @classmethod
     def anchored(cls, panel: DataFrame, universe: DataFrame, anchor: str | None = None) -> Market:
         """The market on the dates of one coin, by default the first of the universe."""
-        return cls(panel, universe, anchor_dates(panel, anchor_of(universe) if anchor is None else anchor))
+        return cls(panel, universe, Calendar.of_anchor(panel, anchor_of(universe) if anchor is None else anchor))
 
     @classmethod
     def on_all_dates(cls, panel: DataFrame, universe: DataFrame) -> Market:
         """The market without an anchor."""
-        return cls(panel, universe, panel.select("date").distinct())
+        return cls(panel, universe, Calendar.of(panel))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Market:
@@ -73,10 +79,9 @@ class Market:
 
     def dated_rows(self) -> DataFrame:
         """The panel rows on the calendar. Unlisted coins are still there: they are cheaper to drop once aggregated."""
-        return on_dates(self.panel, self.dates)
+        return self.panel.where(self.calendar.holds(F.col("date")))
 
     def ends(self, time_range: TimeRange = TimeRange()) -> tuple[Column, Column]:
         """The first and the last day of a time range. The calendar supplies an end that the range leaves open."""
-        own = self.dates.agg(F.array(F.min("date"), F.max("date"))).scalar()
-        first_day = own[0] if time_range.start is None else time_range.first_day
-        return first_day, own[1] if time_range.end is None else time_range.last_day
+        first_day = self.calendar.first_day if time_range.start is None else time_range.first_day
+        return first_day, self.calendar.last_day if time_range.end is None else time_range.last_day

@@ -1,30 +1,37 @@
-"""Per-coin metrics by period, in three steps: tally, fill, finish.
+"""Per-coin metrics by period, in two steps: tally and finish.
 
 Daily rows are touched only by the first step, one aggregation. Cumulative metrics then run over a coin's period
 tallies instead of over a grid of coins and days, and empty periods are generated after the last shuffle.
-
-A *series* is what gets one value per period: a coin at a ``grain``, perhaps split further by symbol or name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import percent_change
-from tidemark.functions.periods import GRAINS, WHOLE_SPAN, period_end, period_start, period_starts
+from tidemark.functions.periods import GRAINS, WHOLE_SPAN, Grain, period_end, period_start
 from tidemark.functions.statistics import variance, volatility
 from tidemark.metrics.definitions import COIN_METRICS, Basis, CoinMetric, Statistic
 from tidemark.metrics.market import Market, TimeRange
+from tidemark.operators.calendars import Calendar, fill_periods
 from tidemark.operators.keyed import spread_by
+from tidemark.operators.panels import with_rows_of
 from tidemark.operators.series import MOVING_AVERAGE_DAYS
 
 # The largest relative error of one floating-point operation.
 _UNIT_ERROR = 2.0**-53
 
+# The day of a period on which each moving average is taken.
+_AVERAGED_ON = {Statistic.OPENING_MOVING_AVERAGE: "opening", Statistic.CLOSING_MOVING_AVERAGE: "closing"}
+
+# What an expanding mean needs of each period: all of its values, and those up to its first day.
+_SUMS = ("sum", "count", "opening_sum", "opening_count")
+
 
 class Fill(Enum):
     """Which coins and periods get a row."""
@@ -55,105 +62,90 @@ def coin_metrics(
     grains = [grains] if isinstance(grains, str) else list(grains)
     if unknown := set(grains) - {*GRAINS, WHOLE_SPAN}:
         raise ValueError(f"Unknown grain {unknown.pop()!r}; choose from {', '.join(GRAINS)}.")
-    series = ["asset", "grain", *dimensions]
-    each_grain = F.explode(F.lit(grains)) if len(grains) > 1 else F.lit(grains[0])
+    if dimensions and fill is not Fill.NONE:
+        raise ValueError("Empty periods can be filled only for whole coins, not by dimension.")
+    grain = grains[0] if len(grains) == 1 else F.col("grain")
+    each_grain = F.lit(grain) if len(grains) == 1 else F.explode(F.lit(grains))
+    measuring = Measuring(metrics, ["asset", "grain", *dimensions], grain, time_range, basis)
 
-    rows = market.dated_rows().select("asset", "date", *dimensions, *sorted({metric.figure for metric in metrics}))
+    rows = market.dated_rows()
     if "day" in grains:
         # Days cannot be pre-aggregated, so they are shuffled once, by coin, for all steps together.
         rows = spread_by(rows, "asset")
-    tallies = tally_periods(rows.withColumn("grain", each_grain), series, metrics, time_range, basis)
-
     if fill is Fill.NONE:
-        return finish_metrics(tallies.join(market.universe, "asset"), series, metrics, basis).where("days > 0")
-    if len(grains) > 1:
-        listed = market.universe.withColumn("grain", each_grain).join(tallies, ["asset", "grain"], "left")
-    else:
-        listed = market.universe.join(tallies, "asset", "left").withColumn("grain", each_grain)
-    filled = fill_periods(listed, series, *market.ends(time_range), carried=["ordinal"])
-    result = finish_metrics(filled, series, metrics, basis)
-    return result if fill is Fill.SPAN else flag_dated(result, market, grains).where("is_dated").drop("is_dated")
-
+        tallies = measuring.tally(rows.withColumn("grain", each_grain))
+        return measuring.finish(tallies.join(market.universe, "asset")).where("days > 0")
 
-def tally_periods(
-    rows: DataFrame,
-    series: Sequence[str],
-    metrics: Sequence[CoinMetric],
-    time_range: TimeRange = TimeRange(),
-    basis: Basis = Basis.EXPANDING_MEAN,
-) -> DataFrame:
-    """Aggregate daily rows, which carry their ``grain``, to what ``metrics`` need of each series and period.
-
-    Rows before the time range are tallied under its first period, where only cumulative metrics see them.
-    """
-    if time_range.end is not None:
-        rows = rows.where(F.col("date") <= time_range.last_day)
-    if time_range.start is not None and not any(metric.is_cumulative for metric in metrics):
-        rows = rows.where(F.col("date") >= time_range.first_day)
-
-    # For a moving average a row also lends its value to the following days, which makes it an ordinary mean.
-    lends = any(metric.is_moving for metric in metrics)
-    offset = F.explode(F.lit(list(range(MOVING_AVERAGE_DAYS)))) if lends else F.lit(0)
-    rows = rows.withColumn("offset", offset).withColumns(
-        {"day": F.date_add("date", "offset"), "range_start": time_range.first_day, "range_end": time_range.last_day}
-    )
-    rows = rows.withColumn("period", period_start(F.greatest("day", "range_start"), F.col("grain"))).withColumns(
-        {
-            "opening": F.greatest("period", "range_start"),
-            "closing": F.least(period_end(F.col("period"), F.col("grain")), "range_end"),
-            "in_range": (F.col("offset") == 0) & F.coalesce(F.col("date") >= F.col("range_start"), F.lit(True)),
-        }
-    )
-    if lends:
-        rows = rows.where((F.col("offset") == 0) | F.col("day").isin(F.col("opening"), F.col("closing")))
-
-    tallies = {"days": F.count_if(F.col("in_range") & F.col("date").isNotNull())}
-    for metric in metrics:
-        tallies |= _tallies(metric, basis)
-    return rows.groupBy(*series, "period").agg(*(tally.alias(name) for name, tally in tallies.items()))
-
-
-def fill_periods(
-    rows: DataFrame, series: Sequence[str], first_day: Column, last_day: Column, carried: Sequence[str] = ()
-) -> DataFrame:
-    """Give each series exactly the periods from ``first_day`` to ``last_day``, without joining a spine.
-
-    Every row generates the empty periods up to the next one. In those, all columns but the series and ``carried``
-    are null. A series without any data is passed in as one row with a null period.
-    """
-    in_order = Window.partitionBy(*series).orderBy("period")
-    is_first = F.row_number().over(in_order) == 1
-    stretches = rows.withColumns(
-        {
-            "since": F.when(is_first, period_start(first_day, F.col("grain"))).otherwise(F.col("period")),
-            "until": F.least(F.date_sub(F.lead("period").over(in_order), 1), last_day),
-        }
-    )
-    slots = stretches.withColumn("slot", F.explode_outer(period_starts(F.col("since"), F.col("until"), F.col("grain"))))
-    is_own = F.col("slot").eqNullSafe(F.col("period"))
-    values = (F.when(is_own, F.col(name)).alias(name) for name in rows.columns if name not in {*series, *carried, "period"})
-    real = slots.where(F.col("slot").isNotNull() | (F.col("grain") == WHOLE_SPAN))
-    return real.select(*series, *carried, F.col("slot").alias("period"), *values)
-
-
-def finish_metrics(
-    tallies: DataFrame, series: Sequence[str], metrics: Sequence[CoinMetric], basis: Basis = Basis.EXPANDING_MEAN
-) -> DataFrame:
-    """Turn period tallies into metric values."""
-    if basis is Basis.EXPANDING_MEAN:
-        for figure in sorted({metric.figure for metric in metrics if metric.compares_ends}):
-            tallies = _with_expanding_means(tallies, series, figure)
-    values = {metric.name: F.coalesce(_value(metric), F.lit(metric.empty).cast("double")) for metric in metrics}
-    finished = tallies.withColumns({"days": F.zeroifnull("days"), **values})
-    return finished.drop(*(name for name in finished.columns if name.startswith("_")))
-
-
-def flag_dated(rows: DataFrame, market: Market, grains: Sequence[str]) -> DataFrame:
-    """``rows`` with ``is_dated``: whether their period holds a date of the calendar, which bounds the broadcast."""
-    days = market.dates.select(F.explode(F.lit(list(grains))).alias("grain"), "date")
-    periods = days.select("grain", period_start(F.col("date"), F.col("grain")).alias("period")).distinct()
-    flagged = rows.join(F.broadcast(periods.withColumn("is_dated", F.lit(True))), ["grain", "period"], "left")
-    return flagged.withColumn("is_dated", F.col("is_dated").isNotNull() | (F.col("grain") == WHOLE_SPAN))
+    if len(grains) == 1:
+        tallies = measuring.tally(rows.withColumn("grain", each_grain))
+        tallies = with_rows_of(market.universe, tallies).withColumn("grain", each_grain)
+    else:
+        tallies = measuring.tally(with_rows_of(market.universe, rows).withColumn("grain", each_grain), ["ordinal"])
+    result = measuring.finish(tallies, market.ends(time_range), ["ordinal"])
+    return result if fill is Fill.SPAN else result.where(is_dated(market.calendar, grain))
+
+
+def is_dated(calendar: Calendar, grain: Grain) -> Column:
+    """Whether a row's ``period`` holds a date of the calendar. The whole span always counts."""
+    period = F.col("period")
+    return period.isNull() | calendar.holds_any(period, through=period_end(period, grain))
+
+
+@dataclass(frozen=True)
+class Measuring:
+    """The two steps from daily rows to ``metrics``. The ``series`` columns name what gets one value per period."""
+
+    metrics: Sequence[CoinMetric]
+    series: Sequence[str]
+    grain: Grain
+    time_range: TimeRange = TimeRange()
+    basis: Basis = Basis.EXPANDING_MEAN
+
+    def tally(self, rows: DataFrame, constant: Sequence[str] = ()) -> DataFrame:
+        """Aggregate daily rows to what the metrics need of each series and period, keeping its ``constant`` columns.
+
+        Rows before the time range are tallied under its first period, where only cumulative metrics see them.
+        """
+        days, date, day, period = self.time_range, F.col("date"), F.col("day"), F.col("period")
+        if days.end is not None:
+            rows = rows.where(date.isNull() | (date <= days.last_day))
+        is_reported = date.isNotNull() if days.start is None else date >= days.first_day
+        if days.start is not None and not any(metric.is_cumulative for metric in self.metrics):
+            rows = rows.where(date.isNull() | is_reported)
+
+        # For a moving average a row also lends its value to the following days, which makes it an ordinary mean.
+        lends = any(metric.is_moving for metric in self.metrics)
+        rows = rows.withColumn("offset", F.explode(F.lit(list(range(MOVING_AVERAGE_DAYS)))) if lends else F.lit(0))
+        rows = rows.withColumns({"day": F.date_add(date, "offset"), "is_own": F.col("offset") == 0})
+        rows = rows.withColumn("period", period_start(days.not_before_start(day), self.grain)).withColumns(
+            {
+                "opening": days.not_before_start(period),
+                "closing": days.not_after_end(period_end(period, self.grain)),
+                "in_range": F.col("is_own") & is_reported,
+            }
+        )
+        if lends:
+            borrowers = {_AVERAGED_ON[metric.statistic] for metric in self.metrics if metric.is_moving}
+            rows = rows.where(F.col("is_own") | day.isin(*map(F.col, sorted(borrowers))))
+
+        tallies = {"days": F.count_if("in_range")}
+        for metric in self.metrics:
+            tallies |= _tallies(metric, self.basis)
+        return rows.groupBy(*self.series, *constant, "period").agg(*(tally.alias(name) for name, tally in tallies.items()))
+
+    def finish(
+        self, tallies: DataFrame, filled_between: tuple[Column, Column] | None = None, constant: Sequence[str] = ()
+    ) -> DataFrame:
+        """Turn tallies into metric values, if asked also for the empty periods between a first and a last day."""
+        carried = {}
+        if self.basis is Basis.EXPANDING_MEAN:
+            figures = sorted({metric.figure for metric in self.metrics if metric.compares_ends})
+            tallies = _with_expanding_means(tallies, self.series, figures)
+            carried = {f"_{figure}_{end}": f"_{figure}_last" for figure in figures for end in ("first", "last")}
+        if filled_between:
+            tallies = fill_periods(tallies, self.series, self.grain, *filled_between, constant, carried)
+        finished = tallies.withColumns({"days": F.zeroifnull("days")} | {metric.name: _value(metric) for metric in self.metrics})
+        return finished.drop(*(name for name in finished.columns if name.startswith("_")))
 
 
 def _tallies(metric: CoinMetric, basis: Basis) -> dict[str, Column]:
@@ -169,45 +161,38 @@ def _tallies(metric: CoinMetric, basis: Basis) -> dict[str, Column]:
             return {metric.name: variance(value)}
         case Statistic.VOLATILITY:
             return {metric.name: volatility(value)}
-        case Statistic.OPENING_MOVING_AVERAGE:
-            return {metric.name: F.avg(F.when(day == F.col("opening"), figure))}
-        case Statistic.CLOSING_MOVING_AVERAGE:
-            return {metric.name: F.avg(F.when(day == F.col("closing"), figure))}
+    if metric.is_moving:
+        return {metric.name: F.avg(F.when(day == F.col(_AVERAGED_ON[metric.statistic]), figure))}
     if basis is Basis.OBSERVED:
         observed_on = F.when(value.isNotNull(), day)
         return {f"_{metric.figure}_first": F.min_by(value, observed_on), f"_{metric.figure}_last": F.max_by(value, observed_on)}
-    own = F.when(F.col("offset") == 0, figure)
-    by_opening = F.when(F.coalesce(day <= F.col("opening"), F.lit(True)), own)
-    return {
-        f"_{metric.figure}_opening_sum": F.sum(by_opening),
-        f"_{metric.figure}_opening_count": F.count(by_opening),
-        f"_{metric.figure}_sum": F.sum(own),
-        f"_{metric.figure}_count": F.count(own),
-    }
+    own = F.when(F.col("is_own"), figure)
+    by_opening = F.when(day > F.col("opening"), None).otherwise(own)
+    sums = (F.sum(own), F.count(own), F.sum(by_opening), F.count(by_opening))
+    return {f"_{metric.figure}_{name}": tally for name, tally in zip(_SUMS, sums)}
 
 
-def _with_expanding_means(tallies: DataFrame, series: Sequence[str], figure: str) -> DataFrame:
+def _with_expanding_means(tallies: DataFrame, series: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Replace each figure's period sums by its all-time mean on the period's first and last day."""
     earlier = Window.partitionBy(*series).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    totals = {f"_{figure}_earlier_{part}": F.sum(f"_{figure}_{part}").over(earlier) for part in ("sum", "count")}
-
-    def tally(name: str) -> Column:
-        return F.zeroifnull(f"_{figure}_{name}")
-
-    first = F.try_divide(tally("earlier_sum") + tally("opening_sum"), tally("earlier_count") + tally("opening_count"))
-    last = F.try_divide(tally("earlier_sum") + tally("sum"), tally("earlier_count") + tally("count"))
-    # Adding values that equal the mean moves it only by rounding errors, and that is not growth.
-    unchanged = F.abs(last - first) <= (tally("count") + 4) * _UNIT_ERROR * F.abs(first)
-    means = {f"_{figure}_first": first, f"_{figure}_last": F.when(unchanged, first).otherwise(last)}
-    return tallies.withColumns(totals).withColumns(means)
+    totals, means = {}, {}
+    for figure in figures:
+        total, count, opening_total, opening_count = (F.zeroifnull(f"_{figure}_{name}") for name in _SUMS)
+        own_totals = {f"_{figure}_earlier_sum": F.sum(total).over(earlier), f"_{figure}_earlier_count": F.sum(count).over(earlier)}
+        earlier_total, earlier_count = map(F.zeroifnull, own_totals)
+        first = F.try_divide(earlier_total + opening_total, earlier_count + opening_count)
+        last = F.try_divide(earlier_total + total, earlier_count + count)
+        # Adding values that equal the mean moves it only by rounding errors, and that is not growth.
+        unchanged = F.abs(last - first) <= (count + 4) * _UNIT_ERROR * F.abs(first)
+        totals |= own_totals
+        means |= {f"_{figure}_first": first, f"_{figure}_last": F.when(unchanged, first).otherwise(last)}
+    spent = [*totals, *(f"_{figure}_{name}" for figure in figures for name in _SUMS)]
+    return tallies.withColumns(totals).withColumns(means).drop(*spent) if figures else tallies
 
 
 def _value(metric: CoinMetric) -> Column:
-    first, last = F.col(f"_{metric.figure}_first"), F.col(f"_{metric.figure}_last")
-    match metric.statistic:
-        case Statistic.FIRST:
-            return first
-        case Statistic.LAST:
-            return last
-        case Statistic.GROWTH:
-            return percent_change(first, last)
-    return F.col(metric.name)
+    value = F.col(metric.name)
+    if metric.compares_ends:
+        first, last = F.col(f"_{metric.figure}_first"), F.col(f"_{metric.figure}_last")
+        value = {Statistic.FIRST: first, Statistic.LAST: last, Statistic.GROWTH: percent_change(first, last)}[metric.statistic]
+    return value if metric.empty is None else F.coalesce(value, F.lit(metric.empty))

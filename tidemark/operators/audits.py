@@ -47,17 +47,16 @@ def repeated_days(raw: DataFrame) -> DataFrame:
 
 def price_quality(raw: DataFrame) -> DataFrame:
     """Per coin and month, how many rows give a usable price, and what is wrong with the others."""
-    reader = JsonReader(PRICE.column, [PRICE.path])
-    text = reader.at(PRICE.path)
+    reader = JsonReader(PRICE.column, texts=[PRICE.path])
     faults = {
         "missing": F.col(PRICE.column).isNull(),
         "malformed": ~reader.is_valid,
-        "no_price": text.isNull(),
+        "no_price": reader.at(PRICE.path).isNull(),
         "not_numeric": F.col("price").isNull(),
         "not_positive": F.col("price") <= 0,
     }
     first_fault = F.coalesce(*(F.when(found, name) for name, found in faults.items()), F.lit("usable"))
-    classed = reader.parse(raw).withColumn("price", PRICE.convert(text)).withColumn("quality", first_fault)
+    classed = reader.parse(raw).withColumn("price", PRICE.read(reader)).withColumn("quality", first_fault)
     counts = (F.count_if(F.col("quality") == name).alias(name) for name in [*faults, "usable"])
     months = classed.groupBy("asset", F.trunc("date", "month").alias("month_start"))
     return months.agg(F.count("*").alias("row_count"), *counts)

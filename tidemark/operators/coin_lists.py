@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.arrays import first_mentions
 from tidemark.functions.identifiers import asset_of, split_coin_ids
 from tidemark.functions.periods import request_date
+from tidemark.operators.keyed import spread_by
 
 # A download reaches this many days back from the day it runs.
 LOOKBACK_DAYS = 365
@@ -35,7 +36,7 @@ def expected_days(coin_lists: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     """
     runs = coin_lists.select(F.explode(split_coin_ids(F.col("coins"))).alias("coin_id"), "run_date").distinct()
     run_before = F.lag("run_date").over(Window.partitionBy("coin_id").orderBy("run_date"))
-    runs = runs.withColumn("since", F.greatest(F.date_sub("run_date", lookback_days), F.date_add(run_before, 1)))
+    runs = spread_by(runs, "coin_id").withColumn("since", F.greatest(F.date_sub("run_date", lookback_days), F.date_add(run_before, 1)))
     return runs.select("coin_id", F.explode(F.sequence("since", "run_date")).alias("date"))
 
 

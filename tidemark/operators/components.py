@@ -1,27 +1,43 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
-The number of passes grows with the logarithm of the longest chain, and the number of links never grows.
+The number of passes grows with the logarithm of the longest chain, and the number of links never grows. Between
+passes each task also resolves the chains that it holds in full, which usually leaves little to do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.tile_math import star_links
 from tidemark.session import cut_lineage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between a ``node`` and a ``neighbour``: each linked ``node`` with the smallest one it is chained to."""
-    ends = ("node", "neighbour")
-    downhill = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    links = cut_lineage(downhill.where("node != neighbour").distinct())
+    links = _contracted(links.select("node", "neighbour").distinct())
     while not _are_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = _contracted(_small_star(_large_star(links)))
     centres = links.select("neighbour", "neighbour").distinct()
     return links.union(centres).toDF("node", "component")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Equivalent links, each from a larger ``node`` to a smaller one, in which the chains within a batch are stars."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+            ends = tuple(pc.index_in(column, nodes).to_numpy() for column in batch.columns)
+            yield from star_links(nodes, [ends]).to_batches()
+
+    return cut_lineage(links.mapInArrow(stars, links.schema))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours under its smallest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "neighbour")

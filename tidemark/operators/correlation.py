@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import coin_days, quarter_label
-from tidemark.functions.statistics import pearson, pearson_over
+from tidemark.functions.periods import quarter_label
+from tidemark.functions.statistics import correlation_from, pearson
+from tidemark.operators.calendars import anchor_of
 from tidemark.operators.keyed import spread_by
-from tidemark.operators.panels import anchor_of
+from tidemark.operators.trailing import trailing_sums
 from tidemark.operators.wide import short_list, text_array
 from tidemark.sources.schemas import COIN_DAY
 
@@ -52,14 +53,19 @@ def benchmark_correlations(panel: DataFrame, benchmarks: DataFrame) -> DataFrame
 def rolling_correlation_with_anchor(panel: DataFrame, universe: DataFrame, days: int = 30) -> DataFrame:
     """Each listed coin's price correlation with the anchor over the ``days`` calendar days that end on each date."""
     prices, anchor = _prices(panel), anchor_of(universe)
-    one_per_day = F.broadcast(prices.where(F.col("asset") == anchor).select("date", F.col("price").alias("anchor_price")))
-    others = spread_by(prices, "asset").join(universe.where(F.col("asset") != anchor), "asset", "left_semi")
-    frame = coin_days().rangeBetween(1 - days, 0)
-    return others.join(one_per_day, "date").select(
-        *COIN_DAY,
-        F.count("*").over(frame).cast("int").alias("shared_days"),
-        pearson_over(F.col("price"), F.col("anchor_price"), frame).alias("correlation"),
-    )
+    one_per_day = F.broadcast(prices.where(F.col("asset") == anchor).select("date", F.col("price").alias("y")))
+    others = spread_by(prices, "asset").join(universe.where(F.col("asset") != anchor), "asset")
+    shared = others.select(*COIN_DAY, F.col("price").alias("x")).join(one_per_day, "date")
+
+    x, y, n = F.col("x"), F.col("y"), F.col("n")
+    terms = {"n": F.lit(1), "sum_x": x, "sum_y": y, "sum_xx": x * x, "sum_yy": y * y, "sum_xy": x * y}
+    sums = trailing_sums(shared, F.unix_date("date"), days, terms, recentred=["x", "y"])
+
+    def co_moment(one: str, other: str) -> Column:
+        return F.col(f"sum_{one}{other}") - F.col(f"sum_{one}") * F.col(f"sum_{other}") / n
+
+    correlation = correlation_from(co_moment("x", "y"), F.sqrt(co_moment("x", "x")), F.sqrt(co_moment("y", "y")))
+    return sums.select(*COIN_DAY, n.cast("int").alias("shared_days"), correlation.alias("correlation"))
 
 
 def signal_correlations(panel: DataFrame, signals: Sequence[str] = ACTIVITY_SIGNALS) -> DataFrame:

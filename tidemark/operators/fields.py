@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from tidemark.functions.json_text import JsonReader, json_double, json_int
-from tidemark.sources.schemas import COIN_DAY, SECTIONS, TEXT
+from tidemark.functions.json_text import JsonReader, json_double
+from tidemark.sources.schemas import COIN_DAY, SECTIONS
 
-_CONVERSIONS = {"double": json_double, "int": json_int, "string": lambda text: text}
+FIELD_KINDS = ("double", "int", "string")
 
 
 @dataclass(frozen=True)
 class JsonField:
-    """The value at a dotted, case-sensitive ``path`` of a JSON ``column``, as a double, an int or a string."""
+    """The value at a dotted, case-sensitive ``path`` of a JSON ``column``, as a double, an int or a string.
+
+    Numbers may be bare or quoted. An int is the nearest one, half to even, and null beyond 32 bits.
+    """
 
     column: str
     path: str
     kind: str = "double"
 
     def __post_init__(self) -> None:
-        if self.kind not in _CONVERSIONS:
-            raise ValueError(f"Unknown field kind {self.kind!r}; choose from {', '.join(_CONVERSIONS)}.")
+        if self.kind not in FIELD_KINDS:
+            raise ValueError(f"Unknown field kind {self.kind!r}; choose from {', '.join(FIELD_KINDS)}.")
+
+    def within(self, column: str) -> JsonField:
+        """The same field where its JSON column is still a member of the document in ``column``."""
+        return JsonField(column, f"{self.column}.{self.path}", self.kind)
+
+    def read(self, reader: JsonReader) -> Column:
+        if self.kind == "string":
+            return reader.at(self.path)
+        number = reader.number(self.path)
+        return number if self.kind == "double" else F.rint(number).try_cast("int")
+
 
-    def convert(self, text: Column) -> Column:
-        return _CONVERSIONS[self.kind](text)
+def reader_for(column: str, fields: Collection[JsonField]) -> JsonReader:
+    """A reader of those ``fields`` that lie in ``column``."""
+    own = [field for field in fields if field.column == column]
+    texts = [field.path for field in own if field.kind == "string"]
+    return JsonReader(column, texts, numbers=[field.path for field in own if field.kind != "string"])
 
 
 PRICE = JsonField("market_data", "current_price.usd")
@@ -57,14 +73,11 @@ def extract_fields(raw: DataFrame, fields: Mapping[str, JsonField | Column] = DE
     A field is a ``JsonField`` or any column expression over the raw row. Each JSON column is parsed once, however
     many fields it gives, and not read at all if it gives none.
     """
-    paths: dict[str, list[str]] = {}
-    for field in fields.values():
-        if isinstance(field, JsonField):
-            paths.setdefault(field.column, []).append(field.path)
-    readers = {column: JsonReader(column, wanted) for column, wanted in paths.items()}
+    json_fields = [field for field in fields.values() if isinstance(field, JsonField)]
+    readers = {field.column: reader_for(field.column, json_fields) for field in json_fields}
 
     def value(field: JsonField | Column) -> Column:
-        return field.convert(readers[field.column].at(field.path)) if isinstance(field, JsonField) else field
+        return field.read(readers[field.column]) if isinstance(field, JsonField) else field
 
     parsed = raw
     for reader in readers.values():
@@ -75,7 +88,7 @@ def extract_fields(raw: DataFrame, fields: Mapping[str, JsonField | Column] = DE
 
 def quotes_by_currency(raw: DataFrame) -> DataFrame:
     """One row per raw row and currency in which it quotes a price, with that currency's cap and volume."""
-    reader = JsonReader("market_data", _QUOTED_OBJECTS.values(), MapType(TEXT, TEXT))
+    reader = JsonReader("market_data", objects=_QUOTED_OBJECTS.values())
     objects = reader.parse(raw).select(*COIN_DAY, *(reader.at(path).alias(name) for name, path in _QUOTED_OBJECTS.items()))
     quotes = objects.withColumn("currency", F.explode(F.array_distinct(F.map_keys("price"))))
     amounts = (json_double(F.try_element_at(name, "currency")).alias(name) for name in _QUOTED_OBJECTS)

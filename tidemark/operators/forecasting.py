@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import coin_days
 from tidemark.functions.statistics import volatility
-from tidemark.operators.panels import SPINE_DAYS_AHEAD
+from tidemark.operators.calendars import SPINE_DAYS_AHEAD
 from tidemark.operators.series import log_returns
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import coin_days
+from tidemark.operators.calendars import Calendar
 from tidemark.operators.fields import DEFAULT_FIELDS, JsonField, extract_fields
 from tidemark.operators.keyed import first_per_key
+from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY
 
+# Up to this many row ids, 8 bytes each, are broadcast to pick rows out of the raw history.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def first_stored(raw: DataFrame) -> DataFrame:
     """One raw row per coin and day: the one stored first, whatever it holds."""
@@ -48,6 +53,16 @@ def absent_from(rows: DataFrame, target: DataFrame) -> DataFrame:
     return rows.join(target.select(*COIN_DAY).distinct(), COIN_DAY, "left_anti").select(*rows.columns)
 
 
+def days_beyond_mark(raw: DataFrame, target: DataFrame) -> DataFrame:
+    """The first stored raw row of each day after its coin's latest date in ``target``."""
+    return _in_full(_first_row_ids(newer_than(raw, target)), raw)
+
+
+def days_not_loaded(raw: DataFrame, target: DataFrame) -> DataFrame:
+    """The first stored raw row of each coin day that ``target`` lacks, however old."""
+    return _in_full(absent_from(_first_row_ids(raw), target), raw)
+
+
 def first_revisable_day(as_of: date, recent_days: int) -> date:
     """The provider still revises the figures of today and of the ``recent_days`` before it."""
     return as_of - timedelta(days=recent_days)
@@ -81,3 +96,16 @@ def identity_spans(history: DataFrame) -> DataFrame:
     spans = dated.groupBy("asset", F.col("valid_from").alias("date"), "symbol", "name").agg(F.count("*").alias("days"))
     valid_to = F.lead("date").over(coin_days())
     return spans.select("asset", F.col("date").alias("valid_from"), valid_to.alias("valid_to"), "symbol", "name", "days")
+
+
+def _first_row_ids(raw: DataFrame) -> DataFrame:
+    return raw.groupBy(*COIN_DAY).agg(F.min("row_id").alias("row_id"))
+
+
+def _in_full(chosen: DataFrame, raw: DataFrame) -> DataFrame:
+    """The raw rows with the ``chosen`` ids. They were chosen by their keys alone, so most JSON is never shuffled."""
+    chosen = cut_lineage(chosen.select("row_id", "date"))
+    count, dates = chosen.agg(F.count("*"), F.collect_set("date")).first()
+    candidates = raw.where(Calendar.of_days(dates).holds(F.col("date")))
+    ids = F.broadcast(chosen) if count <= MAX_BROADCAST_IDS else chosen.hint("merge")
+    return candidates.join(ids, "row_id", "left_semi")

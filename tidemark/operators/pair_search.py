@@ -19,7 +19,7 @@ from tidemark.functions.periods import quarter_label
 from tidemark.operators.components import connected_components
 from tidemark.operators.keyed import salted_join, spread_by, top_per_key
 from tidemark.operators.series import log_returns
-from tidemark.operators.tile_math import best_partners, day_matrix, lowest_linked, pair_table, tile_pairs
+from tidemark.operators.tile_math import best_partners, day_matrix, pair_table, star_links, tile_pairs
 from tidemark.session import cut_lineage
 
 # Coins per block. Two blocks of ten years each take about 1 GB of a task's memory.
@@ -73,9 +73,7 @@ def comovement_clusters(
 
     def links_in(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
-        root = lowest_linked(len(tile), tile_pairs(tile, min_days, lambda rows, columns, found: found >= threshold))
-        linked = np.flatnonzero(root != np.arange(len(tile)))
-        return pa.table({"node": tile["asset"].take(linked), "neighbour": tile["asset"].take(root[linked])})
+        return star_links(tile["asset"], tile_pairs(tile, min_days, lambda rows, columns, found: found >= threshold))
 
     series = varied_series(log_returns(panel), ["asset"], "log_return", min_days)
     members = connected_components(_map_tiles(_in_blocks(series, block_size), [], links_in, "node string, neighbour string"))

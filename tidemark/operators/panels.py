@@ -1,16 +1,15 @@
-"""The long price panel, one row per coin and day, and the anchor calendar that metrics are measured on."""
+"""Long panels, with one row per coin and day."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.statistics import variance
-from tidemark.sources.schemas import COIN_DAY
+from tidemark.operators.calendars import Calendar, anchor_of, fill_periods
 
 SPINE_DAYS_BACK, SPINE_DAYS_AHEAD = 3_650, 30
 
@@ -29,36 +28,19 @@ def stack_assets(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def anchor_of(coins: DataFrame) -> Column:
-    """The first coin of an ordered list, as a scalar that Spark pushes into the scans that filter on it."""
-    return coins.orderBy("ordinal").limit(1).select("asset").scalar()
-
-
-def anchor_dates(rows: DataFrame, anchor: Column | str) -> DataFrame:
-    """The distinct dates on which the anchor has a row: never more rows than the calendar has days."""
-    return rows.where(F.col("asset") == anchor).select("date").distinct()
-
-
-def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows dated on one of the distinct ``dates``. The calendar bounds the size of the broadcast."""
-    return rows.join(F.broadcast(dates), "date", "left_semi").select(*rows.columns)
-
-
 def align(panel: DataFrame, universe: DataFrame) -> DataFrame:
     """One row per listed coin and anchor date, with null figures and ``present`` false where the coin has none."""
-    calendar = anchor_dates(panel, anchor_of(universe)).agg(F.collect_list("date")).scalar()
-    cells = universe.select("asset", F.explode(calendar).alias("date"))
-    figures = panel.select(*COIN_DAY, "price", "market_cap", F.lit(True).alias("present"))
-    return cells.join(figures, COIN_DAY, "left").withColumn("present", F.col("present").isNotNull())
+    calendar = Calendar.of_anchor(panel, anchor_of(universe))
+    dated = panel.where(calendar.holds(F.col("date")))
+    figures = dated.select("asset", F.col("date").alias("period"), "price", "market_cap", F.lit(True).alias("present"))
+    listed = with_rows_of(universe.select("asset"), figures)
+    days = fill_periods(listed, ["asset"], "day", calendar.first_day, calendar.last_day).withColumnRenamed("period", "date")
+    return days.where(calendar.holds(F.col("date"))).withColumn("present", F.col("present").isNotNull())
 
 
-def time_spine(
-    spark: SparkSession, as_of: Column | date, days_back: int = SPINE_DAYS_BACK, days_ahead: int = SPINE_DAYS_AHEAD
-) -> DataFrame:
-    """One row per day around ``as_of``, with the first day of its quarter. A null ``as_of`` gives no rows."""
-    offsets = spark.range(-days_back, days_ahead + 1, numPartitions=1)
-    days = offsets.select(F.date_add(F.lit(as_of), F.col("id").cast("int")).alias("date_day")).dropna()
-    return days.withColumns({"metric_time": F.col("date_day"), "almost_fiscal_quarter": F.trunc("date_day", "quarter")})
+def with_rows_of(coins: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each of ``coins`` with its ``rows``, or with one row of nulls, left partitioned by coin for the next steps."""
+    return coins.join(rows.hint("merge"), "asset", "left")
 
 
 def yearly_stats(history: DataFrame) -> DataFrame:

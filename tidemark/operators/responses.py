@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.identifiers import asset_of
 from tidemark.functions.json_text import JsonReader
-from tidemark.operators.fields import DEFAULT_FIELDS, JsonField
+from tidemark.operators.fields import DEFAULT_FIELDS, JsonField, reader_for
 from tidemark.sources.schemas import IDENTITY, SECTIONS
 
 HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
@@ -23,7 +23,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
 
     Only rejected responses keep their ``payload``: for the others the raw columns say the same.
     """
-    body = JsonReader("payload", IDENTITY + SECTIONS)
+    body = JsonReader("payload", texts=IDENTITY + SECTIONS)
     screened = body.parse(responses).withColumn("rejection", _rejection(body))
     return screened.select(
         *(name for name in responses.columns if name != "payload"),
@@ -48,21 +48,17 @@ def rejected_responses(screened: DataFrame) -> DataFrame:
 
 def typed_snapshots(responses: DataFrame, fields: Mapping[str, JsonField] = DEFAULT_FIELDS) -> DataFrame:
     """The usable responses as typed rows with their ``fetch_id``, straight from one parse of the payload."""
-    paths = {name: f"{field.column}.{field.path}" for name, field in fields.items()}
-    body = JsonReader("payload", [*IDENTITY, *paths.values()])
+    in_payload = {name: JsonField("payload", name, "string") for name in IDENTITY}
+    in_payload |= {name: field.within("payload") for name, field in fields.items()}
+    body = reader_for("payload", in_payload.values())
     usable = body.parse(responses.where(F.col("status") == HTTP_OK)).where(body.is_object)
-    return usable.select(
-        "fetch_id",
-        asset_of(F.col("coin_id")).alias("asset"),
-        "date",
-        *(body.at(name).alias(name) for name in IDENTITY),
-        *(field.convert(body.at(paths[name])).alias(name) for name, field in fields.items()),
-    )
+    values = (field.read(body).alias(name) for name, field in in_payload.items())
+    return usable.select("fetch_id", asset_of(F.col("coin_id")).alias("asset"), "date", *values)
 
 
 def attempt_summary(responses: DataFrame) -> DataFrame:
     """Per coin and day: how often it was tried, and whether it was fetched or else why the last attempt failed."""
-    body = JsonReader("payload", ["id"])
+    body = JsonReader("payload", texts=["id"])
     judged = body.parse(responses).select("coin_id", "date", "fetch_id", "fetched_at", _rejection(body).alias("reason"))
     succeeded = F.col("reason").isNull()
     return (

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import finite
 from tidemark.functions.json_text import json_points
-from tidemark.functions.periods import SECONDS_PER_DAY, nearest_second, time_slot, utc_date
+from tidemark.functions.periods import SECONDS_PER_DAY, nearest_second, utc_date
 from tidemark.operators.keyed import first_per_key
+from tidemark.operators.trailing import trailing_sums
 from tidemark.session import cut_lineage
 
 # A chart's JSON arrays, by the tick figure they give.
@@ -93,26 +94,9 @@ def daily_bars(ticks: DataFrame) -> DataFrame:
 
 
 def trailing_tick_mean(ticks: DataFrame, seconds: int = 7 * SECONDS_PER_DAY) -> DataFrame:
-    """Each tick with the number (``prices``) and ``mean`` of its coin's prices in the ``seconds`` that end at it.
-
-    Time is cut into slots as long as the window, so a window is the end of one slot plus the start of the next.
-    Each tick is sent to its own slot and to the following one, where two running sums, one forwards and one
-    backwards, give every window. That takes linear time, subtracts nothing, and never holds over two slots of a coin.
-    """
-    copies = ticks.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False))))
-    copies = copies.withColumns(
-        {
-            "slot": time_slot(F.col("ts"), seconds) + F.when(F.col("is_own"), 0).otherwise(1),
-            "offset": F.pmod(F.unix_seconds("ts"), F.lit(seconds)),
-        }
-    )
-    slot = Window.partitionBy("asset", "slot")
-    up_to_here = slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
-    after_here = slot.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
-    own, carried = F.when(F.col("is_own"), F.col("price")), F.when(~F.col("is_own"), F.col("price"))
-    count = F.count(own).over(up_to_here) + F.count(carried).over(after_here)
-    total = F.zeroifnull(F.sum(own).over(up_to_here)) + F.zeroifnull(F.sum(carried).over(after_here))
-    windows = copies.withColumns({"prices": count, "total": total}).where("is_own")
+    """Each tick with the number (``prices``) and ``mean`` of its coin's prices in the ``seconds`` that end at it."""
+    terms = {"prices": F.col("price").isNotNull().cast("int"), "total": F.col("price")}
+    windows = trailing_sums(ticks, F.unix_seconds("ts"), seconds, terms)
     return windows.select(*ticks.columns, "prices", F.try_divide("total", "prices").alias("mean"))
 
 

@@ -31,9 +31,10 @@ def day_matrix(series: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarra
     own_days = pc.list_flatten(series["days"]).to_numpy()
     values = pc.list_flatten(series["values"]).to_numpy(zero_copy_only=False)
     rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).fill_null(0).to_numpy())
-    wanted = np.isin(own_days, days)
+    columns = np.searchsorted(days, own_days)
+    wanted = np.append(days, np.nan)[columns] == own_days
     matrix = np.full((len(series), len(days)), np.nan)
-    matrix[rows[wanted], np.searchsorted(days, own_days[wanted])] = values[wanted]
+    matrix[rows[wanted], columns[wanted]] = values[wanted]
     return matrix
 
 
@@ -86,16 +87,17 @@ def best_partners(count: int) -> Selector:
     return select
 
 
-def lowest_linked(size: int, batches: Iterable[Pairs]) -> np.ndarray:
-    """For each of ``size`` rows, the lowest row number that a chain of the given pairs leads to."""
-    root = np.arange(size)
+def star_links(nodes: pa.Array, batches: Iterable[tuple[np.ndarray, ...]]) -> pa.Table:
+    """A link from each of the sorted ``nodes`` to the first one that a chain of the given row number pairs leads to."""
+    root = np.arange(len(nodes))
     for i, j, *_ in batches:
         while (apart := root[i] != root[j]).any():
             i, j = i[apart], j[apart]
             np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
             while (root != root[root]).any():
                 root = root[root]
-    return root
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(linked), "neighbour": nodes.take(root[linked])})
 
 
 def pair_table(tile: pa.Table, batches: Iterable[Pairs], carried: Iterable[str] = ()) -> pa.Table:

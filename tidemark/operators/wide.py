@@ -38,12 +38,11 @@ def to_wide(panel: DataFrame, assets: Sequence[str], suffixes: Mapping[str, str]
         return panel.select("date").limit(0)
     listed = panel.where(F.col("asset").isin(assets))
     slot = F.array_position(text_array(assets), F.col("asset"))
-    figures = F.struct(*suffixes)
-    slots = [str(number) for number in range(1, len(assets) + 1)]
-    by_date = listed.select("date", slot.cast("string").alias("slot"), figures.alias("figures")).groupBy("date")
-    cells = by_date.agg(F.map_from_entries(F.collect_list(F.struct("slot", "figures"))).alias("cells"))
-    anchored = cells.where(F.map_contains_key("cells", slots[0]))
-    wide = anchored.selectExpr("date", *(f"cells['{slot}'].{figure}" for slot in slots for figure in suffixes))
+    by_slot = F.map_from_entries(F.collect_list(F.struct(slot, F.struct(*suffixes))))
+    cells = F.transform(F.sequence(F.lit(1), F.lit(len(assets))), lambda number: F.try_element_at("by_slot", number))
+    dates = listed.groupBy("date").agg(by_slot.alias("by_slot"), F.min(slot).alias("first_slot"))
+    anchored = dates.where("first_slot = 1").select("date", cells.alias("cells"))
+    wide = anchored.selectExpr("date", *(f"cells[{at}].{figure}" for at in range(len(assets)) for figure in suffixes))
     return wide.toDF("date", *(asset + suffix for asset in assets for suffix in suffixes.values()))
 
 

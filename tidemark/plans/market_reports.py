@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.extremes import laggard, leader, nonzero_min
 from tidemark.metrics import MARKET_METRICS, Market, coin_metrics, query_metrics
 from tidemark.metrics.per_list import PRICE_VOLATILITY_EXTREMES, volatility_extremes_by_list
-from tidemark.operators import coin_lists, history, panels
+from tidemark.operators import coin_lists, history
+from tidemark.operators.calendars import Calendar, anchor_of
 from tidemark.operators.fields import PRICE
 from tidemark.session import cut_lineage, output_folder
 from tidemark.settings import CONFIGURED_COINS
@@ -136,8 +137,8 @@ def raw_volatility_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly most and least volatile coins straight from raw JSON, for when there is no typed history."""
     universe = read_table(spark, data_dir, "coin_universe")
     prices = history.daily_figures(read_for_parsing(spark, data_dir, "raw_history"), {"price": PRICE})
-    dates = panels.anchor_dates(read_table(spark, data_dir, "raw_history"), panels.anchor_of(universe))
-    return query_metrics(Market(prices, universe, dates), PRICE_VOLATILITY_EXTREMES, _BY_MONTH)
+    calendar = Calendar.of_anchor(read_table(spark, data_dir, "raw_history"), anchor_of(universe))
+    return query_metrics(Market(prices, universe, calendar), PRICE_VOLATILITY_EXTREMES, _BY_MONTH)
 
 
 def list_volatility_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

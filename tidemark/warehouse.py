@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators import history, panels, responses, wide
+from tidemark.operators import calendars, history, panels, responses, wide
 from tidemark.operators.fields import PANEL_FIELDS, extract_fields
 from tidemark.operators.keyed import first_per_key
 from tidemark.session import cut_lineage, output_folder
@@ -79,11 +79,11 @@ class Warehouse:
 
     def load_newer(self, raw: DataFrame | None = None) -> DataFrame:
         """Type the raw days beyond each coin's latest typed date. Returns the added rows."""
-        return self._load(raw, history.newer_than)
+        return self._load(raw, history.days_beyond_mark)
 
     def load_missing(self, raw: DataFrame | None = None) -> DataFrame:
         """Type every raw day that the typed history lacks, late backfills included. Returns the added rows."""
-        return self._load(raw, history.absent_from)
+        return self._load(raw, history.days_not_loaded)
 
     def growing_wide_panel(self, coins: Sequence[str]) -> StoredTable:
         """The wide panel that is extended day by day instead of being rebuilt."""
@@ -109,7 +109,7 @@ class Warehouse:
         return save_table(wide.correlation_table(wide_panel), self.path("correlations"))
 
     def publish_time_spine(self, as_of: Column | date) -> DataFrame:
-        return save_view(save_table(panels.time_spine(self.spark, as_of), self.path("time_spine")), "time_spine")
+        return save_view(save_table(calendars.time_spine(self.spark, as_of), self.path("time_spine")), "time_spine")
 
     @staticmethod
     def publish_yearly_stats(typed: DataFrame) -> DataFrame:
@@ -129,5 +129,4 @@ class Warehouse:
 
     def _load(self, raw: DataFrame | None, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         raw = self.raw.read_for_update() if raw is None else raw
-        new = history.first_stored(pending(raw.select(*RAW_HISTORY.names), self.typed.read_for_update()))
-        return self.typed.append(extract_fields(new))
+        return self.typed.append(extract_fields(pending(raw, self.typed.read_for_update())))
