@@ -107,12 +107,14 @@ def _daily_history(rng: random.Random) -> list[tuple]:
             price = prices[day]
             cap = None if price is None or day % 31 == 5 else price * 2**20
             counts = (day // 9, 7, None if day % 2 else rng.randrange(2**31))
-            rows.append((asset, FIRST_DAY + timedelta(days=day), asset, *labels[day // 20 % len(labels)], price, cap, *counts))
+            label = labels[day // 20 % len(labels)]
+            rows.append((asset, FIRST_DAY + timedelta(days=day), asset, *label, price, cap, *counts))
     return rows
 
 
 def _market_data(rng: random.Random) -> dict:
-    return {figure: {"usd": rng.uniform(1, 9), "eur": rng.randrange(9)} for figure in ("current_price", "market_cap", "total_volume")}
+    figures = ("current_price", "market_cap", "total_volume")
+    return {figure: {"usd": rng.uniform(1, 9), "eur": rng.randrange(9)} for figure in figures}
 
 
 def _raw_history(rng: random.Random) -> list[tuple]:
@@ -121,22 +123,26 @@ def _raw_history(rng: random.Random) -> list[tuple]:
         coin_id = asset.replace("_", "-")
         for back in (day for day in range(100) if day < 2 or rng.random() < 0.6):
             market_data = rng.choice(DAMAGED_MARKET_DATA) if rng.random() < 0.4 else json.dumps(_market_data(rng))
-            identity = (rng.choice([coin_id] * 5 + [None, "", "brumvik", asset]), rng.choice(["s", None]), "Line\nbreak")
-            rows.append((asset, TODAY - timedelta(days=back), *identity, market_data, *rng.choices(DAMAGED_COUNTS, k=2)))
+            answered_id = rng.choice([coin_id] * 5 + [None, "", "brumvik", asset])
+            identity = (answered_id, rng.choice(["s", None]), "Line\nbreak")
+            sections = (market_data, *rng.choices(DAMAGED_COUNTS, k=2))
+            rows.append((asset, TODAY - timedelta(days=back), *identity, *sections))
     rows += rows[::5]
     return [(row_id, *row) for row_id, row in zip(rng.sample(range(-5_000, 5_000), len(rows)), rows)]
 
 
 def _responses(rng: random.Random) -> list[tuple]:
     def body(coin_id: str) -> str | None:
+        odd_market_data = [{}, None, {"current_price": "n/a", "market_cap": {"usd": "5"}}]
         members = {
             "id": rng.choice([coin_id, "other", None]),
             "name": rng.choice(['Quote " and \\ and é \U0001f600', " padded ", "", "null"]),
-            "market_data": rng.choice([_market_data(rng)] * 4 + [{}, None, {"current_price": "n/a", "market_cap": {"usd": "5"}}]),
+            "market_data": rng.choice([_market_data(rng)] * 4 + odd_market_data),
             "developer_data": rng.choice([{}, None, {"forks": 2.5, "stars": "7"}]),
             "public_interest_stats": {"alexa_rank": rng.choice([None, 3e9, 12])},
         }
-        text = json.dumps({key: value for key, value in members.items() if rng.random() < 0.9}, indent=rng.choice([None, 1]))
+        present = {key: value for key, value in members.items() if rng.random() < 0.9}
+        text = json.dumps(present, indent=rng.choice([None, 1]))
         return rng.choice([text] * 12 + [text[:-1], text + "}", f"[{text}]", "{ }", "null", '"text"', "", None])
 
     rows = []
@@ -144,7 +150,8 @@ def _responses(rng: random.Random) -> list[tuple]:
         coin_id = rng.choice(["brumvik", "wrapped-brumvik", "wrapped_brumvik", "new-coin", "quorvane", *ODD_NAMES[:3]])
         day = TODAY - timedelta(days=rng.choice([-1, 0, 0, 1, 1, 2, 3, 5, 8, 13, 40, 364]))
         fetched_at = datetime(2024, 3, 13, tzinfo=UTC) + timedelta(microseconds=rng.randrange(10**10))
-        rows.append((fetch_id, coin_id, day, fetched_at, rng.choice([200, 200, 200, 404, 429, 503, None]), body(coin_id)))
+        status = rng.choice([200, 200, 200, 404, 429, 503, None])
+        rows.append((fetch_id, coin_id, day, fetched_at, status, body(coin_id)))
     return rows + rows[::7]
 
 
@@ -162,7 +169,8 @@ def _charts(rng: random.Random) -> list[tuple]:
         step = rng.choice([250, 500, 300_000, 3_600_000, 86_400_000])
         times = [None if rng.random() < 0.03 else start + step * at for at in range(rng.choice([1, 2, 16, 40]))]
         times = rng.sample(times, len(times)) if batch_id % 4 == 0 else times
-        rows.append((batch_id, rng.choice(["brumvik", "brumvik", "wrapped_brumvik", ""]), *(array(times) for _ in range(3))))
+        asset = rng.choice(["brumvik", "brumvik", "wrapped_brumvik", ""])
+        rows.append((batch_id, asset, *(array(times) for _ in range(3))))
     return rows + rows[::5]
 
 
@@ -208,13 +216,15 @@ def _requests() -> list[tuple]:
     month, newest = ["metric_time__month"], ["-metric_time"]
     of_coins = [f"{coin}_{name}" for coin in ("dust", "never_traded", "dot.`tick`") for name in COIN_METRICS]
     timeless = [name for name in of_coins if "moving" not in name]
+    misspelled = ["symbol", "metric_time__month__end", "metric_time__", "__", "metric_time___day"]
+    volatility, average = "late_market_cap_volatility", "late_price_moving_average_7d"
     requests = [
         (None, None, None, None),
         ([], month, [], 1e30),
         ([None], [], [], -1e30),
         ([None, "unknown", "unknown"], [None, "symbol"], [], 2.0**63),
         (["Max_price_all_coins", "price_volatility", "unlisted_price_volatility"], None, None, -0.9),
-        (["max_price_all_coins"] * 2, ["symbol", "metric_time__month__end", "metric_time__", "__", "metric_time___day"], [], 2.9),
+        (["max_price_all_coins"] * 2, misspelled, [], 2.9),
         (["max_price_all_coins"], ["metric_time__decade"], [], None),
         (["max_price_all_coins"], ["metric_time__week", "metric_time__month"], [], None),
         (["max_price_all_coins"], month, newest, -3.0),
@@ -223,8 +233,8 @@ def _requests() -> list[tuple]:
         (["brumvik_price_volatility"], ["symbol__upper"], [], None),
         (list(MARKET_METRICS), [], newest, None),
         (list(MARKET_METRICS) + of_coins, month, ["-coin_with_max_price_growth_rate", "-metric_time"], 7.9),
-        (["min_price_all_coins", "late_market_cap_volatility"], ["metric_time__week"] * 2, ["late_market_cap_volatility"], None),
-        (["late_price_moving_average_7d"] * 2, ["metric_time", "metric_time__year"], ["-late_price_moving_average_7d"], 70.0),
+        (["min_price_all_coins", volatility], ["metric_time__week"] * 2, [volatility], None),
+        ([average] * 2, ["metric_time", "metric_time__year"], [f"-{average}"], 70.0),
         (timeless, ["symbol", "name"], ["-name", "symbol"], None),
         (of_coins, ["name", "metric_time__quarter"], newest, 9.0),
         (timeless, None, None, 1.0),

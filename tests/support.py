@@ -45,6 +45,17 @@ def stop_at_move(moves: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

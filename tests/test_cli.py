@@ -15,7 +15,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_can_be_exported(spark, awkward, tmp_path):
-    query = ["--metrics", "frozen_last_price_usd", "--group-by", "metric_time__year", "--order-by=-metric_time", "--limit", "1"]
+    query = "--metrics frozen_last_price_usd --group-by metric_time__year --order-by=-metric_time --limit 1".split()
     main(["query", "--data", awkward, *query, "--export", str(tmp_path / "answer"), "--format", "json"])
     rows = [json.loads(line) for part in (tmp_path / "answer").glob("*.json") for line in part.read_text().splitlines()]
     assert rows == [{"metric_time__year": "2024-01-01", "frozen_last_price_usd": pytest.approx(0.1)}]

@@ -36,7 +36,8 @@ def test_quantiles_are_real_changes_near_their_positions(spark, data_dir):
         WITH {CHANGES}
         SELECT {start_of("month")}, list(change ORDER BY change) FROM changes WHERE change IS NOT NULL GROUP BY ALL
     """
-    found, expected = sorted_tuples(price_change_quantiles_approx(spark, data_dir)), sorted_tuples(run_sql(in_order, data_dir))
+    found = sorted_tuples(price_change_quantiles_approx(spark, data_dir))
+    expected = sorted_tuples(run_sql(in_order, data_dir))
     for (month, count, *estimates), (expected_month, changes) in zip(found, expected, strict=True):
         assert (month, count) == (expected_month, len(changes))
         assert estimates == sorted(estimates)

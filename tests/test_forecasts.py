@@ -16,7 +16,8 @@ from tidemark.sources.inputs import read_panel
 
 
 def scrambled_from(panel, day):
-    return panel.withColumn("price", F.col("price") * F.when(F.col("date") >= day, 1 + F.dayofmonth("date")).otherwise(1))
+    factor = F.when(F.col("date") >= day, 1 + F.dayofmonth("date")).otherwise(1)
+    return panel.withColumn("price", F.col("price") * factor)
 
 
 def test_backtest_covers_every_held_out_return(spark, data_dir):
@@ -28,7 +29,7 @@ def test_backtest_covers_every_held_out_return(spark, data_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_backtest_beats_repeating_the_last_price(spark, scale):
     days = forecasts.price_forecast_backtest(spark, sample_data(scale)).toArrow().to_pandas()
-    model, naive = (np.log(days[guess] / days.actual_price).abs().mean() for guess in ("forecast_price", "previous_price"))
+    model, naive = np.log(days[["forecast_price", "previous_price"]].div(days.actual_price, axis=0)).abs().mean()
     assert model < 0.99 * naive
 
 
@@ -57,7 +58,12 @@ def test_intervals_hold_about_their_share_of_held_out_prices(spark):
 
 
 def test_the_model_that_made_a_series_is_chosen_and_followed(spark):
-    made_by = {"random_walk": (0, 0, 0), "drift": (0.02, 0, 0), "momentum": (0, 0.5, 0), "mean_reverting": (0.3, 0, -0.3)}
+    made_by = {
+        "random_walk": (0, 0, 0),
+        "drift": (0.02, 0, 0),
+        "momentum": (0, 0.5, 0),
+        "mean_reverting": (0.3, 0, -0.3),
+    }
     rng, rows, start = np.random.default_rng(2), [], date(2023, 1, 1)
     for name, (drift, momentum, reversion) in made_by.items():
         level, step = 1.0, 0.0
@@ -72,7 +78,8 @@ def test_the_model_that_made_a_series_is_chosen_and_followed(spark):
         assert coin.model == coin.asset
         levels, steps = np.full(20_000, coin.last_level), coin.last_return
         for _ in range(30):
-            steps = coin.drift + coin.momentum * steps + coin.reversion * levels + rng.normal(0, coin.error**0.5, len(levels))
+            shocks = rng.normal(0, coin.error**0.5, len(levels))
+            steps = coin.drift + coin.momentum * steps + coin.reversion * levels + shocks
             levels = levels + steps
         simulated = np.quantile(levels, [0.025, 0.5, 0.975])
         assert np.log([coin.lower_price, coin.forecast_price, coin.upper_price]) == pytest.approx(simulated, abs=0.02)

@@ -31,7 +31,8 @@ def test_array_extremes_as_columns_and_as_sql(spark):
     rows = frame(spark, [(list("abcd"), values) for values, _ in EXTREMES], "n array<string>, v array<double>")
     names, values = F.col("n"), F.col("v")
     expected = [answer for _, answer in EXTREMES]
-    assert tuples(rows.select(greatest_coin(names, values), least_coin(names, values), nonzero_least(values))) == expected
+    extremes = greatest_coin(names, values), least_coin(names, values), nonzero_least(values)
+    assert tuples(rows.select(*extremes)) == expected
     register_sql_functions(spark)
     assert tuples(rows.selectExpr("greatest_coin(n, v)", "least_coin(n, v)", "nonzero_least(v)")) == expected
 

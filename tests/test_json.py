@@ -26,8 +26,8 @@ def test_only_json_numbers_count(spark):
         '"11.5"': (11.5, 12),
         "-1E+2": (-100.0, -100),
         "3000000000": (3e9, None),
-        **dict.fromkeys(['"n/a"', '""', '"NaN"', '"Infinity"', '"1f"', '"0x10"', '" 1"', '"1\\n"', '"+1"'], (None, None)),
-        **dict.fromkeys(["1e999", "true", "null", "[1]", '{"v": 1}'], (None, None)),
+        **dict.fromkeys(['"n/a"', '""', '"NaN"', '"Infinity"', '"1f"', '"0x10"'], (None, None)),
+        **dict.fromkeys(['" 1"', '"1\\n"', '"+1"', "1e999", "true", "null", "[1]", '{"v": 1}'], (None, None)),
     }
     fields = {"real": JsonField("market_data", "v"), "whole": JsonField("market_data", "v", "int")}
     assert extracted(spark, [f'{{"v": {text}}}' for text in cases], fields) == list(cases.values())
@@ -42,7 +42,8 @@ def test_a_syntax_error_anywhere_voids_the_document(spark):
 
 
 def test_a_member_of_the_wrong_kind_costs_only_its_own_cell(spark):
-    documents = [f'{{"current_price": {odd}, "market_cap": {{"usd": 2}}}}' for odd in ('"n/a"', '""', "4", '[{"usd": 1}]')]
+    members = ['"n/a"', '""', "4", '[{"usd": 1}]']
+    documents = [f'{{"current_price": {member}, "market_cap": {{"usd": 2}}}}' for member in members]
     assert extracted(spark, documents, PANEL_FIELDS) == [(None, 2.0)] * 4
 
 
@@ -65,7 +66,10 @@ def test_bad_field_maps_are_refused():
 def test_a_repeated_currency_gives_one_row(spark):
     document = '{"current_price": {"usd": 1, "usd": 1, "a.b": "x"}, "total_volume": {"a.b": 3, "eur": 4}}'
     raw = frame(spark, [("a", DAY, document)], "asset string, date date, market_data string")
-    assert sorted_tuples(quotes_by_currency(raw)) == [("a", DAY, "a.b", None, None, 3.0), ("a", DAY, "usd", 1.0, None, None)]
+    assert sorted_tuples(quotes_by_currency(raw)) == [
+        ("a", DAY, "a.b", None, None, 3.0),
+        ("a", DAY, "usd", 1.0, None, None),
+    ]
 
 
 def test_sections_stay_json_and_empty_ones_become_null(spark):

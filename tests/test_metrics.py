@@ -57,7 +57,8 @@ def test_weekly_coin_metrics(market):
 
 def test_a_minimum_counts_zero_but_its_coin_does_not(market):
     metrics = ["min_price_volatility_all_coins", "coin_with_min_price_volatility"]
-    assert sorted_tuples(query_metrics(market, metrics, BY_WEEK)) == [(january(1), 0, "alpha"), (january(8), 0, "gamma")]
+    result = query_metrics(market, metrics, BY_WEEK)
+    assert sorted_tuples(result) == [(january(1), 0, "alpha"), (january(8), 0, "gamma")]
 
 
 def test_a_spine_adds_periods_in_which_all_coins_tie(spark, market):
@@ -81,7 +82,8 @@ def test_both_routes_to_the_daily_moving_average_agree(spark, awkward):
 
 
 def test_observed_growth(market):
-    result = query_metrics(market, ["alpha_price_growth_rate", "gamma_price_growth_rate"], BY_WEEK, basis=Basis.OBSERVED)
+    metrics = ["alpha_price_growth_rate", "gamma_price_growth_rate"]
+    result = query_metrics(market, metrics, BY_WEEK, basis=Basis.OBSERVED)
     assert sorted_tuples(result) == [(january(1), 200, 0), (january(8), 150, -25)]
 
 

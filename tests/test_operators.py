@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, sorted_tuples
+from tests.support import assert_same_rows, frame, session_settings, sorted_tuples
 from tidemark.operators import ticks, wide
 from tidemark.operators.keyed import first_per_key, rank_and_share, salted_join
 from tidemark.sources.schemas import MARKET_CHARTS
@@ -23,12 +23,9 @@ def lopsided(spark):
 @pytest.fixture
 def shuffles_kept(spark):
     """Make small tables take the plans of large ones."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    never_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, never_broadcast | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def largest_task_share(rows):
@@ -47,9 +44,8 @@ def test_a_salted_join_is_the_plain_join_without_the_hot_task(spark, lopsided, s
 def test_ranking_splits_one_group_even_if_a_third_of_it_ties(lopsided, shuffles_kept):
     rows = lopsided.select("id", (F.col("id") < 0).alias("group"), (F.col("key") + 0.5).alias("value"))
     group = Window.partitionBy("group")
-    expected = rows.withColumns(
-        {"rank": F.rank().over(group.orderBy(F.desc("value"))).cast("long"), "share": F.col("value") / F.sum("value").over(group)}
-    )
+    rank = F.rank().over(group.orderBy(F.desc("value"))).cast("long")
+    expected = rows.withColumns({"rank": rank, "share": F.col("value") / F.sum("value").over(group)})
     ranked = rank_and_share(rows, "group", "value", "id")
     assert_same_rows(ranked, expected)
     assert largest_task_share(ranked) < 0.33
@@ -74,7 +70,12 @@ def test_the_last_chart_point_can_be_kept(spark):
 
 @pytest.fixture
 def foreign_table(spark):
-    rows = [("2023-12-31", 1, 0.0, 9.0), ("n/a", 2, None, 9.0), ("2024-01-01", 3, 3.0, 9.0), ("2024-02-30", 5, -1.0, 9.0)]
+    rows = [
+        ("2023-12-31", 1, 0.0, 9.0),
+        ("n/a", 2, None, 9.0),
+        ("2024-01-01", 3, 3.0, 9.0),
+        ("2024-02-30", 5, -1.0, 9.0),
+    ]
     return frame(spark, rows, "date string, a int, b double, c double").toDF("date", "x.y_usd", "X.Y_usd", "x.y_eur")
 
 
@@ -101,7 +102,7 @@ def test_unreadable_dates_count_overall_only(foreign_table):
 
 
 def test_a_long_coin_list_gets_no_wide_table(spark):
-    coins = spark.range(wide.MAX_WIDE_COINS + 1).select(F.col("id").cast("string").alias("asset"), F.col("id").alias("ordinal"))
+    coins = spark.range(wide.MAX_WIDE_COINS + 1).selectExpr("string(id) AS asset", "id AS ordinal")
     with pytest.raises(ValueError, match="at most"):
         wide.short_list(coins)
 

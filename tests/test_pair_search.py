@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame, run_sql, sorted_tuples, tuples
+from tests.support import assert_same_rows, frame, run_sql, session_settings, sorted_tuples, tuples
 from tidemark.operators import pair_search
 from tidemark.operators.coin_lists import list_members
 from tidemark.operators.components import connected_components
@@ -24,7 +24,7 @@ def panel_of(spark, returns):
     """A panel with the given daily log returns, one row of the matrix per coin, from the first of October on."""
     prices = np.exp(np.column_stack([np.zeros(len(returns)), returns]).cumsum(axis=1))
     days = [date(2023, 9, 30) + timedelta(days=at) for at in range(prices.shape[1])]
-    rows = [(f"c{coin:04}", day, price) for coin, series in enumerate(prices.tolist()) for day, price in zip(days, series)]
+    rows = [(f"c{coin:04}", days[at], price) for (coin, at), price in np.ndenumerate(prices)]
     return frame(spark, rows, "asset string, date date, price double")
 
 
@@ -70,7 +70,9 @@ def test_a_third_of_the_market_may_be_copies_of_one_coin(spark):
 
 
 def components_of(spark, links):
-    return sorted_tuples(connected_components(frame(spark, links, "node int, neighbour int")))
+    # In batches this small no task sees a whole chain, so the star steps have to do the work.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        return sorted_tuples(connected_components(frame(spark, links, "node int, neighbour int")))
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -91,7 +93,8 @@ def test_components_match_merging_sets(spark, links):
 @pytest.mark.parametrize(("folder", "basis_cells"), [("sample", 1 << 22), ("awkward", 1 << 22), ("awkward", 4_500)])
 def test_market_factor_is_the_top_eigenvector(spark, request, folder, basis_cells):
     data_dir = request.getfixturevalue(folder)
-    returns = run_sql(f"WITH {RETURNS} FROM returns", data_dir).to_pandas().pivot(index="date", columns="asset", values="value")
+    returns = run_sql(f"WITH {RETURNS} FROM returns", data_dir).to_pandas()
+    returns = returns.pivot(index="date", columns="asset", values="value")
     returns = returns.loc[:, (returns.count() >= 30) & (returns.min() < returns.max())]
     scores = ((returns - returns.mean()) / returns.std(ddof=0)).fillna(0)
     values, vectors = np.linalg.eigh(scores.T @ scores)

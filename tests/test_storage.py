@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_market import ODD_NAMES
 from tests.support import Stop, assert_same_rows, frame, sorted_tuples, stop_at_move
 from tidemark import session
 from tidemark.operators.keyed import first_per_key
@@ -96,15 +97,16 @@ def test_exports_lose_nothing(spark, tmp_path, file_format):
 
 
 def test_coin_tables_come_back_unchanged(spark, awkward, tmp_path):
-    raw, watchlist = read_table(spark, awkward, "raw_history"), read_table(spark, awkward, "watchlist")
-    assert stack_coin_tables(watchlist, str(tmp_path / "coins")).isEmpty()
-    write_coin_tables(raw, str(tmp_path / "coins"))
-    expected = raw.join(watchlist, "asset", "left_semi").select(*raw.columns)
-    assert sorted_tuples(stack_coin_tables(watchlist, str(tmp_path / "coins"))) == sorted_tuples(expected)
+    folder, coins = str(tmp_path / "coins"), ["brumvik", "never_traded", *ODD_NAMES]
+    assert stack_coin_tables(spark, folder, coins).isEmpty()
+    write_coin_tables(read_table(spark, awkward, "raw_history"), folder)
+    expected = read_table(spark, awkward, "raw_history", coins)
+    assert sorted_tuples(stack_coin_tables(spark, folder, coins)) == sorted_tuples(expected)
 
 
 def test_stacking_tags_each_table(spark):
-    stacked = stack_assets({"a": version(spark, 1, MONTHS[:1]), "b": version(spark, 2, MONTHS[:1]).select("version", "date")})
+    reordered = version(spark, 2, MONTHS[:1]).select("version", "date")
+    stacked = stack_assets({"a": version(spark, 1, MONTHS[:1]), "b": reordered})
     assert sorted_tuples(stacked) == [("a", MONTHS[0], 1), ("b", MONTHS[0], 2)]
 
 

@@ -51,7 +51,8 @@ def test_typing_takes_each_delivery_once(spark, awkward, tmp_path):
     for part in deliveries(awkward, "snapshot_responses"):
         deliver(landing, "snapshot_responses", part)
         streams.stream_typed_history(spark, landing, out)
-    assert_same_rows(streams.stream_typed_history(spark, landing, out), run_sql(streams_sql.STREAM_TYPED_HISTORY, awkward))
+    caught_up = streams.stream_typed_history(spark, landing, out)
+    assert_same_rows(caught_up, run_sql(streams_sql.STREAM_TYPED_HISTORY, awkward))
 
 
 def test_each_coin_day_is_accepted_once_and_never_changes(spark, data_dir, tmp_path):

@@ -80,12 +80,15 @@ def test_rejected_responses_are_set_aside_with_their_reason(spark, tmp_path, emp
     records = [dict(zip(SNAPSHOT_RESPONSES.names, row)) for row in rows]
     records[3]["payload"] = "[]"
     landing.mkdir()
-    (landing / "download.json").write_text("\n".join(json.dumps(record, default=str) for record in records * 2))
+    lines = [json.dumps(record, default=str) for record in records * 2]
+    (landing / "download.json").write_text("\n".join([*lines, "not a JSON line"]))
 
-    added = loads.snapshot_ingest(spark, empty, str(tmp_path / "out"), str(landing))
-    assert tuples(added.select("asset", "fetch_id", "sections")) == [("a_b", 4, 1)]
-    rejected = spark.read.parquet(str(tmp_path / "out" / "rejected_responses.parquet")).select("fetch_id", "rejection")
-    assert sorted_tuples(rejected) == list(enumerate(["no_response", "throttled", "http_error", "bad_payload"]))
+    for expected in ([("a_b", 4, 1)], []):
+        added = loads.snapshot_ingest(spark, empty, str(tmp_path / "out"), str(landing))
+        assert tuples(added.select("asset", "fetch_id", "sections")) == expected
+    rejected = Warehouse(spark, str(tmp_path / "out")).rejected.read().select("fetch_id", "rejection")
+    reasons = ["no_response", "throttled", "http_error", "bad_payload"]
+    assert sorted_tuples(rejected) == [*enumerate(reasons), (None, "unreadable")]
 
 
 def test_a_refresh_can_be_stopped_at_any_commit_and_run_again(spark, tmp_path):
@@ -124,4 +127,5 @@ def test_compacting_again_changes_nothing(spark, awkward, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     assert not loads.raw_history_compact(spark, awkward, once).isEmpty()
     assert loads.raw_history_compact(spark, once, twice).isEmpty()
-    assert sorted_tuples(read_table(spark, once, "raw_history")) == sorted_tuples(read_table(spark, twice, "raw_history"))
+    first, second = (sorted_tuples(read_table(spark, folder, "raw_history")) for folder in (once, twice))
+    assert first == second

@@ -20,7 +20,8 @@ from tidemark.sources.outputs import EXPORT_FORMATS, export
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``tidemark.plans`` that take a session and a data folder, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in modules
@@ -54,7 +55,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     coins = options.coins and [coin.replace("-", "_") for coin in options.coins]
-    return warehouse_refresh(spark, options.data, options.out, coins, options.as_of)
+    return warehouse_refresh(spark, options.data, options.out, coins, options.as_of, options.landing)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,7 +81,7 @@ def _names(text: str) -> list[str]:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder with the input tables")
-    shared.add_argument("--export", help="write the result to this folder, replacing it, instead of showing it")
+    shared.add_argument("--export", help="write the result to this new folder instead of showing it")
     shared.add_argument("--format", choices=EXPORT_FORMATS, default="parquet", help="format of the export")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
 
@@ -97,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--out", required=True, help="the warehouse folder")
     refresh.add_argument("--as-of", type=date.fromisoformat, required=True, help="the business date of the run")
     refresh.add_argument("--coins", type=_names, help="coins of the wide panel, anchor first; default: the watchlist")
+    refresh.add_argument("--landing", help="folder of JSON responses; default: the table snapshot_responses")
     refresh.set_defaults(handler=_refresh)
 
     query = commands.add_parser("query", parents=[shared], help="answer a metric query")

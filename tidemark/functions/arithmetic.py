@@ -18,7 +18,8 @@ def safe_division(numerator: Column, denominator: Column, default: Column | floa
 
 def percent_change(earlier: Column, later: Column) -> Column:
     """The change from ``earlier`` to ``later`` in percent; null when either is null or ``earlier`` is zero."""
-    return F.try_divide(100.0 * (later - earlier), earlier)
+    # Adding zero turns the negative zero of an unchanged negative value into a plain one.
+    return F.try_divide(100.0 * (later - earlier), earlier) + 0.0
 
 
 def is_nonzero(value: Column) -> Column:

@@ -19,10 +19,10 @@ def first_mentions(items: Column, key: Callable[[Column], Column]) -> Column:
     def unless_repeated(entry: Column, key_before: Column) -> Column:
         return F.when(entry.isNotNull() & ~entry["key"].eqNullSafe(key_before), entry.dropFields("key"))
 
-    firsts = _bind(by_key, lambda rows: F.zip_with(rows, F.array_prepend(rows["key"], F.lit(None)), unless_repeated))
+    firsts = bind(by_key, lambda rows: F.zip_with(rows, F.array_prepend(rows["key"], F.lit(None)), unless_repeated))
     return F.sort_array(F.array_compact(firsts))["item"]
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

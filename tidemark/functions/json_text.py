@@ -7,9 +7,10 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
 from tidemark.functions.arithmetic import finite
+from tidemark.functions.arrays import bind
 
 # The number grammar of RFC 8259.
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
@@ -21,7 +22,7 @@ _PathTree = dict[str, "_PathTree | DataType"]
 
 def json_double(text: Column) -> Column:
     """A JSON number, bare or quoted, as a finite double. Anything else gives null."""
-    return finite(F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
+    return finite(_spelled_number(text))
 
 
 def json_points(text: Column) -> Column:
@@ -29,8 +30,14 @@ def json_points(text: Column) -> Column:
 
     Elements of another kind keep their position as nulls.
     """
-    framed = F.try_parse_json(F.concat(F.lit('[{"doc":'), text, F.lit("}]")))
-    return F.try_variant_get(framed, "$[0].doc", "array<array<double>>")
+    framed = _framed(text)
+    as_text = F.try_variant_get(F.try_parse_json(framed), "$.doc", "array<array<string>>")
+    reread = F.transform(as_text, lambda point: F.transform(point, json_double))
+
+    def points(attempt: Column) -> Column:
+        return F.when(attempt["complaint"].isNotNull(), reread).when(attempt["ended"], attempt["doc"])
+
+    return bind(F.from_json(framed, _frame_type(ArrayType(ArrayType(DoubleType()))), _STRICT), points)
 
 
 class JsonReader:
@@ -43,7 +50,8 @@ class JsonReader:
     def __init__(
         self, column: str, texts: Iterable[str] = (), numbers: Iterable[str] = (), objects: Iterable[str] = ()
     ) -> None:
-        self._column, self._parsed, self._reread = column, f"_parsed_{column}", f"_reread_{column}"
+        self._column = column
+        self._document, self._valid, self._reread = (f"_{column}_{part}" for part in ("document", "valid", "reread"))
         self._leaves = {
             **dict.fromkeys(numbers, DoubleType()),
             **dict.fromkeys(texts, StringType()),
@@ -53,41 +61,43 @@ class JsonReader:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """``rows`` with hidden columns that hold the parsed text."""
-        # Spark stops reading after the first complete value. The frame makes trailing text an error.
-        framed = F.concat(F.lit('{"doc":'), F.col(self._column), F.lit(',"ended":true}'))
+        framed = _framed(F.col(self._column))
         attempt = F.from_json(framed, _frame_type(self._tree), _STRICT).cast(_frame_type(self._tree, numbered=True))
         # Behind a generator, the parse is not copied into the filters that follow.
-        parsed = rows.withColumn(self._parsed, F.explode(F.array(attempt)))
+        attempts = rows.select("*", F.inline(F.array(attempt)).alias(self._document, "_ended", "_complaint"))
+        ended, complaint = F.col("_ended"), F.col("_complaint")
         # A complaint is either a syntax error or just a member of an unexpected kind; only those rows are read again.
-        return parsed.withColumn(self._reread, F.when(self._complaint.isNotNull(), F.try_parse_json(framed)))
+        reread = F.when(ended & F.isnotnull(complaint), F.try_parse_json(framed))
+        is_valid = F.isnotnull(ended) & (F.isnull(complaint) | F.isnotnull(reread))
+        return attempts.withColumns({self._valid: is_valid, self._reread: reread}).drop("_ended", "_complaint")
 
     @cached_property
     def is_valid(self) -> Column:
         """Whether the text is one complete JSON value."""
-        return F.col(self._parsed)["ended"].isNotNull() & (self._complaint.isNull() | F.col(self._reread).isNotNull())
+        return F.col(self._valid)
 
     @property
     def is_object(self) -> Column:
         """Whether the text is one complete JSON object."""
-        return self.is_valid & F.col(self._parsed)["doc"].isNotNull()
+        return self.is_valid & F.isnotnull(self._document)
 
     def at(self, path: str) -> Column:
         """The value at a path; null if absent. As text, strings are unescaped and other values stay JSON."""
-        value, tree = F.col(self._parsed)["doc"], self._tree
+        field, tree = self._document, self._tree
         for step in path.split("."):
-            value, tree = value[f"_{list(tree).index(step)}"], tree[step]
-        return F.when(self.is_valid, value)
+            field, tree = f"{field}._{list(tree).index(step)}", tree[step]
+        return F.when(self.is_valid, F.col(field))
 
     def number(self, path: str) -> Column:
         """The JSON number at a path, bare or quoted, as a finite double. Anything else gives null."""
         if self._leaves[path] != DoubleType():
             return json_double(self.at(path))
-        quoted = F.try_variant_get(F.when(self.is_valid, F.col(self._reread)), f"$.doc.{path}", "string")
-        return F.coalesce(finite(self.at(path)), json_double(quoted))
+        quoted = F.try_variant_get(self._reread, f"$.doc.{path}", "string")
+        return finite(F.coalesce(self.at(path), _spelled_number(quoted)))
 
-    @property
-    def _complaint(self) -> Column:
-        return F.col(self._parsed)["complaint"]
+
+def _spelled_number(text: Column) -> Column:
+    return F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
 
 
 def _path_tree(leaves: Mapping[str, DataType]) -> _PathTree:
@@ -100,12 +110,18 @@ def _path_tree(leaves: Mapping[str, DataType]) -> _PathTree:
     return tree
 
 
-def _frame_type(tree: _PathTree, numbered: bool = False) -> StructType:
+def _framed(text: Column) -> Column:
+    """The text as a member of an object. Spark stops reading after one complete value; this exposes trailing text."""
+    return F.concat(F.lit('{"doc":'), text, F.lit(',"ended":true}'))
+
+
+def _frame_type(tree: _PathTree | DataType, numbered: bool = False) -> StructType:
     """The type of a framed document. Numbered fields keep apart members whose names differ only in case."""
 
     def type_of(node: _PathTree | DataType) -> DataType:
         if isinstance(node, DataType):
             return node
-        return StructType([StructField(f"_{at}" if numbered else name, type_of(node[name])) for at, name in enumerate(node)])
+        names = [f"_{at}" for at in range(len(node))] if numbered else node
+        return StructType([StructField(name, type_of(member)) for name, member in zip(names, node.values())])
 
     return StructType().add("doc", type_of(tree)).add("ended", BooleanType()).add("complaint", StringType())

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 Grain = Column | str
 
-_LENGTHS = {"day": (1, "DAY"), "week": (7, "DAY"), "month": (1, "MONTH"), "quarter": (3, "MONTH"), "year": (12, "MONTH")}
+_LENGTHS = {
+    "day": (1, "DAY"),
+    "week": (7, "DAY"),
+    "month": (1, "MONTH"),
+    "quarter": (3, "MONTH"),
+    "year": (12, "MONTH"),
+}
 
 # From the finest to the coarsest.
 GRAINS = tuple(_LENGTHS)

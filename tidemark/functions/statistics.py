@@ -33,7 +33,8 @@ def variance(value: Column, sample: bool = False) -> Column:
 
 def volatility(value: Column) -> Column:
     """Population standard deviation over mean: exactly 0 for constant values, null without values or at mean 0."""
-    return F.try_divide(F.when(is_constant(value), 0.0).otherwise(F.stddev_pop(value)), F.avg(value))
+    mean = F.avg(value)
+    return F.when(is_constant(value) & (mean != 0), 0.0).otherwise(F.try_divide(F.stddev_pop(value), mean))
 
 
 def pearson(left: Column, right: Column) -> Column:

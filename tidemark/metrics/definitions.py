@@ -84,7 +84,7 @@ class MarketMetric:
         return self.extreme in (Extreme.LEADER, Extreme.LAGGARD)
 
     def aggregate(self, null_as_zero: bool = False) -> Column:
-        """The metric over rows that hold ``asset``, ``ordinal`` and the source metric. The lowest ordinal wins a tie."""
+        """The metric over rows of ``asset``, ``ordinal`` and the source metric. The lowest ordinal wins a tie."""
         value = F.zeroifnull(self.source.name) if null_as_zero else F.col(self.source.name)
         if self.names_a_coin:
             pick = leader if self.extreme is Extreme.LEADER else laggard

@@ -131,7 +131,8 @@ class Measuring:
         tallies = {"days": F.count_if("in_range")}
         for metric in self.metrics:
             tallies |= _tallies(metric, self.basis)
-        return rows.groupBy(*self.series, *constant, "period").agg(*(tally.alias(name) for name, tally in tallies.items()))
+        periods = rows.groupBy(*self.series, *constant, "period")
+        return periods.agg(*(tally.alias(name) for name, tally in tallies.items()))
 
     def finish(
         self, tallies: DataFrame, filled_between: tuple[Column, Column] | None = None, constant: Sequence[str] = ()
@@ -144,7 +145,8 @@ class Measuring:
             carried = {f"_{figure}_{end}": f"_{figure}_last" for figure in figures for end in ("first", "last")}
         if filled_between:
             tallies = fill_periods(tallies, self.series, self.grain, *filled_between, constant, carried)
-        finished = tallies.withColumns({"days": F.zeroifnull("days")} | {metric.name: _value(metric) for metric in self.metrics})
+        values = {metric.name: _value(metric) for metric in self.metrics}
+        finished = tallies.withColumns({"days": F.zeroifnull("days"), **values})
         return finished.drop(*(name for name in finished.columns if name.startswith("_")))
 
 
@@ -165,7 +167,10 @@ def _tallies(metric: CoinMetric, basis: Basis) -> dict[str, Column]:
         return {metric.name: F.avg(F.when(day == F.col(_AVERAGED_ON[metric.statistic]), figure))}
     if basis is Basis.OBSERVED:
         observed_on = F.when(value.isNotNull(), day)
-        return {f"_{metric.figure}_first": F.min_by(value, observed_on), f"_{metric.figure}_last": F.max_by(value, observed_on)}
+        return {
+            f"_{metric.figure}_first": F.min_by(value, observed_on),
+            f"_{metric.figure}_last": F.max_by(value, observed_on),
+        }
     own = F.when(F.col("is_own"), figure)
     by_opening = F.when(day > F.col("opening"), None).otherwise(own)
     sums = (F.sum(own), F.count(own), F.sum(by_opening), F.count(by_opening))
@@ -178,13 +183,13 @@ def _with_expanding_means(tallies: DataFrame, series: Sequence[str], figures: Se
     totals, means = {}, {}
     for figure in figures:
         total, count, opening_total, opening_count = (F.zeroifnull(f"_{figure}_{name}") for name in _SUMS)
-        own_totals = {f"_{figure}_earlier_sum": F.sum(total).over(earlier), f"_{figure}_earlier_count": F.sum(count).over(earlier)}
-        earlier_total, earlier_count = map(F.zeroifnull, own_totals)
+        totals[f"_{figure}_earlier_sum"] = F.sum(total).over(earlier)
+        totals[f"_{figure}_earlier_count"] = F.sum(count).over(earlier)
+        earlier_total, earlier_count = F.zeroifnull(f"_{figure}_earlier_sum"), F.zeroifnull(f"_{figure}_earlier_count")
         first = F.try_divide(earlier_total + opening_total, earlier_count + opening_count)
         last = F.try_divide(earlier_total + total, earlier_count + count)
         # Adding values that equal the mean moves it only by rounding errors, and that is not growth.
         unchanged = F.abs(last - first) <= (count + 4) * _UNIT_ERROR * F.abs(first)
-        totals |= own_totals
         means |= {f"_{figure}_first": first, f"_{figure}_last": F.when(unchanged, first).otherwise(last)}
     spent = [*totals, *(f"_{figure}_{name}" for figure in figures for name in _SUMS)]
     return tallies.withColumns(totals).withColumns(means).drop(*spent) if figures else tallies
@@ -194,5 +199,8 @@ def _value(metric: CoinMetric) -> Column:
     value = F.col(metric.name)
     if metric.compares_ends:
         first, last = F.col(f"_{metric.figure}_first"), F.col(f"_{metric.figure}_last")
-        value = {Statistic.FIRST: first, Statistic.LAST: last, Statistic.GROWTH: percent_change(first, last)}[metric.statistic]
+        if metric.statistic is Statistic.GROWTH:
+            value = percent_change(first, last)
+        else:
+            value = first if metric.statistic is Statistic.FIRST else last
     return value if metric.empty is None else F.coalesce(value, F.lit(metric.empty))

@@ -33,7 +33,9 @@ def volatility_extremes_by_list(members: DataFrame, panel: DataFrame) -> DataFra
     slots = cut_lineage(members.select("list_id", "ordinal", "asset").join(list_months, "list_id"))
 
     measured = ["asset", "month", "mask"]
-    on_mask = slots.select(*measured).distinct().join(days, ["asset", "month"]).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+    needed = slots.select(*measured).distinct()
+    on_mask = needed.join(days, ["asset", "month"]).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
     volatilities = on_mask.groupBy(*measured).agg(volatility(F.col("price")).alias("price_volatility"))
     scored = salted_join(slots, volatilities, measured, salt_by="list_id", how="left")
-    return scored.groupBy("list_id", "month").agg(*(MARKET_METRICS[name].aggregate() for name in PRICE_VOLATILITY_EXTREMES))
+    extremes = (MARKET_METRICS[name].aggregate() for name in PRICE_VOLATILITY_EXTREMES)
+    return scored.groupBy("list_id", "month").agg(*extremes)

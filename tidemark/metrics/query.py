@@ -130,7 +130,8 @@ def _grouping(group_by: Sequence[str], wanted: Sequence[MarketMetric | _OfOneCoi
 
 
 def _sort_keys(order_by: Sequence[str], group_by: Sequence[str], metrics: Sequence[str]) -> list[Column]:
-    sortable = {name: _dimension(name) for name in group_by} | {name: F.col(f"_{at}") for at, name in enumerate(metrics)}
+    sortable = {name: _dimension(name) for name in group_by}
+    sortable |= {name: F.col(f"_{at}") for at, name in enumerate(metrics)}
     # Clients send this key by habit. Without a time dimension there is only one period, and nothing to sort.
     sortable[TIME_DIMENSION] = F.col("period") if TIME_GRAINS.keys() & set(group_by) else None
     keys = []

@@ -12,13 +12,14 @@ _SUFFIX = r"(?s)\A(.*)__.*"
 
 
 def declared_metrics(catalog: DataFrame, universe: DataFrame) -> DataFrame:
-    """Every name a client may ask for (``label``), with its ``metric``, its ``asset`` if any, and its ``dimensions``."""
+    """Every name a client may ask for, as ``label``, with its ``metric``, ``dimensions`` and ``asset`` if any."""
     scope = F.col("metric_scope")
     of_market = catalog.where(scope == "market").select(F.col("metric").alias("label"), "metric", "dimensions")
     per_coin = catalog.where(scope == "coin").agg(F.collect_list(F.struct("metric", "dimensions"))).scalar()
     of_coins = universe.select("asset", F.inline(per_coin)).withColumn("label", F.concat_ws("_", "asset", "metric"))
+    names = of_market.unionByName(of_coins, allowMissingColumns=True)
     # A coin called "max" would otherwise declare the name of a market metric a second time.
-    return first_per_key(of_market.unionByName(of_coins, allowMissingColumns=True), ["label"], F.asc_nulls_first("asset"))
+    return first_per_key(names, ["label"], F.asc_nulls_first("asset"))
 
 
 def review_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def review_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
         return ~F.coalesce(F.arrays_overlap("dimensions", spellings), F.lit(False))
 
     is_mention = F.col("position").isNotNull()
+    invalid_pairs = F.when(is_mention, F.size(F.filter("group_by", is_foreign))).otherwise(0)
     reviewed = resolved.groupBy(*request).agg(
-        F.sum(F.when(is_mention, F.size(F.filter("group_by", is_foreign))).otherwise(0)).cast("int").alias("invalid_pairs"),
+        F.sum(invalid_pairs).cast("int").alias("invalid_pairs"),
         F.count_if(is_mention & F.col("metric").isNull()).cast("int").alias("unknown_metrics"),
         F.count_if(is_mention).alias("mentions"),
         F.sort_array(F.collect_list(F.struct("position", "label", "asset", "metric"))).alias("wanted"),

@@ -79,7 +79,7 @@ def load_backlog(raw: DataFrame, history: DataFrame) -> DataFrame:
 def price_disagreements(raw: DataFrame, history: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The coin days that only one table holds, or whose prices differ by more than ``tolerance`` of the typed one."""
     from_raw = daily_figures(raw, {"raw_price": PRICE}).withColumn("in_raw", F.lit(True))
-    from_typed = history.select(*COIN_DAY, F.col("current_price_usd").alias("typed_price"), F.lit(True).alias("in_typed"))
+    from_typed = history.withColumnRenamed("current_price_usd", "typed_price").withColumn("in_typed", F.lit(True))
     raw_price, typed_price = F.col("raw_price"), F.col("typed_price")
     finding = (
         F.when(F.col("in_typed").isNull(), "raw_only")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.arrays import first_mentions
 from tidemark.functions.identifiers import asset_of, split_coin_ids
 from tidemark.functions.periods import request_date
-from tidemark.operators.keyed import spread_by
+from tidemark.operators.keyed import salted_join, spread_by
 
 # A download reaches this many days back from the day it runs.
 LOOKBACK_DAYS = 365
@@ -24,7 +24,8 @@ def list_members(coin_lists: DataFrame) -> DataFrame:
 
 def flag_known(members: DataFrame, universe: DataFrame) -> DataFrame:
     """``members`` with ``known``: whether the universe lists the coin."""
-    flagged = members.join(universe.select("asset", F.lit(True).alias("known")), "asset", "left")
+    listed = universe.select("asset", F.lit(True).alias("known"))
+    flagged = salted_join(members, listed, ["asset"], salt_by="list_id", how="left")
     return flagged.select(*members.columns, F.col("known").isNotNull().alias("known"))
 
 
@@ -36,12 +37,13 @@ def expected_days(coin_lists: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     """
     runs = coin_lists.select(F.explode(split_coin_ids(F.col("coins"))).alias("coin_id"), "run_date").distinct()
     run_before = F.lag("run_date").over(Window.partitionBy("coin_id").orderBy("run_date"))
-    runs = spread_by(runs, "coin_id").withColumn("since", F.greatest(F.date_sub("run_date", lookback_days), F.date_add(run_before, 1)))
+    since = F.greatest(F.date_sub("run_date", lookback_days), F.date_add(run_before, 1))
+    runs = spread_by(runs, "coin_id").withColumn("since", since)
     return runs.select("coin_id", F.explode(F.sequence("since", "run_date")).alias("date"))
 
 
 def missing_days(expected: DataFrame, raw: DataFrame) -> DataFrame:
-    """The expected days that are not stored. A row counts as stored only if its ``id`` is the coin that was asked for."""
+    """The expected days that are not stored. A row counts only if its ``id`` is the coin that was asked for."""
     stored = raw.where(F.col("asset") == asset_of(F.col("id"))).select(F.col("id").alias("coin_id"), "date").distinct()
     return expected.join(stored, ["coin_id", "date"], "left_anti").withColumns(
         {"asset": asset_of(F.col("coin_id")), "request_date": request_date(F.col("date"))}

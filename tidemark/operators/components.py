@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.keyed import salted_join
 from tidemark.operators.tile_math import star_links
 from tidemark.session import cut_lineage
 
@@ -41,20 +42,19 @@ def _contracted(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours under its smallest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "neighbour")
-    moved = links.join(lowest, "neighbour", "left")
+    moved = salted_join(links, lowest, ["neighbour"], salt_by="node", how="left")
     return moved.select("node", F.coalesce("lowest", "neighbour").alias("neighbour")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours under the smallest of them."""
     hung = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
-    moved = links.join(_lowest_neighbours(links), "node")
+    moved = salted_join(links, _lowest_neighbours(links), ["node"], salt_by="neighbour")
     return moved.select(hung.alias("node"), F.col("lowest").alias("neighbour")).distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    # Behind a shuffle of their own these rows can be copied, which lets adaptive execution split a hub's links.
-    return links.groupBy("node").agg(F.min("neighbour").alias("lowest")).hint("rebalance")
+    return links.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -31,7 +31,7 @@ def benchmark_correlations(panel: DataFrame, benchmarks: DataFrame) -> DataFrame
     quotes = prices.where(F.col("asset").isin(names)).groupBy("date").agg(F.collect_list(quote).alias("quotes"))
 
     market = spread_by(prices, "asset").join(F.broadcast(quotes), "date")
-    paired = market.withColumn("quarter", F.trunc("date", "quarter")).select("asset", "quarter", "price", F.inline("quotes"))
+    paired = market.withColumn("quarter", F.trunc("date", "quarter")).select("*", F.inline("quotes"))
     quarters = paired.groupBy("asset", "benchmark", "quarter").agg(
         F.count("*").alias("shared_days"), pearson(F.col("price"), F.col("benchmark_price")).alias("correlation")
     )

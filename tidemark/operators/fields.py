@@ -89,7 +89,7 @@ def extract_fields(raw: DataFrame, fields: Mapping[str, JsonField | Column] = DE
 def quotes_by_currency(raw: DataFrame) -> DataFrame:
     """One row per raw row and currency in which it quotes a price, with that currency's cap and volume."""
     reader = JsonReader("market_data", objects=_QUOTED_OBJECTS.values())
-    objects = reader.parse(raw).select(*COIN_DAY, *(reader.at(path).alias(name) for name, path in _QUOTED_OBJECTS.items()))
+    objects = reader.parse(raw).withColumns({name: reader.at(path) for name, path in _QUOTED_OBJECTS.items()})
     quotes = objects.withColumn("currency", F.explode(F.array_distinct(F.map_keys("price"))))
     amounts = (json_double(F.try_element_at(name, "currency")).alias(name) for name in _QUOTED_OBJECTS)
     return quotes.select(*COIN_DAY, "currency", *amounts)

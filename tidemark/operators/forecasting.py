@@ -6,6 +6,7 @@ forecasting a column expression: no series ever leaves the JVM.
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 from statistics import NormalDist
 
@@ -60,12 +61,10 @@ def backtest_next_day(panel: DataFrame, test_from: date, min_returns: int = 60)
         }
     )
     momentum = _shrunk_momentum(F.try_divide("products", "squares"), F.col("pairs"))
-    expected = (
-        F.when(_is_jump(yesterday), F.when(_is_jump(F.col("return_2")), 0.0).otherwise(-yesterday))
-        .otherwise(momentum * F.zeroifnull(yesterday))
-    )
+    falls_back = _is_jump(yesterday) & ~_is_jump(F.col("return_2"))
+    expected = F.when(falls_back, -yesterday).when(~_is_jump(yesterday), momentum * yesterday)
     tested = fitted.where(~is_training & today.isNotNull() & (F.col("training_returns") >= min_returns))
-    forecast = _price_of(F.log("previous_price") + expected).alias("forecast_price")
+    forecast = _price_of(F.log("previous_price") + F.zeroifnull(expected)).alias("forecast_price")
     return tested.select(*COIN_DAY, "previous_price", F.col("price").alias("actual_price"), forecast)
 
 
@@ -76,43 +75,23 @@ def choose_price_models(panel: DataFrame) -> DataFrame:
     'random_walk' has none of the terms, 'drift' and 'momentum' one each, and 'mean_reverting' the first and the last.
     The lowest Bayesian information criterion wins; reversion must also pass a unit-root test.
     """
-    days = _with_earlier_returns(panel)
-    learnable = F.col("is_plausible")
-    today, yesterday = F.when(learnable, F.col("log_return")), F.when(learnable, F.col("return_1"))
-    level = F.when(learnable, F.log("previous_price"))
-    is_bad_figure = _is_jump(F.col("log_return")) & ~_is_jump(F.col("return_1"))
-    coins = days.groupBy("asset").agg(
-        F.max("date").alias("last_date"),
-        F.max_by(F.log(F.when(is_bad_figure, F.col("previous_price")).otherwise(F.col("price"))), "date").alias("last_level"),
-        F.zeroifnull(F.max_by(today, "date")).alias("last_return"),
-        F.count(today).alias("n"),
-        F.avg(today).alias("mean"),
-        F.var_pop(today).alias("spread"),
-        F.avg(today * today).alias("square"),
-        F.avg(today * yesterday).alias("product"),
-        F.try_divide(F.avg(today * yesterday), F.avg(yesterday * yesterday)).alias("carry"),
-        F.avg(level).alias("level_mean"),
-        F.var_pop(level).alias("level_spread"),
-        F.try_divide(F.covar_pop(today, level), F.var_pop(level)).alias("pull"),
-    )
-    n, carry, pull = F.col("n"), F.col("carry"), F.col("pull")
-    fits = n >= _MIN_FIT_DAYS
+    days, mean, square, carry, pull = map(F.col, ("days", "mean", "square", "carry", "pull"))
+    has_history = days >= _MIN_FIT_DAYS
+    walk_error = F.when(has_history, square).otherwise(_DEFAULT_DAILY_DEVIATION**2)
+    momentum_error = F.greatest(square - carry * F.col("product"), F.lit(0.0))
     reverting_error = F.greatest(F.col("spread") - pull * pull * F.col("level_spread"), F.lit(0.0))
-    reverts = (pull > -2) & (pull * F.sqrt(n * F.col("level_spread")) < _UNIT_ROOT_CRITICAL * F.sqrt(reverting_error))
-
-    def candidate(name: str, admitted: Column, error: Column, **terms: Column) -> Column:
-        criterion = n * F.log(F.greatest(error, F.lit(1e-300))) + len(terms) * F.log(F.greatest(n, F.lit(1)))
-        coefficients = (terms.get(term, F.lit(0.0)).alias(term) for term in ("drift", "momentum", "reversion"))
-        model = F.struct(criterion.alias("criterion"), F.lit(name).alias("model"), error.alias("error"), *coefficients)
-        return F.when(admitted, model)
-
+    is_stationary = pull * F.sqrt(days * F.col("level_spread")) < _UNIT_ROOT_CRITICAL * F.sqrt(reverting_error)
     best = F.least(
-        candidate("random_walk", F.lit(True), F.when(fits, F.col("square")).otherwise(_DEFAULT_DAILY_DEVIATION**2)),
-        candidate("drift", fits, F.col("spread"), drift=F.col("mean")),
-        candidate("momentum", fits, F.abs(F.col("square") - carry * F.col("product")), momentum=_shrunk_momentum(carry, n)),
-        candidate("mean_reverting", fits & reverts, reverting_error, drift=F.col("mean") - pull * F.col("level_mean"), reversion=pull),
+        _model("random_walk", walk_error),
+        F.when(has_history, _model("drift", F.col("spread"), drift=mean)),
+        F.when(has_history, _model("momentum", momentum_error, momentum=_shrunk_momentum(carry, days))),
+        F.when(
+            has_history & is_stationary & (pull > -2),
+            _model("mean_reverting", reverting_error, drift=mean - pull * F.col("level_mean"), reversion=pull),
+        ),
     )
-    return coins.withColumn("best", best).select("asset", "last_date", "last_level", "last_return", "best.*").drop("criterion")
+    chosen = _return_moments(panel).withColumn("best", best)
+    return chosen.select("asset", "last_date", "last_level", "last_return", "best.*").drop("criterion")
 
 
 def forecast_prices(
@@ -131,7 +110,8 @@ def forecast_prices(
         """1 + ratio + ratio^2 + ..., one term per step."""
         return F.coalesce(F.try_divide(1 - ratio**steps, 1 - ratio), steps)
 
-    level = kept**steps * F.col("last_level") + F.col("drift") * powers(kept) + F.col("last_return") * momentum * powers(momentum)
+    level = kept**steps * F.col("last_level") + F.col("drift") * powers(kept)
+    level += F.col("last_return") * momentum * powers(momentum)
     carried_shocks = (steps - 2 * momentum * powers(momentum) + momentum**2 * powers(momentum**2)) / (1 - momentum) ** 2
     shocks = F.when(momentum == 0, powers(kept**2)).otherwise(carried_shocks)
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(F.col("error") * shocks)
@@ -153,12 +133,15 @@ def forecast_monthly_volatility(panel: DataFrame, test_from: date, min_days: int
     """
     move = F.when(~_is_jump(F.col("log_return")), F.abs("log_return"))
     months = log_returns(panel).groupBy("asset", F.trunc("date", "month").alias("date"))
-    months = months.agg(F.count("*").alias("days"), volatility(F.col("price")).alias("actual"), F.avg(move).alias("move"))
+    months = months.agg(
+        F.count("*").alias("days"), volatility(F.col("price")).alias("actual"), F.avg(move).alias("move")
+    )
     logged = {"level": _log_volatility(F.col("actual")), "pace": _log_volatility(F.coalesce("move", "actual"))}
     months = months.where(F.col("days") >= min_days).withColumns(logged)
 
     before = coin_days().rowsBetween(Window.unboundedPreceding, -1)
-    inputs = F.array(F.lag("level").over(coin_days()), F.lag("pace").over(coin_days()), F.avg("pace").over(before), F.lit(1.0))
+    last_month = (F.lag(name).over(coin_days()) for name in logged)
+    inputs = F.array(*last_month, F.avg("pace").over(before), F.lit(1.0))
     follows_on = F.add_months(F.lag("date").over(coin_days()), 1) == F.col("date")
     cases = months.select(*COIN_DAY, "actual", "level", inputs.alias("inputs"), follows_on.alias("follows_on"))
     cases = cut_lineage(cases.where("follows_on"))
@@ -174,6 +157,38 @@ def forecast_monthly_volatility(panel: DataFrame, test_from: date, min_days: int
     )
 
 
+def _return_moments(panel: DataFrame) -> DataFrame:
+    """Per coin: where its series ends, and the moments from which every price model is fitted."""
+    learnable = F.col("is_plausible")
+    today, yesterday = F.when(learnable, F.col("log_return")), F.when(learnable, F.col("return_1"))
+    level = F.when(learnable, F.log("previous_price"))
+    is_bad_figure = _is_jump(F.col("log_return")) & ~_is_jump(F.col("return_1"))
+    believed_price = F.when(is_bad_figure, F.col("previous_price")).otherwise(F.col("price"))
+    coins = _with_earlier_returns(panel).groupBy("asset")
+    return coins.agg(
+        F.max("date").alias("last_date"),
+        F.log(F.max_by(believed_price, "date")).alias("last_level"),
+        F.zeroifnull(F.max_by(today, "date")).alias("last_return"),
+        F.count(today).alias("days"),
+        F.avg(today).alias("mean"),
+        F.var_pop(today).alias("spread"),
+        F.avg(today * today).alias("square"),
+        F.avg(today * yesterday).alias("product"),
+        F.try_divide(F.avg(today * yesterday), F.avg(yesterday * yesterday)).alias("carry"),
+        F.avg(level).alias("level_mean"),
+        F.var_pop(level).alias("level_spread"),
+        F.try_divide(F.covar_pop(today, level), F.var_pop(level)).alias("pull"),
+    )
+
+
+def _model(name: str, error: Column, **terms: Column) -> Column:
+    """A fitted model with mean squared ``error``, as a struct that sorts by its information criterion."""
+    days = F.greatest("days", F.lit(1))
+    criterion = days * F.log(F.greatest(error, F.lit(sys.float_info.min))) + len(terms) * F.log(days)
+    coefficients = (terms.get(term, F.lit(0.0)).alias(term) for term in ("drift", "momentum", "reversion"))
+    return F.struct(criterion.alias("criterion"), F.lit(name).alias("model"), error.alias("error"), *coefficients)
+
+
 def _ridge_fit(cases: DataFrame, inputs: str, target: str, prior: np.ndarray) -> np.ndarray:
     """Least-squares weights, pulled toward ``prior`` with the strength of about one case."""
     size = len(prior)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +42,7 @@ def high_water(history: DataFrame) -> DataFrame:
 
 def newer_than(rows: DataFrame, target: DataFrame) -> DataFrame:
     """The rows dated strictly after their coin's latest date in ``target``; all rows of a coin that it lacks."""
-    # Behind a shuffle of their own the marks can be copied, which lets adaptive execution split a hot coin's rows.
-    marks = high_water(target).hint("rebalance")
-    marked = rows.join(marks, "asset", "left")
+    marked = rows.join(high_water(target), "asset", "left")
     return marked.where(F.col("high_water").isNull() | (F.col("date") > F.col("high_water"))).select(*rows.columns)
 
 
@@ -55,7 +53,7 @@ def absent_from(rows: DataFrame, target: DataFrame) -> DataFrame:
 
 def days_beyond_mark(raw: DataFrame, target: DataFrame) -> DataFrame:
     """The first stored raw row of each day after its coin's latest date in ``target``."""
-    return _in_full(_first_row_ids(newer_than(raw, target)), raw)
+    return _in_full(newer_than(_first_row_ids(raw), target), raw)
 
 
 def days_not_loaded(raw: DataFrame, target: DataFrame) -> DataFrame:
@@ -63,11 +61,6 @@ def days_not_loaded(raw: DataFrame, target: DataFrame) -> DataFrame:
     return _in_full(absent_from(_first_row_ids(raw), target), raw)
 
 
-def first_revisable_day(as_of: date, recent_days: int) -> date:
-    """The provider still revises the figures of today and of the ``recent_days`` before it."""
-    return as_of - timedelta(days=recent_days)
-
-
 def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: date) -> DataFrame:
     """The snapshots that a merge takes into the raw history, with ``origin`` 'inserted' or 'replaced'.
 
@@ -76,7 +69,8 @@ def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: dat
     """
     held = stored.groupBy(*COIN_DAY).agg(F.count("*").alias("held_rows"), F.max("fetch_id").alias("held_fetch_id"))
     is_news = F.col("held_fetch_id").isNull() | (F.col("fetch_id") > F.col("held_fetch_id"))
-    origin = F.when(F.col("held_rows").isNull(), "inserted").when(is_news & (F.col("date") >= revisable_from), "replaced")
+    is_revision = is_news & (F.col("date") >= revisable_from)
+    origin = F.when(F.col("held_rows").isNull(), "inserted").when(is_revision, "replaced")
     candidates = first_per_key(snapshots, COIN_DAY, F.desc("fetch_id")).join(held, COIN_DAY, "left")
     return candidates.select(*snapshots.columns, origin.alias("origin")).where(F.col("origin").isNotNull())
 
@@ -94,11 +88,12 @@ def identity_spans(history: DataFrame) -> DataFrame:
     opening_day = F.when(~label.eqNullSafe(F.lag(label).over(coin_days())), F.col("date"))
     dated = named.withColumn("opens", opening_day).withColumn("valid_from", F.max("opens").over(coin_days()))
     spans = dated.groupBy("asset", F.col("valid_from").alias("date"), "symbol", "name").agg(F.count("*").alias("days"))
-    valid_to = F.lead("date").over(coin_days())
-    return spans.select("asset", F.col("date").alias("valid_from"), valid_to.alias("valid_to"), "symbol", "name", "days")
+    valid_to = F.lead("date").over(coin_days()).alias("valid_to")
+    return spans.select("asset", F.col("date").alias("valid_from"), valid_to, "symbol", "name", "days")
 
 
 def _first_row_ids(raw: DataFrame) -> DataFrame:
+    """One row per coin and day, after which no coin is hot, however often it was stored."""
     return raw.groupBy(*COIN_DAY).agg(F.min("row_id").alias("row_id"))
 
 

@@ -1,48 +1,28 @@
-"""Correlations among many coins, without ever making a row per pair and day.
-
-Each coin's series is packed into one row, no longer than the calendar. Coins are dealt into blocks of bounded size,
-and a *tile*, two blocks, is the unit of work: its correlations are a few matrix products, and only the pairs that
-the job asks for leave the task. A group of any size is cut into tiles, so no task ever holds a whole group.
-"""
+"""Correlations among many coins, by tiles, without ever making a row per pair and day."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import quarter_label
 from tidemark.operators.components import connected_components
-from tidemark.operators.keyed import salted_join, spread_by, top_per_key
+from tidemark.operators.keyed import salted_join, top_per_key
 from tidemark.operators.series import log_returns
-from tidemark.operators.tile_math import best_partners, day_matrix, pair_table, star_links, tile_pairs
+from tidemark.operators.tile_math import RANKING_SCALE, best_partners, day_matrix, pair_table, star_links, tile_pairs
+from tidemark.operators.tiles import BLOCK_SIZE, dealt_into, in_blocks, map_tiles, pack_series, varied_series
 from tidemark.session import cut_lineage
 
-# Coins per block. Two blocks of ten years each take about 1 GB of a task's memory.
-BLOCK_SIZE = 4_096
-
-# Below this size a block is not worth splitting just to occupy more cores.
-_SMALL_BLOCK = 128
-
 _PAIR_COLUMNS = "coin1 string, coin2 string, shared_days bigint, correlation double"
 _DAYS_IN_QUARTER = 92
 
-
-def pack_series(rows: DataFrame, keys: Sequence[str], value: str, day: Column | None = None) -> DataFrame:
-    """One row per key, with its day numbers as ``days`` and its ``values`` beside them, in day order."""
-    point = F.struct((F.unix_date("date") if day is None else day).alias("day"), F.col(value).alias("value"))
-    points = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
-    return points.select(*keys, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
-
-
-def varied_series(rows: DataFrame, keys: Sequence[str], value: str, min_days: int, day: Column | None = None) -> DataFrame:
-    """The packed series that are long and varied enough to correlate with anything, computed once."""
-    series = pack_series(rows.where(F.col(value).isNotNull()), keys, value, day)
-    return cut_lineage(series.where((F.size("days") >= min_days) & (F.array_min("values") < F.array_max("values"))))
+_COIN_QUARTER = ["asset", "time_period"]
+_BUCKET = ["time_period", "band", "bucket"]
 
 
 def top_peers(panel: DataFrame, count: int = 5, min_days: int = 30, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -53,13 +33,13 @@ def top_peers(panel: DataFrame, count: int = 5, min_days: int = 30, block_size:
 
     def best_in(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
-        return pair_table(tile, tile_pairs(tile, min_days, best_partners(count)))
+        return pair_table(tile, tile_pairs(tile, min_days, best_partners(count, len(tile))))
 
     series = varied_series(panel, ["asset"], "price", min_days)
-    pairs = _map_tiles(_in_blocks(series, block_size), [], best_in, _PAIR_COLUMNS)
+    pairs = map_tiles(in_blocks(series, block_size), [], best_in, _PAIR_COLUMNS)
     both_ways = F.stack(F.lit(2), "coin1", "coin2", "coin2", "coin1").alias("asset", "peer")
     candidates = pairs.select(both_ways, "shared_days", "correlation")
-    best = top_per_key(candidates, ["asset"], count, F.rint(F.col("correlation") * 1e12).desc(), "peer")
+    best = top_per_key(candidates, ["asset"], count, F.rint(F.col("correlation") * RANKING_SCALE).desc(), "peer")
     return best.select("asset", "place", "peer", "shared_days", "correlation")
 
 
@@ -76,15 +56,31 @@ def comovement_clusters(
         return star_links(tile["asset"], tile_pairs(tile, min_days, lambda rows, columns, found: found >= threshold))
 
     series = varied_series(log_returns(panel), ["asset"], "log_return", min_days)
-    members = connected_components(_map_tiles(_in_blocks(series, block_size), [], links_in, "node string, neighbour string"))
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    members = salted_join(members, sizes, ["component"], salt_by="node").withColumnRenamed("node", "asset")
-    return (
-        panel.select("asset")
-        .distinct()
-        .join(members, "asset", "left")
-        .select("asset", F.coalesce("component", "asset").alias("cluster"), F.coalesce("size", F.lit(1)).alias("cluster_size"))
-    )
+    links = map_tiles(in_blocks(series, block_size), [], links_in, "node string, neighbour string")
+    members = connected_components(links).withColumnRenamed("node", "asset")
+    sized = salted_join(members, members.groupBy("component").count(), ["component"], salt_by="asset")
+    coins = panel.select("asset").distinct().join(sized, "asset", "left")
+    cluster, size = F.coalesce("component", "asset"), F.coalesce("count", F.lit(1))
+    return coins.select("asset", cluster.alias("cluster"), size.alias("cluster_size"))
+
+
+def correlations_within_lists(members: DataFrame, panel: DataFrame, block_size: int = 512) -> DataFrame:
+    """The price correlation of every two coins of each list, over the dates on which its first coin has a row.
+
+    ``members`` has ``list_id``, ``asset`` and ``ordinal``, counted from 1 without holes.
+    """
+
+    def pairs_in(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("ordinal")
+        calendar = np.sort(tile["days"][0].as_py() or [])
+        return pair_table(tile, tile_pairs(tile, 2, lambda *_: True, calendar), ["list_id"])
+
+    block = F.floor((F.col("ordinal") - 1) / block_size)
+    blocks = F.max(block).over(Window.partitionBy("list_id")) + 1
+    placed = members.select("list_id", "ordinal", "asset", block.alias("block"), blocks.alias("blocks"))
+    series = pack_series(panel.join(members.select("asset").distinct(), "asset"), ["asset"], "price")
+    loaded = salted_join(placed, series, ["asset"], salt_by="list_id", how="left")
+    return map_tiles(loaded, ["list_id"], pairs_in, f"list_id bigint, {_PAIR_COLUMNS}", in_all=F.col("ordinal") == 1)
 
 
 def strong_pairs_by_quarter(
@@ -99,98 +95,63 @@ def strong_pairs_by_quarter(
     """Nearly all pairs whose returns correlate by at least ``threshold`` within a quarter, in sub-quadratic time.
 
     Random hyperplanes hash each coin's quarter into one bucket per band, such that coins at a small angle meet in
-    some band with probability ``recall``. Only coins that meet are compared, exactly, so every reported figure is
-    true. Signatures grow with the market to keep buckets near ``bucket_size``, and a crowded bucket is cut into
-    tiles, never capped.
+    some band with probability ``recall`` (Charikar, STOC 2002). Only coins that meet are compared, exactly, so every
+    reported figure is true. Signatures grow with the market to keep buckets near ``bucket_size``, and a crowded
+    bucket is cut into tiles, never capped.
     """
-    returns = log_returns(panel).withColumn("time_period", quarter_label(F.col("date")))
-    day_of_quarter = F.datediff("date", F.trunc("date", "quarter"))
-    series = varied_series(returns, ["asset", "time_period"], "log_return", min_days, day_of_quarter)
-    coins = series.groupBy("time_period").count().agg(F.max("count")).first()[0] or 1
-    # Days that only one of the two coins has widen their angle, at worst by the share of days they have in common.
-    bits, bands = signature_shape(coins / bucket_size, threshold * min(1.0, min_days / _DAYS_IN_QUARTER) ** 0.5, recall)
-    planes = np.random.default_rng(seed).standard_normal((_DAYS_IN_QUARTER, bands * bits))
-
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = day_matrix(batch, np.arange(_DAYS_IN_QUARTER))
-            sides = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True)) @ planes > 0
-            buckets = sides.reshape(len(batch), bands, bits) @ (1 << np.arange(bits))
-            yield batch.append_column("buckets", pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, buckets.ravel()))
 
     def pairs_in(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
         earlier_bands = np.stack(tile["buckets"].to_numpy(), axis=1)[: tile["band"][0].as_py()]
+        if (earlier_bands == earlier_bands[:, :1]).all(axis=1).any():
+            return pair_table(tile, [], ["time_period"])
 
         def first_met_here(rows: np.ndarray, columns: np.ndarray, correlation: np.ndarray) -> np.ndarray:
             picked = correlation >= threshold
-            i, j = np.nonzero(picked)
-            picked[i, j] = (earlier_bands[:, rows[i]] != earlier_bands[:, columns[j]]).all(axis=0)
+            for buckets in earlier_bands:
+                picked &= buckets[rows, None] != buckets[columns]
             return picked
 
         return pair_table(tile, tile_pairs(tile, min_days, first_met_here), ["time_period"])
 
-    group = ["time_period", "band", "bucket"]
-    hashed = series.mapInArrow(signed, f"{series.schema.toDDL()}, buckets array<bigint>")
-    hashed = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    crowded = hashed.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocked = hashed.join(crowded.hint("rebalance"), group, "left").fillna({"blocks": 1})
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("asset"), "blocks"))
-    pairs = _map_tiles(blocked, group, pairs_in, f"time_period string, {_PAIR_COLUMNS}")
+    returns = log_returns(panel).withColumn("time_period", quarter_label(F.col("date")))
+    day_of_quarter = F.datediff("date", F.trunc("date", "quarter"))
+    series = varied_series(returns, _COIN_QUARTER, "log_return", min_days, day_of_quarter)
+    coins = series.groupBy("time_period").count().agg(F.max("count")).first()[0] or 1
+    # Days that only one of two coins has widen their angle, so the bands are laid out for a lower cosine.
+    cosine = threshold * math.sqrt(min(1.0, min_days / _DAYS_IN_QUARTER))
+    signed = _with_buckets(series, *signature_shape(coins / bucket_size, cosine, recall), seed)
+    placed = dealt_into(_by_band(signed), F.lit(1)) if coins <= block_size else _uncrowded(signed, series, block_size)
+    pairs = map_tiles(placed, _BUCKET, pairs_in, f"time_period string, {_PAIR_COLUMNS}")
     return pairs.select("coin1", "coin2", "time_period", "shared_days", "correlation")
 
 
 def signature_shape(buckets: float, cosine: float, recall: float) -> tuple[int, int]:
-    """The bits per band that give at least ``buckets``, and the bands that find a pair at ``cosine`` with ``recall``."""
+    """The bits per band that give at least ``buckets``, and the bands that find a pair at ``cosine`` often enough."""
     bits = math.ceil(math.log2(max(buckets, 1)))
     miss_in_band = 1 - (1 - math.acos(cosine) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall, miss_in_band)) if miss_in_band else 1
 
 
-def correlations_within_lists(members: DataFrame, panel: DataFrame, block_size: int = 512) -> DataFrame:
-    """The price correlation of every two coins of each list, over the dates on which its first coin has a row.
-
-    ``members`` has ``list_id``, ``asset`` and ``ordinal``, counted from 1 without holes.
-    """
-
-    def pairs_in(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("ordinal")
-        calendar = np.array(tile["days"][0].as_py() or [], dtype=np.int32)
-        return pair_table(tile, tile_pairs(tile, 2, lambda *_: True, calendar), ["list_id"])
-
-    block = F.floor((F.col("ordinal") - 1) / block_size)
-    blocks = F.max(block).over(Window.partitionBy("list_id")) + 1
-    placed = members.select("list_id", "ordinal", "asset", block.alias("block"), blocks.alias("blocks"))
-    series = pack_series(panel.join(members, "asset", "left_semi"), ["asset"], "price")
-    loaded = salted_join(placed, series, ["asset"], salt_by="list_id", how="left")
-    return _map_tiles(loaded, ["list_id"], pairs_in, f"list_id bigint, {_PAIR_COLUMNS}", in_all=F.col("ordinal") == 1)
-
+def _with_buckets(series: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:
+    planes = np.random.default_rng(seed).standard_normal((_DAYS_IN_QUARTER, bands * bits))
 
-def _in_blocks(series: DataFrame, block_size: int) -> DataFrame:
-    """All series as one group. Few, large blocks copy the least data; a small market gets enough to fill the cores."""
-    coins, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(coins / block_size), min(coins // _SMALL_BLOCK, math.isqrt(8 * cores)))
-    return series.withColumns({"blocks": F.lit(blocks), "block": F.pmod(F.xxhash64("asset"), F.lit(blocks))})
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = day_matrix(batch, np.arange(_DAYS_IN_QUARTER))
+            sides = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True)) @ planes > 0
+            buckets = sides.reshape(len(batch), bands, bits) @ (1 << np.arange(bits))
+            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
 
+    return series.mapInArrow(signed, f"{series.schema.toDDL()}, buckets array<bigint>")
 
-def _map_tiles(
-    series: DataFrame,
-    group: Sequence[str],
-    work: Callable[[pa.Table], pa.Table],
-    schema: str,
-    in_all: Column | None = None,
-) -> DataFrame:
-    """Run ``work`` on each tile of each group. A series names its ``block`` and its group's number of ``blocks``.
 
-    Series that meet ``in_all`` are sent to every tile of their group, not only to those of their block.
-    """
-    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+def _by_band(signed: DataFrame) -> DataFrame:
+    return signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
 
-    def tiles_of(block: Column) -> Column:
-        return F.transform(every_block, lambda other: F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
 
-    tiles = tiles_of(F.col("block"))
-    if in_all is not None:
-        tiles = F.when(in_all, F.array_distinct(F.flatten(F.transform(every_block, tiles_of)))).otherwise(tiles)
-    tile = [*group, "low", "high"]
-    return spread_by(series.select("*", F.inline(tiles)), *tile).groupBy(*tile).applyInArrow(work, schema)
+def _uncrowded(signed: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
+    """The members of every bucket, dealt into as many blocks as it needs. Buckets are sized without the series."""
+    members = _by_band(cut_lineage(signed.select(*_COIN_QUARTER, "buckets")))
+    sized = salted_join(members, members.groupBy(*_BUCKET).count(), _BUCKET, salt_by="asset")
+    return dealt_into(sized, F.ceil(F.col("count") / block_size)).join(series.hint("merge"), _COIN_QUARTER)

@@ -34,8 +34,9 @@ def align(panel: DataFrame, universe: DataFrame) -> DataFrame:
     dated = panel.where(calendar.holds(F.col("date")))
     figures = dated.select("asset", F.col("date").alias("period"), "price", "market_cap", F.lit(True).alias("present"))
     listed = with_rows_of(universe.select("asset"), figures)
-    days = fill_periods(listed, ["asset"], "day", calendar.first_day, calendar.last_day).withColumnRenamed("period", "date")
-    return days.where(calendar.holds(F.col("date"))).withColumn("present", F.col("present").isNotNull())
+    days = fill_periods(listed, ["asset"], "day", calendar.first_day, calendar.last_day)
+    aligned = days.where(calendar.holds(F.col("period"))).withColumnRenamed("period", "date")
+    return aligned.withColumn("present", F.col("present").isNotNull())
 
 
 def with_rows_of(coins: DataFrame, rows: DataFrame) -> DataFrame:

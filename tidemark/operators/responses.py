@@ -76,7 +76,8 @@ def attempt_summary(responses: DataFrame) -> DataFrame:
 def _rejection(body: JsonReader) -> Column:
     status = F.col("status")
     return (
-        F.when(status.isNull(), "no_response")
+        F.when(F.col("fetch_id").isNull() | F.col("coin_id").isNull() | F.col("date").isNull(), "unreadable")
+        .when(status.isNull(), "no_response")
         .when(status == HTTP_TOO_MANY_REQUESTS, "throttled")
         .when(status != HTTP_OK, "http_error")
         .when(~body.is_object, "bad_payload")

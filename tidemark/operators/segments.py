@@ -40,12 +40,14 @@ def k_means_segments(rows: DataFrame, features: Sequence[str], segments: int, se
     if segments < 2:
         return rows.withColumn("segment", F.lit(0))
 
-    scores = ((F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(features, means, spreads))
+    scores = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(features, means, spreads)
+    ]
     points = rows.withColumn("features", array_to_vector(F.array(*scores)))
+    k_means = KMeans(k=segments, maxIter=_MAX_ITERATIONS, predictionCol="segment")
     # A start can leave a segment empty. That is rare, and is cured by starting again with more care.
     for start in range(_MAX_STARTS):
-        means = KMeans(k=segments, seed=seed + start, initSteps=2 + 2 * start, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        model = means.fit(points)
+        model = k_means.setSeed(seed + start).setInitSteps(2 + 2 * start).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(points).drop("features")

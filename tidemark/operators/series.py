@@ -10,6 +10,7 @@ from tidemark.functions.extremes import leader
 from tidemark.functions.periods import coin_days
 from tidemark.functions.statistics import is_constant, pearson
 from tidemark.operators.keyed import rank_and_share
+from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY
 
 CHANGE_DAYS = 7
@@ -70,7 +71,7 @@ def average_crossings(panel: DataFrame, days: int = MOVING_AVERAGE_DAYS) -> Data
 def monthly_mean_change(panel: DataFrame) -> DataFrame:
     """Each coin's mean 7-day change per month, with ``is_leader`` on the month's one best coin."""
     means = _changes_by_month(panel).groupBy("asset", "month_start")
-    means = means.agg(F.count("*").alias("changes"), F.avg("change").alias("mean"))
+    means = cut_lineage(means.agg(F.count("*").alias("changes"), F.avg("change").alias("mean")))
     best = leader(F.col("asset"), without_noise(F.col("mean")), F.col("asset"))
     one_per_month = F.broadcast(means.groupBy("month_start").agg(best.alias("best")))
     is_leader = (F.col("asset") == F.col("best")).alias("is_leader")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.arithmetic import finite
 from tidemark.functions.json_text import json_points
 from tidemark.functions.periods import SECONDS_PER_DAY, nearest_second, utc_date
-from tidemark.operators.keyed import first_per_key
+from tidemark.operators.keyed import first_per_key, salted_join
 from tidemark.operators.trailing import trailing_sums
 from tidemark.session import cut_lineage
 
@@ -23,7 +23,9 @@ CHART_ARRAYS = {"price": "prices", "market_cap": "market_caps", "total_volume":
 TICK_KEY = ["asset", "ts"]
 
 
-def explode_charts(charts: DataFrame, figures: Sequence[str] = tuple(CHART_ARRAYS), drop_last: bool = True) -> DataFrame:
+def explode_charts(
+    charts: DataFrame, figures: Sequence[str] = tuple(CHART_ARRAYS), drop_last: bool = True
+) -> DataFrame:
     """One row per chart point, with its ``batch_id`` and ``position``. Arrays not among ``figures`` are not read.
 
     Figures are paired by position and take their time from the price array. A chart's last point is the moment of
@@ -100,11 +102,12 @@ def trailing_tick_mean(ticks: DataFrame, seconds: int = 7 * SECONDS_PER_DAY) ->
     return windows.select(*ticks.columns, "prices", F.try_divide("total", "prices").alias("mean"))
 
 
-def with_latest_tick(rows: DataFrame, time_column: str, ticks: DataFrame) -> DataFrame:
+def with_latest_tick(rows: DataFrame, time_column: str, ticks: DataFrame, salt_by: str) -> DataFrame:
     """``rows`` with ``tick_ts`` and ``tick_price`` of their coin's latest tick at or before their time, however old.
 
     The distinct seconds that are asked for are sorted in among the ticks one coin and day at a time. Those before
-    a day's first tick fall back on the closing tick of the latest earlier day.
+    a day's first tick fall back on the closing tick of the latest earlier day. ``salt_by`` names a column that tells
+    apart the rows which ask for the same coin and second.
     """
     asking = rows.withColumn("_second", F.timestamp_seconds(F.unix_seconds(time_column)))
     questions = asking.select("asset", "_second").distinct()
@@ -123,4 +126,5 @@ def with_latest_tick(rows: DataFrame, time_column: str, ticks: DataFrame) -> Dat
     found = same_day.join(fallbacks, ["asset", "day"]).select(
         "asset", "_second", tick["ts"].alias("tick_ts"), tick["price"].alias("tick_price")
     )
-    return asking.join(found, ["asset", "_second"], "left").select(*rows.columns, "tick_ts", "tick_price")
+    answered = salted_join(asking, found, ["asset", "_second"], salt_by, how="left")
+    return answered.select(*rows.columns, "tick_ts", "tick_price")

@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Intermediate matrices hold about this many cells, whatever the size of the tile.
 WORKING_CELLS = 1 << 18
 
+# Correlations are ranked by their first twelve digits. The rest is rounding noise.
+RANKING_SCALE = 1e12
+
 # Sums of products are not trusted once the spread is below this share of the sum of squares it was taken from.
 _CANCELLATION = 1e-4
 
@@ -72,16 +75,17 @@ def tile_pairs(tile: pa.Table, min_days: int, select: Selector, calendar: np.nda
         yield rows[i], columns[j], shared[i, j].astype(np.int64), correlation[i, j]
 
 
-def best_partners(count: int) -> Selector:
-    """Picks the ``count`` highest correlations of every row and every column. The lower row number wins a tie."""
+def best_partners(count: int, tile_size: int) -> Selector:
+    """Picks the pairs that are among the ``count`` best so far of either series. The lower row number wins a tie."""
+    best = np.full((tile_size, count), np.iinfo(np.int64).min)
+
+    def among_best(series: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        best[series] = np.partition(np.hstack([best[series], keys]), -count, axis=1)[:, -count:]
+        return keys >= best[series].min(axis=1, keepdims=True)
 
     def select(rows: np.ndarray, columns: np.ndarray, correlation: np.ndarray) -> np.ndarray:
-        # Twelve digits decide; the rest is rounding noise. The low bits are left for the tie-break.
-        score = np.rint(np.nan_to_num(correlation, nan=-2.0) * 1e12).astype(np.int64) << 21
-        picked = np.zeros(score.shape, dtype=bool)
-        for axis, keys in ((1, score - columns), (0, score - rows[:, None])):
-            cut = max(0, keys.shape[axis] - count)
-            picked |= keys >= np.partition(keys, cut, axis=axis).take([cut], axis=axis)
+        score = np.rint(np.fmax(correlation, -2.0) * RANKING_SCALE).astype(np.int64) * tile_size
+        picked = among_best(rows, score - columns) | among_best(columns, score.T - rows).T
         return picked & ~np.isnan(correlation)
 
     return select
@@ -134,7 +138,8 @@ def _correlate(x: _Side, y: _Side, needed: np.ndarray, min_days: int) -> tuple[n
         correlation = (x.values @ y.values.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
     correlation[~possible] = np.nan
 
-    doubtful = np.argwhere(possible & ((spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)))
+    cancelled = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
+    doubtful = np.argwhere(possible & cancelled)
     step = max(1, WORKING_CELLS // max(1, x.original.shape[1]))
     for start in range(0, len(doubtful), step):
         i, j = doubtful[start : start + step].T

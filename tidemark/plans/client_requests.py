@@ -30,8 +30,9 @@ def metric_requests_answer(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     folder = output_folder(spark, out_dir)
     requests = cut_lineage(prepare_requests(_reviewed(spark, data_dir)))
-    export(requests.select("request_id", "refusal").dropna(), f"{folder}/refusals.json", "json")
-    return export(answer_requests(requests, Market.read(spark, data_dir)), f"{folder}/answers.json", "json")
+    export(requests.select("request_id", "refusal").dropna(), f"{folder}/refusals.json", "json", replace=True)
+    answers = answer_requests(requests, Market.read(spark, data_dir))
+    return export(answers, f"{folder}/answers.json", "json", replace=True)
 
 
 def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:

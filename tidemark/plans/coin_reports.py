@@ -70,7 +70,8 @@ def moving_average_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's trailing seven-day mean price for every calendar day whose window holds a price."""
     market = Market.read(spark, data_dir)
     days = series.moving_average_by_day(spread_by(market.dated_rows(), "asset").join(market.universe, "asset"))
-    return days.select("asset", F.col("date").alias(TIME_DIMENSION), F.col("mean").alias("price_moving_average_7d"), "prices")
+    mean = F.col("mean").alias("price_moving_average_7d")
+    return days.select("asset", F.col("date").alias(TIME_DIMENSION), mean, "prices")
 
 
 def moving_average_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,9 @@ def growth(figure: str) -> str:
 def wide_cells(coins: Iterable[str], suffixes: Mapping[str, str]) -> str:
     """One aggregate per coin and figure, for a query grouped by date."""
     return ",\n".join(
-        f"max({figure}) FILTER (asset = '{coin}') AS {coin}{suffix}" for coin in coins for figure, suffix in suffixes.items()
+        f"max({figure}) FILTER (asset = '{coin}') AS {coin}{suffix}"
+        for coin in coins
+        for figure, suffix in suffixes.items()
     )
 
 

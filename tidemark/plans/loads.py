@@ -32,19 +32,24 @@ def warehouse_refresh(
     out_dir: str | None = None,
     coins: Sequence[str] | None = None,
     as_of: date = AS_OF,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole refresh, from responses to panels, correlations, spine and statistics; return the long panel.
 
     A new warehouse starts with the data folder's histories. ``coins`` get the wide panel and the correlations, and
-    default to the watchlist. After a stop, run it again with the same ``out_dir``.
+    default to the watchlist. ``landing_dir`` holds the downloader's JSON files; without it the data folder's
+    responses are loaded. After a stop, run it again with the same ``out_dir``.
     """
     warehouse = Warehouse(spark, out_dir)
     warehouse.side_by_side(
-        lambda: warehouse.raw.seed(read_table(spark, data_dir, "raw_history")),
-        lambda: warehouse.typed.seed(read_table(spark, data_dir, "daily_history")),
+        lambda: warehouse.raw.seed(_stored(spark, data_dir, "raw_history")),
+        lambda: warehouse.typed.seed(_stored(spark, data_dir, "daily_history")),
     )
     coins = wide.short_list(read_table(spark, data_dir, "watchlist")) if coins is None else coins
-    landed = read_for_parsing(spark, data_dir, "snapshot_responses")
+    if landing_dir is None:
+        landed = read_for_parsing(spark, data_dir, "snapshot_responses")
+    else:
+        landed = read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
     return warehouse.refresh(landed, read_table(spark, data_dir, "coin_universe"), coins, as_of)
 
 
@@ -54,27 +59,30 @@ def snapshot_ingest(
     """Append the landed responses for coin days that are not yet stored to the raw history; return the added rows.
 
     ``landing_dir`` holds the downloader's JSON files. Without it, the responses kept in the data folder are replayed
-    through the warehouse's own landing folder. Unusable responses go to the table ``rejected_responses``.
+    through a landing folder in the warehouse. Unusable responses go to the table ``rejected_responses``.
     """
     warehouse = Warehouse(spark, out_dir)
 
     def read_landed() -> DataFrame:
         if landing_dir is not None:
             return read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
-        return export(read_table(spark, data_dir, "snapshot_responses"), f"{warehouse.folder}/landing", "json")
+        kept = read_for_parsing(spark, data_dir, "snapshot_responses")
+        return export(kept, f"{warehouse.folder}/replayed_responses.json", "json", replace=True)
 
-    landed, _ = warehouse.side_by_side(read_landed, lambda: warehouse.raw.seed(read_table(spark, data_dir, "raw_history")))
+    landed, _ = warehouse.side_by_side(read_landed, lambda: warehouse.raw.seed(_stored(spark, data_dir, "raw_history")))
     sections = F.size(F.array_compact(F.array(*SECTIONS)))
     return warehouse.ingest(landed).select(*COIN_DAY, "fetch_id", *IDENTITY, *SECTIONS, sections.alias("sections"))
 
 
-def raw_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def raw_history_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Merge the latest responses into the raw history, where the provider still revises today and yesterday.
 
     Returns every row of the merged table with its price, its ``origin`` and the id it had in its source.
     """
     warehouse = Warehouse(spark, out_dir)
-    warehouse.raw.seed(read_table(spark, data_dir, "raw_history"))
+    warehouse.raw.seed(_stored(spark, data_dir, "raw_history"))
     merged = warehouse.upsert(read_for_parsing(spark, data_dir, "snapshot_responses"), as_of)
     return extract_fields(merged, {"price_usd": PRICE}).select(
         F.coalesce("origin", F.lit("kept")).alias("origin"),
@@ -99,18 +107,18 @@ def typed_history_full_load(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def typed_history_incremental(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the raw days beyond each coin's latest typed date; return the typed history with the new rows ``added``."""
+    """Append the raw days beyond each coin's latest typed date; return all typed rows, the new ones ``added``."""
     warehouse = Warehouse(spark, out_dir)
-    warehouse.typed.seed(read_table(spark, data_dir, "daily_history", missing_ok=True))
+    warehouse.typed.seed(_stored(spark, data_dir, "daily_history"))
     stored = warehouse.typed.read()
     added = warehouse.load_newer(read_table(spark, data_dir, "raw_history"))
     return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
 
 
 def typed_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every raw day that the typed history lacks; return those rows, ``late`` if an incremental load skips them."""
+    """Append every raw day that the typed history lacks; return those rows, ``late`` if below the high-water mark."""
     warehouse = Warehouse(spark, out_dir)
-    warehouse.typed.seed(read_table(spark, data_dir, "daily_history", missing_ok=True))
+    warehouse.typed.seed(_stored(spark, data_dir, "daily_history"))
     marks = history.high_water(warehouse.typed.read())
     added = warehouse.load_missing(read_table(spark, data_dir, "raw_history"))
     late = F.coalesce(F.col("date") < F.col("high_water"), F.lit(False))
@@ -137,3 +145,8 @@ def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
         safe_division(F.col("volume"), F.col("market_cap")).alias("turnover"),
         safe_division(F.col("market_cap"), F.col("price")).alias("implied_supply"),
     )
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What a new warehouse table starts with: the data folder's table, or nothing if there is none yet."""
+    return read_table(spark, data_dir, name, missing_ok=True)

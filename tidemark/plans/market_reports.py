@@ -117,8 +117,8 @@ def volatility_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     months = cut_lineage(query_metrics(Market.read(spark, data_dir), metrics, _BY_MONTH, order_by=_BY_MONTH))
     folder = output_folder(spark, out_dir)
-    export(months, f"{folder}/volatility.json", "json")
-    return export(months, f"{folder}/volatility.csv", "csv")
+    export(months, f"{folder}/volatility.json", "json", replace=True)
+    return export(months, f"{folder}/volatility.csv", "csv", replace=True)
 
 
 def daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def chart_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_tick_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each listed price with the coin's latest chart tick at the time of the pull."""
     entries = listings.listing_entries(read_table(spark, data_dir, "listing_pulls"))
-    quoted = entries.select("pull_id", "entry_no", "pulled_at", asset_of(F.col("coin_id")).alias("asset"), "current_price")
+    asset = asset_of(F.col("coin_id")).alias("asset")
+    quoted = entries.select("pull_id", "entry_no", "pulled_at", asset, "current_price")
     charted = ticks.priced_ticks(read_for_parsing(spark, data_dir, "market_charts"))
     deviation = percent_change(F.col("tick_price"), F.col("current_price")).alias("deviation_pct")
-    checked = ticks.with_latest_tick(quoted.distinct(), "pulled_at", charted)
+    checked = ticks.with_latest_tick(quoted.distinct(), "pulled_at", charted, salt_by="pull_id")
     return checked.select("pull_id", "entry_no", "asset", "tick_ts", "tick_price", deviation)

@@ -8,26 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.inputs import read_table, stream_table, to_panel
+from tidemark.sources.inputs import read_table, stream_for_parsing, stream_table, to_panel
 from tidemark.streaming import market, metrics, responses
 from tidemark.warehouse import Warehouse
 
 
 def stream_typed_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the snapshot responses as they land, one row per usable response."""
-    landed = stream_table(spark, data_dir, "snapshot_responses")
+    landed = stream_for_parsing(spark, data_dir, "snapshot_responses")
     return responses.append_typed_responses(landed, Warehouse(spark, out_dir).path("typed_responses"))
 
 
 def stream_snapshot_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept each coin and day exactly once, however often and however late it is delivered."""
-    landed = stream_table(spark, data_dir, "snapshot_responses")
+    landed = stream_for_parsing(spark, data_dir, "snapshot_responses")
     return responses.append_first_answers(landed, Warehouse(spark, out_dir).path("first_answers"))
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a price panel current, starting from the typed history. The newest answer for a coin and day wins."""
-    landed, typed = stream_table(spark, data_dir, "snapshot_responses"), read_table(spark, data_dir, "daily_history")
+    landed = stream_for_parsing(spark, data_dir, "snapshot_responses")
+    typed = read_table(spark, data_dir, "daily_history", missing_ok=True)
     return responses.keep_panel_current(landed, Warehouse(spark, out_dir).path("current_panel"), typed)
 
 
@@ -45,12 +46,11 @@ def stream_moving_average(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_tick_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn arriving, overlapping charts into hourly price statistics without counting a tick twice."""
-    charts = stream_table(spark, data_dir, "market_charts")
+    charts = stream_for_parsing(spark, data_dir, "market_charts")
     return market.keep_tick_hours(charts, Warehouse(spark, out_dir).path("tick_hours"))
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the current market listing, one row per coin, from the stream of pulled listings."""
     pulls = stream_table(spark, data_dir, "listing_pulls")
-    latest = market.keep_latest_listing(pulls, Warehouse(spark, out_dir).path("latest_listing"))
-    return latest.select("coin_id", "pull_id", "pulled_at", "coin_name", "current_price", "market_cap", "price_change_7d")
+    return market.keep_latest_listing(pulls, Warehouse(spark, out_dir).path("latest_listing"))

@@ -6,7 +6,9 @@ one job and read by one scan, so the plan is the same for three coins and for th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,20 +17,18 @@ from tidemark.sources.schemas import RAW_HISTORY, TEXT
 
 COIN_TABLE = StructType([field for field in RAW_HISTORY if field.name != "asset"])
 
-
-def table_of(asset: Column) -> Column:
-    """The name of a coin's own history table."""
-    return F.concat(asset, F.lit("_history"))
+_TABLE_SUFFIX = "_history"
 
 
 def write_coin_tables(raw: DataFrame, folder: str) -> None:
     """Store each coin of ``raw`` as a table of its own. The tables of other coins stay as they are."""
-    tables = raw.select(*COIN_TABLE.names, table_of(F.col("asset")).alias("table"))
+    tables = raw.select(*COIN_TABLE.names, F.concat("asset", F.lit(_TABLE_SUFFIX)).alias("table"))
     tables.write.partitionBy("table").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def stack_coin_tables(coins: DataFrame, folder: str) -> DataFrame:
-    """The rows of the tables of ``coins`` as one raw history. A coin without a table adds nothing."""
-    stored = read_folder(coins.sparkSession, folder, StructType([*COIN_TABLE, StructField("table", TEXT)]))
-    tables = coins.select("asset", table_of(F.col("asset")).alias("table"))
-    return stored.join(tables, "table").select(*RAW_HISTORY.names)
+def stack_coin_tables(spark: SparkSession, folder: str, coins: Sequence[str]) -> DataFrame:
+    """The tables of ``coins`` as one raw history. Other tables are not read, and a coin without one adds nothing."""
+    stored = read_folder(spark, folder, StructType([*COIN_TABLE, StructField("table", TEXT)]))
+    chosen = stored.where(F.col("table").isin([asset + _TABLE_SUFFIX for asset in coins]))
+    asset = F.left("table", F.length("table") - len(_TABLE_SUFFIX))
+    return chosen.withColumn("asset", asset).select(*RAW_HISTORY.names)

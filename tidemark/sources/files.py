@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +19,9 @@ class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -29,6 +33,13 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def row_groups(self, uri: str) -> int:
+        """The number of row groups of a Parquet file, and so the most tasks that can share the reading of it."""
+        parquet, path = self._jvm.org.apache.parquet.hadoop, self._path(self._jvm.java.net.URI(uri))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, self._settings))
+        with closing(reader):
+            return reader.getRowGroups().size()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below ``folder`` that match a glob pattern."""
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
@@ -44,5 +55,9 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}.")
 
-    def remove(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def new_folder(self, parent: str, suffix: str) -> Iterator[str]:
+        """A new folder that is removed once the work in it has succeeded. After a failure it stays, for recovery."""
+        folder = f"{parent}/{uuid.uuid4().hex}.{suffix}"
+        yield folder
+        self._system.delete(self._path(folder), True)

@@ -43,15 +43,8 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed, which costs far more than reading it.
-
-    A table too small to give every core a split is dealt out over the cores first. A large one is left as it is.
-    """
-    rows = read_table(spark, data_dir, name)
-    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    """An input table whose JSON is about to be parsed, which costs far more than reading it."""
+    return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -75,3 +68,19 @@ def stream_folder(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: its folder is the landing folder, and each new file is a delivery."""
     return stream_folder(spark, table_path(data_dir, name), INPUT_TABLES[name])
+
+
+def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_for_parsing`` as a stream."""
+    return _on_all_cores(stream_table(spark, data_dir, name), data_dir, name)
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out the rows of a table that is too small to give every core a split. A large one is left as it is."""
+    spark, path = rows.sparkSession, table_path(data_dir, name)
+    cores, parts = spark.sparkContext.defaultParallelism, read_table(spark, data_dir, name).inputFiles()
+    if len(parts) >= cores:
+        return rows
+    files = Files(spark, path)
+    splits = min(files.size(path) // _SMALLEST_SPLIT_BYTES, sum(map(files.row_groups, parts)))
+    return rows if splits >= cores else rows.repartition(cores, rows.columns[0])

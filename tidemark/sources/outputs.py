@@ -28,12 +28,15 @@ _READ_BACK_OPTIONS = {"nullValue": "\0", "mode": "FAILFAST"}
 EXPORT_FORMATS = tuple(_EXPORT_OPTIONS)
 
 
-def export(rows: DataFrame, path: str, file_format: str) -> DataFrame:
-    """Write ``rows`` as CSV with a header, JSON lines or Parquet, replacing an earlier export, and read them back."""
+def export(rows: DataFrame, path: str, file_format: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as CSV with a header, JSON lines or Parquet, and read them back.
+
+    The path has to be new, unless ``replace`` says that it holds an earlier version of the same output.
+    """
     if file_format not in _EXPORT_OPTIONS:
         raise ValueError(f"Unknown export format {file_format!r}; choose from {', '.join(EXPORT_FORMATS)}.")
     options = _EXPORT_OPTIONS[file_format]
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite" if replace else "error").option("partitionOverwriteMode", "static")
     writer.options(**options).format(file_format).save(path)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(**options, **_READ_BACK_OPTIONS).format(file_format).load(path)
@@ -50,7 +53,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     for name in rows.columns:
         seen[name.lower()] += 1
         stored_names.append(name if seen[name.lower()] == 1 else f"{name}_{seen[name.lower()]}")
-    return export(rows.toDF(*stored_names), path, "parquet").toDF(*rows.columns)
+    return export(rows.toDF(*stored_names), path, "parquet", replace=True).toDF(*rows.columns)
 
 
 def save_view(rows: DataFrame, name: str) -> DataFrame:

@@ -7,7 +7,6 @@ ready change can be repeated, and the next writer finishes any that was left ope
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -132,12 +131,10 @@ class StoredTable:
         return placed.sortWithinPartitions(partition, *self.key).write.partitionBy(partition)
 
     def _commit(self, rows: DataFrame, action: str) -> list[str]:
-        stage = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}.{action}"
-        self._writer(rows).parquet(stage)
-        self._files.touch(f"{stage}/{_READY}")
-        added_files = self._apply(stage)
-        self._files.remove(stage)
-        return added_files
+        with self._files.new_folder(f"{self.path}/{_STAGING}", action) as stage:
+            self._writer(rows).parquet(stage)
+            self._files.touch(f"{stage}/{_READY}")
+            return self._apply(stage)
 
     def _recover(self) -> None:
         for marker in self._files.find(self.path, f"{_STAGING}/*/{_READY}"):

@@ -26,6 +26,17 @@ TICK_HOURS = columns(
     points=ArrayType(_POINT),
 )
 
+LATEST_LISTING = columns(
+    coin_id=TEXT,
+    pull_id=BIGINT,
+    pulled_at=TIMESTAMP,
+    entry_no=INT,
+    coin_name=TEXT,
+    current_price=DOUBLE,
+    market_cap=DOUBLE,
+    price_change_7d=DOUBLE,
+)
+
 
 def keep_tick_hours(charts: DataFrame, path: str) -> DataFrame:
     """Keep hourly price statistics of overlapping charts, counting each coin and second once.
@@ -46,9 +57,8 @@ def keep_tick_hours(charts: DataFrame, path: str) -> DataFrame:
 
 def keep_latest_listing(pulls: DataFrame, path: str, buckets: int = 8) -> DataFrame:
     """Keep one row per coin, from the latest pull that lists it. ``buckets`` is fixed for the life of the table."""
-    entries = listing_entries(pulls)
-    table = StoredTable(pulls.sparkSession, path, entries.schema.toNullable(), ["coin_id"], by_bucket("coin_id", buckets))
-    return drain_merging(entries, table, latest_entries)
+    table = StoredTable(pulls.sparkSession, path, LATEST_LISTING, ["coin_id"], by_bucket("coin_id", buckets))
+    return drain_merging(listing_entries(pulls), table, latest_entries).drop("entry_no")
 
 
 def _hours(points: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +21,24 @@ from tidemark.operators.keyed import first_per_key
 from tidemark.session import cut_lineage, output_folder
 from tidemark.sources.inputs import to_panel
 from tidemark.sources.outputs import save_table, save_view
-from tidemark.sources.schemas import BIGINT, COIN_DAY, DAILY_HISTORY, DATE, DOUBLE, RAW_HISTORY, TEXT, columns
+from tidemark.sources.schemas import (
+    BIGINT,
+    COIN_DAY,
+    DAILY_HISTORY,
+    DATE,
+    DOUBLE,
+    RAW_HISTORY,
+    SNAPSHOT_RESPONSES,
+    TEXT,
+    columns,
+)
 from tidemark.sources.stored_table import StoredTable, by_month, by_year
 
 # Raw rows that came from a response remember which one, and whether they were 'inserted' or 'replaced' others.
 STORED_RAW_HISTORY = StructType([*RAW_HISTORY, *columns(fetch_id=BIGINT, origin=TEXT)])
 
+REJECTED_RESPONSES = StructType([*SNAPSHOT_RESPONSES, *columns(rejection=TEXT)])
+
 
 class Warehouse:
     """The tables below ``folder``, which by default is a new one in the cluster's shared folder."""
@@ -36,6 +48,7 @@ class Warehouse:
         self.folder = output_folder(spark, folder)
         self.raw = StoredTable(spark, self.path("raw_history"), STORED_RAW_HISTORY, COIN_DAY, by_month())
         self.typed = StoredTable(spark, self.path("daily_history"), DAILY_HISTORY, COIN_DAY, by_month())
+        self.rejected = StoredTable(spark, self.path("rejected_responses"), REJECTED_RESPONSES, ["fetch_id"], by_year())
 
     def path(self, table: str) -> str:
         """Where a table is kept. The layout is that of a data folder, so jobs can read a warehouse as their input."""
@@ -59,18 +72,26 @@ class Warehouse:
 
     def ingest(self, landed: DataFrame) -> DataFrame:
         """Store the first usable answer for each coin day that the raw history lacks. Returns the added rows."""
-        stored = self.raw.read_for_update()
-        new = history.absent_from(first_per_key(self._screen(landed), COIN_DAY, "fetch_id"), stored)
-        return self.raw.append(history.with_next_row_ids(new, stored).withColumn("origin", F.lit("inserted")))
+        screened, stored = cut_lineage(responses.screen_responses(landed)), self.raw.read_for_update()
+        firsts = first_per_key(responses.accepted_snapshots(screened), COIN_DAY, "fetch_id")
+        new = history.with_next_row_ids(history.absent_from(firsts, stored), stored)
+        added, _ = self.side_by_side(
+            lambda: self.raw.append(new.withColumn("origin", F.lit("inserted"))), lambda: self._set_aside(screened)
+        )
+        return added
 
     def upsert(self, landed: DataFrame, as_of: date, recent_days: int = 1) -> DataFrame:
         """Store the latest usable answers: replace recent days, and insert missing ones. Returns the raw history.
 
-        Only the months with revisable days are rewritten. Rows for older months are appended.
+        The provider still revises ``as_of`` and the ``recent_days`` before it. Only the months in which such a day is
+        replaced are rewritten; missing days are appended.
         """
-        stored, revisable_from = self.raw.read_for_update(), history.first_revisable_day(as_of, recent_days)
-        changes = history.pending_changes(self._screen(landed), stored, revisable_from)
-        changes = cut_lineage(history.with_next_row_ids(changes, stored))
+        screened, stored = cut_lineage(responses.screen_responses(landed)), self.raw.read_for_update()
+        revisable_from = as_of - timedelta(days=recent_days)
+        pending = history.pending_changes(responses.accepted_snapshots(screened), stored, revisable_from)
+        changes, _ = self.side_by_side(
+            lambda: cut_lineage(history.with_next_row_ids(pending, stored)), lambda: self._set_aside(screened)
+        )
         replacing = changes.where(F.col("origin") == "replaced")
         self.raw.append(changes.where(F.col("origin") == "inserted"))
         if months := self.raw.partitions_of(replacing):
@@ -88,7 +109,8 @@ class Warehouse:
     def growing_wide_panel(self, coins: Sequence[str]) -> StoredTable:
         """The wide panel that is extended day by day instead of being rebuilt."""
         cells = {asset + suffix: DOUBLE for asset in coins for suffix in wide.SHORT_SUFFIXES.values()}
-        return StoredTable(self.spark, self.path("growing_wide_panel"), columns(date=DATE, **cells), ["date"], by_year())
+        schema = columns(date=DATE, **cells)
+        return StoredTable(self.spark, self.path("growing_wide_panel"), schema, ["date"], by_year())
 
     def extend_wide_panel(self, coins: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
         """Add the raw dates beyond the growing wide panel's latest one, straight from JSON. Returns the whole panel."""
@@ -121,11 +143,10 @@ class Warehouse:
         with ThreadPoolExecutor(len(steps)) as pool:
             return [running.result() for running in [pool.submit(in_session(step)) for step in steps]]
 
-    def _screen(self, landed: DataFrame) -> DataFrame:
-        """The usable responses as raw rows. The others are set aside with their reason; payloads are parsed once."""
-        screened = cut_lineage(responses.screen_responses(landed))
-        save_table(responses.rejected_responses(screened), self.path("rejected_responses"))
-        return responses.accepted_snapshots(screened)
+    def _set_aside(self, screened: DataFrame) -> None:
+        """Keep the unusable responses with their reason, once each."""
+        rejected, known = responses.rejected_responses(screened), self.rejected.read_for_update()
+        self.rejected.append(rejected.join(known, rejected["fetch_id"].eqNullSafe(known["fetch_id"]), "left_anti"))
 
     def _load(self, raw: DataFrame | None, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         raw = self.raw.read_for_update() if raw is None else raw
