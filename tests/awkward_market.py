@@ -169,7 +169,7 @@ def _charts(rng: random.Random) -> list[tuple]:
         step = rng.choice([250, 500, 300_000, 3_600_000, 86_400_000])
         times = [None if rng.random() < 0.03 else start + step * at for at in range(rng.choice([1, 2, 16, 40]))]
         times = rng.sample(times, len(times)) if batch_id % 4 == 0 else times
-        asset = rng.choice(["brumvik", "brumvik", "wrapped_brumvik", ""])
+        asset = rng.choice(["brumvik", "brumvik", "Brumvik", "wrapped_brumvik", ""])
         rows.append((batch_id, asset, *(array(times) for _ in range(3))))
     return rows + rows[::5]
 

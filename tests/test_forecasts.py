@@ -1,4 +1,4 @@
-"""Models are judged on data they have not seen."""
+"""Models are scored on data they have not seen."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ MONTHS = [date(2024, month, 5) for month in (1, 2, 3)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), SCHEMA, ["date"], by_month())
+    return StoredTable(spark, str(tmp_path / "a table"), SCHEMA, ["date"], [by_month()])
 
 
 def version(spark, number, days=MONTHS):

@@ -13,14 +13,16 @@ from tidemark.plans import streams, streams_sql
 from tidemark.sources.inputs import stream_folder, table_path
 from tidemark.sources.schemas import SNAPSHOT_RESPONSES
 from tidemark.streaming.responses import append_first_answers
+from tidemark.streaming.sinks import coin_buckets
 
-MERGING_STREAMS = {
-    "stream_history_upsert": "snapshot_responses",
-    "stream_monthly_volatility": "daily_history",
-    "stream_moving_average": "daily_history",
-    "stream_tick_hours": "market_charts",
-    "stream_latest_listing": "listing_pulls",
-}
+# Each job with the table it reads and the table it keeps.
+MERGING_STREAMS = [
+    ("stream_history_upsert", "snapshot_responses", "current_panel"),
+    ("stream_monthly_volatility", "daily_history", "monthly_volatility"),
+    ("stream_moving_average", "daily_history", "moving_averages"),
+    ("stream_tick_hours", "market_charts", "tick_hours"),
+    ("stream_latest_listing", "listing_pulls", "latest_listing"),
+]
 
 
 def deliveries(data_dir, table, count=3):
@@ -28,10 +30,11 @@ def deliveries(data_dir, table, count=3):
     return [rows.take(part) for part in np.array_split(np.random.default_rng(1).permutation(rows.num_rows), count)]
 
 
-@pytest.mark.parametrize(("name", "table"), MERGING_STREAMS.items())
-def test_merging_stream_survives_disorder_and_a_crash(spark, awkward, tmp_path, name, table):
+@pytest.mark.parametrize(("name", "table", "kept"), MERGING_STREAMS)
+def test_merging_stream_survives_disorder_and_a_crash(spark, awkward, tmp_path, name, table, kept):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     job = getattr(streams, name)
+    coin_buckets(spark, table_path(out, kept), buckets=3)
     if table != "daily_history":
         deliver(landing, "daily_history", run_sql("FROM daily_history", awkward))
     first, second, third = deliveries(awkward, table)
@@ -44,6 +47,7 @@ def test_merging_stream_survives_disorder_and_a_crash(spark, awkward, tmp_path,
         job(spark, landing, out)
     deliver(landing, table, third)
     assert_same_rows(job(spark, landing, out), run_sql(getattr(streams_sql, name.upper()), awkward))
+    assert len({path.name for path in (tmp_path / "out").rglob("bucket=*")}) > 1
 
 
 def test_typing_takes_each_delivery_once(spark, awkward, tmp_path):

@@ -30,10 +30,10 @@ _ROW_KEY = ["period", *LABEL_DIMENSIONS]
 _HEX_DIGITS = "0123456789ABCDEF"
 
 
-def prepare_requests(reviewed: DataFrame) -> DataFrame:
-    """Reviewed requests with the shape of their answer, and a ``refusal`` that is null if they can be answered."""
+def prepare_requests(checked: DataFrame) -> DataFrame:
+    """Checked requests with the shape of their answer, and a ``refusal`` that is null if they can be answered."""
     grains = F.array_intersect(F.lit(list(GRAINS)), F.transform("group_by", _grain_of))
-    shaped = reviewed.withColumns(
+    shaped = checked.withColumns(
         {
             "grain": F.coalesce(F.get(grains, 0), F.lit(WHOLE_SPAN)),
             **{f"by_{name}": F.array_contains("group_by", name) for name in LABEL_DIMENSIONS},
@@ -82,11 +82,12 @@ def _market_cells(asked: DataFrame, market: Market, names: Sequence[str], grains
     metrics = [MARKET_METRICS[name] for name in names]
     per_coin = coin_metrics(market, [metric.source for metric in metrics], grains, Fill.SPAN)
     extremes = per_coin.groupBy("grain", "period").agg(*(metric.aggregate() for metric in metrics))
-    cells = [_cell(text=F.col(metric.name)) if metric.names_a_coin else _cell(F.col(metric.name)) for metric in metrics]
-    melted = F.explode(F.map_from_arrays(F.lit(list(names)), F.array(*cells))).alias("metric", "cell")
+    found = [_cell(text=F.col(metric.name)) if metric.names_a_coin else _cell(F.col(metric.name)) for metric in metrics]
+    melted = F.explode(F.map_from_arrays(F.lit(list(names)), F.array(*found))).alias("metric", "cell")
     # One row per market metric and period of the calendar.
     values = F.broadcast(extremes.select("grain", "period", melted))
-    return asked.join(values, ["grain", "metric"]).select("request_id", "label", "period", "cell")
+    cells = spread_by(asked, "request_id").join(values, ["grain", "metric"])
+    return cells.select("request_id", "label", "period", "cell")
 
 
 def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataFrame:

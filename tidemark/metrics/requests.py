@@ -22,7 +22,7 @@ def declared_metrics(catalog: DataFrame, universe: DataFrame) -> DataFrame:
     return first_per_key(names, ["label"], F.asc_nulls_first("asset"))
 
 
-def review_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
+def check_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
     """Each request with its ``status``, its numbers of faults, a whole ``row_limit``, and its metrics as ``wanted``.
 
     A request is an 'ERROR' if it names no metric, or groups by something that one of its metrics lacks. An unknown
@@ -41,11 +41,11 @@ def review_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
 
     is_mention = F.col("position").isNotNull()
     invalid_pairs = F.when(is_mention, F.size(F.filter("group_by", is_foreign))).otherwise(0)
-    reviewed = resolved.groupBy(*request).agg(
+    checked = resolved.groupBy(*request).agg(
         F.sum(invalid_pairs).cast("int").alias("invalid_pairs"),
         F.count_if(is_mention & F.col("metric").isNull()).cast("int").alias("unknown_metrics"),
         F.count_if(is_mention).alias("mentions"),
         F.sort_array(F.collect_list(F.struct("position", "label", "asset", "metric"))).alias("wanted"),
     )
     is_faulty = (F.col("mentions") == 0) | (F.col("invalid_pairs") > 0)
-    return reviewed.withColumn("status", F.when(is_faulty, "ERROR").otherwise("CREATED")).drop("mentions")
+    return checked.withColumn("status", F.when(is_faulty, "ERROR").otherwise("CREATED")).drop("mentions")

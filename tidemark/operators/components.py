@@ -20,14 +20,14 @@ from tidemark.session import cut_lineage
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between a ``node`` and a ``neighbour``: each linked ``node`` with the smallest one it is chained to."""
-    links = _contracted(links.select("node", "neighbour").distinct())
+    links = _shortened(links.select("node", "neighbour").distinct())
     while not _are_stars(links):
-        links = _contracted(_small_star(_large_star(links)))
+        links = _shortened(_small_star(_large_star(links)))
     centres = links.select("neighbour", "neighbour").distinct()
     return links.union(centres).toDF("node", "component")
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame) -> DataFrame:
     """Equivalent links, each from a larger ``node`` to a smaller one, in which the chains within a batch are stars."""
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

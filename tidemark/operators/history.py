@@ -78,7 +78,8 @@ def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: dat
 def with_next_row_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``rows`` with unique ``row_id`` values above all stored ones. They have holes, so no task has to count."""
     highest = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
-    return rows.withColumn("row_id", highest + 1 + F.monotonically_increasing_id())
+    # Sorted, a task that is run again after its executor was lost hands out the same ids.
+    return rows.sortWithinPartitions(*COIN_DAY).withColumn("row_id", highest + 1 + F.monotonically_increasing_id())
 
 
 def identity_spans(history: DataFrame) -> DataFrame:

@@ -59,10 +59,11 @@ def typed_snapshots(responses: DataFrame, fields: Mapping[str, JsonField] = DEFA
 def attempt_summary(responses: DataFrame) -> DataFrame:
     """Per coin and day: how often it was tried, and whether it was fetched or else why the last attempt failed."""
     body = JsonReader("payload", texts=["id"])
-    judged = body.parse(responses).select("coin_id", "date", "fetch_id", "fetched_at", _rejection(body).alias("reason"))
+    reason = _rejection(body).alias("reason")
+    attempts = body.parse(responses).select("coin_id", "date", "fetch_id", "fetched_at", reason)
     succeeded = F.col("reason").isNull()
     return (
-        judged.distinct()
+        attempts.distinct()
         .groupBy("coin_id", "date")
         .agg(
             F.count("*").alias("attempts"),

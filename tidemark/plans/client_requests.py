@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.metrics import Market
 from tidemark.metrics.answers import answer_requests, prepare_requests
-from tidemark.metrics.requests import declared_metrics, review_requests
+from tidemark.metrics.requests import declared_metrics, check_requests
 from tidemark.session import cut_lineage, output_folder
 from tidemark.sources.inputs import read_table
 from tidemark.sources.outputs import export
@@ -19,7 +19,7 @@ def metric_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each submitted query against the declared metrics and their dimensions."""
-    return _reviewed(spark, data_dir).select("request_id", "status", "invalid_pairs", "unknown_metrics", "row_limit")
+    return _checked(spark, data_dir).select("request_id", "status", "invalid_pairs", "unknown_metrics", "row_limit")
 
 
 def metric_requests_answer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,11 +29,11 @@ def metric_requests_answer(spark: SparkSession, data_dir: str, out_dir: str | No
     that cannot be answered are written to ``refusals.json`` with the reason.
     """
     folder = output_folder(spark, out_dir)
-    requests = cut_lineage(prepare_requests(_reviewed(spark, data_dir)))
+    requests = cut_lineage(prepare_requests(_checked(spark, data_dir)))
     export(requests.select("request_id", "refusal").dropna(), f"{folder}/refusals.json", "json", replace=True)
     answers = answer_requests(requests, Market.read(spark, data_dir))
     return export(answers, f"{folder}/answers.json", "json", replace=True)
 
 
-def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_requests(read_table(spark, data_dir, "metric_requests"), metric_listing(spark, data_dir))
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_requests(read_table(spark, data_dir, "metric_requests"), metric_listing(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import forecasting, segments
 from tidemark.sources.inputs import read_panel
 
-# Models are trained on the days before this one and judged on the rest.
+# Models are trained on the days before this one and scored on the rest.
 HELD_OUT_FROM = date(2024, 1, 1)
 
 

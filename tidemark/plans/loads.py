@@ -13,7 +13,6 @@ from tidemark.operators import audits, history, wide
 from tidemark.operators.fields import PANEL_FIELDS, PRICE, VOLUME, JsonField, extract_fields, quotes_by_currency
 from tidemark.settings import AS_OF
 from tidemark.sources.inputs import read_folder, read_for_parsing, read_table
-from tidemark.sources.outputs import export
 from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS, SNAPSHOT_RESPONSES
 from tidemark.warehouse import Warehouse
 
@@ -46,10 +45,7 @@ def warehouse_refresh(
         lambda: warehouse.typed.seed(_stored(spark, data_dir, "daily_history")),
     )
     coins = wide.short_list(read_table(spark, data_dir, "watchlist")) if coins is None else coins
-    if landing_dir is None:
-        landed = read_for_parsing(spark, data_dir, "snapshot_responses")
-    else:
-        landed = read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
+    landed = _landed(spark, data_dir, landing_dir)
     return warehouse.refresh(landed, read_table(spark, data_dir, "coin_universe"), coins, as_of)
 
 
@@ -58,18 +54,11 @@ def snapshot_ingest(
 ) -> DataFrame:
     """Append the landed responses for coin days that are not yet stored to the raw history; return the added rows.
 
-    ``landing_dir`` holds the downloader's JSON files. Without it, the responses kept in the data folder are replayed
-    through a landing folder in the warehouse. Unusable responses go to the table ``rejected_responses``.
+    ``landing_dir`` holds the downloader's JSON files; without it the data folder's responses are loaded. Unusable
+    responses go to the table ``rejected_responses`` with their reason.
     """
-    warehouse = Warehouse(spark, out_dir)
-
-    def read_landed() -> DataFrame:
-        if landing_dir is not None:
-            return read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
-        kept = read_for_parsing(spark, data_dir, "snapshot_responses")
-        return export(kept, f"{warehouse.folder}/replayed_responses.json", "json", replace=True)
-
-    landed, _ = warehouse.side_by_side(read_landed, lambda: warehouse.raw.seed(_stored(spark, data_dir, "raw_history")))
+    warehouse, landed = Warehouse(spark, out_dir), _landed(spark, data_dir, landing_dir)
+    warehouse.raw.seed(_stored(spark, data_dir, "raw_history"))
     sections = F.size(F.array_compact(F.array(*SECTIONS)))
     return warehouse.ingest(landed).select(*COIN_DAY, "fetch_id", *IDENTITY, *SECTIONS, sections.alias("sections"))
 
@@ -147,6 +136,12 @@ def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir is None:
+        return read_for_parsing(spark, data_dir, "snapshot_responses")
+    return read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
+
+
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """What a new warehouse table starts with: the data folder's table, or nothing if there is none yet."""
     return read_table(spark, data_dir, name, missing_ok=True)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_MAX_PARALLEL_MOVES, _MOVES_PER_THREAD = 64, 4
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
@@ -55,6 +58,11 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def move_all(self, sources: Sequence[str], targets: Sequence[str]) -> None:
+        """``move`` for many files, several at a time, as each one is a call to the storage."""
+        with ThreadPoolExecutor(min(_MAX_PARALLEL_MOVES, 1 + len(sources) // _MOVES_PER_THREAD)) as pool:
+            list(pool.map(self.move, sources, targets))
+
     @contextmanager
     def new_folder(self, parent: str, suffix: str) -> Iterator[str]:
         """A new folder that is removed once the work in it has succeeded. After a failure it stays, for recovery."""

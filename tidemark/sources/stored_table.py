@@ -7,14 +7,14 @@ ready change can be repeated, and the next writer finishes any that was left ope
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidemark.functions.periods import utc_date
 from tidemark.sources.files import Files
@@ -26,28 +26,27 @@ _APPEND, _REPLACE = "append", "replace"
 
 
 @dataclass(frozen=True)
-class Partitioning:
+class PartitionLevel:
     """A folder per value of a derived column. The values are few: calendar periods or a fixed number of buckets."""
 
-    column: str
-    data_type: DataType
+    field: StructField
     value: Callable[[], Column]
 
 
-def by_year() -> Partitioning:
-    return Partitioning("year", INT, lambda: F.year("date"))
+def by_year() -> PartitionLevel:
+    return PartitionLevel(StructField("year", INT), lambda: F.year("date"))
 
 
-def by_month(date_column: str = "date") -> Partitioning:
-    return Partitioning("month", DATE, lambda: F.trunc(date_column, "month"))
+def by_month(date_column: str = "date") -> PartitionLevel:
+    return PartitionLevel(StructField("month", DATE), lambda: F.trunc(date_column, "month"))
 
 
-def by_utc_week(time_column: str) -> Partitioning:
-    return Partitioning("week", DATE, lambda: F.trunc(utc_date(F.col(time_column)), "week"))
+def by_utc_week(time_column: str) -> PartitionLevel:
+    return PartitionLevel(StructField("week", DATE), lambda: F.trunc(utc_date(F.col(time_column)), "week"))
 
 
-def by_bucket(key_column: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", INT, lambda: F.pmod(F.hash(key_column), F.lit(buckets)))
+def by_bucket(key_column: str, buckets: int) -> PartitionLevel:
+    return PartitionLevel(StructField("bucket", INT), lambda: F.pmod(F.hash(key_column), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
@@ -58,33 +57,37 @@ class StoredTable:
     path: str
     schema: StructType
     key: Sequence[str]
-    partitioning: Partitioning
+    levels: Sequence[PartitionLevel]
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, or only those of some partitions. A table that does not exist has none."""
         rows = read_folder(self.spark, self.path, self._stored_schema)
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
-        return rows.drop(self.partitioning.column)
+            rows = rows.where(F.concat_ws("/", *self._level_names).isin(list(partitions)))
+        return rows.drop(*self._level_names)
 
-    def read_for_update(self, partitions: Sequence | None = None) -> DataFrame:
+    def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
         """``read``, after finishing whatever change a stopped writer left open."""
         self._recover()
         return self.read(partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partition(self) -> Column:
+        """The name of the partition that a row falls into."""
+        return F.concat_ws("/", *(level.value() for level in self.levels))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+        return rows.agg(F.collect_set(self.partition())).first()[0]
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has rows already."""
         self._recover()
         if self._is_empty():
-            self.append(rows)
+            self._commit(rows, _APPEND)
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table with ``rows``, which must not be read from it, and read it back."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(self._placed(rows)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -117,22 +120,28 @@ class StoredTable:
     def _files(self) -> Files:
         return Files(self.spark, self.path)
 
+    @property
+    def _level_names(self) -> list[str]:
+        return [level.field.name for level in self.levels]
+
     @property
     def _stored_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(self.partitioning.column, self.partitioning.data_type)])
+        return StructType([*self.schema, *(level.field for level in self.levels)])
 
     def _is_empty(self) -> bool:
-        return not self._files.find(self.path, f"{self.partitioning.column}=*")
+        return not self._files.find(self.path, f"{self._level_names[0]}=*")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the stored schema, each partition's in as few tasks as its size allows."""
+        values = {level.field.name: level.value() for level in self.levels}
+        return rows.to(self.schema).withColumns(values).hint("rebalance", *values)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partition = self.partitioning.column
-        # Rebalancing gives each task one partition's rows, and splits a large partition over many tasks.
-        placed = rows.to(self.schema).withColumn(partition, self.partitioning.value()).hint("rebalance", partition)
-        return placed.sortWithinPartitions(partition, *self.key).write.partitionBy(partition)
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        return placed.sortWithinPartitions(*self._level_names, *self.key).write.partitionBy(*self._level_names)
 
     def _commit(self, rows: DataFrame, action: str) -> list[str]:
         with self._files.new_folder(f"{self.path}/{_STAGING}", action) as stage:
-            self._writer(rows).parquet(stage)
+            self._writer(self._placed(rows)).parquet(stage)
             self._files.touch(f"{stage}/{_READY}")
             return self._apply(stage)
 
@@ -141,21 +150,21 @@ class StoredTable:
             self._apply(marker.removesuffix(f"/{_READY}"))
 
     def _apply(self, stage: str) -> list[str]:
-        added_files = self._move_in(stage) if stage.endswith(_APPEND) else self._overwrite_from(stage)
+        added_files = []
+        if stage.endswith(_APPEND):
+            added_files = self._move_in(stage)
+        else:
+            self._overwrite_from(stage)
         self._files.move(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
         return added_files
 
     def _move_in(self, stage: str) -> list[str]:
-        moved = []
-        for source in self._files.find(stage, f"{self.partitioning.column}=*/*.parquet"):
-            partition, name = source.split("/")[-2:]
-            moved.append(f"{self.path}/{partition}/{name}")
-            self._files.move(source, moved[-1])
-        return moved
-
-    def _overwrite_from(self, stage: str) -> list[str]:
-        partition = self.partitioning.column
-        staged = self.spark.read.schema(self._stored_schema).parquet(stage).sortWithinPartitions(partition, *self.key)
-        writer = staged.write.partitionBy(partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
-        return []
+        pattern = [*(f"{name}=*" for name in self._level_names), "*.parquet"]
+        sources = self._files.find(stage, "/".join(pattern))
+        targets = ["/".join([self.path, *source.split("/")[-len(pattern) :]]) for source in sources]
+        self._files.move_all(sources, targets)
+        return targets
+
+    def _overwrite_from(self, stage: str) -> None:
+        writer = self._writer(self.spark.read.schema(self._stored_schema).parquet(stage))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -10,8 +10,8 @@ from tidemark.functions.periods import utc_hour
 from tidemark.operators.listings import latest_entries, listing_entries
 from tidemark.operators.ticks import earliest_points, explode_charts
 from tidemark.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, columns
-from tidemark.sources.stored_table import StoredTable, by_bucket, by_utc_week
-from tidemark.streaming.sinks import drain_folding, drain_merging
+from tidemark.sources.stored_table import StoredTable, by_utc_week
+from tidemark.streaming.sinks import coin_buckets, drain_folding, drain_merging
 
 _COIN_HOUR = ["asset", "hour_start"]
 _POINT = columns(ts=TIMESTAMP, price=DOUBLE, batch_id=BIGINT, position=INT)
@@ -44,7 +44,8 @@ def keep_tick_hours(charts: DataFrame, path: str) -> DataFrame:
     A stored hour carries the points that won its seconds, 3,600 at most. So an earlier download that arrives late
     can still take a second over, and statistics and points change in the same commit.
     """
-    table = StoredTable(charts.sparkSession, path, TICK_HOURS, _COIN_HOUR, by_utc_week("hour_start"))
+    spark = charts.sparkSession
+    table = StoredTable(spark, path, TICK_HOURS, _COIN_HOUR, [by_utc_week("hour_start"), coin_buckets(spark, path)])
 
     def fold(batch: DataFrame) -> None:
         with table.touched_by(batch) as (arrived, stored):
@@ -55,9 +56,10 @@ def keep_tick_hours(charts: DataFrame, path: str) -> DataFrame:
     return drain_folding(points, table, fold).where(F.col("ticks") > 0).drop("points")
 
 
-def keep_latest_listing(pulls: DataFrame, path: str, buckets: int = 8) -> DataFrame:
-    """Keep one row per coin, from the latest pull that lists it. ``buckets`` is fixed for the life of the table."""
-    table = StoredTable(pulls.sparkSession, path, LATEST_LISTING, ["coin_id"], by_bucket("coin_id", buckets))
+def keep_latest_listing(pulls: DataFrame, path: str) -> DataFrame:
+    """Keep one row per coin, from the latest pull that lists it."""
+    spark = pulls.sparkSession
+    table = StoredTable(spark, path, LATEST_LISTING, ["coin_id"], [coin_buckets(spark, path, "coin_id")])
     return drain_merging(listing_entries(pulls), table, latest_entries).drop("entry_no")
 
 

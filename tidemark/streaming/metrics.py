@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tidemark.operators.keyed import first_per_key, spread_by
 from tidemark.operators.series import MOVING_AVERAGE_DAYS, with_moving_average
 from tidemark.sources.schemas import COIN_DAY, DATE, DOUBLE, INT, TEXT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
-from tidemark.streaming.sinks import drain_folding, drain_merging
+from tidemark.streaming.sinks import coin_buckets, drain_folding, drain_merging
 
 MOVING_AVERAGES = columns(asset=TEXT, date=DATE, price=DOUBLE, prices=INT, price_moving_average_7d=DOUBLE)
 
@@ -30,7 +28,8 @@ def keep_monthly_volatility(panel: DataFrame, path: str) -> DataFrame:
         volatility(F.col("price")).alias("price_volatility"),
         F.zeroifnull(volatility(F.col("market_cap"))).alias("market_cap_volatility"),
     )
-    table = StoredTable(panel.sparkSession, path, months.schema.toNullable(), key, by_month(key[1]))
+    spark = panel.sparkSession
+    table = StoredTable(spark, path, months.schema.toNullable(), key, [by_month(key[1]), coin_buckets(spark, path)])
     return drain_merging(months, table, lambda versions: first_per_key(versions, key, F.desc("days")))
 
 
@@ -38,21 +37,18 @@ def keep_moving_average(panel: DataFrame, path: str) -> DataFrame:
     """Keep every row's trailing seven-day mean price, correcting later days when an earlier one arrives.
 
     The table holds the prices too and is its own state. A micro-batch rewrites the months that its rows reach, and
-    reads the last days of the month before each.
+    also reads the month before each.
     """
-    table = StoredTable(panel.sparkSession, path, MOVING_AVERAGES, COIN_DAY, by_month())
-    reach = MOVING_AVERAGE_DAYS - 1
+    spark, reach = panel.sparkSession, MOVING_AVERAGE_DAYS - 1
+    table = StoredTable(spark, path, MOVING_AVERAGES, COIN_DAY, [by_month(), coin_buckets(spark, path)])
 
     def fold(batch: DataFrame) -> None:
-        reached = batch.select(F.explode(F.array("date", F.date_add("date", reach))).alias("date"))
-        if not (months := table.partitions_of(reached)):
-            return
-        months_before = {(month - timedelta(days=1)).replace(day=1) for month in months if month > date.min}
-        in_months = F.trunc("date", "month").isin(months)
-        stored = table.read_for_update(months_before.union(months)).select(*batch.columns)
-        needed = stored.where(in_months | F.trunc(F.date_add("date", reach), "month").isin(months))
-        prices = spread_by(needed.union(batch), "asset").dropDuplicates(COIN_DAY)
+        reached = batch.withColumn("date", F.explode(F.array("date", F.date_add("date", reach))))
+        rewritten = table.partitions_of(reached)
+        months_before = table.partitions_of(batch.withColumn("date", F.add_months("date", -1)))
+        stored = table.read_for_update({*rewritten, *months_before}).select(*batch.columns)
+        prices = spread_by(stored.union(batch), "asset").dropDuplicates(COIN_DAY)
         revised = with_moving_average(prices).withColumnRenamed("mean", "price_moving_average_7d")
-        table.replace_partitions(revised.where(in_months))
+        table.replace_partitions(revised.where(table.partition().isin(rewritten)))
 
     return drain_folding(panel.select(*COIN_DAY, "price"), table, fold)

@@ -10,7 +10,7 @@ from tidemark.operators.keyed import first_per_key
 from tidemark.operators.responses import typed_snapshots
 from tidemark.sources.schemas import BIGINT, COIN_DAY, DATE, DOUBLE, TEXT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
-from tidemark.streaming.sinks import drain_appending, drain_merging
+from tidemark.streaming.sinks import coin_buckets, drain_appending, drain_merging
 
 CURRENT_PANEL = columns(asset=TEXT, date=DATE, fetch_id=BIGINT, current_price_usd=DOUBLE, market_cap_usd=DOUBLE)
 
@@ -40,7 +40,8 @@ def keep_panel_current(responses: DataFrame, path: str, starting_history: DataFr
 
     A new table starts as ``starting_history``, whose rows lose to any response.
     """
-    table = StoredTable(responses.sparkSession, path, CURRENT_PANEL, COIN_DAY, by_month())
+    spark = responses.sparkSession
+    table = StoredTable(spark, path, CURRENT_PANEL, COIN_DAY, [by_month(), coin_buckets(spark, path)])
     if starting_history is not None:
         table.seed(starting_history)
     answers = typed_snapshots(responses, {"current_price_usd": PRICE, "market_cap_usd": MARKET_CAP})

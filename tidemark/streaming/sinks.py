@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidemark.sources.files import Files
 from tidemark.sources.inputs import read_folder
-from tidemark.sources.stored_table import StoredTable
+from tidemark.sources.stored_table import PartitionLevel, StoredTable, by_bucket
+
+_BUCKETS_MARKER = "_BUCKETS_"
+_CORES_PER_BUCKET = 8
+
+
+def coin_buckets(
+    spark: SparkSession, table_path: str, coin_column: str = "asset", buckets: int | None = None
+) -> PartitionLevel:
+    """Hash buckets of coins, so that a backfill of a few coins rewrites only a sliver of each period it reaches.
+
+    The first call for a table records their number with it: ``buckets``, or else one that suits the cluster.
+    """
+    files, cores = Files(spark, table_path), spark.sparkContext.defaultParallelism
+    if not (markers := files.find(table_path, f"{_BUCKETS_MARKER}*")):
+        markers = [f"{table_path}/{_BUCKETS_MARKER}{buckets or math.ceil(cores / _CORES_PER_BUCKET)}"]
+        files.touch(markers[0])
+    return by_bucket(coin_column, int(markers[0].rpartition(_BUCKETS_MARKER)[2]))
 
 
 def drain_appending(stream: DataFrame, path: str) -> DataFrame:

@@ -46,9 +46,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = output_folder(spark, folder)
-        self.raw = StoredTable(spark, self.path("raw_history"), STORED_RAW_HISTORY, COIN_DAY, by_month())
-        self.typed = StoredTable(spark, self.path("daily_history"), DAILY_HISTORY, COIN_DAY, by_month())
-        self.rejected = StoredTable(spark, self.path("rejected_responses"), REJECTED_RESPONSES, ["fetch_id"], by_year())
+        self.raw = StoredTable(spark, self.path("raw_history"), STORED_RAW_HISTORY, COIN_DAY, [by_month()])
+        self.typed = StoredTable(spark, self.path("daily_history"), DAILY_HISTORY, COIN_DAY, [by_month()])
+        self.rejected = StoredTable(spark, self.path("rejected_responses"), REJECTED_RESPONSES, ["date"], [by_year()])
 
     def path(self, table: str) -> str:
         """Where a table is kept. The layout is that of a data folder, so jobs can read a warehouse as their input."""
@@ -110,7 +110,7 @@ class Warehouse:
         """The wide panel that is extended day by day instead of being rebuilt."""
         cells = {asset + suffix: DOUBLE for asset in coins for suffix in wide.SHORT_SUFFIXES.values()}
         schema = columns(date=DATE, **cells)
-        return StoredTable(self.spark, self.path("growing_wide_panel"), schema, ["date"], by_year())
+        return StoredTable(self.spark, self.path("growing_wide_panel"), schema, ["date"], [by_year()])
 
     def extend_wide_panel(self, coins: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
         """Add the raw dates beyond the growing wide panel's latest one, straight from JSON. Returns the whole panel."""
