@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from tests.support import frame, near, sorted_tuples, tuples
+from tests.support import assert_same_rows, frame, near, sorted_tuples, tuples
+from tidemark.functions.periods import GRAINS
 from tidemark.metrics import COIN_METRICS, MARKET_METRICS, Basis, Fill, Market, TimeRange, coin_metrics, query_metrics
 from tidemark.operators.calendars import time_spine
 from tidemark.plans.coin_reports import moving_average_daily
+from tidemark.plans.market_reports import volatility_report
 from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import ORDERED_COINS
 
@@ -131,6 +133,20 @@ def test_bad_queries_are_refused(market, arguments, complaint):
         query_metrics(market, **{"metrics": ["max_price_all_coins"], **arguments})
 
 
+@pytest.mark.parametrize("grain", GRAINS)
+def test_a_limit_to_the_newest_periods_changes_no_value(spark, awkward, grain):
+    market, group_by = Market.read(spark, awkward), [f"metric_time__{grain}"]
+    for metrics in (["max_price_all_coins"], ["dust_price_moving_average_7d", "dust_first_price_usd"]):
+        everything = query_metrics(market, metrics, group_by, order_by=["-metric_time"]).toArrow()
+        newest = query_metrics(market, metrics, group_by, order_by=["-metric_time"], limit=everything.num_rows - 1)
+        assert_same_rows(newest, everything[:-1], ordered=True)
+
+
+def test_a_limit_to_the_newest_periods_reaches_the_scan(spark, awkward):
+    plan = volatility_report(spark, awkward, months=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= 2024-02-01" in plan
+
+
 def test_the_plan_does_not_grow_with_the_coins_named(spark, sample):
     def shape(coins):
         names = [f"coin{number}" for number in range(coins)]

@@ -10,7 +10,7 @@ import pytest
 from tests.support import Stop, assert_same_rows, deliver, frame, run_sql, sorted_tuples, stop_at_move, tuples
 from tidemark.operators.fields import PRICE, extract_fields
 from tidemark.operators.history import typed_history
-from tidemark.plans import loads, models
+from tidemark.plans import loads, models, streams
 from tidemark.plans.loads_sql import TYPED_HISTORY_FULL_LOAD
 from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import ORDERED_COINS, SNAPSHOT_RESPONSES
@@ -116,6 +116,12 @@ def test_an_incremental_load_without_a_target_builds_it_in_full(spark, awkward,
     assert_same_rows(built.where("added").drop("added"), run_sql(TYPED_HISTORY_FULL_LOAD, awkward))
 
 
+def test_a_warehouse_is_a_data_folder(spark, awkward, tmp_path):
+    typed = loads.typed_history_full_load(spark, awkward, str(tmp_path))
+    assert_same_rows(read_table(spark, str(tmp_path), "daily_history"), typed)
+    assert streams.stream_moving_average(spark, str(tmp_path)).count() == typed.count()
+
+
 def test_extending_the_wide_panel_again_adds_nothing(spark, awkward, tmp_path):
     arguments = spark, awkward, str(tmp_path), ["quorvane", "dot.`tick`", "never_traded"]
     first = models.wide_panel_incremental(*arguments).toArrow()

@@ -6,6 +6,7 @@ A grain may be given as text or as a column, so that one plan can serve several
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ def period_start(day: Column, grain: Grain) -> Column:
     return _per_grain(grain, "date", lambda name: day if name == "day" else F.trunc(day, name))
 
 
+def opening_day(day: date, grain: str) -> date:
+    """``period_start`` for one date that is known before the query runs."""
+    count, unit = _LENGTHS[grain]
+    if unit == "DAY":
+        return day - timedelta(days=day.weekday() % count)
+    return day.replace(month=day.month - (day.month - 1) % count, day=1)
+
+
 def period_end(start: Column, grain: Grain) -> Column:
     """The last day of the period that begins on ``start``."""
 

@@ -30,6 +30,10 @@ class TimeRange:
         """The days of a published time spine."""
         return cls(spine.agg(F.min("date_day")).scalar(), spine.agg(F.max("date_day")).scalar())
 
+    @property
+    def is_open(self) -> bool:
+        return self.start is None and self.end is None
+
     @property
     def first_day(self) -> Column:
         return F.lit(self.start).cast("date")

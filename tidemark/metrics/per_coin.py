@@ -64,25 +64,21 @@ def coin_metrics(
         raise ValueError(f"Unknown grain {unknown.pop()!r}; choose from {', '.join(GRAINS)}.")
     if dimensions and fill is not Fill.NONE:
         raise ValueError("Empty periods can be filled only for whole coins, not by dimension.")
-    grain = grains[0] if len(grains) == 1 else F.col("grain")
-    each_grain = F.lit(grain) if len(grains) == 1 else F.explode(F.lit(grains))
-    measuring = Measuring(metrics, ["asset", "grain", *dimensions], grain, time_range, basis)
-
-    rows = market.dated_rows()
-    if "day" in grains:
-        # Days cannot be pre-aggregated, so they are shuffled once, by coin, for all steps together.
-        rows = spread_by(rows, "asset")
-    if fill is Fill.NONE:
-        tallies = measuring.tally(rows.withColumn("grain", each_grain))
-        return measuring.finish(tallies.join(market.universe, "asset")).where("days > 0")
+    grain, told_apart = (grains[0], []) if len(grains) == 1 else (F.col("grain"), ["grain"])
+    measuring = Measuring(metrics, ["asset", *told_apart, *dimensions], grain, time_range, basis)
 
-    if len(grains) == 1:
-        tallies = measuring.tally(rows.withColumn("grain", each_grain))
-        tallies = with_rows_of(market.universe, tallies).withColumn("grain", each_grain)
+    if "day" in grains or len(grains) > 1:
+        # Tallying first would not shrink these rows, so they are shuffled once, by coin, for all steps together.
+        rows = with_rows_of(market.universe, spread_by(market.dated_rows(), "asset"))
+        tallies = measuring.tally(rows.withColumn("grain", F.explode(F.lit(grains))), ["ordinal"])
     else:
-        tallies = measuring.tally(with_rows_of(market.universe, rows).withColumn("grain", each_grain), ["ordinal"])
-    result = measuring.finish(tallies, market.ends(time_range), ["ordinal"])
-    return result if fill is Fill.SPAN else result.where(is_dated(market.calendar, grain))
+        tallies = with_rows_of(market.universe, measuring.tally(market.dated_rows()))
+
+    ends = None if fill is Fill.NONE else market.ends(time_range)
+    result = measuring.finish(tallies, ends, ["ordinal"]).withColumn("grain", F.lit(grain))
+    if fill is Fill.NONE:
+        return result.where("days > 0")
+    return result.where(is_dated(market.calendar, grain)) if fill is Fill.DATED else result
 
 
 def is_dated(calendar: Calendar, grain: Grain) -> Column:

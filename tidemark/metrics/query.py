@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,7 @@ def query_metrics(
         raise ValueError("A query needs at least one metric.")
     if limit is not None and not limit > -1:
         raise ValueError(f"The limit must not be negative, but is {limit}.")
+    limit = None if limit is None else int(min(limit, _MAX_LIMIT))
     wanted = [_resolve(name) for name in metrics]
     grain, labels = _grouping(group_by, wanted)
     sort_keys = _sort_keys(order_by, group_by, metrics)
@@ -88,6 +90,9 @@ def query_metrics(
         market = market.only(coins)
     sources = [metric.source for metric in wanted]
     fill = Fill.NONE if labels else Fill.SPAN if any(source.is_cumulative for source in sources) else Fill.DATED
+    if limit is not None and not labels and time_range.is_open and _is_newest_first(order_by, grain):
+        # Older periods would be cut off anyway, so they are not computed, and for plain metrics not even read.
+        time_range = _latest(market.calendar.periods(grain, with_empty=fill is Fill.SPAN), limit)
     per_coin = coin_metrics(market, sources, grain, fill, labels, time_range, basis)
 
     values = [
@@ -99,7 +104,7 @@ def query_metrics(
     if keys and (sort_keys or limit is not None):
         result = result.orderBy(*sort_keys, *(F.asc_nulls_last(key) for key in keys))
     if limit is not None:
-        result = result.limit(int(min(limit, _MAX_LIMIT)))
+        result = result.limit(limit)
     return result.select(*map(_dimension, group_by), *(F.col(f"_{at}").alias(name) for at, name in enumerate(metrics)))
 
 
@@ -144,6 +149,15 @@ def _sort_keys(order_by: Sequence[str], group_by: Sequence[str], metrics: Sequen
     return keys
 
 
+def _is_newest_first(order_by: Sequence[str], grain: str) -> bool:
+    newest_first = (f"-{TIME_DIMENSION}", f"-{TIME_DIMENSION}__{grain}")
+    return grain != WHOLE_SPAN and bool(order_by) and order_by[0] in newest_first
+
+
+def _latest(periods: Sequence[date], count: int) -> TimeRange:
+    return TimeRange(start=periods[-count] if 0 < count < len(periods) else None)
+
+
 def _require_listed(market: Market, coins: set[str]) -> None:
     if coins and (unlisted := coins - {row.asset for row in market.only(sorted(coins)).universe.collect()}):
         raise ValueError(f"Unknown metric: the universe has no coin {min(unlisted)!r}.")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import WHOLE_SPAN, Grain, period_start, period_starts
+from tidemark.functions.periods import WHOLE_SPAN, Grain, opening_day, period_start, period_starts
 
 SPINE_DAYS_BACK, SPINE_DAYS_AHEAD = 3_650, 30
 
@@ -56,6 +56,11 @@ class Calendar:
     def last_day(self) -> Column:
         return F.lit(self.last).cast("date")
 
+    def periods(self, grain: str, with_empty: bool) -> list[date]:
+        """The first days of the periods that hold a date, in order; ``with_empty`` adds the periods between them."""
+        days = (self.first + timedelta(days=at) for at, held in enumerate(self.flags) if held or with_empty)
+        return sorted({opening_day(day, grain) for day in days})
+
     def holds(self, day: Column) -> Column:
         """Whether ``day`` is in the calendar."""
         flag = F.substring(F.lit(self.flags), F.datediff(day, self.first_day) + 1, 1)

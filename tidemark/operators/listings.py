@@ -18,6 +18,7 @@ from tidemark.functions.arrays import first_mentions
 from tidemark.functions.extremes import greatest_coin, least_coin, nonzero_least
 from tidemark.operators.keyed import first_per_key, top_per_key
 from tidemark.operators.series import CHANGE_DAYS
+from tidemark.session import cut_lineage
 
 TOP_COINS = 5
 
@@ -52,9 +53,8 @@ def top_of_each_pull(pulls: DataFrame, count: int = TOP_COINS) -> DataFrame:
 
 def mean_change_by_name(listing: DataFrame) -> DataFrame:
     """The mean 7-day change per coin name, with ``is_leader`` on every name that has the highest."""
-    names = listing.groupBy("coin_name").agg(
-        F.count("*").alias("listings"), F.avg("price_change_7d").alias("coin_price_change_7d")
-    )
+    figures = F.count("*").alias("listings"), F.avg("price_change_7d").alias("coin_price_change_7d")
+    names = cut_lineage(listing.groupBy("coin_name").agg(*figures))
     mean = without_noise(F.col("coin_price_change_7d"))
     return names.withColumn("is_leader", F.coalesce(mean == names.agg(F.max(mean)).scalar(), F.lit(False)))
 

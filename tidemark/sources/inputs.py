@@ -29,6 +29,8 @@ def read_table(
     """An input table with its declared schema. ``assets`` narrows it to some coins, inside the scan."""
     path, schema = table_path(data_dir, name), INPUT_TABLES[name]
     rows = read_folder(spark, path, schema) if missing_ok else spark.read.schema(schema).parquet(path)
+    # Spark adds the partition columns of a warehouse table, which are not part of its schema.
+    rows = rows.select(*schema.names)
     return rows if assets is None else rows.where(F.col("asset").isin(list(assets)))
 
 
@@ -67,7 +69,7 @@ def stream_folder(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: its folder is the landing folder, and each new file is a delivery."""
-    return stream_folder(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return stream_folder(spark, table_path(data_dir, name), INPUT_TABLES[name]).select(*INPUT_TABLES[name].names)
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
