@@ -142,6 +142,13 @@ def test_a_limit_to_the_newest_periods_changes_no_value(spark, awkward, grain):
         assert_same_rows(newest, everything[:-1], ordered=True)
 
 
+@pytest.mark.parametrize("grain", ["day", "week"])
+def test_a_coin_without_rows_in_the_range_keeps_its_periods(spark, awkward, grain):
+    market, group_by = Market.read(spark, awkward), [f"metric_time__{grain}"]
+    result = query_metrics(market, ["delisted_market_cap_volatility"], group_by, order_by=["-metric_time"], limit=3)
+    assert [value for _, value in tuples(result)] == [0, 0, 0]
+
+
 def test_a_limit_to_the_newest_periods_reaches_the_scan(spark, awkward):
     plan = volatility_report(spark, awkward, months=2)._jdf.queryExecution().optimizedPlan().toString()
     assert ">= 2024-02-01" in plan

@@ -7,11 +7,22 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from tests.support import Stop, assert_same_rows, deliver, frame, run_sql, sorted_tuples, stop_at_move, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    deliver,
+    frame,
+    run_sql,
+    sorted_tuples,
+    stop_at_move,
+    tuples,
+    write_data_folder,
+)
 from tidemark.operators.fields import PRICE, extract_fields
 from tidemark.operators.history import typed_history
 from tidemark.plans import loads, models, streams
-from tidemark.plans.loads_sql import TYPED_HISTORY_FULL_LOAD
+from tidemark.plans.common_sql import TYPED_RAW
+from tidemark.plans.loads_sql import RAW_HISTORY_COMPACT, TYPED_HISTORY_FULL_LOAD
 from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import ORDERED_COINS, SNAPSHOT_RESPONSES
 from tidemark.warehouse import Warehouse
@@ -129,9 +140,16 @@ def test_extending_the_wide_panel_again_adds_nothing(spark, awkward, tmp_path):
     assert_same_rows(models.wide_panel_incremental(*arguments), first)
 
 
-def test_compacting_again_changes_nothing(spark, awkward, tmp_path):
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    assert not loads.raw_history_compact(spark, awkward, once).isEmpty()
-    assert loads.raw_history_compact(spark, once, twice).isEmpty()
-    first, second = (sorted_tuples(read_table(spark, folder, "raw_history")) for folder in (once, twice))
-    assert first == second
+def test_compacting_works_in_place_and_only_once(spark, awkward, tmp_path):
+    folder, raw = str(tmp_path), read_table(spark, awkward, "raw_history")
+    Warehouse(spark, folder).raw.seed(raw)
+    assert_same_rows(loads.raw_history_compact(spark, folder, folder), run_sql(RAW_HISTORY_COMPACT, awkward))
+    assert loads.raw_history_compact(spark, folder, folder).isEmpty()
+    first_rows = run_sql(f"WITH {TYPED_RAW} FROM first_raw", awkward)
+    assert sorted_tuples(read_table(spark, folder, "raw_history")) == sorted_tuples(first_rows)
+
+
+def test_a_load_does_not_write_into_a_foreign_table(spark, tmp_path):
+    folder = write_data_folder(tmp_path, daily_history=[("a", date(2024, 1, 1))])
+    with pytest.raises(ValueError, match="another layout"):
+        loads.typed_history_incremental(spark, folder, folder)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
 
 from tidemark.functions.arithmetic import finite
 from tidemark.functions.arrays import bind
@@ -31,11 +31,15 @@ def json_points(text: Column) -> Column:
     Elements of another kind keep their position as nulls.
     """
     framed = _framed(text)
-    as_text = F.try_variant_get(F.try_parse_json(framed), "$.doc", "array<array<string>>")
-    reread = F.transform(as_text, lambda point: F.transform(point, json_double))
+
+    def reread(document: Column) -> Column:
+        as_text = F.try_variant_get(document, "$.doc", "array<array<string>>")
+        numbers = F.transform(as_text, lambda point: F.transform(point, json_double))
+        return F.when(_is_end_mark(F.try_variant_get(document, "$.ended", "int"), text), numbers)
 
     def points(attempt: Column) -> Column:
-        return F.when(attempt["complaint"].isNotNull(), reread).when(attempt["ended"], attempt["doc"])
+        irregular = F.when(attempt["complaint"].isNotNull(), bind(F.try_parse_json(framed), reread))
+        return irregular.when(_is_end_mark(attempt["ended"], text), attempt["doc"])
 
     return bind(F.from_json(framed, _frame_type(ArrayType(ArrayType(DoubleType()))), _STRICT), points)
 
@@ -61,17 +65,18 @@ class JsonReader:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """``rows`` with hidden columns that hold the parsed text."""
-        framed = _framed(F.col(self._column))
+        text = F.col(self._column)
+        framed = _framed(text)
         attempt = F.from_json(framed, _frame_type(self._tree), _STRICT).cast(_frame_type(self._tree, numbered=True))
         # Behind a generator, the parse is not copied into the filters that follow.
         attempts = rows.select("*", F.inline(F.array(attempt)).alias(self._document, "_ended", "_complaint"))
-        ended, complaint = F.col("_ended"), F.col("_complaint")
+        ended, complaint = _is_end_mark(F.col("_ended"), text), F.col("_complaint")
         # A complaint is either a syntax error or just a member of an unexpected kind; only those rows are read again.
         reread = F.when(ended & F.isnotnull(complaint), F.try_parse_json(framed))
-        is_valid = F.isnotnull(ended) & (F.isnull(complaint) | F.isnotnull(reread))
+        is_valid = ended & (F.isnull(complaint) | F.isnotnull(reread))
         return attempts.withColumns({self._valid: is_valid, self._reread: reread}).drop("_ended", "_complaint")
 
-    @cached_property
+    @property
     def is_valid(self) -> Column:
         """Whether the text is one complete JSON value."""
         return F.col(self._valid)
@@ -111,8 +116,15 @@ def _path_tree(leaves: Mapping[str, DataType]) -> _PathTree:
 
 
 def _framed(text: Column) -> Column:
-    """The text as a member of an object. Spark stops reading after one complete value; this exposes trailing text."""
-    return F.concat(F.lit('{"doc":'), text, F.lit(',"ended":true}'))
+    """The text as a member of an object, followed by its own length as an end mark.
+
+    Spark stops reading after one complete value. With trailing text it never gets to the mark.
+    """
+    return F.concat(F.lit('{"doc":'), text, F.lit(',"ended":'), F.octet_length(text).cast("string"), F.lit("}"))
+
+
+def _is_end_mark(mark: Column, text: Column) -> Column:
+    return F.coalesce(mark == F.octet_length(text), F.lit(False))
 
 
 def _frame_type(tree: _PathTree | DataType, numbered: bool = False) -> StructType:
@@ -124,4 +136,4 @@ def _frame_type(tree: _PathTree | DataType, numbered: bool = False) -> StructTyp
         names = [f"_{at}" for at in range(len(node))] if numbered else node
         return StructType([StructField(name, type_of(member)) for name, member in zip(names, node.values())])
 
-    return StructType().add("doc", type_of(tree)).add("ended", BooleanType()).add("complaint", StringType())
+    return StructType().add("doc", type_of(tree)).add("ended", IntegerType()).add("complaint", StringType())

@@ -67,12 +67,18 @@ def coin_metrics(
     grain, told_apart = (grains[0], []) if len(grains) == 1 else (F.col("grain"), ["grain"])
     measuring = Measuring(metrics, ["asset", *told_apart, *dimensions], grain, time_range, basis)
 
+    rows = market.dated_rows()
+    if time_range.end is not None:
+        rows = rows.where(F.col("date") <= time_range.last_day)
+    if time_range.start is not None and not any(metric.is_cumulative for metric in metrics):
+        rows = rows.where(F.col("date") >= time_range.first_day)
+
     if "day" in grains or len(grains) > 1:
         # Tallying first would not shrink these rows, so they are shuffled once, by coin, for all steps together.
-        rows = with_rows_of(market.universe, spread_by(market.dated_rows(), "asset"))
+        rows = with_rows_of(market.universe, spread_by(rows, "asset"))
         tallies = measuring.tally(rows.withColumn("grain", F.explode(F.lit(grains))), ["ordinal"])
     else:
-        tallies = with_rows_of(market.universe, measuring.tally(market.dated_rows()))
+        tallies = with_rows_of(market.universe, measuring.tally(rows))
 
     ends = None if fill is Fill.NONE else market.ends(time_range)
     result = measuring.finish(tallies, ends, ["ordinal"]).withColumn("grain", F.lit(grain))
@@ -103,11 +109,7 @@ class Measuring:
         Rows before the time range are tallied under its first period, where only cumulative metrics see them.
         """
         days, date, day, period = self.time_range, F.col("date"), F.col("day"), F.col("period")
-        if days.end is not None:
-            rows = rows.where(date.isNull() | (date <= days.last_day))
         is_reported = date.isNotNull() if days.start is None else date >= days.first_day
-        if days.start is not None and not any(metric.is_cumulative for metric in self.metrics):
-            rows = rows.where(date.isNull() | is_reported)
 
         # For a moving average a row also lends its value to the following days, which makes it an ordinary mean.
         lends = any(metric.is_moving for metric in self.metrics)

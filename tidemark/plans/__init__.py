@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
-A data folder holds the input tables as ``<table>.parquet`` and is never changed. A job that writes also takes
+A data folder holds the input tables as ``<table>.parquet``. A job that writes does so only below its
 ``out_dir``: give the same one again to resume or extend earlier work, or leave it out for a new folder below
 ``spark.checkpoint.dir``.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.arithmetic import safe_division
 from tidemark.operators import audits, history, wide
 from tidemark.operators.fields import PANEL_FIELDS, PRICE, VOLUME, JsonField, extract_fields, quotes_by_currency
+from tidemark.session import cut_lineage
 from tidemark.settings import AS_OF
-from tidemark.sources.inputs import read_folder, read_for_parsing, read_table
+from tidemark.sources.inputs import read_folder, read_for_parsing, read_table, table_path
 from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS, SNAPSHOT_RESPONSES
 from tidemark.warehouse import Warehouse
 
@@ -83,10 +84,16 @@ def raw_history_upsert(
 
 
 def raw_history_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the raw history with only the first row of each coin and day, and report the days that had more."""
-    raw = read_table(spark, data_dir, "raw_history")
-    kept = Warehouse(spark, out_dir).raw.rebuild(history.first_stored(raw))
-    return kept.select(*COIN_DAY, F.col("row_id").alias("kept_row_id")).join(audits.repeated_days(raw), COIN_DAY)
+    """Write the raw history with only the first row of each coin and day, and report the days that had more.
+
+    To compact a warehouse in place, give its folder as both ``data_dir`` and ``out_dir``.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.raw.recover()
+    raw = read_folder(spark, table_path(data_dir, "raw_history"), warehouse.raw.schema)
+    repeats = cut_lineage(audits.repeated_days(raw))
+    warehouse.raw.replace_partitions(history.first_stored(raw))
+    return warehouse.raw.read().select(*COIN_DAY, F.col("row_id").alias("kept_row_id")).join(repeats, COIN_DAY)
 
 
 def typed_history_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

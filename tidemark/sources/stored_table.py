@@ -67,10 +67,15 @@ class StoredTable:
         return rows.drop(*self._level_names)
 
     def read_for_update(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """``read``, after finishing whatever change a stopped writer left open."""
-        self._recover()
+        """``read``, for a writer: after ``recover``."""
+        self.recover()
         return self.read(partitions)
 
+    def recover(self) -> None:
+        """Finish whatever change a stopped writer left open."""
+        for marker in self._files.find(self.path, f"{_STAGING}/*/{_READY}"):
+            self._apply(marker.removesuffix(f"/{_READY}"))
+
     def partition(self) -> Column:
         """The name of the partition that a row falls into."""
         return F.concat_ws("/", *(level.value() for level in self.levels))
@@ -81,7 +86,7 @@ class StoredTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has rows already."""
-        self._recover()
+        self.recover()
         if self._is_empty():
             self._commit(rows, _APPEND)
 
@@ -140,15 +145,13 @@ class StoredTable:
         return placed.sortWithinPartitions(*self._level_names, *self.key).write.partitionBy(*self._level_names)
 
     def _commit(self, rows: DataFrame, action: str) -> list[str]:
+        if self._files.is_file(self.path) or self._files.find(self.path, "*.parquet"):
+            raise ValueError(f"{self.path} holds a table with another layout; write to a different folder.")
         with self._files.new_folder(f"{self.path}/{_STAGING}", action) as stage:
             self._writer(self._placed(rows)).parquet(stage)
             self._files.touch(f"{stage}/{_READY}")
             return self._apply(stage)
 
-    def _recover(self) -> None:
-        for marker in self._files.find(self.path, f"{_STAGING}/*/{_READY}"):
-            self._apply(marker.removesuffix(f"/{_READY}"))
-
     def _apply(self, stage: str) -> list[str]:
         added_files = []
         if stage.endswith(_APPEND):
