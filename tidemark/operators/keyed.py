@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -59,11 +60,15 @@ def rank_and_share(rows: DataFrame, group: str, value: str, salt_by: str) -> Dat
     which all rows tie and can be dealt out freely, so a mass of equal values is split too.
     """
     bands = min(_BANDS_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_BANDS)
-    cuts = sorted(set(rows.approxQuantile(value, [at / bands for at in range(bands)], 0.25 / bands))) or [0.0]
-    edges = sorted({-math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf})
-    banded = Bucketizer(splits=edges, inputCol=value, outputCol="_band").transform(rows)
-    salt = F.when(F.col(value).isin(cuts), F.pmod(F.xxhash64(salt_by), F.lit(bands))).otherwise(0)
-    banded = banded.withColumns({"_band": F.col("_band").cast("int"), "_salt": salt})
+    edges = [-math.inf]
+    for cut in rows.approxQuantile(value, [at / bands for at in range(bands)], 0.25 / bands) or [0.0]:
+        if edges[-1] < cut < sys.float_info.max:
+            edges += [cut, math.nextafter(cut, math.inf)]
+    banded = Bucketizer(splits=[*edges, math.inf], inputCol=value, outputCol="_band").transform(rows)
+    band = F.col("_band").cast("int")
+    is_cut = band % 2 == 1
+    salt = F.when(is_cut, F.pmod(F.xxhash64(salt_by), F.lit(bands))).otherwise(0)
+    banded = banded.withColumns({"_band": band, "_salt": salt})
 
     piece = [group, "_band", "_salt"]
     whole_group = Window.partitionBy(group)
