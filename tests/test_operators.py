@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, sorted_tuples
-from tidemark.operators import ticks, wide
+from tidemark.operators import history, ticks, wide
 from tidemark.operators.keyed import first_per_key, rank_and_share, salted_join
+from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import MARKET_CHARTS
 
 
@@ -56,6 +57,22 @@ def test_copies_are_dropped_before_the_shuffle(lopsided):
     assert plan.index("Exchange") < plan.index("Partial")
 
 
+@pytest.mark.parametrize("pending", [history.days_beyond_mark, history.days_not_loaded])
+def test_a_backlog_too_large_to_broadcast_gives_the_same_rows(spark, awkward, pending):
+    raw, target = read_table(spark, awkward, "raw_history"), read_table(spark, awkward, "daily_history")
+    shuffled = pending(raw, target, max_broadcast_bytes=0)
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert sorted_tuples(shuffled) == sorted_tuples(pending(raw, target))
+
+
+@pytest.mark.parametrize("mark", [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 30), date(2024, 1, 31)])
+def test_a_high_water_mark_at_the_edge_of_a_month(spark, mark):
+    days = [date(2023, 12, 29) + timedelta(days=at) for at in range(36)]
+    raw = frame(spark, [(at, "a", day) for at, day in enumerate(days)], "row_id bigint, asset string, date date")
+    beyond = history.days_beyond_mark(raw, frame(spark, [("a", mark)], "asset string, date date"))
+    assert [day for *_, day in sorted_tuples(beyond)] == [day for day in days if day > mark]
+
+
 def test_the_last_chart_point_can_be_kept(spark):
     prices = "[[1704067200000,1.0],[1704067200400,2.0],[1704067201500,3.0],[1704153600000,4.0]]"
     charts = frame(spark, [(1, "a", prices, "[[0,10.0],[0,20.0]]", None)], MARKET_CHARTS)

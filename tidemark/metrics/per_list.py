@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.statistics import volatility
 from tidemark.metrics.definitions import MARKET_METRICS
+from tidemark.operators.day_sets import day_masks, in_mask, with_day_bit
 from tidemark.operators.keyed import salted_join
 from tidemark.session import cut_lineage
 
@@ -25,16 +26,13 @@ def volatility_extremes_by_list(members: DataFrame, panel: DataFrame) -> DataFra
     An anchor's days in a month are one bit mask, and most anchors share the same few, so a coin's volatility is
     computed once per month and mask, however many lists hold the coin.
     """
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("date") - 1)
-    days = panel.select("asset", F.trunc("date", "month").alias("month"), day_bit.alias("bit"), "price")
-    calendars = days.groupBy("asset", "month").agg(F.bit_or("bit").alias("mask"))
     anchors = members.where(F.col("ordinal") == 1).select("list_id", "asset")
-    list_months = salted_join(anchors, calendars, ["asset"], salt_by="list_id").drop("asset")
+    list_months = salted_join(anchors, day_masks(panel), ["asset"], salt_by="list_id").drop("asset")
     slots = cut_lineage(members.select("list_id", "ordinal", "asset").join(list_months, "list_id"))
 
     measured = ["asset", "month", "mask"]
     needed = slots.select(*measured).distinct()
-    on_mask = needed.join(days, ["asset", "month"]).where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+    on_mask = needed.join(with_day_bit(panel), ["asset", "month"]).where(in_mask())
     volatilities = on_mask.groupBy(*measured).agg(volatility(F.col("price")).alias("price_volatility"))
     scored = salted_join(slots, volatilities, measured, salt_by="list_id", how="left")
     extremes = (MARKET_METRICS[name].aggregate() for name in PRICE_VOLATILITY_EXTREMES)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.identifiers import entity_key
 from tidemark.functions.json_text import JsonReader
 from tidemark.functions.periods import coin_days, year_label
+from tidemark.operators.day_sets import day_masks, days_of_mask, in_mask, with_day_bit
 from tidemark.operators.fields import PRICE
-from tidemark.operators.history import daily_figures
+from tidemark.operators.history import daily_figures, unloaded_days
 from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS
 
 # Sketches keep 2**14 hashes: exact up to that many values, and within about 0.8 percent beyond.
@@ -18,7 +19,12 @@ _SKETCH_BITS = 14
 
 def missing_runs(raw: DataFrame) -> DataFrame:
     """The runs of days without a row between each coin's first and last stored day."""
-    days = raw.select(*COIN_DAY).distinct().withColumn("next_date", F.lead("date").over(coin_days()))
+    mask = F.col("mask")
+    followed, preceded = F.shiftright(mask, 1), F.shiftleft(mask, 1)
+    # Only days at the edge of a run or of a month can border a gap, so only those are unpacked.
+    edges = days_of_mask(mask.bitwiseAND(F.bitwise_not(followed.bitwiseAND(preceded))))
+    days = with_day_bit(day_masks(raw).select("asset", followed.alias("followed"), F.explode(edges).alias("date")))
+    days = days.withColumn("next_date", F.lead("date").over(coin_days())).where(~in_mask("followed"))
     return days.select(
         "asset",
         F.date_add("date", 1).alias("gap_start"),
@@ -29,12 +35,13 @@ def missing_runs(raw: DataFrame) -> DataFrame:
 
 def repeated_entity_keys(raw: DataFrame) -> DataFrame:
     """The declared keys that more than one row holds."""
-    keyed = raw.groupBy(entity_key(F.col("id"), F.col("date")).alias("entity_key"))
-    return keyed.agg(
+    keys = raw.groupBy(F.coalesce("id", F.lit("")).alias("id"), "date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("asset").alias("assets"),
         F.min("row_id").alias("first_row_id"),
-    ).where(F.col("row_count") > 1)
+    )
+    key = entity_key(F.col("id"), F.col("date")).alias("entity_key")
+    return keys.where(F.col("row_count") > 1).select(key, "row_count", "assets", "first_row_id")
 
 
 def repeated_days(raw: DataFrame) -> DataFrame:
@@ -64,15 +71,12 @@ def price_quality(raw: DataFrame) -> DataFrame:
 
 def load_backlog(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Per coin: the raw days an incremental load would add, and the older ones it would pass over."""
-    sightings = raw.select(*COIN_DAY, F.lit(False).alias("typed")).union(history.select(*COIN_DAY, F.lit(True)))
-    days = sightings.groupBy(*COIN_DAY).agg(F.bool_or("typed").alias("typed"), F.bool_or(~F.col("typed")).alias("raw"))
-    day = F.col("date")
-    days = days.withColumn("high_water", F.max(F.when(F.col("typed"), day)).over(Window.partitionBy("asset")))
-    is_pending = F.col("high_water").isNull() | (day > F.col("high_water"))
-    return days.groupBy("asset", "high_water").agg(
-        F.max(F.when(F.col("raw"), day)).alias("raw_latest"),
-        F.count_if(is_pending).alias("pending_days"),
-        F.count_if(~is_pending & ~F.col("typed")).alias("skipped_days"),
+    pending, unloaded = F.sum(F.bit_count("beyond_mark")), F.sum(F.bit_count("unloaded"))
+    coins = unloaded_days(raw, history).groupBy("asset", "high_water")
+    return coins.agg(
+        F.max("raw_latest").alias("raw_latest"),
+        pending.alias("pending_days"),
+        (unloaded - pending).alias("skipped_days"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.arrays import first_mentions
 from tidemark.functions.identifiers import asset_of, split_coin_ids
 from tidemark.functions.periods import request_date
+from tidemark.operators.day_sets import absent_from
 from tidemark.operators.keyed import salted_join, spread_by
 
 # A download reaches this many days back from the day it runs.
@@ -44,7 +45,7 @@ def expected_days(coin_lists: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
 
 def missing_days(expected: DataFrame, raw: DataFrame) -> DataFrame:
     """The expected days that are not stored. A row counts only if its ``id`` is the coin that was asked for."""
-    stored = raw.where(F.col("asset") == asset_of(F.col("id"))).select(F.col("id").alias("coin_id"), "date").distinct()
-    return expected.join(stored, ["coin_id", "date"], "left_anti").withColumns(
+    stored = raw.where(F.col("asset") == asset_of(F.col("id"))).select(F.col("id").alias("coin_id"), "date")
+    return absent_from(expected, stored, coin="coin_id").withColumns(
         {"asset": asset_of(F.col("coin_id")), "request_date": request_date(F.col("date"))}
     )

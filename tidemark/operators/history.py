@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.periods import coin_days
 from tidemark.operators.calendars import Calendar
+from tidemark.operators.day_sets import days_of_mask, flag_held, in_mask, with_day_bit
 from tidemark.operators.fields import DEFAULT_FIELDS, JsonField, extract_fields
 from tidemark.operators.keyed import first_per_key
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY
 
-# Up to this many row ids, 8 bytes each, are broadcast to pick rows out of the raw history.
-MAX_BROADCAST_IDS = 5_000_000
+MAX_BROADCAST_BYTES = 128 << 20
+
+# What a broadcast mask takes besides its coin's name.
+_MASK_ROW_BYTES = 64
 
 
 def first_stored(raw: DataFrame) -> DataFrame:
@@ -40,25 +43,34 @@ def high_water(history: DataFrame) -> DataFrame:
     return history.groupBy("asset").agg(F.max("date").alias("high_water"))
 
 
-def newer_than(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows dated strictly after their coin's latest date in ``target``; all rows of a coin that it lacks."""
-    marked = rows.join(high_water(target), "asset", "left")
-    return marked.where(F.col("high_water").isNull() | (F.col("date") > F.col("high_water"))).select(*rows.columns)
-
-
-def absent_from(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """The rows whose coin and day ``target`` does not hold."""
-    return rows.join(target.select(*COIN_DAY).distinct(), COIN_DAY, "left_anti").select(*rows.columns)
-
+def unloaded_days(raw: DataFrame, target: DataFrame) -> DataFrame:
+    """Per coin and month of either table, masks of the raw days that ``target`` lacks.
 
-def days_beyond_mark(raw: DataFrame, target: DataFrame) -> DataFrame:
+    ``unloaded`` has all of them, and ``beyond_mark`` those strictly after the coin's ``high_water`` mark, its latest
+    date in ``target``. For a coin without a mark they are the same.
+    """
+    sightings = raw.select(*COIN_DAY, F.lit(True).alias("is_raw")).union(target.select(*COIN_DAY, F.lit(False)))
+    is_raw, bit, day = F.col("is_raw"), F.col("bit"), F.col("date")
+    raw_days, loaded_days = (F.bit_or(F.when(side, bit).otherwise(0)) for side in (is_raw, ~is_raw))
+    months = with_day_bit(sightings).groupBy("asset", "month")
+    months = months.agg(
+        raw_days.bitwiseAND(F.bitwise_not(loaded_days)).alias("unloaded"),
+        F.max(F.when(is_raw, day)).alias("raw_latest"),
+        F.max(F.when(~is_raw, day)).alias("high_water"),
+    ).withColumn("high_water", F.max("high_water").over(Window.partitionBy("asset")))
+    days_up_to_mark = F.least(F.greatest(F.datediff("high_water", "month") + 1, F.lit(0)), F.lit(31))
+    later_days = F.call_function("shiftleft", F.lit(-1), days_up_to_mark)
+    return months.withColumn("beyond_mark", F.col("unloaded").bitwiseAND(later_days))
+
+
+def days_beyond_mark(raw: DataFrame, target: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The first stored raw row of each day after its coin's latest date in ``target``."""
-    return _in_full(newer_than(_first_row_ids(raw), target), raw)
+    return _rows_of(unloaded_days(raw, target).withColumnRenamed("beyond_mark", "mask"), raw, max_broadcast_bytes)
 
 
-def days_not_loaded(raw: DataFrame, target: DataFrame) -> DataFrame:
+def days_not_loaded(raw: DataFrame, target: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The first stored raw row of each coin day that ``target`` lacks, however old."""
-    return _in_full(absent_from(_first_row_ids(raw), target), raw)
+    return _rows_of(unloaded_days(raw, target).withColumnRenamed("unloaded", "mask"), raw, max_broadcast_bytes)
 
 
 def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: date) -> DataFrame:
@@ -67,11 +79,12 @@ def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: dat
     The latest answer for a coin and day is inserted if that day is not stored, and replaces the stored rows if the
     day is still revisable. An answer never replaces itself or a later one, so merging again changes nothing.
     """
-    held = stored.groupBy(*COIN_DAY).agg(F.count("*").alias("held_rows"), F.max("fetch_id").alias("held_fetch_id"))
+    revisable = stored.where(F.col("date") >= revisable_from)
+    held = revisable.groupBy(*COIN_DAY).agg(F.max("fetch_id").alias("held_fetch_id"))
     is_news = F.col("held_fetch_id").isNull() | (F.col("fetch_id") > F.col("held_fetch_id"))
-    is_revision = is_news & (F.col("date") >= revisable_from)
-    origin = F.when(F.col("held_rows").isNull(), "inserted").when(is_revision, "replaced")
-    candidates = first_per_key(snapshots, COIN_DAY, F.desc("fetch_id")).join(held, COIN_DAY, "left")
+    origin = F.when(~F.col("is_held"), "inserted").when(is_news & (F.col("date") >= revisable_from), "replaced")
+    latest = first_per_key(snapshots, COIN_DAY, F.desc("fetch_id"))
+    candidates = flag_held(latest.join(held, COIN_DAY, "left"), stored)
     return candidates.select(*snapshots.columns, origin.alias("origin")).where(F.col("origin").isNotNull())
 
 
@@ -93,15 +106,20 @@ def identity_spans(history: DataFrame) -> DataFrame:
     return spans.select("asset", F.col("date").alias("valid_from"), valid_to, "symbol", "name", "days")
 
 
-def _first_row_ids(raw: DataFrame) -> DataFrame:
-    """One row per coin and day, after which no coin is hot, however often it was stored."""
-    return raw.groupBy(*COIN_DAY).agg(F.min("row_id").alias("row_id"))
-
+def _rows_of(masks: DataFrame, raw: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """The first stored raw row of each day in ``masks``.
 
-def _in_full(chosen: DataFrame, raw: DataFrame) -> DataFrame:
-    """The raw rows with the ``chosen`` ids. They were chosen by their keys alone, so most JSON is never shuffled."""
-    chosen = cut_lineage(chosen.select("row_id", "date"))
-    count, dates = chosen.agg(F.count("*"), F.collect_set("date")).first()
+    Masks that are small enough are broadcast, and then only the wanted rows are shuffled. Otherwise all rows of the
+    wanted dates are, once.
+    """
+    masks = cut_lineage(masks.select("asset", "month", "mask").where("mask != 0"))
+    months = masks.groupBy("month").agg(
+        days_of_mask(F.bit_or("mask")).alias("dates"), F.sum(F.octet_length("asset") + _MASK_ROW_BYTES).alias("size")
+    )
+    dates, size = months.agg(F.flatten(F.collect_list("dates")), F.zeroifnull(F.sum("size"))).first()
     candidates = raw.where(Calendar.of_days(dates).holds(F.col("date")))
-    ids = F.broadcast(chosen) if count <= MAX_BROADCAST_IDS else chosen.hint("merge")
-    return candidates.join(ids, "row_id", "left_semi")
+    if size <= max_broadcast_bytes:
+        wanted = with_day_bit(candidates).join(F.broadcast(masks), ["asset", "month"]).where(in_mask())
+        return first_stored(wanted.select(*raw.columns))
+    days = masks.select("asset", F.explode(days_of_mask(F.col("mask"))).alias("date"))
+    return first_stored(candidates).join(days.hint("merge"), COIN_DAY).select(*raw.columns)

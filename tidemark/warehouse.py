@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators import calendars, history, panels, responses, wide
+from tidemark.operators.day_sets import absent_from
 from tidemark.operators.fields import PANEL_FIELDS, extract_fields
 from tidemark.operators.keyed import first_per_key
 from tidemark.session import cut_lineage, output_folder
@@ -74,7 +75,7 @@ class Warehouse:
         """Store the first usable answer for each coin day that the raw history lacks. Returns the added rows."""
         screened, stored = cut_lineage(responses.screen_responses(landed)), self.raw.read_for_update()
         firsts = first_per_key(responses.accepted_snapshots(screened), COIN_DAY, "fetch_id")
-        new = history.with_next_row_ids(history.absent_from(firsts, stored), stored)
+        new = history.with_next_row_ids(absent_from(firsts, stored), stored)
         added, _ = self.side_by_side(
             lambda: self.raw.append(new.withColumn("origin", F.lit("inserted"))), lambda: self._set_aside(screened)
         )
@@ -95,7 +96,8 @@ class Warehouse:
         replacing = changes.where(F.col("origin") == "replaced")
         self.raw.append(changes.where(F.col("origin") == "inserted"))
         if months := self.raw.partitions_of(replacing):
-            self.raw.replace_partitions(history.absent_from(self.raw.read(months), replacing).unionByName(replacing))
+            staying = self.raw.read(months).join(replacing, COIN_DAY, "left_anti")
+            self.raw.replace_partitions(staying.unionByName(replacing))
         return self.raw.read()
 
     def load_newer(self, raw: DataFrame | None = None) -> DataFrame:
