@@ -128,7 +128,8 @@ def _raw_history(rng: random.Random) -> list[tuple]:
             sections = (market_data, *rng.choices(DAMAGED_COUNTS, k=2))
             rows.append((asset, TODAY - timedelta(days=back), *identity, *sections))
     rows += rows[::5]
-    return [(row_id, *row) for row_id, row in zip(rng.sample(range(-5_000, 5_000), len(rows)), rows)]
+    row_ids = [HIGHEST_ID, *rng.sample(range(-5_000, 5_000), len(rows))]
+    return [(row_id, *row) for row_id, row in zip(row_ids, rows)]
 
 
 def _responses(rng: random.Random) -> list[tuple]:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, run_sql, session_settings, sorted_tuples, tuples
-from tidemark.operators import pair_search
+from tidemark.operators import pair_search, tile_math
 from tidemark.operators.coin_lists import list_members
 from tidemark.operators.components import connected_components
 from tidemark.operators.market_factor import market_factor
@@ -39,6 +41,26 @@ def test_results_do_not_depend_on_the_block_size(spark, awkward):
         assert_same_rows(result, run_sql(statement, awkward))
 
 
+@pytest.mark.parametrize("high", [0, 1])
+def test_a_tile_worked_in_many_strips_gives_each_pair_once(monkeypatch, high):
+    rng = np.random.default_rng(8)
+    matrix = rng.normal(size=(40, 30))
+    matrix[(np.arange(30) < rng.integers(0, 31, size=(40, 1))) | (rng.random(matrix.shape) < 0.1)] = np.nan
+    blocks = np.arange(40) % (high + 1)
+    days = [np.flatnonzero(~np.isnan(row)) for row in matrix]
+    series = {"days": days, "values": [row[held] for row, held in zip(matrix, days)]}
+    tile = pa.table({"asset": np.arange(40), "block": blocks, "low": [0] * 40, "high": [high] * 40, **series})
+
+    monkeypatch.setattr(tile_math, "WORKING_CELLS", 130)
+    found = sorted_tuples(tile_math.pair_table(tile, tile_math.tile_pairs(tile, 3, lambda *_: True)))
+    expected = pd.DataFrame(matrix.T).corr(min_periods=3)
+    pairs = [(a, b) for a, b in combinations(range(40), 2) if blocks[a] + blocks[b] == high]
+    assert [row[:2] for row in found] == pairs
+    for a, b, shared, correlation in found:
+        assert shared == (~np.isnan(matrix[a] + matrix[b])).sum()
+        assert correlation == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b]))
+
+
 def test_a_small_market_loses_no_pair(spark, data_dir):
     found = correlations.correlated_pairs_approx(spark, data_dir)
     assert_same_rows(found, run_sql(correlations_sql.ALL_CORRELATED_PAIRS, data_dir))

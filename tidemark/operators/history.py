@@ -89,10 +89,14 @@ def pending_changes(snapshots: DataFrame, stored: DataFrame, revisable_from: dat
 
 
 def with_next_row_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``rows`` with unique ``row_id`` values above all stored ones. They have holes, so no task has to count."""
-    highest = stored.agg(F.coalesce(F.max("row_id"), F.lit(0))).scalar()
+    """``rows`` with unique ``row_id`` values above all stored ones. They have holes, so no task has to count.
+
+    If no numbers are left above, they go below. That is harmless, as a new row is the only one of its coin and day.
+    """
+    taken = stored.agg(F.array(F.zeroifnull(F.min("row_id")), F.zeroifnull(F.max("row_id")))).scalar()
     # Sorted, a task that is run again after its executor was lost hands out the same ids.
-    return rows.sortWithinPartitions(*COIN_DAY).withColumn("row_id", highest + 1 + F.monotonically_increasing_id())
+    numbered = rows.sortWithinPartitions(*COIN_DAY).withColumn("row_id", F.monotonically_increasing_id() + 1)
+    return numbered.withColumn("row_id", F.coalesce(F.try_add(taken[1], "row_id"), F.try_subtract(taken[0], "row_id")))
 
 
 def identity_spans(history: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,14 +64,19 @@ def tile_pairs(tile: pa.Table, min_days: int, select: Selector, calendar: np.nda
         calendar = days[holders > 1]
     matrix, block = day_matrix(tile, calendar), tile["block"].to_numpy()
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    if not len(columns):
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    if not len(right):
         return
-    right, height = _Side(matrix[columns]), max(1, WORKING_CELLS // len(columns))
+    first_days = np.isnan(matrix).cumprod(axis=1, dtype=bool).sum(axis=1)
+    left, right = (side[np.argsort(first_days[side], kind="stable")] for side in (left, right))
+    all_right, height = _Side.of(matrix[right]), max(1, WORKING_CELLS // len(right))
     for start in range(0, len(left), height):
-        rows = left[start : start + height]
-        own = (rows[:, None] < columns) | (low != high)
-        shared, correlation = _correlate(_Side(matrix[rows]), right, own, min_days)
+        # A strip skips the days before its oldest series, and in a block paired with itself the mirrored half.
+        rows, width = left[start : start + height], start + height if low == high else len(right)
+        columns, since = right[:width], first_days[rows[0]]
+        own = (start + np.arange(len(rows))[:, None] > np.arange(len(columns))) | (low != high)
+        sides = _Side.of(matrix[rows, since:]), _Side(*(part[:width, since:] for part in all_right))
+        shared, correlation = _correlate(*sides, own, min_days)
         i, j = np.nonzero(own & select(rows, columns, correlation))
         yield rows[i], columns[j], shared[i, j].astype(np.int64), correlation[i, j]
 
@@ -113,18 +119,23 @@ def pair_table(tile: pa.Table, batches: Iterable[Pairs], carried: Iterable[str]
     return pa.table(columns | {"shared_days": shared, "correlation": pa.array(correlation, from_pandas=True)})
 
 
-class _Side:
-    """Series centred on their medians and scaled to at most 1, with zeros for the missing days."""
+class _Side(NamedTuple):
+    """Series as they are, and centred on their medians and scaled to at most 1, with zeros for the missing days."""
 
-    def __init__(self, matrix: np.ndarray) -> None:
-        self.original, self.present = matrix, (~np.isnan(matrix)).astype(float)
-        self.values = np.zeros_like(matrix)
+    original: np.ndarray
+    present: np.ndarray
+    values: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> _Side:
+        present, values = ~np.isnan(matrix), np.zeros_like(matrix)
         if matrix.size:
-            middle = (self.present.sum(axis=1, keepdims=True) // 2).astype(int)
-            centred = np.nan_to_num(matrix - np.take_along_axis(np.sort(matrix, axis=1), middle, axis=1))
+            medians = np.take_along_axis(np.sort(matrix, axis=1), present.sum(axis=1, keepdims=True) // 2, axis=1)
+            centred = np.where(present, matrix - medians, 0.0)
             reach = np.abs(centred).max(axis=1, keepdims=True)
-            np.divide(centred, reach, out=self.values, where=reach > 0)
-        self.squares = self.values**2
+            np.divide(centred, reach, out=values, where=reach > 0)
+        return cls(matrix, present.astype(float), values, values**2)
 
 
 def _correlate(x: _Side, y: _Side, needed: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:

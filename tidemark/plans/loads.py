@@ -13,7 +13,7 @@ from tidemark.operators import audits, history, wide
 from tidemark.operators.fields import PANEL_FIELDS, PRICE, VOLUME, JsonField, extract_fields, quotes_by_currency
 from tidemark.session import cut_lineage
 from tidemark.settings import AS_OF
-from tidemark.sources.inputs import read_folder, read_for_parsing, read_table, table_path
+from tidemark.sources.inputs import read_for_parsing, read_table, table_path
 from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS, SNAPSHOT_RESPONSES
 from tidemark.warehouse import Warehouse
 
@@ -90,7 +90,7 @@ def raw_history_compact(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     warehouse = Warehouse(spark, out_dir)
     warehouse.raw.recover()
-    raw = read_folder(spark, table_path(data_dir, "raw_history"), warehouse.raw.schema)
+    raw = spark.read.schema(warehouse.raw.schema).parquet(table_path(data_dir, "raw_history"))
     repeats = cut_lineage(audits.repeated_days(raw))
     warehouse.raw.replace_partitions(history.first_stored(raw))
     return warehouse.raw.read().select(*COIN_DAY, F.col("row_id").alias("kept_row_id")).join(repeats, COIN_DAY)
@@ -146,7 +146,7 @@ def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     if landing_dir is None:
         return read_for_parsing(spark, data_dir, "snapshot_responses")
-    return read_folder(spark, landing_dir, SNAPSHOT_RESPONSES, "json")
+    return spark.read.schema(SNAPSHOT_RESPONSES).json(landing_dir)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -54,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """The folder a job writes to: ``out_dir``, or else a new one inside the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/tidemark-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/tidemark-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -49,10 +49,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    """The files of a folder that may not exist yet, in which case there are no rows."""
+def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files of a folder that may not exist yet, in which case there are no rows."""
     paths = [path] if Files(spark, path).exists(path) else []
-    return spark.read.schema(schema).format(file_format).load(paths)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def stream_folder(
