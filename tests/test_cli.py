@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in available_jobs() if f"`{name}`" not in guide] == []
+
+
 def test_a_query_can_be_exported(spark, awkward, tmp_path):
     query = "--metrics frozen_last_price_usd --group-by metric_time__year --order-by=-metric_time --limit 1".split()
     main(["query", "--data", awkward, *query, "--export", str(tmp_path / "answer"), "--format", "json"])
