@@ -239,5 +239,9 @@ def _requests() -> list[tuple]:
         (timeless, ["symbol", "name"], ["-name", "symbol"], None),
         (of_coins, ["name", "metric_time__quarter"], newest, 9.0),
         (timeless, None, None, 1.0),
+        (["max_price_all_coins", volatility], month, newest, 8.0),
+        (["max_price_all_coins", average], month, ["-metric_time__month"], 8.0),
+        (["max_price_all_coins"], month, [], 5.0),
+        ([volatility], month, month, 1e10),
     ]
     return [(request_id, *request) for request_id, request in enumerate(requests)]

@@ -13,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import GRAINS, WHOLE_SPAN, period_start
+from tidemark.functions.arrays import text_array
+from tidemark.functions.periods import GRAINS, WHOLE_SPAN, period_start, period_starts
 from tidemark.metrics.definitions import COIN_METRICS, LABEL_DIMENSIONS, MARKET_METRICS, TIME_DIMENSION, CoinMetric
 from tidemark.metrics.market import Market
 from tidemark.metrics.per_coin import Fill, Measuring, coin_metrics, is_dated
 from tidemark.metrics.query import TIME_GRAINS
+from tidemark.operators.calendars import Calendar
 from tidemark.operators.keyed import salted_join, spread_by
 from tidemark.operators.panels import with_rows_of
 
@@ -30,7 +32,7 @@ _ROW_KEY = ["period", *LABEL_DIMENSIONS]
 _HEX_DIGITS = "0123456789ABCDEF"
 
 
-def prepare_requests(checked: DataFrame) -> DataFrame:
+def prepare_requests(checked: DataFrame, calendar: Calendar) -> DataFrame:
     """Checked requests with the shape of their answer, and a ``refusal`` that is null if they can be answered."""
     grains = F.array_intersect(F.lit(list(GRAINS)), F.transform("group_by", _grain_of))
     shaped = checked.withColumns(
@@ -48,7 +50,7 @@ def prepare_requests(checked: DataFrame) -> DataFrame:
         .when((F.col("grain") == WHOLE_SPAN) & _wants(lambda source: source.is_moving), "needs_time_dimension")
         .when(F.col("row_limit") < 0, "negative_limit")
     )
-    return shaped.withColumn("refusal", refusal)
+    return _with_needed_periods(shaped, calendar).withColumn("refusal", refusal)
 
 
 def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
@@ -60,7 +62,7 @@ def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
     requests = prepared.where(F.col("refusal").isNull() & ~F.col("row_limit").eqNullSafe(0))
     distinct_wanted = F.array_distinct(F.transform("wanted", lambda metric: metric.dropFields("position")))
     requests = requests.withColumn("wanted", distinct_wanted)
-    asked = requests.select("request_id", *_SHAPE, F.inline("wanted"))
+    asked = requests.select("request_id", *_SHAPE, "since", "until", F.inline("wanted"))
 
     # At most every metric at every grain.
     in_use = asked.select("grain", "metric").distinct().collect()
@@ -72,22 +74,25 @@ def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
         parts.append(_market_cells(asked, market, names, market_grains))
 
     cells = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", "cell")))
+    by_label = F.map_from_entries(F.collect_list(F.struct("label", F.struct("number", "text"))))
     rows = spread_by(cells, "request_id").groupBy("request_id", *_ROW_KEY).agg(by_label.alias("cells"))
     rows = rows.join(_layouts(requests), "request_id")
-    return _as_json(_sorted_and_limited(rows.where(F.col("is_cumulative") | is_dated(market.calendar, F.col("grain")))))
+    shown = rows.where(F.col("is_cumulative") | is_dated(market.calendar, F.col("grain"), F.col("period")))
+    return _as_json(_sorted_and_limited(shown))
 
 
 def _market_cells(asked: DataFrame, market: Market, names: Sequence[str], grains: Sequence[str]) -> DataFrame:
     metrics = [MARKET_METRICS[name] for name in names]
     per_coin = coin_metrics(market, [metric.source for metric in metrics], grains, Fill.SPAN)
     extremes = per_coin.groupBy("grain", "period").agg(*(metric.aggregate() for metric in metrics))
-    found = [_cell(text=F.col(metric.name)) if metric.names_a_coin else _cell(F.col(metric.name)) for metric in metrics]
-    melted = F.explode(F.map_from_arrays(F.lit(list(names)), F.array(*found))).alias("metric", "cell")
+    extremes = extremes.withColumns({"no_number": F.lit(None).cast("double"), "no_text": F.lit(None).cast("string")})
+    numbers = F.array(*("no_number" if metric.names_a_coin else metric.name for metric in metrics)).alias("number")
+    texts = F.array(*(metric.name if metric.names_a_coin else "no_text" for metric in metrics)).alias("text")
+    melted = F.inline(F.arrays_zip(F.lit(list(names)).alias("metric"), numbers, texts))
     # One row per market metric and period of the calendar.
     values = F.broadcast(extremes.select("grain", "period", melted))
     cells = spread_by(asked, "request_id").join(values, ["grain", "metric"])
-    return cells.select("request_id", "label", "period", "cell")
+    return cells.where(_is_within_limit()).select("request_id", "label", "period", "number", "text")
 
 
 def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataFrame:
@@ -98,13 +103,42 @@ def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataF
 
     rows = with_rows_of(spread_by(asked.select(*shapes).distinct(), "asset"), market.dated_rows())
     rows = rows.withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in LABEL_DIMENSIONS})
-    values = measuring.finish(measuring.tally(rows), market.ends())
-    is_split = F.array_contains(F.array(*_SHAPE[1:]), True)
-    values = values.where(~is_split | (F.col("days") > 0))
+    # A series that is split by label has only the periods in which it has rows.
+    is_split = _is_split()
+    first_day, last_day = (F.when(is_split, F.col("period")).otherwise(end) for end in market.ends())
+    values = measuring.finish(measuring.tally(rows), (first_day, last_day)).where(~is_split | (F.col("days") > 0))
 
-    chosen = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in names), F.lit(None))
-    joined = salted_join(asked, values, shapes, salt_by="request_id")
-    return joined.select("request_id", "label", *_ROW_KEY, _cell(chosen).alias("cell"))
+    place = F.array_position(text_array(names), F.col("metric")).cast("int") - 1
+    number = F.get(F.array(*names).cast("array<double>"), place).alias("number")
+    cells = salted_join(asked, values, shapes, salt_by="request_id").where(_is_within_limit())
+    return cells.select("request_id", "label", *_ROW_KEY, number, F.lit(None).cast("string").alias("text"))
+
+
+def _with_needed_periods(requests: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``since`` and ``until``: a request that is sorted by time and limited needs only a few periods."""
+    grain, first_key = F.col("grain"), F.coalesce(F.get("order_by", 0), F.lit(TIME_DIMENSION))
+    every_period = period_starts(period_start(calendar.first_day, grain), calendar.last_day, grain)
+    periods = F.filter(every_period, lambda start: F.col("is_cumulative") | is_dated(calendar, grain, start))
+    count = F.when(~_is_split(), F.col("row_limit").try_cast("int"))
+
+    def is_sorted_by_time(sign: str) -> Column:
+        return first_key.isin(F.lit(sign + TIME_DIMENSION), F.concat(F.lit(f"{sign}{TIME_DIMENSION}__"), grain))
+
+    return requests.withColumns(
+        {
+            "since": F.when(is_sorted_by_time("-") & (count > 0), F.try_element_at(periods, -count)),
+            "until": F.when(is_sorted_by_time("") & (count > 0), F.try_element_at(periods, count)),
+        }
+    )
+
+
+def _is_split() -> Column:
+    """Whether a request groups by any label."""
+    return F.greatest(*(f"by_{name}" for name in LABEL_DIMENSIONS))
+
+
+def _is_within_limit() -> Column:
+    return F.expr("(period < since OR period > until) IS NOT TRUE")
 
 
 def _layouts(requests: DataFrame) -> DataFrame:
@@ -160,10 +194,6 @@ def _text_in(column: Column) -> Column:
     return F.coalesce(F.try_element_at("cells", column["name"])["text"], *labels)
 
 
-def _cell(number: Column | None = None, text: Column | None = None) -> Column:
-    return F.struct(F.lit(number).cast("double").alias("number"), F.lit(text).cast("string").alias("text"))
-
-
 def _grain_of(dimension: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(TIME_GRAINS)), F.lit(list(TIME_GRAINS.values()))), dimension)
 

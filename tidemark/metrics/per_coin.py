@@ -84,12 +84,11 @@ def coin_metrics(
     result = measuring.finish(tallies, ends, ["ordinal"]).withColumn("grain", F.lit(grain))
     if fill is Fill.NONE:
         return result.where("days > 0")
-    return result.where(is_dated(market.calendar, grain)) if fill is Fill.DATED else result
+    return result.where(is_dated(market.calendar, grain, F.col("period"))) if fill is Fill.DATED else result
 
 
-def is_dated(calendar: Calendar, grain: Grain) -> Column:
-    """Whether a row's ``period`` holds a date of the calendar. The whole span always counts."""
-    period = F.col("period")
+def is_dated(calendar: Calendar, grain: Grain, period: Column) -> Column:
+    """Whether a period holds a date of the calendar. The whole span always counts."""
     return period.isNull() | calendar.holds_any(period, through=period_end(period, grain))
 
 

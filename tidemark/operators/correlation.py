@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.arrays import text_array
 from tidemark.functions.periods import quarter_label
 from tidemark.functions.statistics import correlation_from, pearson
 from tidemark.operators.calendars import anchor_of
 from tidemark.operators.keyed import spread_by
 from tidemark.operators.trailing import trailing_sums
-from tidemark.operators.wide import short_list, text_array
+from tidemark.operators.wide import short_list
 from tidemark.sources.schemas import COIN_DAY
 
 ACTIVITY_SIGNALS = ("forks", "stars", "alexa_rank")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.arrays import text_array
 from tidemark.functions.extremes import greatest_coin, least_coin, nonzero_least
 from tidemark.functions.periods import quarter_label, year_label
 from tidemark.functions.statistics import pearson
@@ -111,11 +112,6 @@ def correlation_table(wide: DataFrame) -> DataFrame:
     return column_correlations(wide).withColumn("time_period", named_period)
 
 
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of strings, typed even when it is empty."""
-    return F.lit(list(texts)).cast("array<string>")
-
-
 def _require_short(assets: Sequence[str]) -> None:
     if len(assets) > MAX_WIDE_COINS:
         raise ValueError(f"A wide table holds at most {MAX_WIDE_COINS} coins; use the long panel for more.")

@@ -28,11 +28,10 @@ def metric_requests_answer(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes and returns ``answers.json``: ``request_id``, ``row_no`` and the result ``row`` as a JSON object. Queries
     that cannot be answered are written to ``refusals.json`` with the reason.
     """
-    folder = output_folder(spark, out_dir)
-    requests = cut_lineage(prepare_requests(_checked(spark, data_dir)))
+    folder, market = output_folder(spark, out_dir), Market.read(spark, data_dir)
+    requests = cut_lineage(prepare_requests(_checked(spark, data_dir), market.calendar))
     export(requests.select("request_id", "refusal").dropna(), f"{folder}/refusals.json", "json", replace=True)
-    answers = answer_requests(requests, Market.read(spark, data_dir))
-    return export(answers, f"{folder}/answers.json", "json", replace=True)
+    return export(answer_requests(requests, market), f"{folder}/answers.json", "json", replace=True)
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
