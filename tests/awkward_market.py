@@ -14,7 +14,7 @@ FIRST_DAY, DAYS = date(2023, 6, 20), 268
 TODAY = FIRST_DAY + timedelta(days=DAYS - 1)
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 
-ODD_NAMES = ["Brumvik", "dot.`tick`", "späce coin/%", "\U0001f600", "～", "", "max"]
+ODD_NAMES = ["Brumvik", "dot.`tick`", "späce coin/%", "\U0001f600", "\uff5e", "", "max"]
 
 CATALOG = [(name, "coin", ["metric_time", "symbol", "name"]) for name in COIN_METRICS]
 CATALOG += [(name, "market", ["metric_time"]) for name in MARKET_METRICS]
@@ -100,7 +100,7 @@ def _daily_history(rng: random.Random) -> list[tuple]:
         "unlisted": (everyday, _walk(rng, 1e7)),
         **{name: (everyday[100 + 9 * place :], _walk(rng, 1.0 + place)) for place, name in enumerate(ODD_NAMES)},
     }
-    labels = [("abc", "Café"), ("abc", "Café"), (None, None), ("ABC", None), ("abc", "Café"), (None, " ")]
+    labels = [("abc", "Café"), ("abc", "Cafe\u0301"), (None, None), ("ABC", None), ("abc", "Café"), (None, " ")]
     rows = []
     for asset, (days, prices) in series.items():
         for day in days:
@@ -198,16 +198,16 @@ def _coin_lists() -> list[tuple]:
     texts = [
         None,
         "",
-        " ,\t,  ",
+        " ,\t, \u00a0",
         "brumvik",
         "quorvane,twin , brumvik,frozen,worthless,signed,never_traded",
-        " wrapped_brumvik　,wrapped-brumvik,\nbrumvik\r\n,,Brumvik,\u0085late ",
+        "\u2003wrapped_brumvik\u3000,wrapped-brumvik,\nbrumvik\r\n,,Brumvik,\u0085late\u2028",
         "no-such-coin,brumvik,twin",
         "unpriced,brumvik,delisted,dust",
         "late,freezing,thawing,frozen,giant,late",
         "one_day,brumvik,quorvane",
         "frozen,worthless",
-        ",".join([*ODD_NAMES, "​brumvik", "raw-only"]),
+        ",".join([*ODD_NAMES, "\u200bbrumvik", "raw-only"]),
     ]
     run_dates = [TODAY, TODAY - timedelta(days=3), TODAY - timedelta(days=800)]
     return [(at - 3, run_dates[at % 3], text) for at, text in enumerate(texts + texts[3:6])]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import numpy as np
@@ -59,6 +60,14 @@ def test_typing_takes_each_delivery_once(spark, awkward, tmp_path):
     assert_same_rows(caught_up, run_sql(streams_sql.STREAM_TYPED_HISTORY, awkward))
 
 
+def test_a_file_that_lands_with_an_old_timestamp_counts(spark, tmp_path):
+    for fetch_id in range(3):
+        deliver(tmp_path, "snapshot_responses", [(fetch_id, "a", date(2024, 1, 1), None, 200, "{}")])
+        if fetch_id:
+            os.utime(tmp_path / "snapshot_responses.parquet" / f"delivery-{fetch_id}.parquet", (1e9, 1e9))
+        assert streams.stream_typed_history(spark, str(tmp_path), str(tmp_path / "out")).count() == fetch_id + 1
+
+
 def test_each_coin_day_is_accepted_once_and_never_changes(spark, data_dir, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     kept = []

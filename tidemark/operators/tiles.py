@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import cut_lineage, shuffle_partitions
 
-# Coins per block. Two blocks of ten years each take about 1 GB of a task's memory.
+# Coins per block. Two blocks of ten years each take about 2 GB of a task's memory.
 BLOCK_SIZE = 4_096
 
 # Below this size a block is not worth splitting just to occupy more cores.

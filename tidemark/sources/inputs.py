@@ -17,6 +17,9 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 # A stream takes about this much input per core into one micro-batch.
 _BATCH_BYTES_PER_CORE = 1 << 30
 
+# By default a stream ignores a file that lands with a modification time over a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -64,7 +67,8 @@ def stream_folder(
         folder, _, name = path.rpartition("/")
         path = f"{escape_glob(folder or '.')}/{{{escape_glob(name)}}}"
     batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).format(file_format).load(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    return reader.format(file_format).load(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
