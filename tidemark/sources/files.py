@@ -63,6 +63,10 @@ class Files:
         with ThreadPoolExecutor(min(_MAX_PARALLEL_MOVES, 1 + len(sources) // _MOVES_PER_THREAD)) as pool:
             list(pool.map(self.move, sources, targets))
 
+    def delete_on_exit(self, folder: str) -> None:
+        """Have a folder that this application made removed when it ends."""
+        self._system.deleteOnExit(self._path(folder))
+
     @contextmanager
     def new_folder(self, parent: str, suffix: str) -> Iterator[str]:
         """A new folder that is removed once the work in it has succeeded. After a failure it stays, for recovery."""
