@@ -40,7 +40,7 @@ def circles_of_buckets(buckets: DataFrame) -> DataFrame:
     """
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("circle"), F.max("node").alias("last"))
     leaders = materialize(ends.where(F.col("circle") != F.col("last")).drop("last"))
-    return buckets.join(leaders, "bucket").select("circle", "node").distinct()
+    return buckets.join(leaders.hint("merge"), "bucket").select("circle", "node").distinct()
 
 
 def circles_of_stars(stars: DataFrame) -> DataFrame:

@@ -141,10 +141,10 @@ def near_duplicate_groups(
     representatives = nodes.where((F.col("node") == F.col("doc_id")) & (F.col("n_shingles") > 0))
 
     candidates = circles.circles_of_buckets(representatives.select("node", F.explode("bands").alias("bucket")))
-    signed = candidates.join(sketches.select("doc_id", "signature").toDF("node", "payload"), "node")
+    signed = candidates.hint("merge").join(sketches.select("doc_id", "signature").toDF("node", "payload"), "node")
     lowest = method.lowest_estimate()
     likely = circles.chain_circles(signed, lambda left, right: method.estimates(left, right) >= lowest, block_rows)
-    with_texts = circles.circles_of_stars(likely).join(docs.toDF("node", "payload"), "node")
+    with_texts = circles.circles_of_stars(likely).hint("merge").join(docs.toDF("node", "payload"), "node")
     links = circles.chain_circles(with_texts, method.confirmed, block_rows)
     return circles.with_components(nodes, links, "doc_id").select("doc_id", "n_shingles", "component_id", "kept")
 
