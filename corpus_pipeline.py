@@ -42,7 +42,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents chained by a similarity of 0.8. Texts without words all stay."""
     docs = one_per_id(docs.select(*DOCUMENT_COLUMNS))
-    return docs.join(materialize(near_duplicate_groups(docs).where("NOT kept").select("doc_id")), "doc_id", "left_anti")
+    return docs.join(near_duplicate_groups(docs).where("NOT kept").hint("merge"), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
