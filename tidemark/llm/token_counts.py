@@ -35,7 +35,7 @@ _COMMON_BYTES, _COMMON_REPEATS = 64, 3
 # Stands for any special token, which is one piece whatever its text. No real pre-token is empty.
 _SPECIAL = ""
 
-_PROBE = "It's  a PROBE, of 1234 cafés;\n\tΟΔΟΣ 価格 ...   done. "
+_PROBE = "It's  a PROBE, of 1234 cafe\u0301s;\n\tΟΔΟΣ 価格 ... \u00a0 done. "
 
 
 class PreTokenizer:

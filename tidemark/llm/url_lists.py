@@ -17,7 +17,7 @@ _URL = (
     r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?"
     r"(\[[^\]/]*+\]|[^\s/?#:@]++)(?::\d*+)?(/[^?#]*+)?(?:[?#]|\s*$)"
 )
-_IP_ADDRESS = r"^(?:\[.*|[0-9.]+)$"
+_IP_ADDRESS = r"^(?:\[.*|[0-9]+(?:\.[0-9]+){3})$"
 
 _RULE = ["list_name", "rule"]
 
