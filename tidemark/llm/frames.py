@@ -49,8 +49,10 @@ def with_joined(
     """``rows`` with the ``columns`` made from their row of ``results``, which is passed as a struct.
 
     A new column replaces one of the same name. No other column of ``results`` can clash with one of ``rows``.
+    The results grow with the rows and compress too well for their stored size to bound them, so they are not broadcast.
     """
     name = unused_name(rows)
     result = F.col(name)
-    joined = rows.join(results.select(F.struct("*").alias(name)), [F.col(key) == result[key] for key in on], how)
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
+    joined = rows.join(packed, [F.col(key) == result[key] for key in on], how)
     return joined.withColumns(dict(columns(result))).drop(name)

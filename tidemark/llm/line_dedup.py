@@ -131,7 +131,7 @@ def _windows(stems: DataFrame) -> DataFrame:
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose ``context`` also belongs to a line of another ``identity``."""
     contexts = rows.groupBy("context").agg((F.min("identity") != F.max("identity")).alias("shared"))
-    return rows.join(materialize(contexts.where("shared").select("context")), "context", "left_semi")
+    return rows.join(materialize(contexts.where("shared").select("context")).hint("merge"), "context", "left_semi")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     def picked(own: Column) -> Column:
         return F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), own[at].alias("line")))
 
-    wanted = docs.select("doc_id", "text").join(materialize(_by_document(places)), "doc_id")
+    wanted = docs.select("doc_id", "text").join(materialize(_by_document(places)).hint("merge"), "doc_id")
     lines = wanted.select("doc_id", F.inline(bind(F.split("text", "\n"), picked)))
     return lines.select(F.struct("doc_id", "line_no").alias("place"), "line")
 
