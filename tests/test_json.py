@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, sorted_tuples, tuples
-from tidemark.functions.json_text import JsonReader
+from tidemark.functions.json_text import JsonReader, json_points
 from tidemark.operators import responses
 from tidemark.operators.fields import PANEL_FIELDS, JsonField, extract_fields, quotes_by_currency
 from tidemark.sources.schemas import SNAPSHOT_RESPONSES
@@ -36,6 +37,8 @@ def test_only_json_numbers_count(spark):
 def test_a_syntax_error_anywhere_voids_the_document(spark):
     good = '{"current_price": {"usd": 1}, "market_cap": {"usd": 2}, "note": "x"}'
     damaged = [good[:cut] for cut in range(len(good))] + [good + tail for tail in ("}", "]", " x", ",{}", good)]
+    damaged += [good + tail for tail in (',"a":1', ',"doc":{}', '},"a":{"b":1', "}}")]
+    damaged.append('{"current_price":{"usd":1}},"market_cap":{"usd":2}')
     damaged += [good.replace('"x"', bad) for bad in ("NaN", "01", "'x'", '"a\nb"', '"\\q"', "[1,]", "[" * 5_000)]
     damaged.append(good.replace("1}", "1,}"))
     assert extracted(spark, [good, *damaged], PANEL_FIELDS) == [(1.0, 2.0)] + [(None, None)] * len(damaged)
@@ -47,6 +50,35 @@ def test_a_member_of_the_wrong_kind_costs_only_its_own_cell(spark):
     assert extracted(spark, documents, PANEL_FIELDS) == [(None, 2.0)] * 4
 
 
+def test_a_repeated_key_is_valid_and_its_last_value_counts(spark):
+    documents = [
+        '{"current_price":{"usd":"1.5"},"market_cap":{"usd":2},"x":1,"x":2}',
+        '{"current_price":{"usd":1,"usd":1.5},"market_cap":{"usd":"7","usd":2}}',
+        '{"current_price":{"usd":1,"usd":"1.5"},"market_cap":4,"market_cap":{"usd":2}}',
+    ]
+    assert extracted(spark, documents, PANEL_FIELDS) == [(1.5, 2.0)] * 3
+
+
+def test_members_after_a_chart_void_it(spark):
+    texts = frame(spark, [('[[1000,1],[2000,2]],"a":1',), ('[[1000,"1"],"[2000,2]",{"a":1,"a":2}]',)], "text string")
+    assert tuples(texts.select(json_points(F.col("text")))) == [(None,), ([[1000.0, 1.0], None, None],)]
+
+
+def test_stored_and_streamed_responses_go_by_the_json_type_of_a_member(spark):
+    priced = '{"current_price": {"usd": 5}}'
+    expected = {
+        '{"id": "a"},"name": "x"': None,
+        f'{{"id": 7, "symbol": {{"a": 1}}, "name": true, "market_data": {priced}}}': (None, None, None, 5.0),
+        f'{{"id": "7", "symbol": "{{}}", "name": "true", "market_data": {priced}}}': ("7", "{}", "true", 5.0),
+        rf'{{"name": "\u007b\"", "market_data": {json.dumps(priced)}}}': (None, None, '{"', None),
+        '{"id": "a", "id": "1inch", "market_data": {"current_price": {"usd": "5"}}}': ("1inch", None, None, 5.0),
+    }
+    landed = frame(spark, [(at, "a", DAY, None, 200, body) for at, body in enumerate(expected)], SNAPSHOT_RESPONSES)
+    stored = extract_fields(responses.accepted_snapshots(responses.screen_responses(landed)))
+    for typed in (stored, responses.typed_snapshots(landed)):
+        assert tuples(typed.select("id", "symbol", "name", "current_price_usd")) == list(expected.values())[1:]
+
+
 def test_a_field_map_may_mix_cases_kinds_and_expressions(spark):
     fields = {
         "lower": JsonField("market_data", "p.usd"),
@@ -63,8 +95,8 @@ def test_bad_field_maps_are_refused():
         JsonReader("market_data", ["p", "p.usd"])
 
 
-def test_a_repeated_currency_gives_one_row(spark):
-    document = '{"current_price": {"usd": 1, "usd": 1, "a.b": "x"}, "total_volume": {"a.b": 3, "eur": 4}}'
+def test_a_repeated_currency_gives_one_row_with_its_last_value(spark):
+    document = '{"current_price": {"usd": 9, "usd": 1, "a.b": "x"}, "total_volume": {"a.b": 3, "eur": 4}}'
     raw = frame(spark, [("a", DAY, document)], "asset string, date date, market_data string")
     assert sorted_tuples(quotes_by_currency(raw)) == [
         ("a", DAY, "a.b", None, None, 3.0),
@@ -74,11 +106,23 @@ def test_a_repeated_currency_gives_one_row(spark):
 
 def test_sections_stay_json_and_empty_ones_become_null(spark):
     members = {'{"a": "\\u00e9"}': '{"a":"é"}', '"n/a"': '"n/a"', "[1]": "[1]", "{ }": None, "[]": None, '""': None}
+    members['"{oops"'] = '"{oops"'
     rows = [(at, "a", DAY, None, 200, f'{{"market_data": {member}}}') for at, member in enumerate(members)]
     snapshots = responses.accepted_snapshots(responses.screen_responses(frame(spark, rows, SNAPSHOT_RESPONSES)))
     assert [text for (text,) in tuples(snapshots.select("market_data"))] == list(members.values())
 
 
-def test_a_payload_is_parsed_once(spark):
+def test_a_regular_payload_is_parsed_once(spark):
+    def unconditional_parses(expression):
+        if expression.nodeName() in ("CaseWhen", "If"):
+            return unconditional_parses(expression.children().head())
+        return (expression.prettyName() == "from_json") + sum(map(unconditional_parses, listed(expression.children())))
+
+    def parses(plan):
+        return sum(map(unconditional_parses, listed(plan.expressions()))) + sum(map(parses, listed(plan.children())))
+
+    def listed(nodes):
+        return [nodes.apply(at) for at in range(nodes.size())]
+
     typed = responses.typed_snapshots(frame(spark, [(1, "a", DAY, None, 200, "{}")], SNAPSHOT_RESPONSES).repartition(2))
-    assert typed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert parses(typed._jdf.queryExecution().optimizedPlan()) == 1

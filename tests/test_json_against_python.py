@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tidemark.functions.arithmetic import finite
-from tidemark.functions.json_text import JsonReader, json_double, json_points
+from tidemark.functions.json_text import JsonReader, json_double, json_member, json_points
 
 INVALID = object()
 
 
 def random_value(rng, depth, container):
     if depth == 0 or rng.random() < 0.15:
-        return rng.choice([None, True, "", "x", "2.5", "NaN", 7, 10**25, -0.0, rng.uniform(-1, 1), 1e-9 / 3, {}, []])
+        strings = ["", "x", "2.5", "s2", "NaN", "true", '{"a": 1}', "[1, 2]", '"\\']
+        return rng.choice([None, True, *strings, 7, 10**25, -0.0, rng.uniform(-1, 1), 1e-9 / 3, {}, []])
     members = [random_value(rng, depth - 1 + (rng.random() < 0.1), container) for _ in range(rng.randrange(4))]
     as_object = (container is dict) == (rng.random() < 0.9)
     return dict(zip(rng.sample(["a", "b", "A", "doc", "ended"], len(members)), members)) if as_object else members
@@ -28,9 +29,12 @@ def documents(container):
     rng, texts = random.Random(1), []
     for _ in range(6_000):
         text = json.dumps(random_value(rng, 2, container))
+        if rng.random() < 0.2:
+            text = text.replace('"a": ', rng.choice(['"a": 3, "a": ', '"a": "4", "a": ']))
+        trailed = text + rng.choice([',"a":1', ',"doc":[]', ",1", '},"b":{"a":1'])
         at = rng.randrange(len(text) + 1)
         inserted = text[:at] + rng.choice('{}[],:"\\ 0x\n') + text[at:]
-        texts.append(rng.choice([text] * 8 + [text[:at], text[at:], text[:at] + text[at + 1 :], inserted]))
+        texts.append(rng.choice([text] * 9 + [text[:at], text[at:], text[:at] + text[at + 1 :], inserted, trailed]))
     return texts
 
 
@@ -57,11 +61,13 @@ def member(value, *path):
 def test_paths(spark, container):
     reader = JsonReader("text", numbers=["a.a", "a.b"], texts=["A.a"], objects=["b"])
     rows = reader.parse(frame(spark, [(text,) for text in documents(container)], "text string"))
-    numbers = [*map(reader.number, ["a.a", "a.b", "A.a"]), json_double(F.try_element_at(reader.at("b"), F.lit("a")))]
-    for text, *found in tuples(rows.select("text", reader.is_valid, reader.is_object, *numbers)):
+    numbers = [*map(reader.number, ["a.a", "a.b", "A.a"]), json_double(json_member(reader.at("b"), F.lit("a")))]
+    kinds = reader.is_valid, reader.is_object, reader.is_string("A.a")
+    for text, *found in tuples(rows.select("text", *kinds, *numbers)):
         value = parsed(text)
         expected = [number(member(value, *path)) for path in ("aa", "ab", "Aa", "ba")]
-        assert found == [value is not INVALID, isinstance(value, dict), *expected], text
+        is_string = isinstance(member(value, "A", "a"), str)
+        assert found == [value is not INVALID, isinstance(value, dict), is_string, *expected], text
 
 
 @pytest.mark.parametrize("container", [dict, list])

@@ -1,22 +1,35 @@
-"""Strict reading of JSON kept as text: a value of the wrong kind costs one cell, a syntax error the whole text."""
+"""Strict reading of JSON kept as text: a value of the wrong kind costs one cell, a syntax error the whole text.
+
+A text is valid if it is exactly one JSON value. Of a repeated key, the last value counts.
+"""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
 from tidemark.functions.arithmetic import finite
 from tidemark.functions.arrays import bind
 
-# The number grammar of RFC 8259.
+# The number and the string of RFC 8259.
 _JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# How every value but a string starts, and the ways in which a string can start with a brace.
+_OTHER_VALUE, _BRACE_IN_QUOTES = r'\A(?:[-0-9\[{"]|true\z|false\z)', ('"{', r'"\u007')
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "complaint"}
 
+# A key that no text can know, and so cannot imitate.
+_MARK = f"k{secrets.token_hex(6)}"
+
+_TAG = "s"
+
 _PathTree = dict[str, "_PathTree | DataType"]
 
 
@@ -25,23 +38,27 @@ def json_double(text: Column) -> Column:
     return finite(_spelled_number(text))
 
 
+def json_member(members: Column, key: Column) -> Column:
+    """The value of a key in an object that was read with free keys."""
+    from_end = F.array_position(F.reverse(F.map_keys(members)), key).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_end)
+
+
 def json_points(text: Column) -> Column:
     """A JSON array of number lists as ``array<array<double>>``; null unless the text is a valid JSON array.
 
     Elements of another kind keep their position as nulls.
     """
-    framed = _framed(text)
 
-    def reread(document: Column) -> Column:
-        as_text = F.try_variant_get(document, "$.doc", "array<array<string>>")
-        numbers = F.transform(as_text, lambda point: F.transform(point, json_double))
-        return F.when(_is_end_mark(F.try_variant_get(document, "$.ended", "int"), text), numbers)
+    def numbers(point: Column) -> Column:
+        return F.transform(_elements(point), lambda value: json_double(F.regexp_replace(value, rf"\A{_TAG}", "")))
 
     def points(attempt: Column) -> Column:
-        irregular = F.when(attempt["complaint"].isNotNull(), bind(F.try_parse_json(framed), reread))
-        return irregular.when(_is_end_mark(attempt["ended"], text), attempt["doc"])
+        reread = F.when(_is_valid(text), F.transform(_elements(_tagged(text)), numbers))
+        irregular = F.when(attempt["complaint"].isNotNull(), reread)
+        return irregular.when(_holds_one_value(attempt[_MARK]), F.get(F.map_values(attempt[_MARK]), 0))
 
-    return bind(F.from_json(framed, _frame_type(ArrayType(ArrayType(DoubleType()))), _STRICT), points)
+    return bind(_parse_framed(text, ArrayType(ArrayType(DoubleType()))), points)
 
 
 class JsonReader:
@@ -65,16 +82,18 @@ class JsonReader:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """``rows`` with hidden columns that hold the parsed text."""
-        text = F.col(self._column)
-        framed = _framed(text)
-        attempt = F.from_json(framed, _frame_type(self._tree), _STRICT).cast(_frame_type(self._tree, numbered=True))
-        # Behind a generator, the parse is not copied into the filters that follow.
-        attempts = rows.select("*", F.inline(F.array(attempt)).alias(self._document, "_ended", "_complaint"))
-        ended, complaint = _is_end_mark(F.col("_ended"), text), F.col("_complaint")
+        text, frame, is_regular = F.col(self._column), F.col("_frame"), F.isnull("_complaint")
+        # Behind a generator, a parse is not copied into the filters and columns that follow.
+        attempts = rows.select("*", F.inline(F.array(_parse_framed(text, self._tree))).alias("_frame", "_complaint"))
         # A complaint is either a syntax error or just a member of an unexpected kind; only those rows are read again.
-        reread = F.when(ended & F.isnotnull(complaint), F.try_parse_json(framed))
-        is_valid = ended & (F.isnull(complaint) | F.isnotnull(reread))
-        return attempts.withColumns({self._valid: is_valid, self._reread: reread}).drop("_ended", "_complaint")
+        as_texts = _parse_valid(text, _path_tree(dict.fromkeys(self._leaves, StringType())))
+        parts = {
+            self._valid: F.when(is_regular, _holds_one_value(frame)).otherwise(_is_valid(text)),
+            self._document: F.when(is_regular, F.get(F.map_values(frame), 0)).otherwise(_parse_valid(text, self._tree)),
+            self._reread: F.when(~is_regular, as_texts),
+        }
+        parsed = attempts.select("*", F.inline(F.array(F.struct(*parts.values()))).alias(*parts))
+        return parsed.drop("_frame", "_complaint")
 
     @property
     def is_valid(self) -> Column:
@@ -88,17 +107,34 @@ class JsonReader:
 
     def at(self, path: str) -> Column:
         """The value at a path; null if absent. As text, strings are unescaped and other values stay JSON."""
-        field, tree = self._document, self._tree
-        for step in path.split("."):
-            field, tree = f"{field}._{list(tree).index(step)}", tree[step]
-        return F.when(self.is_valid, F.col(field))
+        return self._leaf(self._document, path)
 
     def number(self, path: str) -> Column:
         """The JSON number at a path, bare or quoted, as a finite double. Anything else gives null."""
         if self._leaves[path] != DoubleType():
             return json_double(self.at(path))
-        quoted = F.try_variant_get(self._reread, f"$.doc.{path}", "string")
-        return finite(F.coalesce(self.at(path), _spelled_number(quoted)))
+        spelled = _spelled_number(self._leaf(self._reread, path))
+        return finite(F.when(F.isnull(self._reread), self.at(path)).otherwise(spelled))
+
+    def is_string(self, path: str) -> Column:
+        """Whether the value at one of the ``texts`` paths is a JSON string.
+
+        Only if it could be either, as ``7`` and ``"7"`` read alike, is the document read again to tell.
+        """
+        text, value, steps = F.col(self._column), self.at(path), path.split(".")
+        tagged = _parse_valid(_tagged(text), _path_tree({".".join(_TAG + step for step in steps): StringType()}))
+        may_quote_object = text.contains(_BRACE_IN_QUOTES[0]) | text.contains(_BRACE_IN_QUOTES[1])
+        return (
+            F.when(value.isNull() | (value.startswith("{") & ~may_quote_object), False)
+            .when(~value.rlike(_OTHER_VALUE), True)
+            .otherwise(reduce(lambda member, _: member["_0"], steps, tagged).startswith(_TAG))
+        )
+
+    def _leaf(self, field: str, path: str) -> Column:
+        tree = self._tree
+        for step in path.split("."):
+            field, tree = f"{field}._{list(tree).index(step)}", tree[step]
+        return F.when(self.is_valid, F.col(field))
 
 
 def _spelled_number(text: Column) -> Column:
@@ -115,25 +151,48 @@ def _path_tree(leaves: Mapping[str, DataType]) -> _PathTree:
     return tree
 
 
-def _framed(text: Column) -> Column:
-    """The text as a member of an object, followed by its own length as an end mark.
+def _parse_framed(text: Column, tree: _PathTree | DataType) -> Column:
+    """The text read as the first member of an object whose second and last member is the mark, and any ``complaint``.
 
-    Spark stops reading after one complete value. With trailing text it never gets to the mark.
+    Spark stops reading after one complete value. Within the frame, whatever trails the value is a syntax error, or
+    shows as a further member, or ends the frame before the mark.
     """
-    return F.concat(F.lit('{"doc":'), text, F.lit(',"ended":'), F.octet_length(text).cast("string"), F.lit("}"))
+
+    def frame_type(numbered: bool) -> StructType:
+        return StructType().add(_MARK, MapType(StringType(), _type_of(tree, numbered))).add("complaint", StringType())
+
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"doc":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    return F.from_json(framed, frame_type(numbered=False), _STRICT).cast(frame_type(numbered=True))
+
+
+def _holds_one_value(frame: Column) -> Column:
+    return F.get(F.map_keys(frame), 1).eqNullSafe(_MARK)
+
+
+def _is_valid(text: Column) -> Column:
+    """Any value can be read as text, so here a complaint is a syntax error."""
+    as_text = _parse_framed(text, StringType())
+    return bind(as_text, lambda attempt: F.isnull(attempt["complaint"]) & _holds_one_value(attempt[_MARK]))
+
+
+def _parse_valid(text: Column, tree: _PathTree) -> Column:
+    """The members of a text known to be valid, with null for those of another kind. Null if it is no object."""
+    parsed = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit("}")), _type_of({"doc": tree}, numbered=False), _STRICT)
+    return parsed["doc"].cast(_type_of(tree, numbered=True))
 
 
-def _is_end_mark(mark: Column, text: Column) -> Column:
-    return F.coalesce(mark == F.octet_length(text), F.lit(False))
+def _elements(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*\["), F.from_json(text, ArrayType(StringType())))
 
 
-def _frame_type(tree: _PathTree | DataType, numbered: bool = False) -> StructType:
-    """The type of a framed document. Numbered fields keep apart members whose names differ only in case."""
+def _tagged(text: Column) -> Column:
+    """A valid text in which every string and key starts with a letter that no other value starts with."""
+    return F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1"')
 
-    def type_of(node: _PathTree | DataType) -> DataType:
-        if isinstance(node, DataType):
-            return node
-        names = [f"_{at}" for at in range(len(node))] if numbered else node
-        return StructType([StructField(name, type_of(member)) for name, member in zip(names, node.values())])
 
-    return StructType().add("doc", type_of(tree)).add("ended", IntegerType()).add("complaint", StringType())
+def _type_of(node: _PathTree | DataType, numbered: bool) -> DataType:
+    """Numbered fields keep apart members whose names differ only in case."""
+    if isinstance(node, DataType):
+        return node
+    names = [f"_{at}" for at in range(len(node))] if numbered else node
+    return StructType([StructField(name, _type_of(member, numbered)) for name, member in zip(names, node.values())])

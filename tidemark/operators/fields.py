@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import JsonReader, json_double
+from tidemark.functions.json_text import JsonReader, json_double, json_member
 from tidemark.sources.schemas import COIN_DAY, SECTIONS
 
 FIELD_KINDS = ("double", "int", "string")
@@ -18,7 +18,8 @@ FIELD_KINDS = ("double", "int", "string")
 class JsonField:
     """The value at a dotted, case-sensitive ``path`` of a JSON ``column``, as a double, an int or a string.
 
-    Numbers may be bare or quoted. An int is the nearest one, half to even, and null beyond 32 bits.
+    Numbers may be bare or quoted. An int is the nearest one, half to even, and null beyond 32 bits. A string has to be
+    one in the JSON.
     """
 
     column: str
@@ -35,7 +36,7 @@ class JsonField:
 
     def read(self, reader: JsonReader) -> Column:
         if self.kind == "string":
-            return reader.at(self.path)
+            return F.when(reader.is_string(self.path), reader.at(self.path))
         number = reader.number(self.path)
         return number if self.kind == "double" else F.rint(number).try_cast("int")
 
@@ -91,5 +92,5 @@ def quotes_by_currency(raw: DataFrame) -> DataFrame:
     reader = JsonReader("market_data", objects=_QUOTED_OBJECTS.values())
     objects = reader.parse(raw).withColumns({name: reader.at(path) for name, path in _QUOTED_OBJECTS.items()})
     quotes = objects.withColumn("currency", F.explode(F.array_distinct(F.map_keys("price"))))
-    amounts = (json_double(F.try_element_at(name, "currency")).alias(name) for name in _QUOTED_OBJECTS)
+    amounts = (json_double(json_member(F.col(name), F.col("currency"))).alias(name) for name in _QUOTED_OBJECTS)
     return quotes.select(*COIN_DAY, "currency", *amounts)

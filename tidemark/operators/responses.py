@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.identifiers import asset_of
 from tidemark.functions.json_text import JsonReader
 from tidemark.operators.fields import DEFAULT_FIELDS, JsonField, reader_for
+from tidemark.sources.inputs import is_unreadable
 from tidemark.sources.schemas import IDENTITY, SECTIONS
 
 HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
 
-# A member with one of these values holds nothing and is stored as null.
-_EMPTY_MEMBERS = ("{}", "[]", "")
+_IDENTITY_FIELDS = {name: JsonField("payload", name, "string") for name in IDENTITY}
 
 
 def screen_responses(responses: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
         F.when(F.col("rejection").isNotNull(), F.col("payload")).alias("payload"),
         "rejection",
         asset_of(F.col("coin_id")).alias("asset"),
-        *(body.at(name).alias(name) for name in IDENTITY),
+        *(field.read(body).alias(name) for name, field in _IDENTITY_FIELDS.items()),
         *(_section(body, name).alias(name) for name in SECTIONS),
     )
 
@@ -48,8 +48,7 @@ def rejected_responses(screened: DataFrame) -> DataFrame:
 
 def typed_snapshots(responses: DataFrame, fields: Mapping[str, JsonField] = DEFAULT_FIELDS) -> DataFrame:
     """The usable responses as typed rows with their ``fetch_id``, straight from one parse of the payload."""
-    in_payload = {name: JsonField("payload", name, "string") for name in IDENTITY}
-    in_payload |= {name: field.within("payload") for name, field in fields.items()}
+    in_payload = _IDENTITY_FIELDS | {name: field.within("payload") for name, field in fields.items()}
     body = reader_for("payload", in_payload.values())
     usable = body.parse(responses.where(F.col("status") == HTTP_OK)).where(body.is_object)
     values = (field.read(body).alias(name) for name, field in in_payload.items())
@@ -77,7 +76,7 @@ def attempt_summary(responses: DataFrame) -> DataFrame:
 def _rejection(body: JsonReader) -> Column:
     status = F.col("status")
     return (
-        F.when(F.col("fetch_id").isNull() | F.col("coin_id").isNull() | F.col("date").isNull(), "unreadable")
+        F.when(is_unreadable(), "unreadable")
         .when(status.isNull(), "no_response")
         .when(status == HTTP_TOO_MANY_REQUESTS, "throttled")
         .when(status != HTTP_OK, "http_error")
@@ -86,7 +85,7 @@ def _rejection(body: JsonReader) -> Column:
 
 
 def _section(body: JsonReader, name: str) -> Column:
+    """A member as JSON text, or null if it holds nothing. A string was read without its quotes, and gets them back."""
     text = body.at(name)
-    # A member that is a bare string has lost its quotes, so the rare non-object is read again as JSON.
-    reread = F.to_json(F.try_variant_get(F.try_parse_json("payload"), f"$.{name}", "variant"))
-    return F.when(~text.isin(*_EMPTY_MEMBERS), F.when(text.startswith("{"), text).otherwise(reread))
+    quoted = F.when(text != "", F.to_json(text.cast("variant")))
+    return F.when(body.is_string(name), quoted).when(~text.isin("{}", "[]"), text)

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.sources.files import Files, escape_glob
-from tidemark.sources.schemas import INPUT_TABLES
-
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from tidemark.sources.schemas import INPUT_TABLES, SNAPSHOT_RESPONSES
 
 # A stream takes about this much input per core into one micro-batch.
 _BATCH_BYTES_PER_CORE = 1 << 30
@@ -47,9 +44,17 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_panel(read_table(spark, data_dir, "daily_history"))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed, which costs far more than reading it."""
-    return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
+def read_landed_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The responses in a folder of JSON lines. Where a line does not say what was asked for, it is the ``payload``."""
+    lines = spark.read.text(landing_dir).where(F.col("value").rlike(r"\S"))
+    landed = lines.select("value", F.inline_outer(F.from_json("value", ArrayType(SNAPSHOT_RESPONSES))))
+    payload = F.when(is_unreadable(), F.col("value")).otherwise(F.col("payload"))
+    return landed.withColumn("payload", payload).drop("value")
+
+
+def is_unreadable() -> Column:
+    """Whether a landed response lacks its attempt, its coin or its day."""
+    return F.isnull("fetch_id") | F.isnull("coin_id") | F.isnull("date")
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,19 +79,3 @@ def stream_folder(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream: its folder is the landing folder, and each new file is a delivery."""
     return stream_folder(spark, table_path(data_dir, name), INPUT_TABLES[name]).select(*INPUT_TABLES[name].names)
-
-
-def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_for_parsing`` as a stream."""
-    return _on_all_cores(stream_table(spark, data_dir, name), data_dir, name)
-
-
-def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out the rows of a table that is too small to give every core a split. A large one is left as it is."""
-    spark, path = rows.sparkSession, table_path(data_dir, name)
-    cores, parts = spark.sparkContext.defaultParallelism, read_table(spark, data_dir, name).inputFiles()
-    if len(parts) >= cores:
-        return rows
-    files = Files(spark, path)
-    splits = min(files.size(path) // _SMALLEST_SPLIT_BYTES, sum(map(files.row_groups, parts)))
-    return rows if splits >= cores else rows.repartition(cores, rows.columns[0])
