@@ -14,6 +14,7 @@ from tidemark.operators.keyed import first_per_key
 from tidemark.operators.panels import stack_assets
 from tidemark.sources.coin_tables import stack_coin_tables, write_coin_tables
 from tidemark.sources.inputs import read_table
+from tidemark.sources.journaled_table import JournaledTable
 from tidemark.sources.outputs import EXPORT_FORMATS, export, save_table
 from tidemark.sources.schemas import DATE, INT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
@@ -59,14 +60,10 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert_same_rows(table.read_for_update(), version(spark, 1))
 
 
-def test_a_merge_stopped_after_losing_a_partition_is_completed(spark, table, monkeypatch):
-    def lose_february(self, stage):
-        version(spark, 0, []).write.mode("overwrite").parquet(f"{self.path}/month=2024-02-01")
-        raise Stop
-
+@pytest.mark.parametrize("moves", range(3))
+def test_a_merge_stopped_before_or_after_losing_a_partition_is_completed(spark, table, moves):
     table.seed(version(spark, 1))
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(StoredTable, "_overwrite_from", lose_february)
+    with stop_at_move(moves), pytest.raises(Stop):
         table.merge(version(spark, 2, [date(2024, 2, 6)]), newest)
     table.merge(version(spark, 3, [date(2024, 2, 7)]), newest)
     assert [number for _, number in sorted_tuples(table.read_for_update())] == [1, 1, 2, 3, 1]
@@ -80,6 +77,18 @@ def test_a_merge_leaves_other_partitions_alone(spark, table):
     assert [number for _, number in sorted_tuples(table.read())] == [1, 1, 2]
 
 
+@pytest.mark.parametrize("moves", [0, 3, 5])
+def test_a_journal_is_folded_in_once_it_is_large_even_after_a_stop(spark, table, moves):
+    journaled = JournaledTable(table, newest)
+    journaled.update(version(spark, 1))
+    journaled.update(version(spark, 3, MONTHS[:1]))
+    assert [[number for _, number in sorted_tuples(own.read())] for own in (table, journaled)] == [[1, 1, 1], [3, 1, 1]]
+    with stop_at_move(moves), pytest.raises(Stop):
+        journaled.update(version(spark, 2, MONTHS[:2]))
+    journaled.update(version(spark, 2, MONTHS[:2]))
+    assert [[number for _, number in sorted_tuples(own.read())] for own in (table, journaled)] == [[3, 2, 1]] * 2
+
+
 def test_rebuilding_leaves_nothing_behind(spark, table, tmp_path):
     for rebuild in (table.rebuild, lambda rows: save_table(rows, str(tmp_path / "plain"))):
         rebuild(version(spark, 1))
@@ -98,10 +107,11 @@ def test_exports_lose_nothing(spark, tmp_path, file_format):
 
 def test_coin_tables_come_back_unchanged(spark, awkward, tmp_path):
     folder, coins = str(tmp_path / "coins"), ["brumvik", "never_traded", *ODD_NAMES]
-    assert stack_coin_tables(spark, folder, coins).isEmpty()
+    listed = frame(spark, zip(coins), "asset string")
+    assert stack_coin_tables(folder, listed).isEmpty()
     write_coin_tables(read_table(spark, awkward, "raw_history"), folder)
     expected = read_table(spark, awkward, "raw_history", coins)
-    assert sorted_tuples(stack_coin_tables(spark, folder, coins)) == sorted_tuples(expected)
+    assert sorted_tuples(stack_coin_tables(folder, listed)) == sorted_tuples(expected)
 
 
 def test_stacking_tags_each_table(spark):
@@ -118,6 +128,13 @@ def test_work_goes_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_materialized_table_lies_in_the_shared_folder(spark):
+    rows = spark.range(9).repartition(2)
+    stored = session.materialize(rows)
+    assert sorted_tuples(stored) == sorted_tuples(rows)
+    assert all(session.shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):

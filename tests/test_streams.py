@@ -6,6 +6,7 @@ import os
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -51,6 +52,20 @@ def test_merging_stream_survives_disorder_and_a_crash(spark, awkward, tmp_path,
     assert len({path.name for path in (tmp_path / "out").rglob("bucket=*")}) > 1
 
 
+def test_a_small_backfill_across_all_months_writes_only_its_own_rows(spark, sample, tmp_path):
+    landing, out = str(tmp_path / "landing"), tmp_path / "out"
+    deliver(landing, "daily_history", run_sql("FROM daily_history", sample))
+    deliver(landing, "snapshot_responses", [])
+    streams.stream_history_upsert(spark, landing, str(out))
+    before = set(out.rglob("part-*.parquet"))
+
+    backfill = [(month, "brumvik", date(2023, month, 5), None, 200, "{}") for month in range(1, 13)]
+    deliver(landing, "snapshot_responses", backfill)
+    current = streams.stream_history_upsert(spark, landing, str(out))
+    assert_same_rows(current, run_sql(streams_sql.STREAM_HISTORY_UPSERT, landing))
+    assert [pq.read_metadata(path).num_rows for path in set(out.rglob("part-*.parquet")) ^ before] == [12]
+
+
 def test_typing_takes_each_delivery_once(spark, awkward, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for part in deliveries(awkward, "snapshot_responses"):

@@ -2,13 +2,13 @@
 
 Parquet folders have no transactions: a job that dies while committing leaves half an append, or a partition that
 is gone and not yet replaced. So a change is first written in full to a staging folder and marked ready. Applying a
-ready change can be repeated, and the next writer finishes any that was left open. A table has one writer at a time.
+ready change takes only renames and can be repeated, and the next writer finishes any that was left open. Replaced
+partitions are kept below ``_replaced``, where readers do not look. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from tidemark.sources.files import Files
 from tidemark.sources.inputs import read_folder
 from tidemark.sources.schemas import DATE, INT
 
-_STAGING, _READY, _APPLIED = "_staging", "_READY", "_APPLIED"
+_STAGING, _REPLACED, _READY, _APPLIED = "_staging", "_replaced", "_READY", "_APPLIED"
 _APPEND, _REPLACE = "append", "replace"
 
 
@@ -41,6 +41,10 @@ def by_month(date_column: str = "date") -> PartitionLevel:
     return PartitionLevel(StructField("month", DATE), lambda: F.trunc(date_column, "month"))
 
 
+def by_utc_month(time_column: str) -> PartitionLevel:
+    return PartitionLevel(StructField("month", DATE), lambda: F.trunc(utc_date(F.col(time_column)), "month"))
+
+
 def by_utc_week(time_column: str) -> PartitionLevel:
     return PartitionLevel(StructField("week", DATE), lambda: F.trunc(utc_date(F.col(time_column)), "week"))
 
@@ -76,6 +80,13 @@ class StoredTable:
         for marker in self._files.find(self.path, f"{_STAGING}/*/{_READY}"):
             self._apply(marker.removesuffix(f"/{_READY}"))
 
+    def is_empty(self) -> bool:
+        return not self._top_folders()
+
+    def size(self) -> int:
+        """The bytes of the stored rows."""
+        return sum(map(self._files.size, self._top_folders()))
+
     def partition(self) -> Column:
         """The name of the partition that a row falls into."""
         return F.concat_ws("/", *(level.value() for level in self.levels))
@@ -87,7 +98,7 @@ class StoredTable:
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has rows already."""
         self.recover()
-        if self._is_empty():
+        if self.is_empty():
             self._commit(rows, _APPEND)
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
@@ -102,24 +113,14 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into. They may be read from this table."""
-        self._commit(rows, _APPEND if self._is_empty() else _REPLACE)
+        self._commit(rows, _REPLACE)
 
     def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Fold ``updates`` into the table, reading and rewriting only the partitions they touch.
 
         ``resolve`` gets the stored rows of those partitions together with the updates and returns the rows to keep.
         """
-        with self.touched_by(updates) as (arrived, stored):
-            self.replace_partitions(resolve(stored.unionByName(arrived)))
-
-    @contextmanager
-    def touched_by(self, updates: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """``updates``, computed only once, and the stored rows of the partitions they fall into."""
-        updates = updates.persist()
-        try:
-            yield updates, self.read_for_update(self.partitions_of(updates))
-        finally:
-            updates.unpersist()
+        self.replace_partitions(resolve(self.read_for_update(self.partitions_of(updates)).unionByName(updates)))
 
     @cached_property
     def _files(self) -> Files:
@@ -133,8 +134,8 @@ class StoredTable:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *(level.field for level in self.levels)])
 
-    def _is_empty(self) -> bool:
-        return not self._files.find(self.path, f"{self._level_names[0]}=*")
+    def _top_folders(self) -> list[str]:
+        return self._files.find(self.path, f"{self._level_names[0]}=*")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored schema, each partition's in as few tasks as its size allows."""
@@ -157,7 +158,7 @@ class StoredTable:
         if stage.endswith(_APPEND):
             added_files = self._move_in(stage)
         else:
-            self._overwrite_from(stage)
+            self._swap_in(stage)
         self._files.move(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
         return added_files
 
@@ -168,6 +169,10 @@ class StoredTable:
         self._files.move_all(sources, targets)
         return targets
 
-    def _overwrite_from(self, stage: str) -> None:
-        writer = self._writer(self.spark.read.schema(self._stored_schema).parquet(stage))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _swap_in(self, stage: str) -> None:
+        kept = f"{self.path}/{_REPLACED}/{stage.rpartition('/')[2]}"
+        for source in self._files.find(stage, "/".join(f"{name}=*" for name in self._level_names)):
+            partition = "/".join(source.split("/")[-len(self.levels) :])
+            if self._files.exists(f"{self.path}/{partition}"):
+                self._files.move(f"{self.path}/{partition}", f"{kept}/{partition}")
+            self._files.move(source, f"{self.path}/{partition}")

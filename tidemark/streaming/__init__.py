@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Each works off what has arrived, stops, and later resumes from its checkpoint.
 
-Backfills may be a year old, so none of them drops late rows unless asked to. Those that revise results fold each
-micro-batch into a stored table by a rule under which order and repetition do not matter.
+Backfills may be a year old, so none of them drops late rows unless asked to. Those that revise results add each
+micro-batch to the journal of a table, under a rule by which order and repetition do not matter.
 """

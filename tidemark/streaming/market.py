@@ -9,9 +9,10 @@ from pyspark.sql.types import ArrayType
 from tidemark.functions.periods import utc_hour
 from tidemark.operators.listings import latest_entries, listing_entries
 from tidemark.operators.ticks import earliest_points, explode_charts
+from tidemark.sources.journaled_table import JournaledTable
 from tidemark.sources.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, columns
 from tidemark.sources.stored_table import StoredTable, by_utc_week
-from tidemark.streaming.sinks import coin_buckets, drain_folding, drain_merging
+from tidemark.streaming.sinks import coin_buckets, drain_merging
 
 _COIN_HOUR = ["asset", "hour_start"]
 _POINT = columns(ts=TIMESTAMP, price=DOUBLE, batch_id=BIGINT, position=INT)
@@ -47,20 +48,19 @@ def keep_tick_hours(charts: DataFrame, path: str) -> DataFrame:
     spark = charts.sparkSession
     table = StoredTable(spark, path, TICK_HOURS, _COIN_HOUR, [by_utc_week("hour_start"), coin_buckets(spark, path)])
 
-    def fold(batch: DataFrame) -> None:
-        with table.touched_by(batch) as (arrived, stored):
-            points = stored.select(*_COIN_HOUR, F.inline("points")).unionByName(arrived)
-            table.replace_partitions(_hours(points))
+    def merged(versions: DataFrame) -> DataFrame:
+        return _hours(versions.select(*_COIN_HOUR, F.inline("points")))
 
-    points = explode_charts(charts, ["price"]).withColumn("hour_start", utc_hour(F.col("ts")))
-    return drain_folding(points, table, fold).where(F.col("ticks") > 0).drop("points")
+    lone_point = {"hour_start": utc_hour(F.col("ts")), "points": F.array(F.struct(*_POINT.names))}
+    hours = drain_merging(explode_charts(charts, ["price"]).withColumns(lone_point), JournaledTable(table, merged))
+    return hours.where(F.col("ticks") > 0).drop("points")
 
 
 def keep_latest_listing(pulls: DataFrame, path: str) -> DataFrame:
     """Keep one row per coin, from the latest pull that lists it."""
     spark = pulls.sparkSession
     table = StoredTable(spark, path, LATEST_LISTING, ["coin_id"], [coin_buckets(spark, path, "coin_id")])
-    return drain_merging(listing_entries(pulls), table, latest_entries).drop("entry_no")
+    return drain_merging(listing_entries(pulls), JournaledTable(table, latest_entries)).drop("entry_no")
 
 
 def _hours(points: DataFrame) -> DataFrame:

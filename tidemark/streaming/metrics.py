@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.periods import coin_days
 from tidemark.functions.statistics import volatility
 from tidemark.operators.keyed import first_per_key, spread_by
 from tidemark.operators.series import MOVING_AVERAGE_DAYS, with_moving_average
+from tidemark.sources.journaled_table import JournaledTable
 from tidemark.sources.schemas import COIN_DAY, DATE, DOUBLE, INT, TEXT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
-from tidemark.streaming.sinks import coin_buckets, drain_folding, drain_merging
+from tidemark.streaming.sinks import coin_buckets, drain_merging
 
 MOVING_AVERAGES = columns(asset=TEXT, date=DATE, price=DOUBLE, prices=INT, price_moving_average_7d=DOUBLE)
 
@@ -30,25 +32,26 @@ def keep_monthly_volatility(panel: DataFrame, path: str) -> DataFrame:
     )
     spark = panel.sparkSession
     table = StoredTable(spark, path, months.schema.toNullable(), key, [by_month(key[1]), coin_buckets(spark, path)])
-    return drain_merging(months, table, lambda versions: first_per_key(versions, key, F.desc("days")))
+    return drain_merging(months, JournaledTable(table, lambda versions: first_per_key(versions, key, F.desc("days"))))
 
 
 def keep_moving_average(panel: DataFrame, path: str) -> DataFrame:
     """Keep every row's trailing seven-day mean price, correcting later days when an earlier one arrives.
 
-    The table holds the prices too and is its own state. A micro-batch rewrites the months that its rows reach, and
-    also reads the month before each.
+    The table holds the prices too and is its own state. A row revises itself and the six days after it, and of two
+    versions of a day the table keeps the one that has seen more prices.
     """
     spark, reach = panel.sparkSession, MOVING_AVERAGE_DAYS - 1
-    table = StoredTable(spark, path, MOVING_AVERAGES, COIN_DAY, [by_month(), coin_buckets(spark, path)])
-
-    def fold(batch: DataFrame) -> None:
-        reached = batch.withColumn("date", F.explode(F.array("date", F.date_add("date", reach))))
-        rewritten = table.partitions_of(reached)
-        months_before = table.partitions_of(batch.withColumn("date", F.add_months("date", -1)))
-        stored = table.read_for_update({*rewritten, *months_before}).select(*batch.columns)
-        prices = spread_by(stored.union(batch), "asset").dropDuplicates(COIN_DAY)
-        revised = with_moving_average(prices).withColumnRenamed("mean", "price_moving_average_7d")
-        table.replace_partitions(revised.where(table.partition().isin(rewritten)))
-
-    return drain_folding(panel.select(*COIN_DAY, "price"), table, fold)
+    stored = StoredTable(spark, path, MOVING_AVERAGES, COIN_DAY, [by_month(), coin_buckets(spark, path)])
+    table = JournaledTable(stored, lambda versions: first_per_key(versions, COIN_DAY, F.desc("prices")))
+
+    def revised_by(batch: DataFrame) -> DataFrame:
+        edges = batch.withColumn("date", F.explode(F.array(F.date_sub("date", reach), F.date_add("date", reach))))
+        known = table.read(stored.partitions_of(edges)).join(batch, "asset", "left_semi")
+        both = batch.withColumn("is_new", F.lit(True)).union(known.select(*batch.columns, F.lit(False)))
+        prices = first_per_key(spread_by(both, "asset"), COIN_DAY, F.desc("is_new"))
+        is_reached = F.bool_or("is_new").over(coin_days().rangeBetween(-reach, 0))
+        revised = with_moving_average(prices).withColumn("is_reached", is_reached).where("is_reached")
+        return revised.withColumnRenamed("mean", "price_moving_average_7d")
+
+    return drain_merging(panel.select(*COIN_DAY, "price"), table, revised_by)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.fields import MARKET_CAP, PRICE
 from tidemark.operators.keyed import first_per_key
 from tidemark.operators.responses import typed_snapshots
+from tidemark.sources.journaled_table import JournaledTable
 from tidemark.sources.schemas import BIGINT, COIN_DAY, DATE, DOUBLE, TEXT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
 from tidemark.streaming.sinks import coin_buckets, drain_appending, drain_merging
@@ -49,4 +50,4 @@ def keep_panel_current(responses: DataFrame, path: str, starting_history: DataFr
     def newest(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, COIN_DAY, F.desc_nulls_last("fetch_id"))
 
-    return drain_merging(answers.select(*CURRENT_PANEL.names), table, newest)
+    return drain_merging(answers.select(*CURRENT_PANEL.names), JournaledTable(table, newest))

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.sources.files import Files
 from tidemark.sources.inputs import read_folder
-from tidemark.sources.stored_table import PartitionLevel, StoredTable, by_bucket
+from tidemark.sources.journaled_table import JournaledTable
+from tidemark.sources.stored_table import PartitionLevel, by_bucket
 
 _BUCKETS_MARKER = "_BUCKETS_"
 _CORES_PER_BUCKET = 8
@@ -19,7 +20,7 @@ _CORES_PER_BUCKET = 8
 def coin_buckets(
     spark: SparkSession, table_path: str, coin_column: str = "asset", buckets: int | None = None
 ) -> PartitionLevel:
-    """Hash buckets of coins, so that a backfill of a few coins rewrites only a sliver of each period it reaches.
+    """Hash buckets of coins, so that a backfill of a few coins touches only a sliver of each period it reaches.
 
     The first call for a table records their number with it: ``buckets``, or else one that suits the cluster.
     """
@@ -36,20 +37,19 @@ def drain_appending(stream: DataFrame, path: str) -> DataFrame:
     return read_folder(stream.sparkSession, path, stream.schema)
 
 
-def drain_folding(stream: DataFrame, table: StoredTable, fold: Callable[[DataFrame], None]) -> DataFrame:
-    """Hand each micro-batch to ``fold``, which updates ``table``, and read the table.
+def drain_merging(
+    stream: DataFrame, table: JournaledTable, updates: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataFrame:
+    """Give ``table`` the ``updates`` that each micro-batch leads to, and read the table.
 
-    After a stop the last micro-batch may come again, so folding it twice must change nothing.
+    After a stop the last micro-batch may come again, which changes nothing.
     """
-    _drain(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: fold(batch)), table.path)
+    table.recover()
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.update(updates(batch)))
+    _drain(writer, table.stored.path)
     return table.read()
 
 
-def drain_merging(stream: DataFrame, table: StoredTable, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``drain_folding`` with ``StoredTable.merge``."""
-    return drain_folding(stream, table, lambda batch: table.merge(batch, resolve))
-
-
 def checkpoint_of(table_path: str) -> str:
     """Where the stream that feeds a table keeps its progress and state: beside the table, on the same storage."""
     return f"{table_path.removesuffix('.parquet')}.checkpoint"
