@@ -118,12 +118,6 @@ def test_unreadable_dates_count_overall_only(foreign_table):
     assert sorted_tuples(one_pair) == [("2023", None), ("2024", None), ("overall", pytest.approx(-0.2401922))]
 
 
-def test_a_long_coin_list_gets_no_wide_table(spark):
-    coins = spark.range(wide.MAX_WIDE_COINS + 1).selectExpr("string(id) AS asset", "id AS ordinal")
-    with pytest.raises(ValueError, match="at most"):
-        wide.short_list(coins)
-
-
 def test_a_wide_panel_has_only_the_dates_of_its_first_coin(spark):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     rows = [("a", first, None, None), ("b", first, 1.0, 2.0), ("b", second, 3.0, 4.0)]

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.arrays import text_array
 from tidemark.functions.periods import quarter_label
 from tidemark.functions.statistics import correlation_from, pearson
 from tidemark.operators.calendars import anchor_of
 from tidemark.operators.keyed import spread_by
 from tidemark.operators.trailing import trailing_sums
-from tidemark.operators.wide import short_list
+from tidemark.session import materialize
 from tidemark.sources.schemas import COIN_DAY
 
 ACTIVITY_SIGNALS = ("forks", "stars", "alexa_rank")
@@ -22,24 +21,18 @@ ACTIVITY_SIGNALS = ("forks", "stars", "alexa_rank")
 def benchmark_correlations(panel: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Every coin's quarterly price correlation with each benchmark coin, next to that of the quarter before.
 
-    The benchmark prices are broadcast: a list of checked length times the calendar. The market is shuffled once, by
-    coin, before it is multiplied by the benchmarks, and everything after that stays inside its task.
+    The benchmarks' prices are stored first, so that Spark knows their size. If they can be broadcast, the market is
+    shuffled once, by coin, before it is multiplied by them. Otherwise the two are joined by date.
     """
-    names = short_list(benchmarks)
     prices = _prices(panel)
-    number = F.array_position(text_array(names), F.col("asset")).cast("int")
-    quote = F.struct(number.alias("benchmark"), F.col("price").alias("benchmark_price"))
-    quotes = prices.where(F.col("asset").isin(names)).groupBy("date").agg(F.collect_list(quote).alias("quotes"))
-
-    market = spread_by(prices, "asset").join(F.broadcast(quotes), "date")
-    paired = market.withColumn("quarter", F.trunc("date", "quarter")).select("*", F.inline("quotes"))
-    quarters = paired.groupBy("asset", "benchmark", "quarter").agg(
+    quotes = prices.join(benchmarks, "asset", "left_semi").toDF("benchmark_coin", "date", "benchmark_price")
+    market = spread_by(prices, "asset").withColumn("quarter", F.trunc("date", "quarter"))
+    quarters = market.join(materialize(quotes), "date").groupBy("asset", "benchmark_coin", "quarter").agg(
         F.count("*").alias("shared_days"), pearson(F.col("price"), F.col("benchmark_price")).alias("correlation")
     )
-    quarters = quarters.withColumn("benchmark_coin", F.element_at(text_array(names), F.col("benchmark")))
     quarters = quarters.where((F.col("shared_days") >= 2) & (F.col("asset") != F.col("benchmark_coin")))
 
-    pair = Window.partitionBy("asset", "benchmark").orderBy("quarter")
+    pair = Window.partitionBy("asset", "benchmark_coin").orderBy("quarter")
     follows_on = F.add_months(F.lag("quarter").over(pair), 3) == F.col("quarter")
     return quarters.select(
         "asset",

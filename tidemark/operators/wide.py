@@ -1,4 +1,4 @@
-"""Wide tables: one row per date and a few columns per coin. They suit a short coin list, and nothing else."""
+"""Wide tables: one row per date and a few columns per coin. They suit a configured coin list, not a whole market."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from tidemark.functions.arrays import text_array
 from tidemark.functions.extremes import greatest_coin, least_coin, nonzero_least
 from tidemark.functions.periods import quarter_label, year_label
 from tidemark.functions.statistics import pearson
+from tidemark.session import shuffle_partitions
 
 PRICE_SUFFIX, CAP_SUFFIX = "_current_price_usd", "_market_cap_usd"
 
@@ -18,23 +19,21 @@ PRICE_SUFFIX, CAP_SUFFIX = "_current_price_usd", "_market_cap_usd"
 PANEL_SUFFIXES = {"price": PRICE_SUFFIX, "market_cap": CAP_SUFFIX}
 SHORT_SUFFIXES = {"price": "_price", "market_cap": "_market_cap"}
 
-MAX_WIDE_COINS = 500
+# A task's share of a correlation matrix is not worth making smaller than this.
+_ROWS_PER_STRIPE = 12
 
 # How each kind of correlation period labels a date.
 PERIOD_LABELS = {"overall": lambda day: F.lit("overall"), "yearly": year_label, "quarterly": quarter_label}
 
 
-def short_list(coins: DataFrame) -> list[str]:
-    """The assets of a configured coin list in order, after checking that it is short enough for a wide table."""
-    assets = [row.asset for row in coins.orderBy("ordinal").limit(MAX_WIDE_COINS + 1).collect()]
-    _require_short(assets)
-    return assets
+def column_order(coins: DataFrame) -> list[str]:
+    """The assets of a configured coin list in order. They are collected because they become column names."""
+    return [row.asset for row in sorted(coins.collect(), key=lambda row: row.ordinal)]
 
 
 def to_wide(panel: DataFrame, assets: Sequence[str], suffixes: Mapping[str, str] = PANEL_SUFFIXES) -> DataFrame:
     """One row per date of the first asset, with a column per asset and figure. One shuffle and no join."""
     assets = list(dict.fromkeys(assets))
-    _require_short(assets)
     if not assets:
         return panel.select("date").limit(0)
     listed = panel.where(F.col("asset").isin(assets))
@@ -84,21 +83,22 @@ def column_correlations(
 ) -> DataFrame:
     """The correlation matrix of the columns ending in ``suffix``, per period, as one row per ordered pair.
 
-    ``date`` may be text. A row whose date cannot be read counts overall but in no year or quarter. The matrix has
-    at most ``MAX_WIDE_COINS`` columns; only its upper half is aggregated, map-side, and then mirrored. For longer
-    lists see ``tidemark.operators.pair_search.correlations_within_lists``.
+    ``date`` may be text. A row whose date cannot be read counts overall but in no year or quarter. Only the upper
+    half is aggregated, and then mirrored. The table has few rows and the matrix may have millions of cells, so each
+    task gets all rows and a stripe of the matrix.
     """
     assets, rows = select_suffix(wide, suffix)
-    _require_short(assets)
     day = F.col("date").try_cast("date")
     labels = F.create_map(*(part for kind in period_types for part in (F.lit(kind), PERIOD_LABELS[kind](day))))
     period = ["time_period_type", "time_period"]
-    dated = rows.select("cells", F.explode(labels).alias(*period)).where(F.col("time_period").isNotNull())
+    stripes = min(1 + len(assets) // _ROWS_PER_STRIPE, shuffle_partitions(wide.sparkSession))
+    copies = rows.withColumn("stripe", F.explode(F.lit(list(range(stripes))))).repartitionById(stripes, "stripe")
+    dated = copies.select("*", F.explode(labels).alias(*period)).where(F.col("time_period").isNotNull())
 
-    firsts = dated.select("*", F.posexplode("cells").alias("row", "x"))
+    firsts = dated.select("*", F.posexplode("cells").alias("row", "x")).where(F.col("row") % stripes == F.col("stripe"))
     from_diagonal = F.slice("cells", F.col("row") + 1, len(assets))
-    upper = firsts.select(*period, "row", "x", F.posexplode(from_diagonal).alias("offset", "y"))
-    half = upper.groupBy(*period, "row", "offset").agg(pearson(F.col("x"), F.col("y")).alias("correlation"))
+    upper = firsts.select("stripe", *period, "row", "x", F.posexplode(from_diagonal).alias("offset", "y"))
+    half = upper.groupBy("stripe", *period, "row", "offset").agg(pearson(F.col("x"), F.col("y")).alias("correlation"))
 
     names = text_array([asset + suffix for asset in assets])
     one, other = F.get(names, "row"), F.get(names, F.col("row") + F.col("offset"))
@@ -110,8 +110,3 @@ def correlation_table(wide: DataFrame) -> DataFrame:
     """The published correlations of a wide panel's prices: overall (with a null period), per year and per quarter."""
     named_period = F.when(F.col("time_period_type") != "overall", F.col("time_period"))
     return column_correlations(wide).withColumn("time_period", named_period)
-
-
-def _require_short(assets: Sequence[str]) -> None:
-    if len(assets) > MAX_WIDE_COINS:
-        raise ValueError(f"A wide table holds at most {MAX_WIDE_COINS} coins; use the long panel for more.")

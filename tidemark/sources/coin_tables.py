@@ -6,9 +6,7 @@ one job and read by one scan, so the plan is the same for three coins and for th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -26,9 +24,8 @@ def write_coin_tables(raw: DataFrame, folder: str) -> None:
     tables.write.partitionBy("table").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def stack_coin_tables(spark: SparkSession, folder: str, coins: Sequence[str]) -> DataFrame:
-    """The tables of ``coins`` as one raw history. Other tables are not read, and a coin without one adds nothing."""
-    stored = read_folder(spark, folder, StructType([*COIN_TABLE, StructField("table", TEXT)]))
-    chosen = stored.where(F.col("table").isin([asset + _TABLE_SUFFIX for asset in coins]))
-    asset = F.left("table", F.length("table") - len(_TABLE_SUFFIX))
-    return chosen.withColumn("asset", asset).select(*RAW_HISTORY.names)
+def stack_coin_tables(folder: str, coins: DataFrame) -> DataFrame:
+    """The tables of each ``asset`` of ``coins`` as one raw history. A coin without a table adds nothing."""
+    stored = read_folder(coins.sparkSession, folder, StructType([*COIN_TABLE, StructField("table", TEXT)]))
+    tables = coins.select("asset", F.concat("asset", F.lit(_TABLE_SUFFIX)).alias("table")).distinct()
+    return stored.join(tables, "table").select(*RAW_HISTORY.names)
