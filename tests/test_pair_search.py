@@ -11,9 +11,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, run_sql, session_settings, sorted_tuples, tuples
-from tidemark.operators import pair_search, tile_math
+from tests.support import assert_same_rows, frame, run_sql, sample_data, session_settings, sorted_tuples, tuples
+from tidemark.operators import pair_hashing, pair_search, tile_math, tiles
 from tidemark.operators.coin_lists import list_members
 from tidemark.operators.components import connected_components
 from tidemark.operators.market_factor import market_factor
@@ -35,7 +36,7 @@ def test_results_do_not_depend_on_the_block_size(spark, awkward):
     for result, statement in [
         (pair_search.top_peers(panel, block_size=3), correlations_sql.TOP_CORRELATED_PEERS),
         (pair_search.comovement_clusters(panel, block_size=2), correlations_sql.CORRELATION_CLUSTERS),
-        (pair_search.strong_pairs_by_quarter(panel, block_size=2), correlations_sql.ALL_CORRELATED_PAIRS),
+        (pair_hashing.strong_pairs_by_quarter(panel, block_size=2), correlations_sql.ALL_CORRELATED_PAIRS),
         (pair_search.correlations_within_lists(members, panel, block_size=2), correlations_sql.LIST_CORRELATIONS),
     ]:
         assert_same_rows(result, run_sql(statement, awkward))
@@ -61,9 +62,40 @@ def test_a_tile_worked_in_many_strips_gives_each_pair_once(monkeypatch, high):
         assert correlation == (None if np.isnan(expected[a][b]) else pytest.approx(expected[a][b]))
 
 
-def test_a_small_market_loses_no_pair(spark, data_dir):
-    found = correlations.correlated_pairs_approx(spark, data_dir)
-    assert_same_rows(found, run_sql(correlations_sql.ALL_CORRELATED_PAIRS, data_dir))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_hashing_finds_nearly_all_pairs_of_a_market_with_their_exact_figures(spark, scale):
+    found = correlations.correlated_pairs_approx(spark, sample_data(scale)).toArrow()
+    expected, key = run_sql(correlations_sql.ALL_CORRELATED_PAIRS, sample_data(scale)), found.column_names[:3]
+    assert found.num_rows >= 0.97 * expected.num_rows
+    assert_same_rows(found, expected.join(found.select(key), key, join_type="left semi"))
+
+
+def test_even_the_smallest_market_is_hashed(spark, empty):
+    masks = pair_hashing.band_masks(buckets=0.01, differing=0.2, recall=0.99, seed=0)
+    assert len(masks) > 20
+    assert {(mask % 2**64).bit_count() for mask in masks} == {8}
+    assert correlations.correlated_pairs_approx(spark, empty).isEmpty()
+
+
+def test_copies_and_coins_that_never_lived_together_cost_no_work(spark, monkeypatch):
+    def counted_tiles(series, *arguments):
+        def size(tile):
+            return pa.table({"rows": [len(tile)]})
+
+        sizes.append(tiles.map_tiles(series, [], size, "rows bigint").toArrow()["rows"].to_pylist())
+        return tiles.map_tiles(series, *arguments)
+
+    # Four generations of 20 series, each with 15 copies. Unpruned, 60 blocks of 20 would make 1,830 tiles.
+    returns, sizes = np.repeat(np.random.default_rng(6).normal(0, 0.03, size=(80, 70)), 15, axis=0), []
+    generation = F.expr("int(substring(asset, 2)) div 300").cast("int")
+    panel = panel_of(spark, returns).withColumn("date", F.date_add("date", 100 * generation))
+    monkeypatch.setattr(pair_search, "map_tiles", counted_tiles)
+
+    clusters = pair_search.comovement_clusters(panel, block_size=20)
+    assert sorted_tuples(clusters) == [(f"c{coin:04}", f"c{coin - coin % 15:04}", 15) for coin in range(1_200)]
+    peers = pair_search.top_peers(panel, count=1, block_size=40).select("asset", "peer")
+    assert sorted_tuples(peers) == [(f"c{at:04}", f"c{at - at % 15 + (at % 15 == 0):04}") for at in range(1_200)]
+    assert sizes == [[20] * 4, [40] * 4]
 
 
 def test_hashing_finds_nearly_all_pairs_near_the_threshold(spark):
@@ -75,7 +107,7 @@ def test_hashing_finds_nearly_all_pairs_near_the_threshold(spark):
     matrix = np.log(prices).diff().corr(min_periods=75)
     expected = {(a, b): r for a, row in matrix.iterrows() for b, r in row[row >= 0.9].items() if a < b}
 
-    found = tuples(pair_search.strong_pairs_by_quarter(panel, bucket_size=20, block_size=16))
+    found = tuples(pair_hashing.strong_pairs_by_quarter(panel, bucket_size=20, block_size=16))
     assert len(expected) > 150
     assert len({row[:2] for row in found}) == len(found) >= 0.97 * len(expected)
     assert all(correlation == pytest.approx(expected[a, b]) for a, b, _, _, correlation in found)

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.pair_search import varied_series
 from tidemark.operators.series import log_returns
 from tidemark.operators.tile_math import standard_scores
+from tidemark.operators.tiles import varied_series
+from tidemark.session import shuffle_partitions
 
 # The most cells of the matrix that is sent to and gathered from the tasks: 32 MB.
 MAX_BASIS_CELLS = 1 << 22
 
-_STRIPES = 16
 _TOLERANCE = 1e-10
 _MAX_PASSES = 500
 
@@ -60,13 +60,20 @@ def _top_direction(series: DataFrame, days: np.ndarray, max_basis_cells: int) ->
 
 
 def _apply_gram(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Z' Z ``basis`` and the column sums of Z. Each task's share is added up by Spark, in stripes."""
+    """Z' Z ``basis`` and the column sums of Z. A square basis is the identity, and is not multiplied by.
+
+    Each task's share is cut into as many stripes as there are tasks to add them up, so none of those gets more to add
+    as the cluster grows.
+    """
+    tasks, is_identity = shuffle_partitions(series.sparkSession), basis.shape[1] == len(days)
+    width, projection = basis.shape[1], None if is_identity else basis
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((len(days), basis.shape[1] + 1))
+        share = np.zeros((len(days), width + 1))
         for _, scores in standard_scores(batches, days):
-            share += scores.T @ np.column_stack([scores @ basis, np.ones(len(scores))])
-        yield pa.record_batch({"stripe": np.arange(_STRIPES), "cells": np.array_split(share.ravel(), _STRIPES)})
+            share += scores.T @ np.column_stack([scores if is_identity else scores @ projection, np.ones(len(scores))])
+        if share.any():
+            yield pa.record_batch({"stripe": np.arange(tasks), "cells": np.array_split(share.ravel(), tasks)})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes: dict[int, np.ndarray] = {}
@@ -77,6 +84,7 @@ def _apply_gram(series: DataFrame, days: np.ndarray, basis: np.ndarray) -> tuple
             yield pa.record_batch({"stripe": list(stripes), "cells": list(stripes.values())})
 
     schema = "stripe bigint, cells array<double>"
-    stripes = series.mapInArrow(shares, schema).repartition("stripe").mapInArrow(total, schema).toArrow()
+    dealt = series.mapInArrow(shares, schema).repartitionById(tasks, F.col("stripe").cast("int"))
+    stripes = dealt.mapInArrow(total, schema).toArrow()
     summed = np.concatenate(stripes.sort_by("stripe")["cells"].to_numpy()).reshape(len(days), -1)
     return summed[:, :-1], summed[:, -1]

@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import quarter_label
 from tidemark.operators.components import connected_components
-from tidemark.operators.keyed import salted_join, top_per_key
+from tidemark.operators.keyed import first_per_key, salted_join, top_per_key
 from tidemark.operators.series import log_returns
-from tidemark.operators.tile_math import RANKING_SCALE, best_partners, day_matrix, pair_table, star_links, tile_pairs
-from tidemark.operators.tiles import BLOCK_SIZE, dealt_into, in_blocks, map_tiles, pack_series, varied_series
+from tidemark.operators.tile_math import RANKING_SCALE, best_partners, pair_table, star_links, tile_pairs
+from tidemark.operators.tiles import BLOCK_SIZE, in_blocks, map_tiles, pack_series, varied_series, with_fingerprint
 from tidemark.session import cut_lineage
 
 _PAIR_COLUMNS = "coin1 string, coin2 string, shared_days bigint, correlation double"
-_DAYS_IN_QUARTER = 92
-
-_COIN_QUARTER = ["asset", "time_period"]
-_BUCKET = ["time_period", "band", "bucket"]
 
 
 def top_peers(panel: DataFrame, count: int = 5, min_days: int = 30, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each coin, exactly the ``count`` others whose prices correlate most with its own over their shared days.
 
-    Being exact, this evaluates every pair, but a tile returns only each coin's best few.
+    Being exact, this evaluates every pair of blocks that share enough days, but a tile returns only each coin's best
+    few. Of identical series only the first ``count`` + 1 are searched: no later one can be anybody's peer, and it has
+    the same peers as the last of those.
     """
 
     def best_in(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
         return pair_table(tile, tile_pairs(tile, min_days, best_partners(count, len(tile))))
 
-    series = varied_series(panel, ["asset"], "price", min_days)
-    pairs = map_tiles(in_blocks(series, block_size), [], best_in, _PAIR_COLUMNS)
+    series = with_fingerprint(varied_series(panel, ["asset"], "price", min_days))
+    searched = cut_lineage(top_per_key(series, ["fingerprint"], count + 1, "asset"))
+    pairs = map_tiles(in_blocks(searched, block_size, min_days), [], best_in, _PAIR_COLUMNS)
     both_ways = F.stack(F.lit(2), "coin1", "coin2", "coin2", "coin1").alias("asset", "peer")
     candidates = pairs.select(both_ways, "shared_days", "correlation")
     best = top_per_key(candidates, ["asset"], count, F.rint(F.col("correlation") * RANKING_SCALE).desc(), "peer")
+    coins = _with_stand_in(series, searched.where(F.col("place") > count))
+    best = salted_join(coins, best.withColumnRenamed("asset", "stand_in"), ["stand_in"], salt_by="asset")
     return best.select("asset", "place", "peer", "shared_days", "correlation")
 
 
@@ -48,15 +45,17 @@ def comovement_clusters(
 ) -> DataFrame:
     """Every coin with its ``cluster``: the smallest coin it is chained to by returns that correlate highly.
 
-    A tile returns one link per coin at most, so even a mass of copies of one coin gives few links.
+    Identical series are searched once, and a tile returns one link per coin at most, so masses of copies cost little.
     """
 
     def links_in(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("asset")
         return star_links(tile["asset"], tile_pairs(tile, min_days, lambda rows, columns, found: found >= threshold))
 
-    series = varied_series(log_returns(panel), ["asset"], "log_return", min_days)
-    links = map_tiles(in_blocks(series, block_size), [], links_in, "node string, neighbour string")
+    series = with_fingerprint(varied_series(log_returns(panel), ["asset"], "log_return", min_days))
+    searched = cut_lineage(first_per_key(series, ["fingerprint"], "asset"))
+    links = map_tiles(in_blocks(searched, block_size, min_days), [], links_in, "node string, neighbour string")
+    links = links.union(_with_stand_in(series, searched).where(F.col("asset") != F.col("stand_in")))
     members = connected_components(links).withColumnRenamed("node", "asset")
     sized = salted_join(members, members.groupBy("component").count(), ["component"], salt_by="asset")
     coins = panel.select("asset").distinct().join(sized, "asset", "left")
@@ -76,82 +75,15 @@ def correlations_within_lists(members: DataFrame, panel: DataFrame, block_size:
         return pair_table(tile, tile_pairs(tile, 2, lambda *_: True, calendar), ["list_id"])
 
     block = F.floor((F.col("ordinal") - 1) / block_size)
-    blocks = F.max(block).over(Window.partitionBy("list_id")) + 1
-    placed = members.select("list_id", "ordinal", "asset", block.alias("block"), blocks.alias("blocks"))
+    partners = F.sequence(F.lit(0), F.max(block).over(Window.partitionBy("list_id")))
+    placed = members.select("list_id", "ordinal", "asset", block.alias("block"), partners.alias("partners"))
     series = pack_series(panel.join(members.select("asset").distinct(), "asset"), ["asset"], "price")
     loaded = salted_join(placed, series, ["asset"], salt_by="list_id", how="left")
     return map_tiles(loaded, ["list_id"], pairs_in, f"list_id bigint, {_PAIR_COLUMNS}", in_all=F.col("ordinal") == 1)
 
 
-def strong_pairs_by_quarter(
-    panel: DataFrame,
-    threshold: float = 0.9,
-    min_days: int = 75,
-    recall: float = 0.99,
-    bucket_size: int = 512,
-    block_size: int = BLOCK_SIZE,
-    seed: int = 0,
-) -> DataFrame:
-    """Nearly all pairs whose returns correlate by at least ``threshold`` within a quarter, in sub-quadratic time.
-
-    Random hyperplanes hash each coin's quarter into one bucket per band, such that coins at a small angle meet in
-    some band with probability ``recall`` (Charikar, STOC 2002). Only coins that meet are compared, exactly, so every
-    reported figure is true. Signatures grow with the market to keep buckets near ``bucket_size``, and a crowded
-    bucket is cut into tiles, never capped.
-    """
-
-    def pairs_in(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("asset")
-        earlier_bands = np.stack(tile["buckets"].to_numpy(), axis=1)[: tile["band"][0].as_py()]
-        if (earlier_bands == earlier_bands[:, :1]).all(axis=1).any():
-            return pair_table(tile, [], ["time_period"])
-
-        def first_met_here(rows: np.ndarray, columns: np.ndarray, correlation: np.ndarray) -> np.ndarray:
-            picked = correlation >= threshold
-            for buckets in earlier_bands:
-                picked &= buckets[rows, None] != buckets[columns]
-            return picked
-
-        return pair_table(tile, tile_pairs(tile, min_days, first_met_here), ["time_period"])
-
-    returns = log_returns(panel).withColumn("time_period", quarter_label(F.col("date")))
-    day_of_quarter = F.datediff("date", F.trunc("date", "quarter"))
-    series = varied_series(returns, _COIN_QUARTER, "log_return", min_days, day_of_quarter)
-    coins = series.groupBy("time_period").count().agg(F.max("count")).first()[0] or 1
-    # Days that only one of two coins has widen their angle, so the bands are laid out for a lower cosine.
-    cosine = threshold * math.sqrt(min(1.0, min_days / _DAYS_IN_QUARTER))
-    signed = _with_buckets(series, *signature_shape(coins / bucket_size, cosine, recall), seed)
-    placed = dealt_into(_by_band(signed), F.lit(1)) if coins <= block_size else _uncrowded(signed, series, block_size)
-    pairs = map_tiles(placed, _BUCKET, pairs_in, f"time_period string, {_PAIR_COLUMNS}")
-    return pairs.select("coin1", "coin2", "time_period", "shared_days", "correlation")
-
-
-def signature_shape(buckets: float, cosine: float, recall: float) -> tuple[int, int]:
-    """The bits per band that give at least ``buckets``, and the bands that find a pair at ``cosine`` often enough."""
-    bits = math.ceil(math.log2(max(buckets, 1)))
-    miss_in_band = 1 - (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - recall, miss_in_band)) if miss_in_band else 1
-
-
-def _with_buckets(series: DataFrame, bits: int, bands: int, seed: int) -> DataFrame:
-    planes = np.random.default_rng(seed).standard_normal((_DAYS_IN_QUARTER, bands * bits))
-
-    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = day_matrix(batch, np.arange(_DAYS_IN_QUARTER))
-            sides = np.nan_to_num(matrix - np.nanmean(matrix, axis=1, keepdims=True)) @ planes > 0
-            buckets = sides.reshape(len(batch), bands, bits) @ (1 << np.arange(bits))
-            yield batch.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
-
-    return series.mapInArrow(signed, f"{series.schema.toDDL()}, buckets array<bigint>")
-
-
-def _by_band(signed: DataFrame) -> DataFrame:
-    return signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-
-
-def _uncrowded(signed: DataFrame, series: DataFrame, block_size: int) -> DataFrame:
-    """The members of every bucket, dealt into as many blocks as it needs. Buckets are sized without the series."""
-    members = _by_band(cut_lineage(signed.select(*_COIN_QUARTER, "buckets")))
-    sized = salted_join(members, members.groupBy(*_BUCKET).count(), _BUCKET, salt_by="asset")
-    return dealt_into(sized, F.ceil(F.col("count") / block_size)).join(series.hint("merge"), _COIN_QUARTER)
+def _with_stand_in(series: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Each ``asset`` with its ``stand_in``: itself, or the one of ``stand_ins`` with its series if that comes first."""
+    known = stand_ins.select("fingerprint", F.col("asset").alias("stand_in"))
+    coins = salted_join(series.select("asset", "fingerprint"), known, ["fingerprint"], salt_by="asset", how="left")
+    return coins.select("asset", F.least("asset", "stand_in").alias("stand_in"))

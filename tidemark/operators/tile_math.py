@@ -154,11 +154,11 @@ def _correlate(x: _Side, y: _Side, needed: np.ndarray, min_days: int) -> tuple[n
     step = max(1, WORKING_CELLS // max(1, x.original.shape[1]))
     for start in range(0, len(doubtful), step):
         i, j = doubtful[start : start + step].T
-        correlation[i, j] = _correlate_rows(x.original[i], y.original[j])
+        correlation[i, j] = correlate_rows(x.original[i], y.original[j])
     return shared, np.clip(correlation, -1.0, 1.0)
 
 
-def _correlate_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def correlate_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The correlation of each row of ``x`` with the same row of ``y``, centred on the days they share."""
     missing = np.isnan(x) | np.isnan(y)
     deviations = []

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ BLOCK_SIZE = 4_096
 # Below this size a block is not worth splitting just to occupy more cores.
 _SMALL_BLOCK = 128
 
+_COHORT_DAYS = 30
+
 
 def pack_series(rows: DataFrame, keys: Sequence[str], value: str, day: Column | None = None) -> DataFrame:
     """One row per key, with its day numbers as ``days`` and its ``values`` beside them."""
@@ -38,16 +41,42 @@ def varied_series(
     return cut_lineage(series.where((F.size("days") >= min_days) & (F.array_min("values") < F.array_max("values"))))
 
 
-def in_blocks(series: DataFrame, block_size: int) -> DataFrame:
-    """All series as one group. Few, large blocks copy the least data; a small market gets enough to fill the cores."""
-    coins, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
+def with_fingerprint(series: DataFrame) -> DataFrame:
+    """``series`` with a 128-bit ``fingerprint`` that is the same for those with the same days and values."""
+    points = F.sort_array(F.arrays_zip("days", "values"))
+    return series.withColumn("fingerprint", F.array(*(F.xxhash64(F.lit(half), points) for half in range(2))))
+
+
+def in_blocks(series: DataFrame, block_size: int, min_days: int) -> DataFrame:
+    """All series as one group, each with its ``block`` and the ``partners`` that can share ``min_days`` with that.
+
+    Blocks follow the months in which series begin and end, so coins that never lived at the same time never meet. Few,
+    large blocks copy the least data; a small market gets enough to fill the cores.
+    """
+    first, last, spark = F.array_min("days"), F.array_max("days"), series.sparkSession
+    lifetime = {"born": F.floor(first / _COHORT_DAYS), "ended": F.floor(last / _COHORT_DAYS)}
+    series = series.withColumns(lifetime)
+    # One row per pair of months.
+    cohorts = series.groupBy(*lifetime).agg(F.count("*").alias("coins"), F.min(first), F.max(last)).toArrow()
+    cohorts = cohorts.sort_by([(name, "ascending") for name in lifetime])
+    sizes, own_firsts, own_lasts = (column.to_numpy() for column in cohorts.columns[len(lifetime) :])
+    coins, cores, offsets = int(sizes.sum()), spark.sparkContext.defaultParallelism, np.cumsum(sizes) - sizes
     blocks = max(1, math.ceil(coins / block_size), min(coins // _SMALL_BLOCK, math.isqrt(8 * cores)))
-    return dealt_into(series, F.lit(blocks))
+    size = max(1, math.ceil(coins / blocks))
+
+    firsts, lasts = np.full(blocks, math.inf), np.full(blocks, -math.inf)
+    for offset, count, own_first, own_last in zip(offsets, sizes, own_firsts, own_lasts):
+        own = slice(offset // size, (offset + count - 1) // size + 1)
+        firsts[own], lasts[own] = np.minimum(firsts[own], own_first), np.maximum(lasts[own], own_last)
 
+    def overlaps(other: Column) -> Column:
+        begins, ends, block = F.lit(firsts), F.lit(lasts), F.col("block")
+        return F.least(ends[block], ends[other]) - F.greatest(begins[block], begins[other]) + 1 >= min_days
 
-def dealt_into(series: DataFrame, blocks: Column) -> DataFrame:
-    """``series`` with their group's number of ``blocks`` and, by a hash of the coin, their own ``block``."""
-    return series.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("asset"), "blocks"))
+    places = spark.createDataFrame(cohorts.select([*lifetime, "coins"]).append_column("offset", pa.array(offsets)))
+    block = F.floor((F.col("offset") + F.pmod(F.xxhash64("asset"), "coins")) / size)
+    placed = series.join(F.broadcast(places), list(lifetime)).select("asset", "days", "values", block.alias("block"))
+    return placed.withColumn("partners", F.filter(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)), overlaps))
 
 
 def map_tiles(
@@ -57,24 +86,24 @@ def map_tiles(
     schema: str,
     in_all: Column | None = None,
 ) -> DataFrame:
-    """Run ``work`` on each tile of each group. A series names its ``block`` and its group's number of ``blocks``.
+    """Run ``work`` on each tile of each group. A series names its ``block`` and the ``partners`` that it meets.
 
     Series that meet ``in_all`` are sent to every tile of their group, not only to those of their block.
     """
-    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
 
     def tiles_of(block: Column) -> Column:
         def tile_with(other: Column) -> Column:
             return F.struct(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
 
-        return F.transform(every_block, tile_with)
+        return F.transform("partners", tile_with)
 
     tiles = tiles_of(F.col("block"))
     if in_all is not None:
-        tiles = F.when(in_all, F.array_distinct(F.flatten(F.transform(every_block, tiles_of)))).otherwise(tiles)
+        tiles = F.when(in_all, F.array_distinct(F.flatten(F.transform("partners", tiles_of)))).otherwise(tiles)
 
     # Tiles are few and heavy, so those of a group go to the tasks in turn. Hashing would pile some of them up.
     tasks = shuffle_partitions(series.sparkSession)
     turn = F.hash(F.lit(0), *group) + F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
-    placed = series.select("*", F.inline(tiles)).withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    placed = series.select("*", F.inline(tiles)).drop("partners")
+    placed = placed.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
     return placed.repartitionById(tasks, "task").groupBy("task", *group, "low", "high").applyInArrow(work, schema)

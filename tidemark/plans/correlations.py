@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import coin_lists, correlation, pair_search, wide
+from tidemark.operators import coin_lists, correlation, pair_hashing, pair_search, wide
 from tidemark.operators.market_factor import market_factor
 from tidemark.sources.inputs import read_panel, read_table
 from tidemark.warehouse import Warehouse
@@ -12,7 +12,7 @@ from tidemark.warehouse import Warehouse
 
 def correlation_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the table of price correlations between all watchlist coins: overall, per year and per quarter."""
-    coins = wide.short_list(read_table(spark, data_dir, "watchlist"))
+    coins = wide.column_order(read_table(spark, data_dir, "watchlist"))
     return Warehouse(spark, out_dir).publish_correlations(wide.to_wide(read_panel(spark, data_dir), coins))
 
 
@@ -50,7 +50,7 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all highly correlated pairs per quarter, in a market too large to compare every pair."""
-    return pair_search.strong_pairs_by_quarter(read_panel(spark, data_dir))
+    return pair_hashing.strong_pairs_by_quarter(read_panel(spark, data_dir))
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
