@@ -85,6 +85,29 @@ def test_the_model_that_made_a_series_is_chosen_and_followed(spark):
         assert np.log([coin.lower_price, coin.forecast_price, coin.upper_price]) == pytest.approx(simulated, abs=0.02)
 
 
+def test_a_short_history_takes_its_uncertainty_from_the_market(spark):
+    start = date(2024, 1, 1)
+    levels = np.random.default_rng(3).normal(0, 0.004, size=(3, 300)).cumsum(axis=1)
+    rows = [(f"c{coin}", start + timedelta(days=day), np.exp(level)) for (coin, day), level in np.ndenumerate(levels)]
+    panel = frame(spark, [*rows, ("new", start, 1.0)], "asset string, date date, price double")
+    newcomer = forecasting.choose_price_models(panel).where("asset = 'new'").first()
+    assert (newcomer.model, newcomer.error**0.5) == ("random_walk", pytest.approx(0.004, rel=0.15))
+
+
+def test_volatility_forecasts_have_no_ceiling(spark):
+    days = [date(2023, 6, 1) + timedelta(days=day) for day in range(260)]
+    panel = frame(spark, [("wild", day, 2.0**day.day) for day in days], "asset string, date date, price double")
+    months = tuples(forecasting.forecast_monthly_volatility(panel, HELD_OUT_FROM))
+    assert [predicted for *_, predicted in months] == [pytest.approx(3, abs=0.2)] * 2
+
+
+def test_k_means_that_does_not_settle_fails(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.k_means_segments(spark.range(100).selectExpr("double(id) AS x"), ["x"], 4)
+
+
 def test_volatility_is_predicted_for_every_measured_month(spark, data_dir):
     result = forecasts.volatility_forecast(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns("predicted_volatility"), run_sql(forecasts_sql.PREDICTED_MONTHS, data_dir))

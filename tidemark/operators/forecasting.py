@@ -21,16 +21,16 @@ from tidemark.operators.series import log_returns
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY
 
-# A one-day move beyond this log return (a factor of about 4.5) is taken for a bad figure and is not learned from.
-_IMPLAUSIBLE_RETURN = 1.5
+# The default of ``max_return``. A one-day move beyond that log return (here a factor of about 4.5) is taken for a bad
+# figure and is not learned from; its day is still forecast and scored. With infinity, all moves are learned from.
+MAX_RETURN = 1.5
 
 # Momentum is pulled toward zero as if this many more days had shown none, and never reaches 1.
 _MOMENTUM_PRIOR_DAYS = 20
 _MAX_MOMENTUM = 0.95
 
-# With fewer days than this a coin gets a random walk with the default daily deviation, whatever they show.
-_MIN_FIT_DAYS = 10
-_DEFAULT_DAILY_DEVIATION = 0.06
+# A coin's error variance is pulled toward that of the typical coin as if this many more days had shown it.
+_POOLED_DAYS = 2
 
 # The Dickey-Fuller statistic below which a price is believed to revert to a mean (1 percent level, with constant).
 _UNIT_ROOT_CRITICAL = -3.43
@@ -38,17 +38,19 @@ _UNIT_ROOT_CRITICAL = -3.43
 # Forecast log prices stay within what a double can hold.
 _MAX_LOG_PRICE = 700.0
 
-# Volatilities are modelled in logs, between these bounds: frozen prices lie below, bad figures above.
-_VOLATILITY_FLOOR, _VOLATILITY_CEILING = 1e-4, 1.0
+# Volatilities are modelled as the log of themselves plus this, which gives frozen prices a log too.
+_VOLATILITY_OFFSET = 1e-4
 
 
-def backtest_next_day(panel: DataFrame, test_from: date, min_returns: int = 60) -> DataFrame:
+def backtest_next_day(
+    panel: DataFrame, test_from: date, min_returns: int = 60, max_return: float = MAX_RETURN
+) -> DataFrame:
     """Next-day price forecasts for the days from ``test_from`` on, by a model per coin fitted on the days before.
 
     The model says that a share of yesterday's return, the coin's momentum, carries on or turns back today. After an
     implausible jump it expects the price to fall back to where it was.
     """
-    days = _with_earlier_returns(panel)
+    days = _with_earlier_returns(panel, max_return)
     is_training = F.col("date") < test_from
     learnable = is_training & F.col("is_plausible")
     today, yesterday = F.col("log_return"), F.col("return_1")
@@ -61,36 +63,43 @@ def backtest_next_day(panel: DataFrame, test_from: date, min_returns: int = 60)
         }
     )
     momentum = _shrunk_momentum(F.try_divide("products", "squares"), F.col("pairs"))
-    falls_back = _is_jump(yesterday) & ~_is_jump(F.col("return_2"))
-    expected = F.when(falls_back, -yesterday).when(~_is_jump(yesterday), momentum * yesterday)
+    falls_back = _is_jump(yesterday, max_return) & ~_is_jump(F.col("return_2"), max_return)
+    expected = F.when(falls_back, -yesterday).when(~_is_jump(yesterday, max_return), momentum * yesterday)
     tested = fitted.where(~is_training & today.isNotNull() & (F.col("training_returns") >= min_returns))
     forecast = _price_of(F.log("previous_price") + F.zeroifnull(expected)).alias("forecast_price")
     return tested.select(*COIN_DAY, "previous_price", F.col("price").alias("actual_price"), forecast)
 
 
-def choose_price_models(panel: DataFrame) -> DataFrame:
+def choose_price_models(panel: DataFrame, max_return: float = MAX_RETURN) -> DataFrame:
     """One row per coin that has a price: the best of four models of its log price, and the state to start from.
 
     Every model explains a day's return as ``drift + momentum * previous return + reversion * previous log price``.
     'random_walk' has none of the terms, 'drift' and 'momentum' one each, and 'mean_reverting' the first and the last.
-    The lowest Bayesian information criterion wins; reversion must also pass a unit-root test.
+    The lowest Bayesian information criterion wins; reversion must also pass a unit-root test. Errors are shrunk toward
+    the median coin's, so a short history gets about the market's uncertainty and a long one its own.
     """
     days, mean, square, carry, pull = map(F.col, ("days", "mean", "square", "carry", "pull"))
-    has_history = days >= _MIN_FIT_DAYS
-    walk_error = F.when(has_history, square).otherwise(_DEFAULT_DAILY_DEVIATION**2)
-    momentum_error = F.greatest(square - carry * F.col("product"), F.lit(0.0))
-    reverting_error = F.greatest(F.col("spread") - pull * pull * F.col("level_spread"), F.lit(0.0))
+    moments = cut_lineage(_return_moments(panel, max_return))
+    pooled = moments.agg(F.percentile_approx(square, 0.5)).first()[0] or 0.0
+
+    def shrunk(error: Column) -> Column:
+        return (days * F.greatest(error, F.lit(0.0)) + _POOLED_DAYS * pooled) / (days + _POOLED_DAYS)
+
+    reverting_error = shrunk(F.col("spread") - pull * pull * F.col("level_spread"))
     is_stationary = pull * F.sqrt(days * F.col("level_spread")) < _UNIT_ROOT_CRITICAL * F.sqrt(reverting_error)
     best = F.least(
-        _model("random_walk", walk_error),
-        F.when(has_history, _model("drift", F.col("spread"), drift=mean)),
-        F.when(has_history, _model("momentum", momentum_error, momentum=_shrunk_momentum(carry, days))),
+        _model("random_walk", shrunk(square)),
+        _model("drift", shrunk(F.col("spread")), drift=mean),
         F.when(
-            has_history & is_stationary & (pull > -2),
+            carry.isNotNull(),
+            _model("momentum", shrunk(square - carry * F.col("product")), momentum=_shrunk_momentum(carry, days)),
+        ),
+        F.when(
+            is_stationary & (pull > -2),
             _model("mean_reverting", reverting_error, drift=mean - pull * F.col("level_mean"), reversion=pull),
         ),
     )
-    chosen = _return_moments(panel).withColumn("best", best)
+    chosen = moments.withColumn("best", best)
     return chosen.select("asset", "last_date", "last_level", "last_return", "best.*").drop("criterion")
 
 
@@ -125,13 +134,15 @@ def forecast_prices(
     )
 
 
-def forecast_monthly_volatility(panel: DataFrame, test_from: date, min_days: int = 10) -> DataFrame:
+def forecast_monthly_volatility(
+    panel: DataFrame, test_from: date, min_days: int = 10, max_return: float = MAX_RETURN
+) -> DataFrame:
     """Each coin's volatility in the months from ``test_from`` on, as predicted from the months before each.
 
     One log-linear regression serves all coins. It weighs last month's volatility, last month's mean daily move and
     the coin's long-run mean daily move. Spark adds up its normal equations; only that small system is solved locally.
     """
-    move = F.when(~_is_jump(F.col("log_return")), F.abs("log_return"))
+    move = F.when(~_is_jump(F.col("log_return"), max_return), F.abs("log_return"))
     months = log_returns(panel).groupBy("asset", F.trunc("date", "month").alias("date"))
     months = months.agg(
         F.count("*").alias("days"), volatility(F.col("price")).alias("actual"), F.avg(move).alias("move")
@@ -148,23 +159,23 @@ def forecast_monthly_volatility(panel: DataFrame, test_from: date, min_days: int
 
     # Without evidence to the contrary, next month is like the last.
     weights = _ridge_fit(cases.where(F.last_day("date") < test_from), "inputs", "level", prior=np.array([1.0, 0, 0, 0]))
-    predicted = F.exp(sum(float(weight) * F.col("inputs")[at] for at, weight in enumerate(weights))) - _VOLATILITY_FLOOR
+    predicted = F.exp(sum(float(weight) * F.col("inputs")[at] for at, weight in enumerate(weights)))
     return cases.where(F.col("date") >= test_from).select(
         "asset",
         F.col("date").alias("month_start"),
         F.col("actual").alias("actual_volatility"),
-        _clamp(predicted, 0.0, _VOLATILITY_CEILING).alias("predicted_volatility"),
+        F.greatest(predicted - _VOLATILITY_OFFSET, F.lit(0.0)).alias("predicted_volatility"),
     )
 
 
-def _return_moments(panel: DataFrame) -> DataFrame:
+def _return_moments(panel: DataFrame, max_return: float) -> DataFrame:
     """Per coin: where its series ends, and the moments from which every price model is fitted."""
     learnable = F.col("is_plausible")
     today, yesterday = F.when(learnable, F.col("log_return")), F.when(learnable, F.col("return_1"))
     level = F.when(learnable, F.log("previous_price"))
-    is_bad_figure = _is_jump(F.col("log_return")) & ~_is_jump(F.col("return_1"))
+    is_bad_figure = _is_jump(F.col("log_return"), max_return) & ~_is_jump(F.col("return_1"), max_return)
     believed_price = F.when(is_bad_figure, F.col("previous_price")).otherwise(F.col("price"))
-    coins = _with_earlier_returns(panel).groupBy("asset")
+    coins = _with_earlier_returns(panel, max_return).groupBy("asset")
     return coins.agg(
         F.max("date").alias("last_date"),
         F.log(F.max_by(believed_price, "date")).alias("last_level"),
@@ -183,8 +194,8 @@ def _return_moments(panel: DataFrame) -> DataFrame:
 
 def _model(name: str, error: Column, **terms: Column) -> Column:
     """A fitted model with mean squared ``error``, as a struct that sorts by its information criterion."""
-    days = F.greatest("days", F.lit(1))
-    criterion = days * F.log(F.greatest(error, F.lit(sys.float_info.min))) + len(terms) * F.log(days)
+    days = F.col("days")
+    criterion = days * F.log(F.greatest(error, F.lit(sys.float_info.min))) + len(terms) * F.log(days + _POOLED_DAYS)
     coefficients = (terms.get(term, F.lit(0.0)).alias(term) for term in ("drift", "momentum", "reversion"))
     return F.struct(criterion.alias("criterion"), F.lit(name).alias("model"), error.alias("error"), *coefficients)
 
@@ -198,15 +209,15 @@ def _ridge_fit(cases: DataFrame, inputs: str, target: str, prior: np.ndarray) ->
     return np.linalg.solve(moments[:, :size] + np.eye(size), moments[:, size] + prior)
 
 
-def _with_earlier_returns(panel: DataFrame) -> DataFrame:
+def _with_earlier_returns(panel: DataFrame, max_return: float) -> DataFrame:
     """``log_returns`` with the returns of the two rows before, and whether this one and the last are plausible."""
     lags = {f"return_{back}": F.lag("log_return", back).over(coin_days()) for back in (1, 2)}
-    plausible = (F.abs("log_return") <= _IMPLAUSIBLE_RETURN) & (F.abs("return_1") <= _IMPLAUSIBLE_RETURN)
+    plausible = (F.abs("log_return") <= max_return) & (F.abs("return_1") <= max_return)
     return log_returns(panel).withColumns(lags).withColumn("is_plausible", plausible)
 
 
-def _is_jump(log_return: Column) -> Column:
-    return F.coalesce(F.abs(log_return) > _IMPLAUSIBLE_RETURN, F.lit(False))
+def _is_jump(log_return: Column, max_return: float) -> Column:
+    return F.coalesce(F.abs(log_return) > max_return, F.lit(False))
 
 
 def _shrunk_momentum(estimate: Column, days: Column) -> Column:
@@ -218,7 +229,7 @@ def _price_of(log_price: Column) -> Column:
 
 
 def _log_volatility(value: Column) -> Column:
-    return F.log(F.least(value, F.lit(_VOLATILITY_CEILING)) + _VOLATILITY_FLOOR)
+    return F.log(value + _VOLATILITY_OFFSET)
 
 
 def _clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -48,6 +48,6 @@ def k_means_segments(rows: DataFrame, features: Sequence[str], segments: int, se
     # A start can leave a segment empty. That is rare, and is cured by starting again with more care.
     for start in range(_MAX_STARTS):
         model = k_means.setSeed(seed + start).setInitSteps(2 + 2 * start).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"All {_MAX_STARTS} starts of k-means left a segment empty or did not settle; try another seed.")
