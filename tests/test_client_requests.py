@@ -3,20 +3,23 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from datetime import date
+from itertools import product
 
-from tests.support import near, tuples
+from tests.support import deliver, near, run_sql, tuples
 from tidemark.metrics import Market, query_metrics
 from tidemark.plans.client_requests import metric_requests_answer
 from tidemark.sources.inputs import read_table
 
 
 def run(spark, data_dir, out_dir):
-    answers = defaultdict(list)
-    for request_id, row_no, row in sorted(tuples(metric_requests_answer(spark, data_dir, str(out_dir)))):
-        answers[request_id].append(json.loads(row))
-        assert row_no == len(answers[request_id])
-    refusals = spark.read.schema("request_id bigint, refusal string").json(f"{out_dir}/refusals.json")
-    return answers, dict(tuples(refusals))
+    answers, refusals = defaultdict(list), {}
+    for request_id, row_no, row, refusal in sorted(tuples(metric_requests_answer(spark, data_dir, str(out_dir)))):
+        if refusal:
+            refusals[request_id] = refusal
+        else:
+            answers[request_id].append(json.loads(row))
+        assert row_no == len(answers.get(request_id, []))
+    return answers, refusals
 
 
 def test_every_answer_equals_the_single_query(spark, awkward, tmp_path):
@@ -25,7 +28,6 @@ def test_every_answer_equals_the_single_query(spark, awkward, tmp_path):
         **dict.fromkeys([0, 1, 3, 5], "invalid_request"),
         **dict.fromkeys([2, 4], "unknown_metric"),
         **dict.fromkeys([6, 11], "unknown_dimension"),
-        7: "grains_do_not_nest",
         8: "negative_limit",
         10: "needs_time_dimension",
     }
@@ -34,7 +36,7 @@ def test_every_answer_equals_the_single_query(spark, awkward, tmp_path):
     market = Market.read(spark, awkward)
     for request_id, metrics, group_by, order_by, limit in tuples(read_table(spark, awkward, "metric_requests")):
         if request_id not in refusals:
-            single = query_metrics(market, metrics, group_by or [], order_by=order_by or [], limit=limit)
+            single = query_metrics(market, metrics, group_by or [], order_by=order_by or ["metric_time"], limit=limit)
             for answer, row in zip(answers[request_id], tuples(single), strict=True):
                 assert list(answer) == single.columns
                 expected = [str(value) if isinstance(value, date) else near(value, 1e-7) for value in row]
@@ -48,5 +50,18 @@ def test_every_request_is_answered_or_refused(spark, sample, tmp_path):
         assert limit is None or len(answers.get(request_id, [])) <= limit
 
 
+def test_a_limited_answer_is_the_head_of_the_unlimited_one(spark, awkward, tmp_path):
+    orders = [[None, "-metric_time"], ["unknown", "-metric_time"], ["-metric_time__day"], ["-metric_time__year"]]
+    groupings = [["metric_time"], ["metric_time__month"], ["metric_time__week", "metric_time__year"]]
+    requests = [(["max_price_all_coins"], *rest) for rest in product(groupings, orders, [None, 2.0, 2.5])]
+    deliver(tmp_path, "metric_requests", [(at, *request) for at, request in enumerate(requests)])
+    for name in ("metric_catalog", "daily_history", "coin_universe"):
+        deliver(tmp_path, name, run_sql(f"FROM {name}", awkward))
+    answers, refusals = run(spark, str(tmp_path), tmp_path / "out")
+    assert not refusals
+    assert all(answers[at][:2] == answers[at + 1] == answers[at + 2] != [] for at in range(0, len(requests), 3))
+    assert [row["metric_time__month"] for row in answers[3 * len(orders) + 1]] == ["2024-03-01", "2024-02-01"]
+
+
 def test_no_requests(spark, empty, tmp_path):
     assert run(spark, empty, tmp_path) == ({}, {})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from tidemark.functions.periods import GRAINS
 from tidemark.metrics import COIN_METRICS, MARKET_METRICS, Basis, Fill, Market, TimeRange, coin_metrics, query_metrics
 from tidemark.operators.calendars import time_spine
 from tidemark.plans.coin_reports import moving_average_daily
-from tidemark.plans.market_reports import volatility_report
+from tidemark.plans.market_reports import metric_query, volatility_report
 from tidemark.sources.inputs import read_table
 from tidemark.sources.schemas import ORDERED_COINS
 
@@ -123,7 +124,6 @@ def test_grouping_by_labels_and_nested_grains(market):
         ({"metrics": ["alpha_price_moving_average_7d"]}, "needs the dimension"),
         ({"group_by": ["metric_time__decade"]}, "Unknown dimension"),
         ({"group_by": ["symbol"]}, "no dimension"),
-        ({"group_by": ["metric_time__week", "metric_time__year"]}, "do not nest"),
         ({"order_by": ["-min_price_all_coins"]}, "Cannot order"),
         ({"limit": -1}, "negative"),
     ],
@@ -158,9 +158,17 @@ def test_the_plan_does_not_grow_with_the_coins_named(spark, sample):
     def shape(coins):
         names = [f"coin{number}" for number in range(coins)]
         metrics = [f"{name}_price_growth_rate" for name in names]
-        result = query_metrics(Market.read(spark, sample), metrics, BY_WEEK, known_coins=names)
+        universe = frame(spark, zip(names, range(coins)), ORDERED_COINS)
+        result = query_metrics(replace(Market.read(spark, sample), universe=universe), metrics, BY_WEEK)
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert "market_cap_usd" not in plan
         return [plan.count(operator) for operator in ("Join", "Exchange", "FileScan")]
 
     assert shape(3) == shape(60)
+
+
+def test_the_job_checks_every_coin_and_takes_a_filter(spark, awkward):
+    with pytest.raises(ValueError, match="no coin 'zelkavar'"):
+        metric_query(spark, awkward, ["zelkavar_last_price_usd"])
+    filtered = metric_query(spark, awkward, ["max_price_all_coins"], [], where="asset = 'frozen'")
+    assert tuples(filtered) == [(approx(0.1),)]

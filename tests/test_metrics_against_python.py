@@ -22,6 +22,7 @@ PERIOD_OF = {
     "month": lambda day: date(day.year, day.month, 1),
     "quarter": lambda day: date(day.year, (day.month - 1) // 3 * 3 + 1, 1),
     "year": lambda day: date(day.year, 1, 1),
+    "week_in_month": lambda day: max(day - timedelta(days=day.weekday()), date(day.year, day.month, 1)),
 }
 
 
@@ -69,6 +70,8 @@ def by_definition(series, opening, closing, basis):
         (GRAINS, date(2023, 9, 1), date(2024, 4, 2), Basis.OBSERVED),
         (["day"], date(2024, 1, 20), None, Basis.EXPANDING_MEAN),
         (["week"], date(2023, 12, 30), date(2024, 1, 24), Basis.OBSERVED),
+        (["week_in_month"], None, None, Basis.EXPANDING_MEAN),
+        (["week_in_month", "year"], date(2023, 12, 2), date(2024, 1, 30), Basis.EXPANDING_MEAN),
         (["month"], None, date(2024, 1, 3), Basis.EXPANDING_MEAN),
     ],
 )

@@ -5,7 +5,8 @@ A grain may be given as text or as a column, so that one plan can serve several
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -24,6 +25,9 @@ _LENGTHS = {
 # From the finest to the coarsest.
 GRAINS = tuple(_LENGTHS)
 
+# Weeks do not nest in longer periods. Grouped by both, a period is the days that a week and the longer one share.
+SPLIT_WEEKS = {f"week_in_{grain}": grain for grain in GRAINS[GRAINS.index("week") + 1 :]}
+
 # The grain of a result without a time key. Its only period is null.
 WHOLE_SPAN = "all"
 
@@ -36,34 +40,45 @@ _TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
 def period_start(day: Column, grain: Grain) -> Column:
     """The first day of the period that holds ``day``. Weeks start on Monday."""
-    return _per_grain(grain, "date", lambda name: day if name == "day" else F.trunc(day, name))
+    return _per_grain(grain, "date", lambda name: day if name == "day" else F.trunc(day, name), F.greatest)
 
 
 def opening_day(day: date, grain: str) -> date:
     """``period_start`` for one date that is known before the query runs."""
+    if grain in SPLIT_WEEKS:
+        return max(opening_day(day, "week"), opening_day(day, SPLIT_WEEKS[grain]))
     count, unit = _LENGTHS[grain]
     if unit == "DAY":
         return day - timedelta(days=day.weekday() % count)
     return day.replace(month=day.month - (day.month - 1) % count, day=1)
 
 
-def period_end(start: Column, grain: Grain) -> Column:
-    """The last day of the period that begins on ``start``."""
+def period_end(day: Column, grain: Grain) -> Column:
+    """The last day of the period that holds ``day``."""
 
     def end(name: str) -> Column:
-        count, unit = _LENGTHS[name]
+        (count, unit), start = _LENGTHS[name], period_start(day, name)
         return F.date_add(start, count - 1) if unit == "DAY" else F.date_sub(F.add_months(start, count), 1)
 
-    return _per_grain(grain, "date", end)
+    return _per_grain(grain, "date", end, F.least)
 
 
 def period_starts(start: Column, last_day: Column, grain: Grain) -> Column:
     """The first days of all periods from the one beginning on ``start`` to the one holding ``last_day``."""
 
     def starts(name: str) -> Column:
-        return F.sequence(start, last_day, F.expr("INTERVAL {} {}".format(*_LENGTHS[name])))
+        return F.sequence(period_start(start, name), last_day, F.expr("INTERVAL {} {}".format(*_LENGTHS[name])))
+
+    def merged(weeks: Column, longer: Column) -> Column:
+        return F.filter(F.sort_array(F.array_union(weeks, longer)), lambda day: day >= start)
+
+    return F.when(start <= last_day, _per_grain(grain, "array<date>", starts, merged))
+
 
-    return F.when(start <= last_day, _per_grain(grain, "array<date>", starts))
+def joint_grain(grains: Collection[str]) -> str:
+    """The grain of a result that is grouped by all of ``grains``."""
+    finest, *coarser = sorted(set(grains), key=GRAINS.index) or [WHOLE_SPAN]
+    return f"week_in_{coarser[0]}" if finest == "week" and coarser else finest
 
 
 def year_label(day: Column) -> Column:
@@ -110,8 +125,18 @@ def coin_days() -> WindowSpec:
     return Window.partitionBy("asset").orderBy(F.unix_date("date"))
 
 
-def _per_grain(grain: Grain, result_type: str, build: Callable[[str], Column]) -> Column:
-    """``build`` of the grain's name, chosen row by row if the grain is a column. Null for the whole span."""
+def _per_grain(
+    grain: Grain, result_type: str, build: Callable[[str], Column], combine: Callable[[Column, Column], Column]
+) -> Column:
+    """``build`` of the grain's name, chosen row by row if the grain is a column. Null for the whole span.
+
+    For split weeks, ``combine`` makes one of what is built for the week and for the longer period.
+    """
+    built = functools.cache(build)
+
+    def of(name: str) -> Column:
+        return combine(built("week"), built(SPLIT_WEEKS[name])) if name in SPLIT_WEEKS else built(name)
+
     if isinstance(grain, str):
-        return F.lit(None).cast(result_type) if grain == WHOLE_SPAN else build(grain)
-    return F.coalesce(*(F.when(grain == name, build(name)) for name in GRAINS))
+        return F.lit(None).cast(result_type) if grain == WHOLE_SPAN else of(grain)
+    return F.coalesce(*(F.when(grain == name, of(name)) for name in (*GRAINS, *SPLIT_WEEKS)))

@@ -1,7 +1,7 @@
 """Answering a whole table of metric queries in one plan.
 
-Each series that any request needs is computed once. Requests are then joined to those values, and sorted, limited
-and turned to JSON side by side. Every answer equals what ``query_metrics`` gives for the same request.
+Each series that any request needs is computed once. The distinct requests are then joined to those values, and sorted,
+limited and turned to JSON side by side. Every answer equals what ``query_metrics`` gives for the same request.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from tidemark.metrics.market import Market
 from tidemark.metrics.per_coin import Fill, Measuring, coin_metrics, is_dated
 from tidemark.metrics.query import TIME_GRAINS
 from tidemark.operators.calendars import Calendar
-from tidemark.operators.keyed import salted_join, spread_by
+from tidemark.operators.keyed import first_per_key, salted_join, spread_by
 from tidemark.operators.panels import with_rows_of
+from tidemark.session import cut_lineage
 
 _SOURCES = COIN_METRICS | {name: metric.source for name, metric in MARKET_METRICS.items()}
 
@@ -35,9 +36,12 @@ _HEX_DIGITS = "0123456789ABCDEF"
 def prepare_requests(checked: DataFrame, calendar: Calendar) -> DataFrame:
     """Checked requests with the shape of their answer, and a ``refusal`` that is null if they can be answered."""
     grains = F.array_intersect(F.lit(list(GRAINS)), F.transform("group_by", _grain_of))
+    finest, wanted = F.get(grains, 0), F.transform("wanted", lambda metric: metric.dropFields("position"))
+    split_week = F.when(finest == "week", F.concat(F.lit("week_in_"), F.get(grains, 1)))
     shaped = checked.withColumns(
         {
-            "grain": F.coalesce(F.get(grains, 0), F.lit(WHOLE_SPAN)),
+            "wanted": F.array_distinct(wanted),
+            "grain": F.coalesce(split_week, finest, F.lit(WHOLE_SPAN)),
             **{f"by_{name}": F.array_contains("group_by", name) for name in LABEL_DIMENSIONS},
             "is_cumulative": _wants(lambda source: source.is_cumulative),
         }
@@ -46,23 +50,29 @@ def prepare_requests(checked: DataFrame, calendar: Calendar) -> DataFrame:
         F.when(F.col("status") != "CREATED", "invalid_request")
         .when(F.size(F.array_except("wanted.metric", F.lit(list(_SOURCES)))) > 0, "unknown_metric")
         .when(F.size(F.array_except("group_by", F.lit([*TIME_GRAINS, *LABEL_DIMENSIONS]))) > 0, "unknown_dimension")
-        .when((F.col("grain") == "week") & (F.size(grains) > 1), "grains_do_not_nest")
         .when((F.col("grain") == WHOLE_SPAN) & _wants(lambda source: source.is_moving), "needs_time_dimension")
         .when(F.col("row_limit") < 0, "negative_limit")
     )
-    return _with_needed_periods(shaped, calendar).withColumn("refusal", refusal)
+    laid_out = _with_layout(shaped).withColumn("refusal", refusal)
+    return laid_out.withColumn("query", F.md5(F.to_json(F.struct("columns", "sort_keys", "row_limit"))))
 
 
 def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
     """One row per request and result row: ``request_id``, ``row_no`` from 1, and the ``row`` as a JSON object.
 
-    ``prepared`` is read several times, so it should be a stored or checkpointed table. Sort keys that are not
-    columns of the answer are ignored.
+    A request that cannot be answered has one row, numbered 0, with its ``refusal``. Sort keys that are not columns of
+    the answer are ignored. ``prepared`` is read several times, so it should be a stored or checkpointed table.
     """
-    requests = prepared.where(F.col("refusal").isNull() & ~F.col("row_limit").eqNullSafe(0))
-    distinct_wanted = F.array_distinct(F.transform("wanted", lambda metric: metric.dropFields("position")))
-    requests = requests.withColumn("wanted", distinct_wanted)
-    asked = requests.select("request_id", *_SHAPE, "since", "until", F.inline("wanted"))
+    accepted = prepared.where(F.col("refusal").isNull() & ~F.col("row_limit").eqNullSafe(0))
+    queries = first_per_key(accepted, ["query"], "request_id").drop("request_id")
+    answers = _answers(cut_lineage(_with_needed_periods(queries, market.calendar)), market)
+    answered = salted_join(accepted.select("request_id", "query"), answers, ["query"], salt_by="request_id")
+    refused = prepared.where(F.col("refusal").isNotNull()).select("request_id", F.lit(0).alias("row_no"), "refusal")
+    return answered.drop("query").unionByName(refused, allowMissingColumns=True)
+
+
+def _answers(queries: DataFrame, market: Market) -> DataFrame:
+    asked = queries.select("query", *_SHAPE, "since", "until", F.inline("wanted"))
 
     # At most every metric at every grain.
     in_use = asked.select("grain", "metric").distinct().collect()
@@ -75,8 +85,8 @@ def answer_requests(prepared: DataFrame, market: Market) -> DataFrame:
 
     cells = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     by_label = F.map_from_entries(F.collect_list(F.struct("label", F.struct("number", "text"))))
-    rows = spread_by(cells, "request_id").groupBy("request_id", *_ROW_KEY).agg(by_label.alias("cells"))
-    rows = rows.join(_layouts(requests), "request_id")
+    rows = spread_by(cells, "query").groupBy("query", *_ROW_KEY).agg(by_label.alias("cells"))
+    rows = rows.join(queries.select("query", "grain", "is_cumulative", "row_limit", "columns", "sort_keys"), "query")
     shown = rows.where(F.col("is_cumulative") | is_dated(market.calendar, F.col("grain"), F.col("period")))
     return _as_json(_sorted_and_limited(shown))
 
@@ -91,8 +101,8 @@ def _market_cells(asked: DataFrame, market: Market, names: Sequence[str], grains
     melted = F.inline(F.arrays_zip(F.lit(list(names)).alias("metric"), numbers, texts))
     # One row per market metric and period of the calendar.
     values = F.broadcast(extremes.select("grain", "period", melted))
-    cells = spread_by(asked, "request_id").join(values, ["grain", "metric"])
-    return cells.where(_is_within_limit()).select("request_id", "label", "period", "number", "text")
+    cells = spread_by(asked, "query").join(values, ["grain", "metric"])
+    return cells.where(_is_within_limit()).select("query", "label", "period", "number", "text")
 
 
 def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataFrame:
@@ -101,33 +111,34 @@ def _coin_cells(asked: DataFrame, market: Market, names: Sequence[str]) -> DataF
     shapes = ["asset", *_SHAPE]
     measuring = Measuring(metrics, [*shapes, *LABEL_DIMENSIONS], F.col("grain"))
 
-    rows = with_rows_of(spread_by(asked.select(*shapes).distinct(), "asset"), market.dated_rows())
+    is_moving = F.col("metric").isin([metric.name for metric in metrics if metric.is_moving])
+    series = asked.groupBy(*shapes).agg(F.bool_or(is_moving).alias("averaged"))
+    rows = with_rows_of(spread_by(series, "asset"), market.dated_rows())
     rows = rows.withColumns({name: F.when(F.col(f"by_{name}"), F.col(name)) for name in LABEL_DIMENSIONS})
     # A series that is split by label has only the periods in which it has rows.
     is_split = _is_split()
     first_day, last_day = (F.when(is_split, F.col("period")).otherwise(end) for end in market.ends())
-    values = measuring.finish(measuring.tally(rows), (first_day, last_day)).where(~is_split | (F.col("days") > 0))
+    tallies = measuring.tally(rows, averaged=F.col("averaged"))
+    values = measuring.finish(tallies, (first_day, last_day)).where(~is_split | (F.col("days") > 0))
 
     place = F.array_position(text_array(names), F.col("metric")).cast("int") - 1
     number = F.get(F.array(*names).cast("array<double>"), place).alias("number")
-    cells = salted_join(asked, values, shapes, salt_by="request_id").where(_is_within_limit())
-    return cells.select("request_id", "label", *_ROW_KEY, number, F.lit(None).cast("string").alias("text"))
+    cells = salted_join(asked, values, shapes, salt_by="query").where(_is_within_limit())
+    return cells.select("query", "label", *_ROW_KEY, number, F.lit(None).cast("string").alias("text"))
 
 
 def _with_needed_periods(requests: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``since`` and ``until``: a request that is sorted by time and limited needs only a few periods."""
-    grain, first_key = F.col("grain"), F.coalesce(F.get("order_by", 0), F.lit(TIME_DIMENSION))
+    grain, first_key = F.col("grain"), F.get("sort_keys", 0)
     every_period = period_starts(period_start(calendar.first_day, grain), calendar.last_day, grain)
     periods = F.filter(every_period, lambda start: F.col("is_cumulative") | is_dated(calendar, grain, start))
-    count = F.when(~_is_split(), F.col("row_limit").try_cast("int"))
-
-    def is_sorted_by_time(sign: str) -> Column:
-        return first_key.isin(F.lit(sign + TIME_DIMENSION), F.concat(F.lit(f"{sign}{TIME_DIMENSION}__"), grain))
-
+    by_time = first_key.isNull() | (first_key["name"] == TIME_DIMENSION) | (first_key["grain"] == grain)
+    count = F.when(by_time & ~_is_split(), F.col("row_limit").try_cast("int"))
+    newest_first = F.coalesce(first_key["descending"], F.lit(False))
     return requests.withColumns(
         {
-            "since": F.when(is_sorted_by_time("-") & (count > 0), F.try_element_at(periods, -count)),
-            "until": F.when(is_sorted_by_time("") & (count > 0), F.try_element_at(periods, count)),
+            "since": F.when(newest_first, F.try_element_at(periods, -count)),
+            "until": F.when(~newest_first, F.try_element_at(periods, count)),
         }
     )
 
@@ -141,8 +152,8 @@ def _is_within_limit() -> Column:
     return F.expr("(period < since OR period > until) IS NOT TRUE")
 
 
-def _layouts(requests: DataFrame) -> DataFrame:
-    """Each request's ``columns`` and ``sort_keys``, worked out once instead of for every row of its answer."""
+def _with_layout(requests: DataFrame) -> DataFrame:
+    """Add the answer's ``columns``, and the usable ``sort_keys``, which both the sort and the early cut follow."""
 
     def column(name: Column) -> Column:
         return F.struct(name.alias("name"), _grain_of(name).alias("grain"))
@@ -153,8 +164,7 @@ def _layouts(requests: DataFrame) -> DataFrame:
     names = F.concat(F.array_distinct("group_by"), F.col("wanted.label"))
     sortable = F.array_append(names, TIME_DIMENSION)
     sort_keys = F.filter(F.transform("order_by", sort_key), lambda key: F.array_contains(sortable, key["name"]))
-    layout = {"columns": F.transform(names, column), "sort_keys": sort_keys}
-    return requests.withColumns(layout).select("request_id", "grain", "is_cumulative", "row_limit", *layout)
+    return requests.withColumns({"columns": F.transform(names, column), "sort_keys": sort_keys})
 
 
 def _sorted_and_limited(rows: DataFrame) -> DataFrame:
@@ -169,7 +179,7 @@ def _sorted_and_limited(rows: DataFrame) -> DataFrame:
         )
 
     order = [F.transform("sort_keys", ascending), *map(F.asc_nulls_last, _ROW_KEY)]
-    numbered = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
+    numbered = rows.withColumn("row_no", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
     return numbered.where(F.col("row_limit").isNull() | (F.col("row_no") <= F.col("row_limit")))
 
 
@@ -178,7 +188,7 @@ def _as_json(rows: DataFrame) -> DataFrame:
         return F.coalesce(*(read(column).cast("variant") for read in (_number_in, _date_in, _text_in)))
 
     row = F.to_json(F.map_from_arrays("columns.name", F.transform("columns", value)))
-    return rows.select("request_id", "row_no", row.alias("row"))
+    return rows.select("query", "row_no", row.alias("row"))
 
 
 def _number_in(column: Column) -> Column:

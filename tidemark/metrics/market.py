@@ -28,7 +28,7 @@ class TimeRange:
     @classmethod
     def of_spine(cls, spine: DataFrame) -> TimeRange:
         """The days of a published time spine."""
-        return cls(spine.agg(F.min("date_day")).scalar(), spine.agg(F.max("date_day")).scalar())
+        return cls(*spine.agg(F.min("date_day"), F.max("date_day")).first())
 
     @property
     def is_open(self) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import percent_change
-from tidemark.functions.periods import GRAINS, WHOLE_SPAN, Grain, period_end, period_start
+from tidemark.functions.periods import GRAINS, SPLIT_WEEKS, WHOLE_SPAN, Grain, period_end, period_start
 from tidemark.functions.statistics import variance, volatility
 from tidemark.metrics.definitions import COIN_METRICS, Basis, CoinMetric, Statistic
 from tidemark.metrics.market import Market, TimeRange
@@ -60,7 +60,7 @@ def coin_metrics(
     """
     metrics = list(dict.fromkeys(COIN_METRICS[metric] if isinstance(metric, str) else metric for metric in metrics))
     grains = [grains] if isinstance(grains, str) else list(grains)
-    if unknown := set(grains) - {*GRAINS, WHOLE_SPAN}:
+    if unknown := set(grains) - {*GRAINS, *SPLIT_WEEKS, WHOLE_SPAN}:
         raise ValueError(f"Unknown grain {unknown.pop()!r}; choose from {', '.join(GRAINS)}.")
     if dimensions and fill is not Fill.NONE:
         raise ValueError("Empty periods can be filled only for whole coins, not by dimension.")
@@ -102,17 +102,19 @@ class Measuring:
     time_range: TimeRange = TimeRange()
     basis: Basis = Basis.EXPANDING_MEAN
 
-    def tally(self, rows: DataFrame, constant: Sequence[str] = ()) -> DataFrame:
+    def tally(self, rows: DataFrame, constant: Sequence[str] = (), averaged: Column | bool = True) -> DataFrame:
         """Aggregate daily rows to what the metrics need of each series and period, keeping its ``constant`` columns.
 
-        Rows before the time range are tallied under its first period, where only cumulative metrics see them.
+        Rows before the time range are tallied under its first period, where only cumulative metrics see them. Moving
+        averages are worked out only for the series that are ``averaged``.
         """
         days, date, day, period = self.time_range, F.col("date"), F.col("day"), F.col("period")
         is_reported = date.isNotNull() if days.start is None else date >= days.first_day
 
         # For a moving average a row also lends its value to the following days, which makes it an ordinary mean.
         lends = any(metric.is_moving for metric in self.metrics)
-        rows = rows.withColumn("offset", F.explode(F.lit(list(range(MOVING_AVERAGE_DAYS)))) if lends else F.lit(0))
+        offsets = F.when(F.lit(averaged), F.lit(list(range(MOVING_AVERAGE_DAYS)))).otherwise(F.lit([0]))
+        rows = rows.withColumn("offset", F.explode(offsets) if lends else F.lit(0))
         rows = rows.withColumns({"day": F.date_add(date, "offset"), "is_own": F.col("offset") == 0})
         rows = rows.withColumn("period", period_start(days.not_before_start(day), self.grain)).withColumns(
             {

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.periods import GRAINS, WHOLE_SPAN, period_start
+from tidemark.functions.periods import GRAINS, WHOLE_SPAN, joint_grain, period_start
 from tidemark.metrics.definitions import (
     COIN_METRICS,
     LABEL_DIMENSIONS,
@@ -51,7 +51,6 @@ def query_metrics(
     time_range: TimeRange = TimeRange(),
     basis: Basis = Basis.EXPANDING_MEAN,
     null_as_zero: bool = False,
-    known_coins: Collection[str] = (),
 ) -> DataFrame:
     """Answer a metric query. The result has one column per element of ``group_by`` and of ``metrics``.
 
@@ -59,7 +58,7 @@ def query_metrics(
         metrics: Market metrics by their names, and per-coin metrics as ``<asset>_<metric>``.
         group_by: ``metric_time`` with an optional grain, as in ``metric_time__month``; for per-coin metrics also
             ``symbol`` and ``name``. Without any there is one row. Periods without a date of the calendar appear only
-            if a cumulative metric is asked for.
+            if a cumulative metric is asked for. Beside a month, quarter or year, a week is split at its boundary.
         where: A condition on panel rows. It does not change the calendar.
         order_by: Result columns; a leading minus sorts descending, nulls come last, and ``metric_time`` stands for
             the time at whatever grain. The grouping columns break ties.
@@ -67,7 +66,6 @@ def query_metrics(
         time_range: The days to report on.
         basis: What the first and last values of a period are.
         null_as_zero: Let a coin without a value compete as zero in market metrics.
-        known_coins: Coins whose metrics may be named without looking them up in the universe.
 
     Raises:
         ValueError: For an empty metric list, or a metric, dimension, sort key or limit that makes no sense.
@@ -82,7 +80,7 @@ def query_metrics(
     grain, labels = _grouping(group_by, wanted)
     sort_keys = _sort_keys(order_by, group_by, metrics)
     coins = sorted({metric.asset for metric in wanted if isinstance(metric, _OfOneCoin)})
-    _require_listed(market, set(coins) - set(known_coins))
+    _require_listed(market, set(coins))
 
     if where is not None:
         market = market.where(where)
@@ -125,10 +123,7 @@ def _grouping(group_by: Sequence[str], wanted: Sequence[MarketMetric | _OfOneCoi
     labels = [name for name in LABEL_DIMENSIONS if name in group_by]
     if labels and any(isinstance(metric, MarketMetric) for metric in wanted):
         raise ValueError(f"Metrics across coins have no dimension {labels[0]!r}.")
-    grains = {TIME_GRAINS[name] for name in group_by if name in TIME_GRAINS}
-    grain = min(grains, key=GRAINS.index, default=WHOLE_SPAN)
-    if grain == "week" and len(grains) > 1:
-        raise ValueError("Weeks do not nest in months, quarters or years; group by one of them, or by day as well.")
+    grain = joint_grain([TIME_GRAINS[name] for name in group_by if name in TIME_GRAINS])
     if grain == WHOLE_SPAN and any(metric.source.is_moving for metric in wanted):
         raise ValueError(f"A moving average needs the dimension {TIME_DIMENSION!r}.")
     return grain, labels

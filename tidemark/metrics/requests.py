@@ -29,19 +29,10 @@ def check_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
     metric lacks every dimension, but is no error by itself.
     """
     limit = F.when(F.col("row_limit") < 2.0**63, F.col("row_limit")).try_cast("bigint")
-    lists = {name: F.coalesce(name, F.array()) for name in ("group_by", "order_by")}
-    request = ["request_id", *lists, "row_limit"]
-    mentions = requests.withColumns({**lists, "row_limit": limit})
-    mentions = mentions.select(*request, F.posexplode_outer("metrics").alias("position", "label"))
-    resolved = salted_join(mentions, declared, ["label"], salt_by="request_id", how="left")
-
-    def is_foreign(dimension: Column) -> Column:
-        spellings = F.array(dimension, F.regexp_replace(dimension, _SUFFIX, "$1"))
-        return ~F.coalesce(F.arrays_overlap("dimensions", spellings), F.lit(False))
-
+    resolved = _mentions(requests, declared).withColumn("row_limit", limit)
     is_mention = F.col("position").isNotNull()
-    invalid_pairs = F.when(is_mention, F.size(F.filter("group_by", is_foreign))).otherwise(0)
-    checked = resolved.groupBy(*request).agg(
+    invalid_pairs = F.when(is_mention, F.size(F.filter("group_by", _is_foreign))).otherwise(0)
+    checked = resolved.groupBy("request_id", "group_by", "order_by", "row_limit").agg(
         F.sum(invalid_pairs).cast("int").alias("invalid_pairs"),
         F.count_if(is_mention & F.col("metric").isNull()).cast("int").alias("unknown_metrics"),
         F.count_if(is_mention).alias("mentions"),
@@ -49,3 +40,35 @@ def check_requests(requests: DataFrame, declared: DataFrame) -> DataFrame:
     )
     is_faulty = (F.col("mentions") == 0) | (F.col("invalid_pairs") > 0)
     return checked.withColumn("status", F.when(is_faulty, "ERROR").otherwise("CREATED")).drop("mentions")
+
+
+def request_errors(requests: DataFrame, declared: DataFrame) -> DataFrame:
+    """Why requests are errors: one row per metric and dimension that do not go together, with the valid choices.
+
+    Both are numbered from 1 as the client listed them. A request without metrics has one row, numbered 0 and 0.
+    """
+    is_mention = F.col("position").isNotNull()
+    grouping = F.when(is_mention, F.col("group_by")).otherwise(F.array(F.lit(None)))
+    pairs = _mentions(requests, declared).select("*", F.posexplode(grouping).alias("at", "dimension"))
+    reason = F.when(~is_mention, "no_metrics").when(F.isnull("metric"), "unknown_metric").otherwise("invalid_dimension")
+    return pairs.where(_is_foreign(F.col("dimension"))).select(
+        "request_id",
+        F.coalesce(F.col("position") + 1, F.lit(0)).alias("metric_no"),
+        (F.col("at") + is_mention.cast("int")).alias("dimension_no"),
+        F.col("label").alias("metric"),
+        "dimension",
+        reason.alias("reason"),
+        F.when(is_mention, F.coalesce("dimensions", F.array())).alias("valid_dimensions"),
+    )
+
+
+def _mentions(requests: DataFrame, declared: DataFrame) -> DataFrame:
+    """One row per request and named metric, with its declaration if any. A request without any has one row of nulls."""
+    requests = requests.withColumns({name: F.coalesce(name, F.array()) for name in ("group_by", "order_by")})
+    mentions = requests.select("*", F.posexplode_outer("metrics").alias("position", "label")).drop("metrics")
+    return salted_join(mentions, declared, ["label"], salt_by="request_id", how="left")
+
+
+def _is_foreign(dimension: Column) -> Column:
+    spellings = F.array(dimension, F.regexp_replace(dimension, _SUFFIX, "$1"))
+    return ~F.coalesce(F.arrays_overlap("dimensions", spellings), F.lit(False))

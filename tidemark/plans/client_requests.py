@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.metrics import Market
 from tidemark.metrics.answers import answer_requests, prepare_requests
-from tidemark.metrics.requests import declared_metrics, check_requests
+from tidemark.metrics.requests import check_requests, declared_metrics, request_errors
 from tidemark.session import cut_lineage, output_folder
 from tidemark.sources.inputs import read_table
 from tidemark.sources.outputs import export
@@ -22,15 +22,19 @@ def metric_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(spark, data_dir).select("request_id", "status", "invalid_pairs", "unknown_metrics", "row_limit")
 
 
+def metric_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell clients why their queries were rejected: each bad pair of metric and dimension, with the valid choices."""
+    return request_errors(read_table(spark, data_dir, "metric_requests"), metric_listing(spark, data_dir))
+
+
 def metric_requests_answer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer all valid submitted queries in one run, each with its own metrics, grouping, order and limit.
 
-    Writes and returns ``answers.json``: ``request_id``, ``row_no`` and the result ``row`` as a JSON object. Queries
-    that cannot be answered are written to ``refusals.json`` with the reason.
+    Writes and returns ``answers.json``: ``request_id``, ``row_no`` and the result ``row`` as a JSON object. A query
+    that cannot be answered has one row, numbered 0, with the reason as its ``refusal``.
     """
     folder, market = output_folder(spark, out_dir), Market.read(spark, data_dir)
     requests = cut_lineage(prepare_requests(_checked(spark, data_dir), market.calendar))
-    export(requests.select("request_id", "refusal").dropna(), f"{folder}/refusals.json", "json", replace=True)
     return export(answer_requests(requests, market), f"{folder}/answers.json", "json", replace=True)
 
 

@@ -31,3 +31,17 @@ SELECT request_id, CASE WHEN len(metrics) > 0 AND invalid = 0 THEN 'CREATED' ELS
        TRY_CAST(trunc(row_limit) AS BIGINT) AS row_limit
 FROM counted
 """
+
+METRIC_REQUEST_ERRORS = f"""
+WITH declared AS ({METRIC_LISTING}),
+mentions AS (SELECT *, unnest(metrics) AS label, generate_subscripts(metrics, 1) AS metric_no FROM metric_requests),
+pairs AS (SELECT *, unnest(group_by) AS dimension, generate_subscripts(group_by, 1) AS dimension_no FROM mentions)
+SELECT request_id, CAST(metric_no AS INTEGER) AS metric_no, CAST(dimension_no AS INTEGER) AS dimension_no,
+       label AS metric, dimension, if(declared.metric IS NULL, 'unknown_metric', 'invalid_dimension') AS reason,
+       coalesce(dimensions, []) AS valid_dimensions
+FROM pairs LEFT JOIN declared USING (label)
+WHERE (list_contains(dimensions, dimension)
+       OR list_contains(dimensions, regexp_replace(dimension, '(?s)^(.*)__.*', '\\1'))) IS NOT TRUE
+UNION ALL
+SELECT request_id, 0, 0, NULL, NULL, 'no_metrics', NULL FROM metric_requests WHERE coalesce(len(metrics), 0) = 0
+"""

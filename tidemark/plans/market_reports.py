@@ -4,31 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.extremes import laggard, leader, nonzero_min
-from tidemark.metrics import MARKET_METRICS, Market, coin_metrics, query_metrics
+from tidemark.metrics import MARKET_METRICS, Market, TimeRange, coin_metrics, query_metrics
 from tidemark.metrics.per_list import PRICE_VOLATILITY_EXTREMES, volatility_extremes_by_list
 from tidemark.operators import coin_lists, history
 from tidemark.operators.calendars import Calendar, anchor_of
 from tidemark.operators.fields import PRICE
 from tidemark.session import cut_lineage, output_folder
-from tidemark.settings import CONFIGURED_COINS
-from tidemark.sources.inputs import read_for_parsing, read_panel, read_table
+from tidemark.settings import LARGE_COIN_METRICS, OVERVIEW_METRICS
+from tidemark.sources.inputs import read_panel, read_table
 from tidemark.sources.outputs import export
+from tidemark.warehouse import Warehouse
 
 _BY_MONTH, _BY_WEEK, _NEWEST_FIRST = ("metric_time__month",), ("metric_time__week",), ("-metric_time",)
 
-# The weekly overview: plain, cumulative and cross-coin metrics side by side.
-OVERVIEW_METRICS = (
-    "quorvane_average_price_usd",
-    "brumvik_price_volatility",
-    "brumvik_price_moving_average_7d",
-    "max_price_all_coins",
-    "wrapped_brumvik_last_market_cap_usd",
-)
-
 _VOLATILITY_EXTREMES = (
     "max_market_cap_volatility_all_coins",
     "coin_with_max_market_cap_volatility",
@@ -62,10 +54,25 @@ def metric_query(
     group_by: Sequence[str] = _BY_WEEK,
     order_by: Sequence[str] = _NEWEST_FIRST,
     limit: float | None = 52.9,
+    where: Column | str | None = None,
 ) -> DataFrame:
     """Answer any metric query over a data folder; by default, the weekly overview of the last year."""
-    market = Market.read(spark, data_dir)
-    return query_metrics(market, metrics, group_by, order_by=order_by, limit=limit, known_coins=CONFIGURED_COINS)
+    return query_metrics(Market.read(spark, data_dir), metrics, group_by, where, order_by, limit)
+
+
+def spine_metric_query(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    metrics: Sequence[str] = LARGE_COIN_METRICS,
+    group_by: Sequence[str] = _BY_WEEK + _BY_MONTH,
+    where: Column | str | None = "market_cap >= 100000000",
+) -> DataFrame:
+    """Publish the time spine and answer a metric query over its days; by default, large coins by week and month."""
+    latest = read_panel(spark, data_dir).agg(F.max("date")).scalar()
+    days = TimeRange.of_spine(Warehouse(spark, out_dir).publish_time_spine(latest))
+    market = Market.read(spark, data_dir).where(F.col("date") >= days.first_day)
+    return query_metrics(market, metrics, group_by, where, time_range=days)
 
 
 def market_cap_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,7 @@ def daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_volatility_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly most and least volatile coins straight from raw JSON, for when there is no typed history."""
     universe = read_table(spark, data_dir, "coin_universe")
-    prices = history.daily_figures(read_for_parsing(spark, data_dir, "raw_history"), {"price": PRICE})
+    prices = history.daily_figures(read_table(spark, data_dir, "raw_history"), {"price": PRICE})
     calendar = Calendar.of_anchor(read_table(spark, data_dir, "raw_history"), anchor_of(universe))
     return query_metrics(Market(prices, universe, calendar), PRICE_VOLATILITY_EXTREMES, _BY_MONTH)
 

@@ -60,6 +60,28 @@ SELECT opening AS metric_time__week,
 FROM coins GROUP BY ALL ORDER BY metric_time__week DESC LIMIT 52
 """
 
+SPINE_METRIC_QUERY = f"""
+WITH {anchored()},
+spine AS (
+    SELECT CAST(unnest(generate_series(max(date) - 3650, max(date) + 30, INTERVAL 1 DAY)) AS DATE) AS date
+    FROM daily_history
+),
+periods AS (
+    SELECT {start_of("week")} AS week, {start_of("month")} AS month, min(date) AS opening, max(date) AS closing
+    FROM spine GROUP BY ALL
+),
+kept AS (FROM aligned SEMI JOIN spine USING (date) WHERE cap >= 100000000),
+coins AS (
+    SELECT week, month, u.asset, avg(price) FILTER (date >= opening) AS mean,
+           coalesce(favg(price) FILTER (date <= opening), 0) AS first_price, coalesce(favg(price), 0) AS last_price
+    FROM periods CROSS JOIN coin_universe u LEFT JOIN kept k ON k.asset = u.asset AND date <= closing GROUP BY ALL
+)
+SELECT week AS metric_time__week, month AS metric_time__month, max(mean) AS max_price_all_coins,
+       max(last_price) FILTER (asset = 'brumvik') AS brumvik_last_price_usd,
+       max({growth("price")}) AS max_price_growth_rate
+FROM coins GROUP BY ALL
+"""
+
 MARKET_CAP_GROWTH_LEADERS = f"""
 WITH {anchored()}, {running_means("month")}
 SELECT opening AS metric_time__month,

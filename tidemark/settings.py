@@ -1,8 +1,11 @@
-"""Defaults of the ready-made jobs. Every job that uses one also takes it as an argument."""
+"""An example configuration, which the ready-made jobs fall back on when they are called from Python without one.
+
+Nothing outside ``tidemark.plans`` reads it. The command line passes today's date and the watchlist in its place.
+"""
 
 from datetime import date
 
-# The business date of a run. Jobs never read the clock, so a rerun gives the same tables.
+# The business date of a run.
 AS_OF = date(2024, 3, 13)
 
 # The coins that get columns in the wide panels, in column order. The first one is the anchor.
@@ -31,3 +34,15 @@ CONFIGURED_COINS = (
     "azmorrin",
     "credvane_protocol",
 )
+
+# The weekly overview: plain, cumulative and cross-coin metrics side by side.
+OVERVIEW_METRICS = (
+    "quorvane_average_price_usd",
+    "brumvik_price_volatility",
+    "brumvik_price_moving_average_7d",
+    "max_price_all_coins",
+    "wrapped_brumvik_last_market_cap_usd",
+)
+
+# The report on large coins over the whole time spine.
+LARGE_COIN_METRICS = ("max_price_all_coins", "brumvik_last_price_usd", "max_price_growth_rate")
