@@ -39,6 +39,12 @@ def leading_bits(value: Column, bits: int) -> Column:
     return F.nanvl(scaled - (scaled - value), value)
 
 
+def leading_bits_sql(value: str, bits: int) -> str:
+    """``leading_bits`` as SQL text, for views and queries that are published as text."""
+    scaled = f"{value} * {2 ** (53 - bits) + 1}D"
+    return f"nanvl({scaled} - ({scaled} - {value}), {value})"
+
+
 def without_noise(value: Column) -> Column:
     """A computed figure without its last digits, for ranking.
 

@@ -17,10 +17,14 @@ SQL_FUNCTIONS = {
     "least_coin(coins ARRAY<STRING>, figures ARRAY<DOUBLE>) RETURNS STRING": (
         f"get(coins, int(array_position(figures, {_SMALLEST_NONZERO})) - 1)"
     ),
+    "greatest_named(pairs ARRAY<STRUCT<coin: STRING, figure: DOUBLE>>) RETURNS STRING": (
+        "get(pairs.coin, int(array_position(pairs.figure, array_max(pairs.figure))) - 1)"
+    ),
 }
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Define the functions for this session. Spark inlines them, so they cost no more than the expressions."""
+def register_sql_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Define the functions in a ``database``, or else for this session. Spark inlines them wherever they are used."""
+    kind = f"FUNCTION {database}." if database else "TEMPORARY FUNCTION "
     for signature, body in SQL_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+        spark.sql(f"CREATE OR REPLACE {kind}{signature} RETURN {body}")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.functions.arithmetic import leading_bits
+from tidemark.functions.arithmetic import leading_bits, leading_bits_sql
 
 # Values close together share their leading digits at one of two neighbouring precisions: where the
 # coarser one jumps to its next value, the finer one is in the middle of a step.
@@ -31,6 +33,22 @@ def variance(value: Column, sample: bool = False) -> Column:
     return result.otherwise(spread(value))
 
 
+def sample_variance_sql(value: str) -> str:
+    """The sample ``variance`` of a column as SQL text, for views that outlive the session."""
+    close = (
+        f"WHEN {leading_bits_sql(f'min({value})', bits)} = {leading_bits_sql(f'max({value})', bits)} "
+        f"THEN var_samp({value} - {leading_bits_sql(value, bits)})"
+        for bits in _SHARED_BITS
+    )
+    constant = f"WHEN min({value}) = max({value}) AND count({value}) > 1 THEN 0D"
+    return f"CASE {constant} {' '.join(close)} ELSE var_samp({value}) END"
+
+
+def mean_error(value: Column) -> Column:
+    """The most by which rounding can move the mean, in whatever order it is added up. A single value has none."""
+    return (F.count(value) - 1) * sys.float_info.epsilon * F.avg(F.abs(value))
+
+
 def volatility(value: Column) -> Column:
     """Population standard deviation over mean: exactly 0 for constant values, null without values or at mean 0."""
     mean = F.avg(value)
