@@ -13,9 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.arithmetic import percent_change, without_noise
+from tidemark.functions.arithmetic import percent_change
 from tidemark.functions.arrays import first_mentions
 from tidemark.functions.extremes import greatest_coin, least_coin, nonzero_least
+from tidemark.functions.statistics import mean_error
 from tidemark.operators.keyed import first_per_key, top_per_key
 from tidemark.operators.series import CHANGE_DAYS
 from tidemark.session import cut_lineage
@@ -52,11 +53,12 @@ def top_of_each_pull(pulls: DataFrame, count: int = TOP_COINS) -> DataFrame:
 
 
 def mean_change_by_name(listing: DataFrame) -> DataFrame:
-    """The mean 7-day change per coin name, with ``is_leader`` on every name that has the highest."""
-    figures = F.count("*").alias("listings"), F.avg("price_change_7d").alias("coin_price_change_7d")
-    names = cut_lineage(listing.groupBy("coin_name").agg(*figures))
-    mean = without_noise(F.col("coin_price_change_7d"))
-    return names.withColumn("is_leader", F.coalesce(mean == names.agg(F.max(mean)).scalar(), F.lit(False)))
+    """The mean 7-day change per coin name, with ``is_leader`` on every name that has the highest but for rounding."""
+    change, mean, error = F.col("price_change_7d"), F.col("coin_price_change_7d"), F.col("error")
+    figures = F.count("*").alias("listings"), F.avg(change).alias("coin_price_change_7d")
+    names = cut_lineage(listing.groupBy("coin_name").agg(*figures, mean_error(change).alias("error")))
+    is_leader = mean + error >= names.agg(F.max(mean - error)).scalar()
+    return names.withColumn("is_leader", F.coalesce(is_leader, F.lit(False))).drop("error")
 
 
 def movers_of_each_pull(pulls: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.arithmetic import percent_change, without_noise
-from tidemark.functions.extremes import leader
+from tidemark.functions.arithmetic import percent_change
 from tidemark.functions.periods import coin_days
-from tidemark.functions.statistics import is_constant, pearson
+from tidemark.functions.statistics import is_constant, mean_error, pearson
 from tidemark.operators.keyed import rank_and_share
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import COIN_DAY
@@ -69,13 +68,21 @@ def average_crossings(panel: DataFrame, days: int = MOVING_AVERAGE_DAYS) -> Data
 
 
 def monthly_mean_change(panel: DataFrame) -> DataFrame:
-    """Each coin's mean 7-day change per month, with ``is_leader`` on the month's one best coin."""
-    means = _changes_by_month(panel).groupBy("asset", "month_start")
-    means = cut_lineage(means.agg(F.count("*").alias("changes"), F.avg("change").alias("mean")))
-    best = leader(F.col("asset"), without_noise(F.col("mean")), F.col("asset"))
-    one_per_month = F.broadcast(means.groupBy("month_start").agg(best.alias("best")))
+    """Each coin's mean 7-day change per month, with ``is_leader`` on the month's one best coin.
+
+    Means that differ by no more than their rounding errors are tied, and the first coin by name wins.
+    """
+    change, mean, error = F.col("change"), F.col("mean"), F.col("error")
+    figures = F.count("*").alias("changes"), F.avg(change).alias("mean"), mean_error(change).alias("error")
+    means = cut_lineage(_changes_by_month(panel).groupBy("asset", "month_start").agg(*figures))
+
+    def with_monthly(rows: DataFrame, figure: Column) -> DataFrame:
+        one_per_month = F.broadcast(rows.groupBy("month_start").agg(figure.alias("best")))
+        return means.join(one_per_month, "month_start")
+
+    tied = with_monthly(means, F.max(mean - error)).where(mean + error >= F.col("best"))
     is_leader = (F.col("asset") == F.col("best")).alias("is_leader")
-    return means.join(one_per_month, "month_start").select(*means.columns, is_leader)
+    return with_monthly(tied, F.min("asset")).select(*means.drop("error").columns, is_leader)
 
 
 def monthly_change_quantiles(panel: DataFrame, quantiles: dict[str, float]) -> DataFrame:
