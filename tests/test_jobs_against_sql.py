@@ -22,6 +22,9 @@ STATEMENTS = {
 
 SORTED_RESULTS = {"volatility_report", "growth_report", "metric_query", "yearly_stats_view"}
 
+# These name coins, and so are rejected where the universe lacks them.
+OF_NAMED_COINS = {"metric_query", "spine_metric_query"}
+
 # Operators that would not survive a large input.
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -45,8 +48,12 @@ def _selected(request):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(runs, name):
+def test_job_matches_its_statement(runs, empty, name):
     data_dir, results = runs
+    if data_dir == empty and name in OF_NAMED_COINS:
+        with pytest.raises(ValueError, match="the universe has no coin"):
+            results[name].result()
+        return
     rows, plan = results[name].result()
     assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir), ordered=name in SORTED_RESULTS)
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]

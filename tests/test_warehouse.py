@@ -92,14 +92,16 @@ def test_rejected_responses_are_set_aside_with_their_reason(spark, tmp_path, emp
     records[3]["payload"] = "[]"
     landing.mkdir()
     lines = [json.dumps(record, default=str) for record in records * 2]
-    (landing / "download.json").write_text("\n".join([*lines, "not a JSON line"]))
+    unreadable = ["not a JSON line", "[]", '{"foreign": 1}']
 
-    for expected in ([("a_b", 4, 1)], []):
+    for known, expected in enumerate([[("a_b", 4, 1)], []], 2):
+        (landing / "download.json").write_text("\n".join([*lines, "", *unreadable[:known]]))
         added = loads.snapshot_ingest(spark, empty, str(tmp_path / "out"), str(landing))
         assert tuples(added.select("asset", "fetch_id", "sections")) == expected
-    rejected = Warehouse(spark, str(tmp_path / "out")).rejected.read().select("fetch_id", "rejection")
+    rejected = Warehouse(spark, str(tmp_path / "out")).rejected.read()
     reasons = ["no_response", "throttled", "http_error", "bad_payload"]
-    assert sorted_tuples(rejected) == [*enumerate(reasons), (None, "unreadable")]
+    assert sorted_tuples(rejected.select("fetch_id", "rejection")) == [*enumerate(reasons), *[(None, "unreadable")] * 3]
+    assert sorted_tuples(rejected.where("fetch_id IS NULL").select("payload")) == sorted(zip(unreadable))
 
 
 def test_a_refresh_can_be_stopped_at_any_commit_and_run_again(spark, tmp_path):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from tidemark.operators.keyed import salted_join, spread_by
 LOOKBACK_DAYS = 365
 
 
-def list_members(coin_lists: DataFrame) -> DataFrame:
-    """One row per list and coin, numbered from 1 by first mention. Needs no shuffle."""
+def list_members(coin_lists: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per list and coin, numbered from 1 by first mention, with the ``carried`` columns. Needs no shuffle."""
     coin_ids = first_mentions(split_coin_ids(F.col("coins")), asset_of)
-    members = coin_lists.select("list_id", F.posexplode(coin_ids).alias("at", "coin_id"))
+    members = coin_lists.select("list_id", *carried, F.posexplode(coin_ids).alias("at", "coin_id"))
     ordinal = (F.col("at") + 1).alias("ordinal")
-    return members.select("list_id", ordinal, "coin_id", asset_of(F.col("coin_id")).alias("asset"))
+    return members.select("list_id", *carried, ordinal, "coin_id", asset_of(F.col("coin_id")).alias("asset"))
 
 
 def flag_known(members: DataFrame, universe: DataFrame) -> DataFrame:
@@ -43,9 +45,13 @@ def expected_days(coin_lists: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     return runs.select("coin_id", F.explode(F.sequence("since", "run_date")).alias("date"))
 
 
+def stored_days(raw: DataFrame) -> DataFrame:
+    """The ``coin_id`` and ``date`` of the raw rows. A row counts only if its ``id`` is the coin that was asked for."""
+    return raw.where(F.col("asset") == asset_of(F.col("id"))).select(F.col("id").alias("coin_id"), "date")
+
+
 def missing_days(expected: DataFrame, raw: DataFrame) -> DataFrame:
-    """The expected days that are not stored. A row counts only if its ``id`` is the coin that was asked for."""
-    stored = raw.where(F.col("asset") == asset_of(F.col("id"))).select(F.col("id").alias("coin_id"), "date")
-    return absent_from(expected, stored, coin="coin_id").withColumns(
+    """The expected days that are not stored."""
+    return absent_from(expected, stored_days(raw), coin="coin_id").withColumns(
         {"asset": asset_of(F.col("coin_id")), "request_date": request_date(F.col("date"))}
     )

@@ -27,6 +27,12 @@ def days_of_mask(mask: Column) -> Column:
     return F.transform(offsets, lambda offset: F.date_add("month", offset))
 
 
+def days_from(day: Column) -> Column:
+    """The mask of the days of the row's ``month`` that are ``day`` or later. With a null day it has all of them."""
+    earlier_days = F.least(F.greatest(F.datediff(day, "month"), F.lit(0)), F.lit(31))
+    return F.call_function("shiftleft", F.lit(-1), earlier_days)
+
+
 def day_masks(rows: DataFrame, coin: str = "asset") -> DataFrame:
     """One row per coin and ``month`` in which it has rows, with the ``mask`` of their days."""
     return with_day_bit(rows).groupBy(coin, "month").agg(F.bit_or("bit").alias("mask"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.periods import coin_days
 from tidemark.operators.calendars import Calendar
-from tidemark.operators.day_sets import days_of_mask, flag_held, in_mask, with_day_bit
+from tidemark.operators.day_sets import days_from, days_of_mask, flag_held, in_mask, with_day_bit
 from tidemark.operators.fields import DEFAULT_FIELDS, JsonField, extract_fields
 from tidemark.operators.keyed import first_per_key
 from tidemark.session import cut_lineage
@@ -58,9 +58,7 @@ def unloaded_days(raw: DataFrame, target: DataFrame) -> DataFrame:
         F.max(F.when(is_raw, day)).alias("raw_latest"),
         F.max(F.when(~is_raw, day)).alias("high_water"),
     ).withColumn("high_water", F.max("high_water").over(Window.partitionBy("asset")))
-    days_up_to_mark = F.least(F.greatest(F.datediff("high_water", "month") + 1, F.lit(0)), F.lit(31))
-    later_days = F.call_function("shiftleft", F.lit(-1), days_up_to_mark)
-    return months.withColumn("beyond_mark", F.col("unloaded").bitwiseAND(later_days))
+    return months.withColumn("beyond_mark", F.col("unloaded").bitwiseAND(days_from(F.date_add("high_water", 1))))
 
 
 def days_beyond_mark(raw: DataFrame, target: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.statistics import variance
 from tidemark.operators.calendars import Calendar, anchor_of, fill_periods
 
-SPINE_DAYS_BACK, SPINE_DAYS_AHEAD = 3_650, 30
-
 
 def long_panel(panel: DataFrame, universe: DataFrame) -> DataFrame:
     """The published long panel: every row of the universe's coins, tagged with the coin as ``token``."""

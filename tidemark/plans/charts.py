@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import ticks
-from tidemark.sources.inputs import read_for_parsing
-from tidemark.sources.outputs import save_table
+from tidemark.sources.inputs import read_table
+from tidemark.sources.stored_table import by_utc_month
 from tidemark.warehouse import Warehouse
 
 
 def chart_ticks_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of ticks: one price, market cap and volume per coin and second."""
-    charts = read_for_parsing(spark, data_dir, "market_charts")
-    return save_table(ticks.chart_ticks(charts), Warehouse(spark, out_dir).path("ticks"))
+    charts = read_table(spark, data_dir, "market_charts")
+    return Warehouse(spark, out_dir).publish(ticks.chart_ticks(charts), "ticks", ticks.TICK_KEY, by_utc_month("ts"))
 
 
 def tick_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the ticks to open, high, low, close and mean per coin and UTC day, so that charts can feed the panel."""
-    return ticks.daily_bars(ticks.priced_ticks(read_for_parsing(spark, data_dir, "market_charts")))
+    return ticks.daily_bars(ticks.priced_ticks(read_table(spark, data_dir, "market_charts")))
 
 
 def tick_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing seven-day mean price at every tick, however irregular the ticks are."""
-    prices = ticks.chart_ticks(read_for_parsing(spark, data_dir, "market_charts"), ["price"])
+    prices = ticks.chart_ticks(read_table(spark, data_dir, "market_charts"), ["price"])
     return ticks.trailing_tick_mean(prices).withColumnRenamed("mean", "price_moving_average_7d")

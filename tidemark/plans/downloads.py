@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import audits, coin_lists, responses
-from tidemark.sources.inputs import read_for_parsing, read_table
+from tidemark.operators import audits, coin_lists, downloads, responses
+from tidemark.sources.inputs import read_table
 from tidemark.sources.outputs import save_table
+from tidemark.sources.schemas import COIN_LISTS
 from tidemark.warehouse import Warehouse
 
 
@@ -23,9 +27,32 @@ def download_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return save_table(missing, Warehouse(spark, out_dir).path("download_plan"))
 
 
+def download_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    coin_ids: Sequence[str] | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Carry out the download runs on the landed responses, and count each coin's skipped, stored and missing days.
+
+    Every coin list is a run on its own date. With ``coin_ids`` there is just one run, ``as_of`` a date or today. What
+    the runs store is appended to the warehouse's raw history.
+    """
+    if coin_ids is None:
+        runs = read_table(spark, data_dir, "coin_lists")
+    else:
+        runs = spark.createDataFrame([(0, as_of or date.today(), ",".join(coin_ids))], COIN_LISTS)
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.raw.seed(read_table(spark, data_dir, "raw_history", missing_ok=True))
+    done = downloads.carry_out(runs, read_table(spark, data_dir, "snapshot_responses"), warehouse.raw.read())
+    warehouse.insert(done.snapshots)
+    return done.accounts
+
+
 def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the download attempts per coin and day: which days were fetched, and why others were given up."""
-    return responses.attempt_summary(read_for_parsing(spark, data_dir, "snapshot_responses"))
+    return responses.attempt_summary(read_table(spark, data_dir, "snapshot_responses"))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,29 @@ FROM wanted w
 WHERE NOT EXISTS (FROM raw_history r WHERE r.asset = w.asset AND r.date = w.date AND r.id = w.coin_id)
 """
 
+DOWNLOAD_RUNS = f"""
+WITH {LIST_MEMBERS},
+wanted AS (SELECT DISTINCT list_id, coin_id, run_date, run_date - CAST(back AS INTEGER) AS date
+           FROM mentions, range(366) AS days(back)),
+looked_up AS (
+    SELECT *, EXISTS (FROM raw_history r WHERE r.asset = replace(w.coin_id, '-', '_') AND r.date = w.date
+                                               AND r.id = w.coin_id) AS held,
+           EXISTS (FROM snapshot_responses s WHERE s.coin_id = w.coin_id AND s.date = w.date AND {IS_USABLE}
+                                                   AND epoch(fetched_at) < epoch(w.run_date + 1)) AS offered
+    FROM wanted w
+),
+played AS (
+    SELECT *, held OR coalesce(bool_or(offered) OVER earlier_runs, false) AS is_skipped FROM looked_up
+    WINDOW earlier_runs AS (
+        PARTITION BY coin_id, date ORDER BY run_date, list_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT list_id, coin_id, run_date, CAST(count(*) FILTER (is_skipped) AS INTEGER) AS skipped,
+       CAST(count(*) FILTER (offered AND NOT is_skipped) AS INTEGER) AS stored,
+       CAST(count(*) FILTER (NOT offered AND NOT is_skipped) AS INTEGER) AS missing
+FROM played GROUP BY ALL
+"""
+
 FETCH_OUTCOMES = f"""
 SELECT coin_id, date, count(*) AS attempts, count(*) FILTER (status = 429) AS throttled,
        CASE WHEN bool_or(usable) THEN 'fetched'

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import listings
+from tidemark.operators import advice, listings
 from tidemark.sources.inputs import read_panel, read_table
 from tidemark.sources.outputs import save_table
 from tidemark.warehouse import Warehouse
@@ -32,3 +32,8 @@ def top_coins_as_of(spark: SparkSession, data_dir: str, as_of: date = date(2024,
     """The five largest coins on a past date according to stored history, in the whole market and on the watchlist."""
     scopes = {"all": None, "watchlist": read_table(spark, data_dir, "watchlist")}
     return listings.top_assets(read_panel(spark, data_dir), as_of, scopes)
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest, for every user's list, buying the top-five coin that rose most last week against holding all five."""
+    return advice.backtest_best_mover(read_table(spark, data_dir, "coin_lists"), read_panel(spark, data_dir))

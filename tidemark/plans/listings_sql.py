@@ -1,6 +1,6 @@
 """The results of ``listings`` in DuckDB SQL."""
 
-from tidemark.plans.common_sql import CHANGES, ENTRIES
+from tidemark.plans.common_sql import CHANGES, ENTRIES, LIST_MEMBERS
 
 TOP_COINS_LISTING = f"""
 WITH {ENTRIES},
@@ -41,3 +41,26 @@ SELECT scope,
        change AS price_change_7d
 FROM scoped QUALIFY place <= 5
 """
+
+RECOMMENDATION_BACKTEST = f"""
+WITH {LIST_MEMBERS},
+prices AS (SELECT asset, date, current_price_usd AS price, market_cap_usd AS cap FROM daily_history WHERE price > 0),
+mondays AS (
+    SELECT p.asset, p.date AS week_start, p.cap, 100 * (p.price - e.price) / e.price AS change,
+           arg_max(l.price, l.date) / p.price AS factor
+    FROM prices p JOIN prices e ON e.asset = p.asset AND e.date = p.date - 7
+    JOIN prices l ON l.asset = p.asset AND l.date BETWEEN p.date AND p.date + 7
+    WHERE isodow(p.date) = 1 GROUP BY p.asset, p.date, p.cap, p.price, e.price
+),
+baskets AS (
+    FROM members JOIN coin_lists USING (list_id) JOIN mondays USING (asset) WHERE week_start + 7 <= run_date
+    QUALIFY row_number() OVER (PARTITION BY list_id, week_start ORDER BY cap DESC NULLS LAST, ordinal) <= 5
+),
+weeks AS (
+    SELECT list_id, week_start, first(asset ORDER BY change DESC, ordinal) AS pick, max(change) AS price_change_7d,
+           first(factor ORDER BY change DESC, ordinal) AS pick_factor, avg(factor) AS basket_factor
+    FROM baskets GROUP BY list_id, week_start
+)
+SELECT *, product(pick_factor) OVER so_far AS pick_wealth, product(basket_factor) OVER so_far AS basket_wealth
+FROM weeks WINDOW so_far AS (PARTITION BY list_id ORDER BY week_start)
+"""

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import safe_division
 from tidemark.operators import audits, history, wide
+from tidemark.operators.day_sets import flag_held
 from tidemark.operators.fields import PANEL_FIELDS, PRICE, VOLUME, JsonField, extract_fields, quotes_by_currency
 from tidemark.session import cut_lineage
 from tidemark.settings import AS_OF
-from tidemark.sources.inputs import read_for_parsing, read_table, table_path
-from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS, SNAPSHOT_RESPONSES
+from tidemark.sources.inputs import read_landed_responses, read_table, table_path
+from tidemark.sources.schemas import COIN_DAY, IDENTITY, SECTIONS
 from tidemark.warehouse import Warehouse
 
-# A field map for readers who want euro prices and community figures instead of the default fields.
-COMMUNITY_FIELDS = {
+# Field maps for readers who want euro prices and community figures instead of the default fields.
+EURO_FIELDS = {
     "current_price_eur": JsonField("market_data", "current_price.eur"),
     "total_volume_usd": VOLUME,
     "subscribers": JsonField("developer_data", "subscribers", "int"),
-    "search_matches": JsonField("public_interest_stats", "search_matches", "int"),
 }
+COMMUNITY_FIELDS = EURO_FIELDS | {"search_matches": JsonField("public_interest_stats", "search_matches", "int")}
 
 
 def warehouse_refresh(
@@ -45,7 +46,7 @@ def warehouse_refresh(
         lambda: warehouse.raw.seed(_stored(spark, data_dir, "raw_history")),
         lambda: warehouse.typed.seed(_stored(spark, data_dir, "daily_history")),
     )
-    coins = wide.short_list(read_table(spark, data_dir, "watchlist")) if coins is None else coins
+    coins = wide.column_order(read_table(spark, data_dir, "watchlist")) if coins is None else coins
     landed = _landed(spark, data_dir, landing_dir)
     return warehouse.refresh(landed, read_table(spark, data_dir, "coin_universe"), coins, as_of)
 
@@ -73,7 +74,7 @@ def raw_history_upsert(
     """
     warehouse = Warehouse(spark, out_dir)
     warehouse.raw.seed(_stored(spark, data_dir, "raw_history"))
-    merged = warehouse.upsert(read_for_parsing(spark, data_dir, "snapshot_responses"), as_of)
+    merged = warehouse.upsert(read_table(spark, data_dir, "snapshot_responses"), as_of)
     return extract_fields(merged, {"price_usd": PRICE}).select(
         F.coalesce("origin", F.lit("kept")).alias("origin"),
         F.coalesce("fetch_id", "row_id").alias("source_id"),
@@ -98,7 +99,7 @@ def raw_history_compact(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def typed_history_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the typed daily history from the whole raw history, as a first run does."""
-    typed = history.typed_history(read_for_parsing(spark, data_dir, "raw_history"))
+    typed = history.typed_history(read_table(spark, data_dir, "raw_history"))
     return Warehouse(spark, out_dir).typed.rebuild(typed)
 
 
@@ -108,7 +109,7 @@ def typed_history_incremental(spark: SparkSession, data_dir: str, out_dir: str |
     warehouse.typed.seed(_stored(spark, data_dir, "daily_history"))
     stored = warehouse.typed.read()
     added = warehouse.load_newer(read_table(spark, data_dir, "raw_history"))
-    return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+    return _with_added(stored, added)
 
 
 def typed_history_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +126,25 @@ def custom_field_extract(
     spark: SparkSession, data_dir: str, fields: Mapping[str, JsonField | Column] = COMMUNITY_FIELDS
 ) -> DataFrame:
     """Extract the caller's own typed ``fields`` from every raw row, in place of the five default ones."""
-    return extract_fields(read_for_parsing(spark, data_dir, "raw_history"), fields)
+    return extract_fields(read_table(spark, data_dir, "raw_history"), fields)
+
+
+def custom_field_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fields: Mapping[str, JsonField | Column] = EURO_FIELDS,
+) -> DataFrame:
+    """Keep a typed history of the caller's own ``fields``; return all of its rows, the new ones ``added``.
+
+    A first load brings the table ``custom_history`` up to the days of the typed history, and a second one appends the
+    raw days beyond each coin's latest.
+    """
+    warehouse, raw, name = Warehouse(spark, out_dir), read_table(spark, data_dir, "raw_history"), "custom_history"
+    typed_days = flag_held(history.first_stored(raw), _stored(spark, data_dir, "daily_history")).where("is_held")
+    warehouse.load_fields(typed_days, fields, name)
+    stored = warehouse.field_table(raw, fields, name).read()
+    return _with_added(stored, warehouse.load_fields(raw, fields, name))
 
 
 def currency_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +154,7 @@ def currency_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each coin day's turnover (volume over cap) and implied supply (cap over price); 0 where undefined."""
-    days = history.daily_figures(read_for_parsing(spark, data_dir, "raw_history"), {**PANEL_FIELDS, "volume": VOLUME})
+    days = history.daily_figures(read_table(spark, data_dir, "raw_history"), {**PANEL_FIELDS, "volume": VOLUME})
     return days.select(
         *COIN_DAY,
         safe_division(F.col("volume"), F.col("market_cap")).alias("turnover"),
@@ -143,10 +162,14 @@ def volume_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_added(stored: DataFrame, added: DataFrame) -> DataFrame:
+    return stored.withColumn("added", F.lit(False)).unionByName(added.withColumn("added", F.lit(True)))
+
+
 def _landed(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
     if landing_dir is None:
-        return read_for_parsing(spark, data_dir, "snapshot_responses")
-    return spark.read.schema(SNAPSHOT_RESPONSES).json(landing_dir)
+        return read_table(spark, data_dir, "snapshot_responses")
+    return read_landed_responses(spark, landing_dir)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

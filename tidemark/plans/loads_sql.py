@@ -80,3 +80,17 @@ SELECT asset, date, coalesce(volume / nullif(market_cap_usd, 0), 0) AS turnover,
        coalesce(market_cap_usd / nullif(current_price_usd, 0), 0) AS implied_supply
 FROM (SELECT asset, date, {double_at("market_data", "total_volume.usd")} AS volume, {TYPED_FIGURES} FROM first_raw)
 """
+
+CUSTOM_FIELD_LOAD = f"""
+WITH {TYPED_RAW},
+first_run AS (FROM first_raw SEMI JOIN daily_history USING (asset, date)),
+loaded AS (
+    SELECT *, false AS added FROM first_run
+    UNION ALL
+    SELECT *, true FROM first_raw r WHERE NOT EXISTS (FROM first_run f WHERE f.asset = r.asset AND f.date >= r.date)
+)
+SELECT asset, date, id, symbol, name, {double_at("market_data", "current_price.eur")} AS current_price_eur,
+       {double_at("market_data", "total_volume.usd")} AS total_volume_usd,
+       {int_at("developer_data", "subscribers")} AS subscribers, added
+FROM loaded
+"""

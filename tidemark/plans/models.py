@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import history, panels, wide
+from tidemark import catalog
+from tidemark.operators import history, listings, panels, prices, ticks, wide
+from tidemark.session import output_folder
 from tidemark.settings import CONFIGURED_COINS
 from tidemark.sources.inputs import read_panel, read_table
+from tidemark.sources.schemas import COIN_DAY
 from tidemark.warehouse import Warehouse
 
 
@@ -54,6 +57,25 @@ def yearly_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.publish_yearly_stats(read_table(spark, data_dir, "daily_history"))
 
 
+def catalog_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "tidemark"
+) -> DataFrame:
+    """Publish the typed history, its yearly statistics and the SQL helpers in a database; return a yearly overview."""
+    catalog.publish(read_table(spark, data_dir, "daily_history"), database, f"{output_folder(spark, out_dir)}/catalog")
+    return catalog.yearly_overview(read_table(spark, data_dir, "watchlist"), database)
+
+
+def price_sources_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild one table of daily prices from the typed history, then chart ticks, then listings, naming each source."""
+    charted = ticks.chart_ticks(read_table(spark, data_dir, "market_charts"), ["price", "market_cap"])
+    sources = {
+        "history": read_panel(spark, data_dir),
+        "chart": prices.opening_ticks(charted),
+        "listing": prices.opening_entries(listings.listing_entries(read_table(spark, data_dir, "listing_pulls"))),
+    }
+    return Warehouse(spark, out_dir).publish(prices.merge_sources(sources), "daily_prices", COIN_DAY)
+
+
 def coin_identity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive when each coin went by which symbol and name, for following it across renames."""
     return history.identity_spans(read_table(spark, data_dir, "daily_history"))

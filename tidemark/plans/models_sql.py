@@ -1,6 +1,7 @@
 """The results of ``models`` in DuckDB SQL."""
 
-from tidemark.plans.common_sql import TYPED_RAW, anchored, start_of, wide_cells
+from tidemark.plans.charts_sql import CHART_TICKS_LOAD
+from tidemark.plans.common_sql import ENTRIES, TYPED_RAW, anchored, laggard, leader, start_of, wide_cells
 from tidemark.settings import CONFIGURED_COINS
 
 _IS_ANCHOR = f"asset = '{CONFIGURED_COINS[0]}'"
@@ -60,3 +61,40 @@ SELECT asset, min(date) AS valid_from, lead(min(date)) OVER (PARTITION BY asset
        symbol, name, count(*) AS days
 FROM runs GROUP BY asset, symbol, name, run
 """
+
+CATALOG_PUBLISH = f"""
+WITH years AS (
+    SELECT CAST(year(date) AS INTEGER) AS analysis_date, count(DISTINCT asset) AS coins, count(*) AS record_count
+    FROM daily_history GROUP BY ALL
+),
+watched AS (
+    SELECT analysis_date, w.asset, ordinal, avg(market_cap_usd) AS cap,
+           CASE WHEN min(current_price_usd) < max(current_price_usd) AND avg(current_price_usd) <> 0
+                THEN stddev_samp(current_price_usd) / avg(current_price_usd) ELSE 0 END AS volatility
+    FROM years CROSS JOIN watchlist w LEFT JOIN daily_history h ON h.asset = w.asset AND year(date) = analysis_date
+    GROUP BY analysis_date, w.asset, ordinal
+)
+SELECT analysis_date, coins, record_count, {leader("cap")} AS largest_coin,
+       {leader("volatility")} AS most_volatile_coin, {laggard("volatility")} AS least_volatile_coin,
+       coalesce(min(volatility) FILTER (volatility <> 0), 0) AS least_volatility
+FROM years LEFT JOIN watched USING (analysis_date) GROUP BY analysis_date, coins, record_count
+"""
+
+PRICE_SOURCES_MERGE = f"""
+WITH {ENTRIES},
+observations AS (
+    SELECT asset, date, 1 AS turn, 'history' AS source, current_price_usd AS price, market_cap_usd AS market_cap
+    FROM daily_history WHERE current_price_usd > 0
+    UNION ALL
+    SELECT asset, CAST(ts AS DATE) AS day, 2, 'chart', price, market_cap FROM ({CHART_TICKS_LOAD}) WHERE price > 0
+    QUALIFY row_number() OVER (PARTITION BY asset, day ORDER BY ts) = 1
+    UNION ALL
+    SELECT replace(coin_id, '-', '_') AS asset, CAST(make_timestamp(epoch_us(pulled_at)) AS DATE) AS day, 3, 'listing',
+           current_price, market_cap
+    FROM entries WHERE current_price > 0 AND coin_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY asset, day ORDER BY pulled_at, pull_id, entry_no) = 1
+)
+SELECT asset, date, source, price, market_cap, CAST(count(*) OVER that_day AS INTEGER) AS sources,
+       min(price) OVER that_day AS low_price, max(price) OVER that_day AS high_price
+FROM observations WINDOW that_day AS (PARTITION BY asset, date) QUALIFY turn = min(turn) OVER that_day
+"""

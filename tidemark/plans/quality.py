@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.arithmetic import percent_change
 from tidemark.functions.identifiers import asset_of
-from tidemark.operators import audits, listings, ticks
-from tidemark.sources.inputs import read_for_parsing, read_table
+from tidemark.operators import audits, listings, prices, ticks
+from tidemark.session import materialize
+from tidemark.sources.inputs import read_panel, read_table
+from tidemark.sources.schemas import COIN_DAY
+from tidemark.warehouse import Warehouse
 
 
 def entity_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,18 +26,35 @@ def load_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per coin and month why raw snapshots give no usable price."""
-    return audits.price_quality(read_for_parsing(spark, data_dir, "raw_history"))
+    return audits.price_quality(read_table(spark, data_dir, "raw_history"))
 
 
 def raw_typed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the coin days that the raw or the typed history lacks, or whose price was restated by over 1 percent."""
-    raw = read_for_parsing(spark, data_dir, "raw_history")
+    raw = read_table(spark, data_dir, "raw_history")
     return audits.price_disagreements(raw, read_table(spark, data_dir, "daily_history"))
 
 
+def price_spike_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set impossible prices and isolated spikes aside, and show how they distorted each coin's monthly volatility.
+
+    Writes those rows with their reason as ``quarantined_prices``, and all rows as ``screened_history``, in which the
+    quarantined prices are null.
+    """
+    flagged, warehouse = materialize(prices.flag_bad_prices(read_panel(spark, data_dir))), Warehouse(spark, out_dir)
+    typed = flagged.withColumnsRenamed({"price": "current_price_usd", "market_cap": "market_cap_usd"})
+    is_good = F.isnull("reason")
+    screened = typed.withColumn("current_price_usd", F.when(is_good, F.col("current_price_usd"))).drop("reason")
+    warehouse.side_by_side(
+        lambda: warehouse.publish(typed.where(~is_good), "quarantined_prices", COIN_DAY),
+        lambda: warehouse.publish(screened, "screened_history", COIN_DAY),
+    )
+    return prices.screening_effect(flagged)
+
+
 def chart_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each chart's three arrays line up in time, since ticks pair them by position alone."""
-    return ticks.chart_alignment(read_for_parsing(spark, data_dir, "market_charts"))
+    return ticks.chart_alignment(read_table(spark, data_dir, "market_charts"))
 
 
 def listing_tick_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +62,7 @@ def listing_tick_check(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = listings.listing_entries(read_table(spark, data_dir, "listing_pulls"))
     asset = asset_of(F.col("coin_id")).alias("asset")
     quoted = entries.select("pull_id", "entry_no", "pulled_at", asset, "current_price")
-    charted = ticks.priced_ticks(read_for_parsing(spark, data_dir, "market_charts"))
+    charted = ticks.priced_ticks(read_table(spark, data_dir, "market_charts"))
     deviation = percent_change(F.col("tick_price"), F.col("current_price")).alias("deviation_pct")
     checked = ticks.with_latest_tick(quoted.distinct(), "pulled_at", charted, salt_by="pull_id")
     return checked.select("pull_id", "entry_no", "asset", "tick_ts", "tick_price", deviation)

@@ -1,6 +1,6 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from tidemark.plans.common_sql import CHART_POINTS, ENTRIES, TICKS, TYPED_RAW, double_at, start_of, text_at
+from tidemark.plans.common_sql import CHART_POINTS, ENTRIES, TICKS, TYPED_RAW, double_at, start_of, text_at, volatility
 
 ENTITY_KEY_AUDIT = """
 SELECT concat(id, '_', date) AS entity_key, count(*) AS row_count, count(DISTINCT asset) AS assets,
@@ -69,3 +69,20 @@ SELECT pull_id, entry_no, e.asset, ts AS tick_ts, price AS tick_price,
 FROM (SELECT *, replace(coin_id, '-', '_') AS asset FROM entries WHERE coin_id IS NOT NULL) e
 ASOF LEFT JOIN (FROM ticks WHERE price IS NOT NULL) t ON e.asset = t.asset AND epoch_us(pulled_at) >= epoch_us(ts)
 """
+
+PRICE_SPIKE_QUARANTINE = f"""
+WITH prices AS (SELECT asset, date, current_price_usd AS price FROM daily_history WHERE current_price_usd IS NOT NULL),
+screened AS (
+    SELECT p.asset, p.date, p.price,
+           CASE WHEN p.price <= 0 THEN 'not_positive'
+                WHEN count(w.price) >= 3 AND (p.price > 10 * median(w.price) OR p.price < median(w.price) / 10)
+                THEN 'spike' ELSE 'kept' END AS outcome
+    FROM prices p LEFT JOIN prices w ON w.asset = p.asset AND w.date BETWEEN p.date - 3 AND p.date + 3 AND w.price > 0
+    GROUP BY p.asset, p.date, p.price
+)
+SELECT asset, {start_of("month")} AS month_start, count(*) FILTER (outcome = 'kept') AS kept,
+       count(*) FILTER (outcome = 'not_positive') AS not_positive, count(*) FILTER (outcome = 'spike') AS spikes,
+       {volatility("price")} AS volatility_before,
+       {volatility("CASE WHEN outcome = 'kept' THEN price END")} AS volatility_after
+FROM screened GROUP BY asset, month_start
+"""

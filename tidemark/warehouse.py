@@ -6,7 +6,7 @@ to resume a refresh that was stopped is to run it again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators import calendars, history, panels, responses, wide
 from tidemark.operators.day_sets import absent_from
-from tidemark.operators.fields import PANEL_FIELDS, extract_fields
-from tidemark.operators.keyed import first_per_key
+from tidemark.operators.fields import PANEL_FIELDS, JsonField, extract_fields
+from tidemark.operators.keyed import first_per_key, salted_join
 from tidemark.session import cut_lineage, output_folder
 from tidemark.sources.inputs import to_panel
 from tidemark.sources.outputs import save_table, save_view
@@ -33,7 +33,7 @@ from tidemark.sources.schemas import (
     TEXT,
     columns,
 )
-from tidemark.sources.stored_table import StoredTable, by_month, by_year
+from tidemark.sources.stored_table import PartitionLevel, StoredTable, by_month, by_year
 
 # Raw rows that came from a response remember which one, and whether they were 'inserted' or 'replaced' others.
 STORED_RAW_HISTORY = StructType([*RAW_HISTORY, *columns(fetch_id=BIGINT, origin=TEXT)])
@@ -75,12 +75,15 @@ class Warehouse:
         """Store the first usable answer for each coin day that the raw history lacks. Returns the added rows."""
         screened, stored = cut_lineage(responses.screen_responses(landed)), self.raw.read_for_update()
         firsts = first_per_key(responses.accepted_snapshots(screened), COIN_DAY, "fetch_id")
-        new = history.with_next_row_ids(absent_from(firsts, stored), stored)
-        added, _ = self.side_by_side(
-            lambda: self.raw.append(new.withColumn("origin", F.lit("inserted"))), lambda: self._set_aside(screened)
-        )
+        new = absent_from(firsts, stored)
+        added, _ = self.side_by_side(lambda: self.insert(new), lambda: self._set_aside(screened))
         return added
 
+    def insert(self, snapshots: DataFrame) -> DataFrame:
+        """Append accepted snapshots to the raw history, after all stored rows. Returns the added rows."""
+        numbered = history.with_next_row_ids(snapshots, self.raw.read_for_update())
+        return self.raw.append(numbered.withColumn("origin", F.lit("inserted")))
+
     def upsert(self, landed: DataFrame, as_of: date, recent_days: int = 1) -> DataFrame:
         """Store the latest usable answers: replace recent days, and insert missing ones. Returns the raw history.
 
@@ -96,7 +99,9 @@ class Warehouse:
         replacing = changes.where(F.col("origin") == "replaced")
         self.raw.append(changes.where(F.col("origin") == "inserted"))
         if months := self.raw.partitions_of(replacing):
-            staying = self.raw.read(months).join(replacing, COIN_DAY, "left_anti")
+            replaced = replacing.select(*COIN_DAY, F.lit(True).alias("is_replaced"))
+            marked = salted_join(self.raw.read(months), replaced, COIN_DAY, salt_by="row_id", how="left")
+            staying = marked.where(F.isnull("is_replaced")).drop("is_replaced")
             self.raw.replace_partitions(staying.unionByName(replacing))
         return self.raw.read()
 
@@ -108,6 +113,16 @@ class Warehouse:
         """Type every raw day that the typed history lacks, late backfills included. Returns the added rows."""
         return self._load(raw, history.days_not_loaded)
 
+    def field_table(self, raw: DataFrame, fields: Mapping[str, JsonField | Column], name: str) -> StoredTable:
+        """A typed history that has the caller's ``fields`` in place of the five default ones."""
+        schema = extract_fields(raw.select(*RAW_HISTORY.names), fields).drop("row_id").schema
+        return StoredTable(self.spark, self.path(name), schema.toNullable(), COIN_DAY, [by_month()])
+
+    def load_fields(self, raw: DataFrame, fields: Mapping[str, JsonField | Column], name: str) -> DataFrame:
+        """``load_newer`` into a ``field_table``, which is created if it is absent. Returns the added rows."""
+        table = self.field_table(raw, fields, name)
+        return table.append(extract_fields(history.days_beyond_mark(raw, table.read_for_update()), fields))
+
     def growing_wide_panel(self, coins: Sequence[str]) -> StoredTable:
         """The wide panel that is extended day by day instead of being rebuilt."""
         cells = {asset + suffix: DOUBLE for asset in coins for suffix in wide.SHORT_SUFFIXES.values()}
@@ -123,8 +138,12 @@ class Warehouse:
         table.append(wide.to_wide(history.daily_figures(new, PANEL_FIELDS), coins, wide.SHORT_SUFFIXES))
         return table.read()
 
+    def publish(self, rows: DataFrame, name: str, key: Sequence[str], level: PartitionLevel = by_month()) -> DataFrame:
+        """Rebuild a table that grows with the market, partitioned by time and sorted by ``key``, and read it back."""
+        return StoredTable(self.spark, self.path(name), rows.schema.toNullable(), key, [level]).rebuild(rows)
+
     def publish_long_panel(self, typed: DataFrame, universe: DataFrame) -> DataFrame:
-        return save_table(panels.long_panel(to_panel(typed), universe), self.path("long_panel"))
+        return self.publish(panels.long_panel(to_panel(typed), universe), "long_panel", ["token", "date"])
 
     def publish_wide_panel(self, typed: DataFrame, coins: Sequence[str]) -> DataFrame:
         return save_table(wide.to_wide(to_panel(typed), coins), self.path("wide_panel"))
@@ -146,9 +165,10 @@ class Warehouse:
             return [running.result() for running in [pool.submit(in_session(step)) for step in steps]]
 
     def _set_aside(self, screened: DataFrame) -> None:
-        """Keep the unusable responses with their reason, once each."""
+        """Keep the unusable responses with their reason, once each. Unreadable ones are told apart by their text."""
         rejected, known = responses.rejected_responses(screened), self.rejected.read_for_update()
-        self.rejected.append(rejected.join(known, rejected["fetch_id"].eqNullSafe(known["fetch_id"]), "left_anti"))
+        new, old = (F.struct(rows["fetch_id"], F.md5(rows["payload"]).alias("body")) for rows in (rejected, known))
+        self.rejected.append(rejected.join(known, new == old, "left_anti"))
 
     def _load(self, raw: DataFrame | None, pending: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         raw = self.raw.read_for_update() if raw is None else raw
