@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import json
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
+from tests.support import write_data_folder
 from tidemark.cli import available_jobs, main
 
 
@@ -42,3 +44,18 @@ def test_a_refresh_takes_coin_ids(spark, empty, tmp_path):
     main(["refresh", "--data", empty, "--out", str(tmp_path), "--as-of", "2024-03-13", "--coins", "a-b, "])
     columns = spark.read.parquet(str(tmp_path / "wide_panel.parquet")).columns
     assert columns == ["date", "a_b_current_price_usd", "a_b_market_cap_usd"]
+
+
+def test_a_run_is_for_today_and_for_the_watchlist_unless_told_otherwise(spark, tmp_path):
+    data = write_data_folder(tmp_path / "data", watchlist=[("a", 1)], coin_universe=[("a", 1)])
+
+    def result(name, *arguments):
+        main(["run", *arguments, "--data", data, "--export", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name)).toArrow()
+
+    assert result("wide", "wide_panel_build").column_names == ["date", "a_current_price_usd", "a_market_cap_usd"]
+    for as_of, arguments in [(date.today(), []), (date(2020, 5, 5), ["--as-of", "2020-05-05"])]:
+        months = result(str(as_of), "spine_filled_prices", *arguments)["metric_time__month"].to_pylist()
+        assert max(months) == (as_of + timedelta(days=30)).replace(day=1)
+    with pytest.raises(SystemExit, match="does not take --as-of"):
+        result("refused", "max_drawdown", "--as-of", "2020-05-05")

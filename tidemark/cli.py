@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import plans
 from tidemark.metrics import Basis, Market, TimeRange, query_metrics
-from tidemark.plans.loads import warehouse_refresh
+from tidemark.operators.wide import column_order
 from tidemark.session import build_session
+from tidemark.sources.inputs import read_table
 from tidemark.sources.outputs import EXPORT_FORMATS, export
 
 
@@ -47,15 +48,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = available_jobs()[options.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    if options.out and not writes:
-        raise SystemExit(f"{options.job} writes no tables; use --export to save its result.")
-    return job(spark, options.data, **({"out_dir": options.out} if writes else {}))
-
-
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    coins = options.coins and [coin.replace("-", "_") for coin in options.coins]
-    return warehouse_refresh(spark, options.data, options.out, coins, options.as_of, options.landing)
+    taken = inspect.signature(job).parameters
+    given = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unused := given.keys() - taken.keys():
+        raise SystemExit(f"{options.job} does not take {', '.join(_JOB_OPTIONS[name][0] for name in sorted(unused))}.")
+    if "as_of" in taken:
+        given.setdefault("as_of", date.today())
+    if "coins" in taken and "coins" not in given:
+        given["coins"] = column_order(read_table(spark, options.data, "watchlist"))
+    return job(spark, options.data, **given)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,6 +79,23 @@ def _names(text: str) -> list[str]:
     return [name for name in map(str.strip, text.split(",")) if name]
 
 
+def _assets(text: str) -> list[str]:
+    return [coin.replace("-", "_") for coin in _names(text)]
+
+
+# The arguments of jobs that the command line can set: flag, reader and help.
+_JOB_OPTIONS = {
+    "out_dir": ("--out", str, "folder for the tables that the job writes"),
+    "as_of": ("--as-of", date.fromisoformat, "the business date of the run; default: today"),
+    "coins": ("--coins", _assets, "coins of the wide panel, anchor first; default: the watchlist"),
+    "coin_ids": ("--coin-ids", _names, "coins of a single download run; default: the runs of coin_lists"),
+    "landing_dir": ("--landing", str, "folder of JSON responses; default: the table snapshot_responses"),
+    "metrics": ("--metrics", _names, "names, separated by commas"),
+    "where": ("--where", str, "a SQL condition on panel rows"),
+    "test_from": ("--test-from", date.fromisoformat, "the first day that a model is scored on"),
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data", required=True, help="folder with the input tables")
@@ -91,15 +109,13 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run a ready-made job")
     run.add_argument("job", choices=sorted(available_jobs()), metavar="JOB")
-    run.add_argument("--out", help="folder for the tables that the job writes")
-    run.set_defaults(handler=_run)
-
     refresh = commands.add_parser("refresh", parents=[shared], help="load new responses and rebuild all models")
-    refresh.add_argument("--out", required=True, help="the warehouse folder")
-    refresh.add_argument("--as-of", type=date.fromisoformat, required=True, help="the business date of the run")
-    refresh.add_argument("--coins", type=_names, help="coins of the wide panel, anchor first; default: the watchlist")
-    refresh.add_argument("--landing", help="folder of JSON responses; default: the table snapshot_responses")
-    refresh.set_defaults(handler=_refresh)
+    refresh.set_defaults(job="warehouse_refresh")
+    for command in (run, refresh):
+        command.set_defaults(handler=_run)
+        for name, (flag, reader, purpose) in _JOB_OPTIONS.items():
+            is_needed = command is refresh and name == "out_dir"
+            command.add_argument(flag, dest=name, type=reader, required=is_needed, help=purpose)
 
     query = commands.add_parser("query", parents=[shared], help="answer a metric query")
     query.add_argument("--metrics", type=_names, required=True, help="names, separated by commas")
