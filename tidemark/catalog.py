@@ -34,7 +34,8 @@ WITH years AS (
            {database}.safe_division(sqrt(current_price_variance), avg_current_price_usd, 0) AS volatility
     FROM watched LEFT JOIN {database}.yearly_stats USING (asset, analysis_date)
 ), in_order AS (
-    SELECT analysis_date, sort_array(collect_list(struct(ordinal, asset, cap, volatility, {ranked} AS ranked))) AS listed
+    SELECT analysis_date,
+           sort_array(collect_list(struct(ordinal, asset, cap, volatility, {ranked} AS ranked))) AS listed
     FROM figures GROUP BY analysis_date
 )
 SELECT analysis_date, coins, record_count,
