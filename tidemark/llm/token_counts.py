@@ -10,7 +10,6 @@ are broadcast and summed up where the text is read, and only the rare ones are s
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.llm.frames import one_per_id
 from tidemark.llm.inputs import read_bytes
-from tidemark.llm.texts import slices_by_length, utf8_bytes, with_computed
+from tidemark.llm.pre_tokens import PreTokenizer
+from tidemark.llm.texts import slices_by_length, with_computed
 from tidemark.operators.keyed import spread_by
 from tidemark.session import materialize
 
@@ -32,45 +31,6 @@ _SLICE_BYTES = 6 << 20
 # A pre-token is considered for the broadcast if it is this short and some slice has it this often.
 _COMMON_BYTES, _COMMON_REPEATS = 64, 3
 
-# Stands for any special token, which is one piece whatever its text. No real pre-token is empty.
-_SPECIAL = ""
-
-_PROBE = "It's  a PROBE, of 1234 cafe\u0301s;\n\tΟΔΟΣ 価格 ... \u00a0 done. "
-
-
-class PreTokenizer:
-    """The steps of a ``tokenizers`` file, one at a time. A file whose texts cannot be cut before spaces is refused."""
-
-    def __init__(self, content: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        specials = sorted((token.content for token in added), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-
-        probe = _PROBE + "".join(f"a {special} b{special}c {special.upper()} " for special in specials)
-        found = self._tokenizer.pre_tokenizer and self.split(_stretches(pa.array([probe]))[0]).flatten().to_pylist()
-        if not found or sum(self.pieces(found)) != len(self._tokenizer.encode(probe, add_special_tokens=False)):
-            raise ValueError("This tokenizer does not split texts into pre-tokens that can be counted one by one.")
-
-    def split(self, texts: pa.Array) -> pa.ListArray:
-        """The pre-tokens of each text."""
-        normalizer, pre_tokenize = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
-        normalize, pre_tokens, ends = normalizer.normalize_str if normalizer else str, [], [0]
-        for text in texts.to_numpy(zero_copy_only=False):
-            for part in self._special.split(text):
-                pre_tokens += [pre_token for pre_token, _ in pre_tokenize(normalize(part))]
-                pre_tokens.append(_SPECIAL)
-            pre_tokens.pop()
-            ends.append(len(pre_tokens))
-        return pa.ListArray.from_arrays(ends, pa.array(pre_tokens, pa.string()))
-
-    def pieces(self, pre_tokens: list[str]) -> list[int]:
-        """The number of pieces of each pre-token."""
-        tokenize = self._tokenizer.model.tokenize
-        return [1 if pre_token == _SPECIAL else len(tokenize(pre_token)) for pre_token in pre_tokens]
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = 200_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes`` in UTF-8, and the ``n_tokens`` that the tokenizer would give.
@@ -103,7 +63,7 @@ def pre_token_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            stretches, rows = _stretches(batch["text"].fill_null(""))
+            stretches, rows = splitter.stretches(batch["text"].fill_null(""))
             coded = stretches.dictionary_encode()
             split = splitter.split(coded.dictionary)
             pre_tokens = split.flatten().dictionary_encode()
@@ -119,7 +79,7 @@ def pre_token_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
 def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, count: int) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            stretches, counts = pc.value_counts(_stretches(batch["text"].fill_null(""))[0]).flatten()
+            stretches, counts = pc.value_counts(splitter.stretches(batch["text"].fill_null(""))[0]).flatten()
             repeated = pc.greater_equal(counts, _COMMON_REPEATS)
             split = splitter.split(stretches.filter(repeated))
             frequencies = counts.filter(repeated).take(pc.list_parent_indices(split))
@@ -142,16 +102,3 @@ def _with_pieces(pre_tokens: DataFrame, splitter: PreTokenizer) -> DataFrame:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[rows] for rows in slices_by_length(pc.binary_length(batch["text"]), _SLICE_BYTES))
-
-
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that ends a word, which no pre-token reaches across, and each stretch's row."""
-    data, offsets = utf8_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    # White space beyond ASCII has two bytes led by C2, or three led by E1 to E3. No cut follows any such character.
-    after_word = (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
-    cuts[3:-1] = (data[3:] == 0x20) & after_word
-    cuts[offsets] = True
-    starts = np.flatnonzero(cuts)
-    stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    return stretches, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
