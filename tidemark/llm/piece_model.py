@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers
 
-MARKER = "▁"
+MARKER, _UNKNOWN_SURFACE = "▁", " ⁇ "
 
 # Field numbers and enumerations of the model's published protocol buffer messages.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -62,6 +62,16 @@ class PieceModel:
         """Whether no piece reaches from one word into the next, so that words can be encoded one by one."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces if piece.kind == _NORMAL)
 
+    def spellings(self) -> list[bytes]:
+        """The UTF-8 bytes that each id stands for. A control piece such as ``<s>`` has none."""
+
+        def spelling(piece: Piece) -> bytes:
+            if piece.kind == _BYTE:
+                return bytes.fromhex(piece.text.strip("<>").removeprefix("0x"))
+            return {_NORMAL: piece.text.replace(MARKER, " "), _UNKNOWN: _UNKNOWN_SURFACE}.get(piece.kind, "").encode()
+
+        return list(map(spelling, self.pieces))
+
     def tokenizer(self) -> Tokenizer:
         """A tokenizer that gives the model's ids. Control pieces such as ``<s>`` are plain text to it."""
         # No normalised text holds a space, so under these names the pieces that are not text can never be matched.
@@ -69,10 +79,6 @@ class PieceModel:
         unknown = [piece.kind for piece in self.pieces].index(_UNKNOWN)
         tokenizer = Tokenizer(self._bpe(names, unknown) if self.algorithm == _BPE else self._unigram(names, unknown))
         tokenizer.normalizer = self._normalizer()
-        if self.keeps_words_apart():
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+"), "merged_with_next")
-        restoring = [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
-        tokenizer.decoder = decoders.Sequence([*restoring, decoders.Strip(" ", int(self.dummy_prefix), 0)])
         return tokenizer
 
     def _normalizer(self) -> normalizers.Normalizer:
