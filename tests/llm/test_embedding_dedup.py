@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, deliver, frame, run_sql, tuples
-from tidemark.llm import jobs, jobs_sql
+from tidemark.llm import circles, jobs, jobs_sql
 from tidemark.llm.cap_filters import CapFilters, ProductCodes
 from tidemark.llm.embedding_dedup import near_duplicate_vectors
 
@@ -46,7 +46,7 @@ def test_pairs_at_the_threshold_share_a_filter(dimensions):
 def test_crowds_chains_copies_and_odd_vectors_match_comparing_all_pairs(spark, tmp_path):
     rng = np.random.default_rng(2)
     bases = unit(rng.normal(size=(150, 32)))
-    crowd = turned(rng, np.tile(bases[0], (150, 1)), rng.uniform(0.985, 0.995, size=(150, 1)))
+    crowd = turned(rng, np.tile(bases[0], (150, 1)), rng.uniform(0.985, 0.9995, size=(150, 1)))
     chain = [bases[1]]
     for _ in range(30):
         chain.append(turned(rng, chain[-1], 0.985))
@@ -63,6 +63,17 @@ def test_crowds_chains_copies_and_odd_vectors_match_comparing_all_pairs(spark, t
     assert_same_rows(near_duplicate_vectors(vectors, block_rows=16), expected)
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(left, right):
+        raise AssertionError("No tile is needed.")
+
+    map_all_tiles, rng = circles.map_all_tiles, np.random.default_rng(3)
+    monkeypatch.setattr(circles, "map_all_tiles", lambda *given: map_all_tiles(*given[:2], refuse, given[3]))
+    crowd = turned(rng, np.tile(unit(rng.normal(size=16)), (3_000, 1)), 0.9999)
+    found = near_duplicate_vectors(frame(spark, [(at, vector.tolist(), 0) for at, vector in enumerate(crowd)], VECTORS))
+    assert sorted(tuples(found)) == [(at, 2_999, 0, at == 0) for at in range(3_000)]
+
+
 def test_the_job_matches_comparing_all_pairs(spark, sample):
     assert_same_rows(jobs.embedding_duplicates(spark, sample), run_sql(jobs_sql.EMBEDDING_DUPLICATES, sample))
 

@@ -74,15 +74,16 @@ def test_estimates_are_corrected_for_chance_agreement(bits):
         assert method.estimates(left, right).diagonal().mean() == pytest.approx(similarity, abs=0.015)
 
 
-def test_a_crowd_of_linked_rows_gives_one_link_each_and_fits_no_task(spark):
-    def all_linked(left, right):
-        assert right is left
-        assert len(left) < 200
-        return np.ones((len(left), len(right)), bool)
-
-    members = spark.range(3_000).selectExpr("0L AS circle", "id AS node", "'payload' AS payload")
-    stars = circles.chain_circles(members, all_linked, block_rows=100)
-    assert sorted(tuples(stars)) == [(node, 0) for node in range(1, 3_000)]
+def test_a_crowd_costs_one_pass_even_if_a_stranger_has_its_buckets_smallest_id(spark):
+    def linked(left, right):
+        assert right is left or left.to_pylist() == ["stranger"]
+        assert len(right) < 200
+        return np.equal.outer(left.to_pylist(), right.to_pylist())
+
+    members = circles.circles_of_buckets(spark.range(3_000).selectExpr("7 AS bucket", "id AS node"))
+    members = members.selectExpr("*", "if(node = 0, 'stranger', 'crowd') AS payload")
+    nodes, neighbours = zip(*tuples(circles.chain_circles(members, linked, block_rows=100)))
+    assert sorted([*nodes, *set(neighbours)]) == list(range(1, 3_000))
 
 
 def test_overlaps_of_more_values_than_fit_one_matrix(monkeypatch):

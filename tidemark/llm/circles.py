@@ -1,8 +1,9 @@
 """Comparing rows that share a bucket, without listing pairs and without giving one task a whole bucket.
 
-A *circle* is a set of nodes that have to be compared with each other. It is named after its smallest node, its leader.
-Circles are cut into blocks of bounded size, and a *tile*, two blocks, is the unit of work: its pairs exist only as a
-matrix inside a task, and about one row per node comes out.
+A *circle* is a set of nodes that have to be compared with each other. It is named after its leader, the node with the
+smallest hash, which is therefore a typical member however the ids were given out. Circles are cut into blocks of
+bounded size, and a *tile*, two blocks, is the unit of work: its pairs exist only as a matrix inside a task, and about
+one row per node comes out.
 """
 
 from __future__ import annotations
@@ -32,14 +33,19 @@ TileWork = Callable[[pa.RecordBatch, pa.RecordBatch], pa.Table]
 Relation = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
+def leader_of(nodes: str) -> Column:
+    """Aggregate: the node with the smallest hash."""
+    return F.min_by(nodes, F.xxhash64(nodes))
+
+
 def circles_of_buckets(buckets: DataFrame) -> DataFrame:
     """Circles (``circle``, ``node``) such that any two nodes with a common ``bucket`` meet in one.
 
     Similar nodes share many buckets. Those with the same leader become one circle, so a node is in few circles however
     many buckets it has, and a node that is alone in all of them is in none.
     """
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("circle"), F.max("node").alias("last"))
-    leaders = materialize(ends.where(F.col("circle") != F.col("last")).drop("last"))
+    sized = buckets.groupBy("bucket").agg(leader_of("node").alias("circle"), F.count("*").alias("size"))
+    leaders = materialize(sized.where(F.col("size") > 1).drop("size"))
     return buckets.join(leaders.hint("merge"), "bucket").select("circle", "node").distinct()
 
 
@@ -84,9 +90,12 @@ def chain_circles(members: DataFrame, linked: Relation, block_rows: int = BLOCK_
     return within.union(_map_tiles(as_leader, stars, "node long, neighbour long"))
 
 
-def map_all_tiles(members: DataFrame, work: TileWork, schema: str) -> DataFrame:
-    """Run ``work`` on tiles in which every two ``members`` (``circle``, ``node``, ``share``) of a circle meet once."""
-    return _map_tiles(_in_tiles(materialize(members), F.lit(False)), work, schema)
+def map_all_tiles(members: DataFrame, settled: Column, work: TileWork, schema: str) -> DataFrame:
+    """Run ``work`` on tiles in which every two ``members`` (``circle``, ``node``, ``share``) of a circle meet once.
+
+    Two that are both ``settled`` do not meet.
+    """
+    return _map_tiles(_in_tiles(materialize(members), settled), work, schema)
 
 
 def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
@@ -97,10 +106,11 @@ def with_components(rows: DataFrame, links: DataFrame, id_column: str) -> DataFr
 
 
 def stars_of_tile(left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray) -> pa.Table:
-    """A link from each node of a tile to the smallest one that the ``linked`` pairs chain it to."""
-    nodes, places = np.unique(np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()]), return_inverse=True)
+    """A link from each node of a tile to the leader of those that the ``linked`` pairs chain it to."""
+    nodes, hashes = (np.concatenate([left[name].to_numpy(), right[name].to_numpy()]) for name in ("node", "hash"))
+    _, firsts, places = np.unique(hashes, return_index=True, return_inverse=True)
     i, j = np.nonzero(linked)
-    return star_links(pa.array(nodes), [(places[i], places[len(left) + j])])
+    return star_links(pa.array(nodes[firsts]), [(places[i], places[len(left) + j])])
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -154,7 +164,8 @@ def _map_tiles(placed: DataFrame, work: TileWork, schema: str) -> DataFrame:
         while tables := list(itertools.islice(results, _TILES_PER_OUTPUT)):
             yield from pa.concat_tables(tables).combine_chunks().to_batches()
 
-    return spread_by(placed, *_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(run, schema)
+    in_order = spread_by(placed, *_TILE).sortWithinPartitions(*_TILE, "block")
+    return in_order.withColumn("hash", F.xxhash64("node")).mapInArrow(run, schema)
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:

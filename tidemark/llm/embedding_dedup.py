@@ -19,6 +19,9 @@ from tidemark.llm.frames import one_per_id
 from tidemark.operators.keyed import first_per_key, spread_by
 from tidemark.session import materialize
 
+# Far more than the rounding error of a cosine.
+_ROUNDING = 1e-12
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, filters: CapFilters = CapFilters(), block_rows: int = circles.BLOCK_ROWS
@@ -27,9 +30,11 @@ def near_duplicate_vectors(
 
     Two vectors are linked if they have the same ``label`` and length, pass a common filter, and their ``embedding``s'
     cosine in double precision is at least the filters' threshold. ``component_id`` is the smallest id that a chain of
-    links leads to, and that vector is the one ``kept``. Equal vectors are linked, and are compared only once. Counting
-    the links within a crowd of different but close vectors takes arithmetic that grows with the square of the crowd;
-    it is spread over tiles, and no pairs are emitted.
+    links leads to, and that vector is the one ``kept``.
+
+    Equal vectors are compared only once. Those within half the threshold's angle of a common leader are all linked, and
+    are counted without being compared. Counting the links in a looser crowd takes arithmetic that grows with its
+    square; it is spread over tiles, and no pairs are emitted.
 
     A vector without a label, or that is null, empty, zero or has a null or non-finite component, is linked with
     nothing. Rows without an id are left out, a repeated id counts once, with the vector that sorts first, and other
@@ -46,7 +51,9 @@ def near_duplicate_vectors(
     classes = materialize(comparable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     distinct = first_per_key(comparable, ["digest"], "vec_id").join(classes, "digest")
     distinct = materialize(distinct.select("node", "copies", "label", "embedding"))
-    compared = materialize(_compared(_members(distinct, filters, block_rows), filters.threshold))
+    members = materialize(circles.circles_of_buckets(_buckets(distinct, filters)))
+    placed = materialize(_with_cliques(distinct.drop("label"), members, filters.threshold))
+    compared = materialize(_compared(placed, members, filters.threshold, block_rows).union(_within_cliques(placed)))
 
     partners = materialize(compared.groupBy("node").agg(F.sum("partners").alias("partners")))
     nodes = vectors.join(classes.join(partners, "node", "left"), "digest", "left").select(
@@ -58,36 +65,55 @@ def near_duplicate_vectors(
     return circles.with_components(nodes, links, "vec_id").select("vec_id", "n_links", "component_id", "kept")
 
 
-def _members(distinct: DataFrame, filters: CapFilters, block_rows: int) -> DataFrame:
-    """Each vector once per circle of its filters, with its ``earlier`` circles, of which it has fewer than filters."""
+def _buckets(distinct: DataFrame, filters: CapFilters) -> DataFrame:
+    """Each ``node`` once per filter that its vector passes. A ``bucket`` is a filter within one label and length."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = functools.lru_cache(maxsize=4)(functools.partial(ProductCodes, filters))
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"])
-            for length in pc.unique(lengths):
-                alike = batch.filter(pc.equal(lengths, length))
-                matrix, norms = _matrix(alike["embedding"])
-                rows, passed = codes(length.as_py()).passed(matrix / norms[:, None])
-                yield alike.select(["node", "space"]).take(rows).append_column("filter", pa.array(passed))
+        for alike in _by_length(batches):
+            matrix, norms = _matrix(alike["embedding"])
+            rows, passed = codes(matrix.shape[1]).passed(matrix / norms[:, None])
+            yield alike.select(["node", "space"]).take(rows).append_column("filter", pa.array(passed))
 
     spaced = distinct.withColumn("space", F.xxhash64("label", F.size("embedding")))
     decoding = spread_by(spaced.select("node", "space", "embedding"), "node")
     passed = decoding.mapInArrow(decode, "node long, space long, filter long")
-    buckets = materialize(passed.select("node", F.struct("space", "filter").alias("bucket")))
-    before = Window.partitionBy("node").orderBy("circle").rowsBetween(Window.unboundedPreceding, -1)
-    members = circles.circles_of_buckets(buckets).withColumn("earlier", F.collect_list("circle").over(before))
-    return members.join(distinct.drop("label"), "node").select(
-        "*", circles.block_share(4 * F.size("embedding"), block_rows)
-    )
+    return materialize(passed.select("node", F.struct("space", "filter").alias("bucket")))
+
+
+def _with_cliques(vectors: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that are in a circle, each with its ``clique``: the first of its leaders that is close, or itself."""
 
+    def cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike in _by_length(batches):
+            (own, own_norms), (leaders, leader_norms) = _matrix(alike["embedding"]), _matrix(alike["leader"])
+            cosine = np.vecdot(own, leaders) / (own_norms * leader_norms)
+            yield alike.select(["node", "circle"]).append_column("cosine", pa.array(cosine))
 
-def _compared(members: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: its number of ``partners`` there, and a smaller ``neighbour`` it is chained to."""
+    embeddings = vectors.select("node", "embedding")
+    paired = members.join(embeddings, "node").join(embeddings.toDF("circle", "leader"), "circle")
+    measured = paired.mapInArrow(cosines, "node long, circle long, cosine double")
+    # Two vectors within half the angle of a third are within the whole angle of each other.
+    close = F.when(F.col("cosine") >= math.sqrt((1 + threshold) / 2) + _ROUNDING, F.col("circle"))
+    first_close = F.min_by(close, F.when(close.isNotNull(), F.xxhash64(close)))
+    cliques = measured.groupBy("node").agg(first_close.alias("clique"))
+    return vectors.join(cliques, "node").withColumn("clique", F.coalesce("clique", "node"))
+
+
+def _within_cliques(vectors: DataFrame) -> DataFrame:
+    """``_compared`` for the pairs within cliques, which are all linked."""
+    sizes = materialize(vectors.groupBy("clique").agg(F.sum("copies").alias("size")))
+    partners = (F.col("size") - F.col("copies")).alias("partners")
+    return vectors.join(sizes, "clique").select("node", partners, F.nullif("clique", "node").alias("neighbour"))
+
+
+def _compared(vectors: DataFrame, members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Per tile and linked ``node``: how many ``partners`` it has in other cliques, and a chained ``neighbour``."""
 
     def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.Table:
         (ours, our_norms), (theirs, their_norms) = _matrix(left["embedding"]), _matrix(right["embedding"])
         linked = ours @ theirs.T / np.outer(our_norms, their_norms) >= threshold
+        linked &= left["clique"].to_numpy()[:, None] != right["clique"].to_numpy()
         # A pair that meets in several circles counts in the first of them.
         earlier = _arrays(left["earlier"])
         linked &= overlaps(earlier, earlier if right is left else _arrays(right["earlier"])) == 0
@@ -99,7 +125,20 @@ def _compared(members: DataFrame, threshold: float) -> DataFrame:
         neighbours = stars["neighbour"].take(pc.index_in(nodes, stars["node"]))
         return pa.table({"node": nodes, "partners": partners, "neighbour": neighbours}).filter(partners > 0)
 
-    return circles.map_all_tiles(members, compare, "node long, partners long, neighbour long")
+    # A node has no more circles than it passes filters.
+    before = Window.partitionBy("node").orderBy("circle").rowsBetween(Window.unboundedPreceding, -1)
+    loaded = members.withColumn("earlier", F.collect_list("circle").over(before)).join(vectors, "node")
+    loaded = loaded.join(vectors.select("node", "clique").toDF("circle", "leaders_clique"), "circle")
+    sized = loaded.select("*", circles.block_share(4 * F.size("embedding"), block_rows))
+    settled = F.col("clique") == F.col("leaders_clique")
+    return circles.map_all_tiles(sized, settled, compare, "node long, partners long, neighbour long")
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches whose embeddings have one length."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"])
+        yield from (batch.filter(pc.equal(lengths, length)) for length in pc.unique(lengths))
 
 
 def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
