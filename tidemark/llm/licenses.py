@@ -56,10 +56,13 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit a model to ``examples`` and ``templates``, both of (``family``, ``paragraph``).
 
-    Examples of no licence have the family "unknown". At most ``max_examples`` are used, chosen by their hash, and at
-    most ``max_features`` n-grams, which bounds the broadcast weights. One example in five is held out to choose the
-    temperature and the bias of the unknown class under which the probabilities fit best. Rows with a null are ignored.
+    Examples of no licence have the family "unknown". At most ``max_examples`` are used, chosen by their hash, and there
+    may be no more templates. With ``max_features`` n-grams at most, that bounds what a scan broadcasts. One example in
+    five is held out to choose the temperature and the bias of the unknown class under which the probabilities fit best.
+    Rows with a null are ignored.
     """
+    if templates.count() > max_examples:
+        raise ValueError(f"There are more than {max_examples} templates; raise max_examples to broadcast them.")
     spark = examples.sparkSession
     examples = examples.select("family", "paragraph").dropna().distinct()
     examples = examples.withColumn("example", F.xxhash64("family", "paragraph"))
@@ -115,7 +118,7 @@ def scan_licenses(
     classified = model.scores(paragraphs, key).select(*key, "features", F.inline(by_class))
     proposed = classified.where((F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability))
 
-    compared = proposed.join(model.templates.withColumnRenamed("features", "wording"), "family")
+    compared = proposed.join(F.broadcast(model.templates.withColumnRenamed("features", "wording")), "family")
     similarity = F.max(F.size(F.array_intersect("wording", "features")) / F.col("size"))
     confirmed = compared.groupBy(*key, "family", "probability").agg(similarity.alias("similarity"))
     finding = F.struct("paragraph_no", "family", F.round("probability", 6).alias("probability"), "similarity")
