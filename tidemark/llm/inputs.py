@@ -13,8 +13,8 @@ from tidemark.sources.inputs import table_path
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a corpus folder.
 
-    The jobs read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality) and ``embeddings``
-    (vec_id, embedding, label).
+    The jobs read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``embeddings``
+    (vec_id, embedding, label), ``captures`` (url, fetched_at) and ``list_entries`` (see ``url_lists``).
     """
     return spark.read.parquet(table_path(data_dir, name))
 
