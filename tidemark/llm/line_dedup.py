@@ -79,7 +79,8 @@ def _sharing_a_half(lines: DataFrame, max_edits: int) -> DataFrame:
     keys = (F.xxhash64("context", F.lit(end.__name__), end("rest", reach)) for end in (F.left, F.right))
     halves = materialize(cut.select("place", "identity", F.array(*keys).alias("keys")))
     shared = _shared(halves.select("place", "identity", F.explode("keys").alias("context")))
-    return shared.groupBy("identity", "context").agg(F.min("place").alias("place")).select("place")
+    # Grouped by the context itself, the rows would keep the join's partitioning, and a hot one could not be split.
+    return shared.groupBy(F.xxhash64("context"), "identity").agg(F.min("place").alias("place")).select("place")
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
