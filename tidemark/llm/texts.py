@@ -25,7 +25,11 @@ _ROW_BYTES = 256
 def with_computed(
     rows: DataFrame, column: str, compute: Callable[[Iterator[pa.Array]], Iterator[pa.StructArray]], schema: str
 ) -> DataFrame:
-    """``rows`` with the fields that ``compute`` makes of one column. They replace columns of the same names."""
+    """``rows`` with the fields that ``compute`` makes of one column. They replace columns of the same names.
+
+    In a text, bytes that are no UTF-8 reach ``compute`` as U+FFFD.
+    """
+    source = F.make_valid_utf8(column) if rows.select(column).dtypes[0][1] == "string" else F.col(column)
     fields, name = StructType.fromDDL(schema), unused_name(rows)
 
     @F.arrow_udf(fields)
@@ -33,7 +37,7 @@ def with_computed(
         return compute(arrays)
 
     # Declared deterministic, the function would run once more for a filter on its result.
-    computed = rows.withColumn(name, computed_fields.asNondeterministic()(column))
+    computed = rows.withColumn(name, computed_fields.asNondeterministic()(source))
     return computed.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
