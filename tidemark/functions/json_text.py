@@ -83,17 +83,16 @@ class JsonReader:
     def parse(self, rows: DataFrame) -> DataFrame:
         """``rows`` with hidden columns that hold the parsed text."""
         text, frame, is_regular = F.col(self._column), F.col("_frame"), F.isnull("_complaint")
-        # Behind a generator, a parse is not copied into the filters and columns that follow.
+        # Behind a generator, the parse is not copied into the filters that follow.
         attempts = rows.select("*", F.inline(F.array(_parse_framed(text, self._tree))).alias("_frame", "_complaint"))
         # A complaint is either a syntax error or just a member of an unexpected kind; only those rows are read again.
-        as_texts = _parse_valid(text, _path_tree(dict.fromkeys(self._leaves, StringType())))
+        as_texts = {path: StringType() if leaf == DoubleType() else leaf for path, leaf in self._leaves.items()}
+        is_valid = F.when(is_regular, _holds_one_value(frame)).otherwise(_is_valid(text))
         parts = {
-            self._valid: F.when(is_regular, _holds_one_value(frame)).otherwise(_is_valid(text)),
-            self._document: F.when(is_regular, F.get(F.map_values(frame), 0)).otherwise(_parse_valid(text, self._tree)),
-            self._reread: F.when(~is_regular, as_texts),
+            self._document: F.when(is_regular, F.get(F.map_values(frame), 0).cast(_type_of(self._tree, numbered=True))),
+            self._reread: F.when(~is_regular & self.is_valid, _parse_valid(text, _path_tree(as_texts))),
         }
-        parsed = attempts.select("*", F.inline(F.array(F.struct(*parts.values()))).alias(*parts))
-        return parsed.drop("_frame", "_complaint")
+        return attempts.withColumn(self._valid, is_valid).withColumns(parts).drop("_frame", "_complaint")
 
     @property
     def is_valid(self) -> Column:
@@ -103,18 +102,17 @@ class JsonReader:
     @property
     def is_object(self) -> Column:
         """Whether the text is one complete JSON object."""
-        return self.is_valid & F.isnotnull(self._document)
+        return self.is_valid & (F.isnotnull(self._document) | F.isnotnull(self._reread))
 
     def at(self, path: str) -> Column:
         """The value at a path; null if absent. As text, strings are unescaped and other values stay JSON."""
-        return self._leaf(self._document, path)
+        return F.coalesce(self._leaf(self._document, path), self._leaf(self._reread, path))
 
     def number(self, path: str) -> Column:
         """The JSON number at a path, bare or quoted, as a finite double. Anything else gives null."""
         if self._leaves[path] != DoubleType():
             return json_double(self.at(path))
-        spelled = _spelled_number(self._leaf(self._reread, path))
-        return finite(F.when(F.isnull(self._reread), self.at(path)).otherwise(spelled))
+        return finite(F.coalesce(self._leaf(self._document, path), _spelled_number(self._leaf(self._reread, path))))
 
     def is_string(self, path: str) -> Column:
         """Whether the value at one of the ``texts`` paths is a JSON string.
@@ -157,12 +155,9 @@ def _parse_framed(text: Column, tree: _PathTree | DataType) -> Column:
     Spark stops reading after one complete value. Within the frame, whatever trails the value is a syntax error, or
     shows as a further member, or ends the frame before the mark.
     """
-
-    def frame_type(numbered: bool) -> StructType:
-        return StructType().add(_MARK, MapType(StringType(), _type_of(tree, numbered))).add("complaint", StringType())
-
+    frame_type = StructType().add(_MARK, MapType(StringType(), _type_of(tree))).add("complaint", StringType())
     framed = F.concat(F.lit(f'{{"{_MARK}":{{"doc":'), text, F.lit(f',"{_MARK}":null}}}}'))
-    return F.from_json(framed, frame_type(numbered=False), _STRICT).cast(frame_type(numbered=True))
+    return F.from_json(framed, frame_type, _STRICT)
 
 
 def _holds_one_value(frame: Column) -> Column:
@@ -177,7 +172,7 @@ def _is_valid(text: Column) -> Column:
 
 def _parse_valid(text: Column, tree: _PathTree) -> Column:
     """The members of a text known to be valid, with null for those of another kind. Null if it is no object."""
-    parsed = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit("}")), _type_of({"doc": tree}, numbered=False), _STRICT)
+    parsed = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit("}")), _type_of({"doc": tree}), _STRICT)
     return parsed["doc"].cast(_type_of(tree, numbered=True))
 
 
@@ -190,7 +185,7 @@ def _tagged(text: Column) -> Column:
     return F.regexp_replace(text, _JSON_STRING, f'"{_TAG}$1"')
 
 
-def _type_of(node: _PathTree | DataType, numbered: bool) -> DataType:
+def _type_of(node: _PathTree | DataType, numbered: bool = False) -> DataType:
     """Numbered fields keep apart members whose names differ only in case."""
     if isinstance(node, DataType):
         return node
