@@ -30,8 +30,8 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_passes():
     products = vectors @ np.column_stack([codes.direction(number) for number in range(len(codes))])
     passed = set(zip(*codes.passed(vectors)))
     assert len(passed) > 1_000
-    assert set(zip(*np.nonzero(products > codes.height + 1e-6))) <= passed
-    assert passed <= set(zip(*np.nonzero(products > codes.height - 1e-6)))
+    assert set(zip(*np.nonzero(products > codes.calibration.height + 1e-6))) <= passed
+    assert passed <= set(zip(*np.nonzero(products > codes.calibration.height - 1e-6)))
 
 
 @pytest.mark.parametrize("dimensions", [2, 64, 300])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,35 +43,36 @@ class CapFilters:
             raise ValueError("Need 0 < threshold <= 1, 0 < miss_rate < 1, and 2 to 2**50 directions per code.")
 
 
+class Calibration(NamedTuple):
+    """The product with a filter at which a vector passes it, and the number of independent codes."""
+
+    height: float
+    codes: int
+
+
 class ProductCodes:
-    """The filters for vectors of one length. They follow from the settings alone, so every task builds the same."""
+    """The filters for vectors of one length. They follow from the settings alone, so every task builds the same.
+
+    Finding their ``calibration`` costs far more than building them, so it is found once and handed on.
+    """
 
-    def __init__(self, settings: CapFilters, dimensions: int) -> None:
+    def __init__(self, settings: CapFilters, dimensions: int, calibration: Calibration | None = None) -> None:
         random = np.random.default_rng([settings.seed, dimensions])
         width = math.ceil(max(dimensions, _MIN_DIMENSIONS) / settings.blocks)
         space = width * settings.blocks
         words = _unit(random.standard_normal((settings.blocks, settings.words, width))) / math.sqrt(settings.blocks)
         self._words = np.ascontiguousarray(words.transpose(0, 2, 1), np.float32)
         self._rotation = np.linalg.qr(random.standard_normal((space, dimensions))).Q.T.astype(np.float32)
-
-        # After the rotation every pair looks like a random one, so trials on random pairs give the odds for any data.
-        one, across = _unit(random.standard_normal((2, _TRIAL_PAIRS, space), np.float32))
-        across = _unit(across - one * np.vecdot(one, across)[:, None])
-        other = settings.threshold * one + math.sqrt(1 - settings.threshold**2) * across
-        self.height = float(np.quantile(self._scores(one).max(axis=2).sum(axis=0), 1 - _PASSING_SHARE))
-        passed = (self._decode(self._scores(side)) for side in (one, other))
-        common = np.intersect1d(*(directions * _TRIAL_PAIRS + rows for rows, directions in passed))
-        found = max(1, len(np.unique(common % _TRIAL_PAIRS))) / _TRIAL_PAIRS
-        codes = math.ceil(math.log(settings.miss_rate) / math.log1p(-found))
-        self._orders = [random.permutation(space) for _ in range(codes)]
+        self.calibration = calibration or self._calibrate(settings, random.spawn(1)[0])
+        self._orders = [random.permutation(space) for _ in range(self.calibration.codes)]
 
     def passed(self, unit_vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter whose product with a vector reaches ``height``: the vector's row and the filter's number."""
+        """Every filter whose product with a vector reaches the height: the vector's row and the filter's number."""
         rows, filters = [], []
         for start in range(0, len(unit_vectors), _VECTORS_PER_STEP):
             rotated = unit_vectors[start : start + _VECTORS_PER_STEP].astype(np.float32) @ self._rotation
             for code, order in enumerate(self._orders):
-                own_rows, directions = self._decode(self._scores(rotated.take(order, axis=1)))
+                own_rows, directions = _decode(self._scores(rotated.take(order, axis=1)), self.calibration.height)
                 rows.append(start + own_rows)
                 filters.append(directions * len(self._orders) + code)
         return np.concatenate(rows), np.concatenate(filters)
@@ -88,21 +90,33 @@ class ProductCodes:
         """The product of each block of each vector with each of that block's words."""
         return vectors.reshape(len(vectors), len(self._words), -1).transpose(1, 0, 2) @ self._words
 
-    def _decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List decoding. A word is appended only if the best words of the later blocks still reach the height.
-
-        Every partial direction thus ends in a passed filter, and the work follows the length of the list.
-        """
-        best = scores.max(axis=2)
-        slack = best.sum(axis=0) - self.height
-        rows = np.flatnonzero(slack >= 0)
-        slack, directions = slack[rows], np.zeros(len(rows), np.int64)
-        for own_scores, own_best in zip(scores, best):
-            shortfall = own_best[rows, None] - own_scores[rows]
-            partial, word = np.nonzero(shortfall <= slack[:, None])
-            rows, slack = rows[partial], slack[partial] - shortfall[partial, word]
-            directions = directions[partial] * scores.shape[2] + word
-        return rows, directions
+    def _calibrate(self, settings: CapFilters, random: np.random.Generator) -> Calibration:
+        """After the rotation every pair looks like a random one, so trials on random pairs hold for any data."""
+        one, across = _unit(random.standard_normal((2, _TRIAL_PAIRS, self._rotation.shape[1]), np.float32))
+        across = _unit(across - one * np.vecdot(one, across)[:, None])
+        other = settings.threshold * one + math.sqrt(1 - settings.threshold**2) * across
+        height = float(np.quantile(self._scores(one).max(axis=2).sum(axis=0), 1 - _PASSING_SHARE))
+        passed = (_decode(self._scores(side), height) for side in (one, other))
+        common = np.intersect1d(*(directions * _TRIAL_PAIRS + rows for rows, directions in passed))
+        found = max(1, len(np.unique(common % _TRIAL_PAIRS))) / _TRIAL_PAIRS
+        return Calibration(height, math.ceil(math.log(settings.miss_rate) / math.log1p(-found)))
+
+
+def _decode(scores: np.ndarray, height: float) -> tuple[np.ndarray, np.ndarray]:
+    """List decoding. A word is appended only if the best words of the later blocks still reach the height.
+
+    Every partial direction thus ends in a passed filter, and the work follows the length of the list.
+    """
+    best = scores.max(axis=2)
+    slack = best.sum(axis=0) - height
+    rows = np.flatnonzero(slack >= 0)
+    slack, directions = slack[rows], np.zeros(len(rows), np.int64)
+    for own_scores, own_best in zip(scores, best):
+        shortfall = own_best[rows, None] - own_scores[rows]
+        partial, word = np.nonzero(shortfall <= slack[:, None])
+        rows, slack = rows[partial], slack[partial] - shortfall[partial, word]
+        directions = directions[partial] * scores.shape[2] + word
+    return rows, directions
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from tidemark.llm import circles
 from tidemark.llm.cap_filters import CapFilters, ProductCodes
 from tidemark.llm.circles import overlaps, stars_of_tile
 from tidemark.llm.frames import one_per_id
-from tidemark.operators.keyed import first_per_key, spread_by
+from tidemark.operators.keyed import spread_by
 from tidemark.session import materialize
 
 # Far more than the rounding error of a cosine.
@@ -46,17 +46,16 @@ def near_duplicate_vectors(
     usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("upper", "lower"))
     vectors = vectors.withColumn("digest", F.when(usable, F.struct(*halves)))
-    comparable = vectors.where(F.col("digest").isNotNull())
 
-    classes = materialize(comparable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    distinct = first_per_key(comparable, ["digest"], "vec_id").join(classes, "digest")
-    distinct = materialize(distinct.select("node", "copies", "label", "embedding"))
+    alike = vectors.where(F.col("digest").isNotNull()).groupBy("digest", "label", "embedding")
+    distinct = materialize(alike.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     members = materialize(circles.circles_of_buckets(_buckets(distinct, filters)))
-    placed = materialize(_with_cliques(distinct.drop("label"), members, filters.threshold))
+    placed = materialize(_with_cliques(distinct.drop("digest", "label"), members, filters.threshold))
     compared = materialize(_compared(placed, members, filters.threshold, block_rows).union(_within_cliques(placed)))
 
-    partners = materialize(compared.groupBy("node").agg(F.sum("partners").alias("partners")))
-    nodes = vectors.join(classes.join(partners, "node", "left"), "digest", "left").select(
+    partners = compared.groupBy("node").agg(F.sum("partners").alias("partners"))
+    counted = distinct.select("digest", "node", "copies").join(partners, "node", "left")
+    nodes = vectors.join(counted, "digest", "left").select(
         "vec_id",
         F.coalesce("node", "vec_id").alias("node"),
         (F.coalesce("partners", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
@@ -67,9 +66,11 @@ def near_duplicate_vectors(
 
 def _buckets(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     """Each ``node`` once per filter that its vector passes. A ``bucket`` is a filter within one label and length."""
+    lengths = distinct.agg(F.collect_set(F.size("embedding"))).first()[0]
+    calibrations = {length: ProductCodes(filters, length).calibration for length in lengths}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = functools.lru_cache(maxsize=4)(functools.partial(ProductCodes, filters))
+        codes = functools.lru_cache(maxsize=4)(lambda length: ProductCodes(filters, length, calibrations[length]))
         for alike in _by_length(batches):
             matrix, norms = _matrix(alike["embedding"])
             rows, passed = codes(matrix.shape[1]).passed(matrix / norms[:, None])
