@@ -24,6 +24,9 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests are thousands of tiny queries, which the optimising compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             # Not UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
