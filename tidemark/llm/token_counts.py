@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from tidemark.llm.frames import one_per_id
 from tidemark.llm.inputs import read_bytes
 from tidemark.llm.pre_tokens import PreTokenizer
-from tidemark.llm.texts import slices_by_length, with_computed
+from tidemark.llm.texts import slices_by_length
 from tidemark.operators.keyed import spread_by
 from tidemark.session import materialize
 
 # Equal stretches within this much text are pre-tokenised once.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 
-# A pre-token is considered for the broadcast if it is this short and some slice has it this often.
-_COMMON_BYTES, _COMMON_REPEATS = 64, 3
+# A pre-token is considered for the broadcast if it is this short, and occurs this often somewhere in this much text.
+_COMMON_BYTES, _COMMON_REPEATS, _COMMON_WITHIN_BYTES = 64, 2, 3 << 20
+
+# Frequencies that differ by less than this factor count as equal when the most common pre-tokens are chosen.
+_FREQUENCY_STEP = 1.05
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = 200_000) -> DataFrame:
@@ -42,7 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     first, and other columns are ignored.
     """
     splitter = PreTokenizer(read_bytes(docs.sparkSession, tokenizer_path))
-    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")))
     common = _with_pieces(_common_pre_tokens(docs, splitter, broadcast_pre_tokens), splitter)
 
     # All common pre-tokens of a document fold into one row without a pre-token, whose frequency is already in pieces.
@@ -51,7 +54,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     if_rare = F.when(F.isnull("pieces"), F.col("pre_token")).alias("pre_token")
     folded = materialize(matched.groupBy("doc_id", if_rare).agg(tokens.alias("frequency")))
     rare = folded.where(F.col("pre_token").isNotNull())
-    rare = rare.join(_with_pieces(rare.select("pre_token").distinct(), splitter), "pre_token")
+    rare = rare.join(_with_pieces(rare.select("pre_token"), splitter), "pre_token")
     both = rare.unionByName(folded.where(F.isnull("pre_token")), allowMissingColumns=True)
 
     sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
@@ -62,7 +65,7 @@ def pre_token_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
     """How often each ``pre_token`` occurs in each document."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, _SLICE_BYTES):
             stretches, rows = splitter.stretches(batch["text"].fill_null(""))
             coded = stretches.dictionary_encode()
             split = splitter.split(coded.dictionary)
@@ -77,8 +80,10 @@ def pre_token_frequencies(docs: DataFrame, splitter: PreTokenizer) -> DataFrame:
 
 
 def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, count: int) -> DataFrame:
+    """At most ``count`` of the most common pre-tokens. A histogram gives the cut, so no task has to sort them all."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _slices(batches, _COMMON_WITHIN_BYTES):
             stretches, counts = pc.value_counts(splitter.stretches(batch["text"].fill_null(""))[0]).flatten()
             repeated = pc.greater_equal(counts, _COMMON_REPEATS)
             split = splitter.split(stretches.filter(repeated))
@@ -86,19 +91,22 @@ def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, count: int) -> D
             yield pa.record_batch({"pre_token": split.flatten(), "frequency": frequencies})
 
     repeated = docs.select("text").mapInArrow(tally, "pre_token string, frequency long")
-    totals = repeated.where(F.octet_length("pre_token") <= _COMMON_BYTES).groupBy("pre_token").sum("frequency")
-    return totals.orderBy(F.desc("sum(frequency)"), "pre_token").limit(count).select("pre_token")
+    level = F.floor(F.log(_FREQUENCY_STEP, F.sum("frequency"))).alias("level")
+    levels = materialize(repeated.where(F.octet_length("pre_token") <= _COMMON_BYTES).groupBy("pre_token").agg(level))
+    histogram = levels.groupBy("level").count().toArrow().sort_by([("level", "descending")])
+    fitting = histogram["level"].filter(histogram["count"].to_numpy().cumsum() <= count)
+    return levels.where(F.col("level") >= pc.min(fitting).as_py()).select("pre_token")
 
 
 def _with_pieces(pre_tokens: DataFrame, splitter: PreTokenizer) -> DataFrame:
-    def count(arrays: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
-        for array in arrays:
-            pieces = pa.array(splitter.pieces(array.to_numpy(zero_copy_only=False)), pa.int32())
-            yield pa.record_batch({"pieces": pieces}).to_struct_array()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = splitter.pieces(batch["pre_token"].to_numpy(zero_copy_only=False))
+            yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
 
-    return materialize(with_computed(spread_by(pre_tokens, "pre_token"), "pre_token", count, "pieces int"))
+    return materialize(spread_by(pre_tokens, "pre_token").distinct().mapInArrow(count, "pre_token string, pieces int"))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[rows] for rows in slices_by_length(pc.binary_length(batch["text"]), _SLICE_BYTES))
+        yield from (batch[rows] for rows in slices_by_length(pc.binary_length(batch["text"]), size))
