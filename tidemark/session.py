@@ -81,14 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffle files that went into it are released at once, since nothing will be recomputed from them.
     """
     spark, path = rows.sparkSession, output_folder(rows.sparkSession)
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
+    with temporary_setting(spark, _RELEASE_SHUFFLES, "true"):
         rows.write.parquet(path, compression="zstd")
     Files(spark, path).delete_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the queries that are run within the block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
