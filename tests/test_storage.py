@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_market import ODD_NAMES
-from tests.support import Stop, assert_same_rows, frame, sorted_tuples, stop_at_move
+from tests.support import Stop, assert_same_rows, frame, session_settings, sorted_tuples, stop_at_move
 from tidemark import session
 from tidemark.operators.keyed import first_per_key
 from tidemark.operators.panels import stack_assets
 from tidemark.sources.coin_tables import stack_coin_tables, write_coin_tables
 from tidemark.sources.inputs import read_table
 from tidemark.sources.journaled_table import JournaledTable
-from tidemark.sources.outputs import EXPORT_FORMATS, export, save_table
+from tidemark.sources.outputs import EXPORT_FORMATS, export, save_once, save_table
 from tidemark.sources.schemas import DATE, INT, columns
 from tidemark.sources.stored_table import StoredTable, by_month
 
@@ -52,6 +52,17 @@ def test_an_append_stopped_halfway_is_completed_once(spark, table, moves):
         assert_same_rows(table.read_for_update(), version(spark, 1))
 
 
+def test_a_new_partition_is_moved_in_whole_and_an_old_one_is_added_to(spark, table):
+    table.seed(version(spark, 1, MONTHS[:1]))
+    rows = version(spark, 2, [MONTHS[0], *MONTHS[1:2] * 9])
+    # One move for the file of the old month, one for the folder of the new month, and one for the marker.
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}), stop_at_move(3):
+        added = table.append(rows)
+    table.append(version(spark, 3))
+    assert_same_rows(added, rows)
+    assert table.read().count() == 14
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.seed(version(spark, 1))
     failing = version(spark, 2).repartition(3).withColumn("version", F.raise_error("lost").cast("int"))
@@ -95,6 +106,27 @@ def test_rebuilding_leaves_nothing_behind(spark, table, tmp_path):
         assert sorted_tuples(rebuild(version(spark, 2, MONTHS[:1]))) == [(MONTHS[0], 2)]
 
 
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_a_rebuild_destroys_nothing_whether_it_fails_or_not(spark, table, tmp_path, partitioned):
+    rebuild = table.rebuild if partitioned else lambda rows: save_table(rows, table.path)
+    first = rebuild(version(spark, 1))
+    with pytest.raises(Exception, match="lost"):
+        rebuild(first.withColumn("version", F.raise_error("lost").cast("int")))
+    assert_same_rows(rebuild(first.withColumn("version", F.col("version") + 1)), version(spark, 2))
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert_same_rows(spark.read.parquet(str(kept)).select(*SCHEMA.names), version(spark, 1))
+
+
+def test_a_table_is_saved_once_and_a_stopped_attempt_does_not_count(spark, tmp_path):
+    def saved(number):
+        return save_once(spark, lambda: version(spark, number), str(tmp_path / "table"))
+
+    with stop_at_move(0), pytest.raises(Stop):
+        saved(1)
+    for number in (2, 3):
+        assert_same_rows(saved(number), version(spark, 2))
+
+
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_exports_lose_nothing(spark, tmp_path, file_format):
     texts = [None, "", " padded ", 'a "quote", a \\ and\na line break', "é\U0001f600"]
@@ -112,6 +144,8 @@ def test_coin_tables_come_back_unchanged(spark, awkward, tmp_path):
     write_coin_tables(read_table(spark, awkward, "raw_history"), folder)
     expected = read_table(spark, awkward, "raw_history", coins)
     assert sorted_tuples(stack_coin_tables(folder, listed)) == sorted_tuples(expected)
+    write_coin_tables(read_table(spark, awkward, "raw_history", ODD_NAMES), folder)
+    assert sorted_tuples(stack_coin_tables(folder, listed)) == sorted_tuples(expected)
 
 
 def test_stacking_tags_each_table(spark):

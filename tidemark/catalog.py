@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.arithmetic import TIE_BITS, leading_bits_sql
 from tidemark.functions.sql_functions import register_sql_functions
 from tidemark.functions.statistics import sample_variance_sql
+from tidemark.sources.outputs import save_table
 
 _YEARLY_STATS = f"""
 CREATE OR REPLACE VIEW {{database}}.yearly_stats AS
@@ -54,7 +55,11 @@ def publish(typed: DataFrame, database: str, folder: str) -> None:
     """
     spark, database = typed.sparkSession, _checked(database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{folder}}", folder=folder)
-    typed.write.saveAsTable(f"{database}.daily_history", "parquet", "overwrite", path=f"{folder}/daily_history")
+    table, path = f"{database}.daily_history", f"{folder}/daily_history"
+    schema = save_table(typed, path).schema
+    # The table is external, so dropping it removes only its entry in the catalog.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path, "parquet", schema)
     spark.sql(_YEARLY_STATS.format(database=database))
     register_sql_functions(spark, database)
 

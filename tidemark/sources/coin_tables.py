@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tidemark.sources.files import STAGING, Files
 from tidemark.sources.inputs import read_folder
 from tidemark.sources.schemas import RAW_HISTORY, TEXT
 
@@ -21,7 +22,13 @@ _TABLE_SUFFIX = "_history"
 def write_coin_tables(raw: DataFrame, folder: str) -> None:
     """Store each coin of ``raw`` as a table of its own. The tables of other coins stay as they are."""
     tables = raw.select(*COIN_TABLE.names, F.concat("asset", F.lit(_TABLE_SUFFIX)).alias("table"))
-    tables.write.partitionBy("table").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    files = Files(tables.sparkSession, folder)
+    if not files.exists(folder):
+        tables.write.parquet(folder, partitionBy="table")
+        return
+    with files.new_folder(f"{folder}/{STAGING}", "replace") as stage:
+        tables.write.parquet(stage, partitionBy="table")
+        files.swap_in(stage, folder, ["table"])
 
 
 def stack_coin_tables(folder: str, coins: DataFrame) -> DataFrame:

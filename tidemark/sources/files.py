@@ -10,6 +10,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Folders for unfinished and for superseded data. Spark's readers skip names that start with an underscore.
+STAGING, REPLACED = "_staging", "_replaced"
+
 _MAX_PARALLEL_MOVES, _MOVES_PER_THREAD = 64, 4
 
 
@@ -32,6 +35,9 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def parent(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).getParent().toString().rstrip("/")
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -41,6 +47,11 @@ class Files:
         matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return [status.getPath().toString() for status in matches or ()]
 
+    def partitions(self, table: str, levels: Sequence[str]) -> list[str]:
+        """The folders of a table that is partitioned by the columns ``levels``, relative to it."""
+        folders = self.find(table, "/".join(f"{level}=*" for level in levels))
+        return ["/".join(folder.split("/")[-len(levels) :]) for folder in folders]
+
     def touch(self, path: str) -> None:
         self._system.create(self._path(path)).close()
 
@@ -56,6 +67,14 @@ class Files:
         with ThreadPoolExecutor(min(_MAX_PARALLEL_MOVES, 1 + len(sources) // _MOVES_PER_THREAD)) as pool:
             list(pool.map(self.move, sources, targets))
 
+    def swap_in(self, stage: str, table: str, levels: Sequence[str]) -> None:
+        """Move each partition of ``stage`` into ``table``. One that stood there is kept below ``_replaced``."""
+        kept = f"{table}/{REPLACED}/{stage.rpartition('/')[2]}"
+        for partition in self.partitions(stage, levels):
+            if self.exists(f"{table}/{partition}"):
+                self.move(f"{table}/{partition}", f"{kept}/{partition}")
+            self.move(f"{stage}/{partition}", f"{table}/{partition}")
+
     def delete_on_exit(self, folder: str) -> None:
         """Have a folder that this application made removed when it ends."""
         self._system.deleteOnExit(self._path(folder))
@@ -66,3 +85,17 @@ class Files:
         folder = f"{parent}/{uuid.uuid4().hex}.{suffix}"
         yield folder
         self._system.delete(self._path(folder), True)
+
+    @contextmanager
+    def new_version(self, path: str) -> Iterator[str]:
+        """A path that does not exist yet, whose content stands at ``path`` once the work on it has succeeded.
+
+        An earlier version stays readable until then, and is afterwards kept in the folder ``_replaced`` beside it.
+        """
+        if not self.exists(path):
+            yield path
+            return
+        parent, version = self.parent(path), f"{self._path(path).getName()}.{uuid.uuid4().hex}"
+        yield f"{parent}/{STAGING}/{version}"
+        self.move(path, f"{parent}/{REPLACED}/{version}")
+        self.move(f"{parent}/{STAGING}/{version}", path)

@@ -1,10 +1,14 @@
-"""Results that are rebuilt in full: tables, views and exports for other tools."""
+"""Results that are written in full: tables, views and exports for other tools."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.sources.files import STAGING, Files
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,19 +35,20 @@ EXPORT_FORMATS = tuple(_EXPORT_OPTIONS)
 def export(rows: DataFrame, path: str, file_format: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` as CSV with a header, JSON lines or Parquet, and read them back.
 
-    The path has to be new, unless ``replace`` says that it holds an earlier version of the same output.
+    The path has to be new, unless ``replace`` says that it holds an earlier version of the same output. That version
+    is kept in the folder ``_replaced`` beside it.
     """
     if file_format not in _EXPORT_OPTIONS:
         raise ValueError(f"Unknown export format {file_format!r}; choose from {', '.join(EXPORT_FORMATS)}.")
     options = _EXPORT_OPTIONS[file_format]
-    writer = rows.write.mode("overwrite" if replace else "error").option("partitionOverwriteMode", "static")
-    writer.options(**options).format(file_format).save(path)
+    with Files(rows.sparkSession, path).new_version(path) if replace else nullcontext(path) as target:
+        rows.write.options(**options).format(file_format).save(target)
     reader = rows.sparkSession.read.schema(rows.schema)
     return reader.options(**options, **_READ_BACK_OPTIONS).format(file_format).load(path)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Rebuild a Parquet table, leaving nothing of an earlier build, and read it back.
+    """Rebuild a Parquet table, with nothing of an earlier build in it, and read it back.
 
     Spark cannot store columns whose names differ only in case, as those of two coins may. In the files, all but the
     first of them get a number.
@@ -56,6 +61,16 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return export(rows.toDF(*stored_names), path, "parquet", replace=True).toDF(*rows.columns)
 
 
+def save_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The Parquet table at ``path``, built only if it is not there yet. It appears whole or not at all."""
+    files = Files(spark, path)
+    if not files.exists(path):
+        with files.new_folder(f"{files.parent(path)}/{STAGING}", "build") as stage:
+            build().write.parquet(f"{stage}/rows", compression="zstd")
+            files.move(f"{stage}/rows", path)
+    return spark.read.parquet(path)
+
+
 def save_view(rows: DataFrame, name: str) -> DataFrame:
     """Publish a query under a name for the SQL users of this session, and read it through that name."""
     rows.createOrReplaceTempView(name)

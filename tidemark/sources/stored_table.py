@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tidemark.functions.periods import utc_date
-from tidemark.sources.files import Files
+from tidemark.sources.files import STAGING, Files
 from tidemark.sources.inputs import read_folder
 from tidemark.sources.schemas import DATE, INT
 
-_STAGING, _REPLACED, _READY, _APPLIED = "_staging", "_replaced", "_READY", "_APPLIED"
+_READY, _APPLIED = "_READY", "_APPLIED"
 _APPEND, _REPLACE = "append", "replace"
 
 
@@ -77,7 +77,7 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish whatever change a stopped writer left open."""
-        for marker in self._files.find(self.path, f"{_STAGING}/*/{_READY}"):
+        for marker in self._files.find(self.path, f"{STAGING}/*/{_READY}"):
             self._apply(marker.removesuffix(f"/{_READY}"))
 
     def is_empty(self) -> bool:
@@ -102,14 +102,15 @@ class StoredTable:
             self._commit(rows, _APPEND)
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table with ``rows``, which must not be read from it, and read it back."""
-        self._writer(self._placed(rows)).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Replace the whole table with ``rows``, which may be read from it, and read it back."""
+        with self._files.new_version(self.path) as target:
+            self._writer(self._placed(rows)).parquet(target)
         return self.read()
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or none of them, and read back the added ones. Columns they lack are null."""
-        added_files = self._commit(rows, _APPEND)
-        return self.spark.read.schema(self.schema).parquet(*added_files)
+        added = self._commit(rows, _APPEND)
+        return self.spark.read.schema(self.schema).parquet(*added)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into. They may be read from this table."""
@@ -148,31 +149,27 @@ class StoredTable:
     def _commit(self, rows: DataFrame, action: str) -> list[str]:
         if self._files.is_file(self.path) or self._files.find(self.path, "*.parquet"):
             raise ValueError(f"{self.path} holds a table with another layout; write to a different folder.")
-        with self._files.new_folder(f"{self.path}/{_STAGING}", action) as stage:
+        with self._files.new_folder(f"{self.path}/{STAGING}", action) as stage:
             self._writer(self._placed(rows)).parquet(stage)
             self._files.touch(f"{stage}/{_READY}")
             return self._apply(stage)
 
     def _apply(self, stage: str) -> list[str]:
-        added_files = []
+        added = []
         if stage.endswith(_APPEND):
-            added_files = self._move_in(stage)
+            for partition in self._files.partitions(stage, self._level_names):
+                added += self._move_in(f"{stage}/{partition}", f"{self.path}/{partition}")
         else:
-            self._swap_in(stage)
+            self._files.swap_in(stage, self.path, self._level_names)
         self._files.move(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
-        return added_files
-
-    def _move_in(self, stage: str) -> list[str]:
-        pattern = [*(f"{name}=*" for name in self._level_names), "*.parquet"]
-        sources = self._files.find(stage, "/".join(pattern))
-        targets = ["/".join([self.path, *source.split("/")[-len(pattern) :]]) for source in sources]
+        return added
+
+    def _move_in(self, staged: str, partition: str) -> list[str]:
+        """The paths that the staged files get. A new partition takes one rename, however many files it has."""
+        if not self._files.exists(partition):
+            self._files.move(staged, partition)
+            return [partition]
+        sources = self._files.find(staged, "*.parquet")
+        targets = [f"{partition}/{source.rpartition('/')[2]}" for source in sources]
         self._files.move_all(sources, targets)
         return targets
-
-    def _swap_in(self, stage: str) -> None:
-        kept = f"{self.path}/{_REPLACED}/{stage.rpartition('/')[2]}"
-        for source in self._files.find(stage, "/".join(f"{name}=*" for name in self._level_names)):
-            partition = "/".join(source.split("/")[-len(self.levels) :])
-            if self._files.exists(f"{self.path}/{partition}"):
-                self._files.move(f"{self.path}/{partition}", f"{kept}/{partition}")
-            self._files.move(source, f"{self.path}/{partition}")
