@@ -5,6 +5,8 @@ Each stage takes all that the one before it kept, and all but the last return th
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tidemark.llm.mixing import mix_sources
 from tidemark.llm.pieces import encode_pieces
 from tidemark.llm.quality import judge_quality, train_quality_model
 from tidemark.session import materialize
+from tidemark.sources.outputs import save_once
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -68,11 +71,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet and read again by the next stage."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written as Parquet and read again by the next stage.
+
+    With a ``work_dir`` the results stay there under the stages' names, and a run that was stopped goes on after its
+    last finished stage. Other documents therefore need another ``work_dir``.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = partial(stage, spark, docs, sf_dir)
+        docs = save_once(spark, result, f"{work_dir}/{name}.parquet") if work_dir else materialize(result())
     return docs
 
 

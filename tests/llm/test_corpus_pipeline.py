@@ -8,7 +8,7 @@ import sentencepiece
 
 import corpus_pipeline
 from tests.llm.support import corpus_table, prose, with_clashing_columns, words
-from tests.support import deliver, frame, sorted_tuples, tuples
+from tests.support import Stop, deliver, frame, sorted_tuples, tuples
 from tidemark.llm import jobs
 from tidemark.llm.inputs import read_corpus_table, tokenizer_path
 from tidemark.session import materialize
@@ -69,6 +69,24 @@ def test_each_stage_takes_nulls_repeats_long_texts_and_clashing_columns(spark, t
     assert [row[0] for row in sorted_tuples(result)] == kept
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def halve(spark, docs, sf_dir):
+        started.append(docs.count())
+        if len(started) == 2:
+            raise Stop
+        return docs.where(docs["doc_id"] < started[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    deliver(tmp_path, "documents", frame(spark, zip(range(8)), DOCUMENTS).toArrow())
+    folders = str(tmp_path), str(tmp_path / "work")
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, *folders)
+    assert sorted_tuples(corpus_pipeline.run(spark, *folders).select("doc_id")) == [(0,), (1,)]
+    assert started == [8, 4, 4]
+
+
 def test_an_empty_corpus(spark, sample, tmp_path):
     for name in ("documents", "labels"):
         deliver(tmp_path, name, corpus_table(sample, name)[:0])
