@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,24 @@ _WORD_ENDS = b".,;:!?\n"
 _PROBE = "It's  a PROBE, of 1234 cafe\N{COMBINING ACUTE ACCENT}s;\n\tΟΔΟΣ ΟΔΟΣ 価格 ...   is done?!\n\nyes\n no: 1. "
 
 
+def piece_counts(content: bytes, pre_tokens: Iterable[str]) -> list[int]:
+    """The number of pieces into which the tokenizer file with that ``content`` splits each pre-token."""
+    tokenize = _loaded(content).model.tokenize
+    return [1 if pre_token == _SPECIAL else len(tokenize(pre_token)) for pre_token in pre_tokens]
+
+
 class PreTokenizer:
-    """The steps of one tokenizer. One whose texts cannot be cut between words without changing them is refused."""
+    """The steps of one tokenizer that need no vocabulary, so that it travels to the tasks as a few kilobytes.
+
+    A tokenizer whose texts cannot be cut between words without changing them is refused.
+    """
 
     def __init__(self, content: bytes) -> None:
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        if not self._tokenizer.pre_tokenizer:
+        tokenizer = _loaded(content)
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if not self._pre_tokenizer:
             raise ValueError("This tokenizer has no pre-tokens.")
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        added = tokenizer.get_added_tokens_decoder().values()
         specials = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or _NO_MATCH)
         self._word_ends = np.isin(np.arange(256), list(_WORD_ENDS)) & (len(self._split_one("a,")) == 2)
@@ -42,7 +52,7 @@ class PreTokenizer:
 
         probe = _PROBE + "".join(f"a {special} b{special}c {special.upper()} " for special in specials)
         found = self.split(self.stretches(pa.array([probe]))[0]).flatten().to_pylist()
-        if sum(self.pieces(found)) != len(self._tokenizer.encode(probe, add_special_tokens=False)):
+        if sum(piece_counts(content, found)) != len(tokenizer.encode(probe, add_special_tokens=False)):
             raise ValueError("This tokenizer's pre-tokens cannot be counted one by one.")
 
     def stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -68,13 +78,8 @@ class PreTokenizer:
         places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
         return pa.concat_arrays([plain, others]).take(places)
 
-    def pieces(self, pre_tokens: list[str]) -> list[int]:
-        """The number of pieces of each pre-token."""
-        tokenize = self._tokenizer.model.tokenize
-        return [1 if pre_token == _SPECIAL else len(tokenize(pre_token)) for pre_token in pre_tokens]
-
     def _split_one(self, text: str) -> list[str]:
-        normalizer, pre_tokenize = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        normalizer, pre_tokenize = self._normalizer, self._pre_tokenizer.pre_tokenize_str
         pre_tokens = []
         for part in self._special.split(text):
             pre_tokens += [found for found, _ in pre_tokenize(normalizer.normalize_str(part) if normalizer else part)]
@@ -92,3 +97,12 @@ class PreTokenizer:
             if own and self._split_one(f" {letter}a{letter}{letter}a{letter}") == [f"{opening}{own}a{own}{own}a{own}"]:
                 spellings[ord(letter)] = own
         return spellings | {ord(" "): f"\0{opening}"} if ord("A") in spellings else {}
+
+
+@functools.lru_cache(maxsize=1)
+def _loaded(content: bytes) -> Tokenizer:
+    """The tokenizer for whole texts. A worker process builds its vocabulary once, not once per task."""
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.frames import one_per_id
 from tidemark.llm.inputs import read_bytes
-from tidemark.llm.pre_tokens import PreTokenizer
+from tidemark.llm.pre_tokens import PreTokenizer, piece_counts
 from tidemark.llm.texts import slices_by_length
 from tidemark.operators.keyed import spread_by
-from tidemark.session import materialize
+from tidemark.session import materialize, temporary_setting
 
 # Equal stretches within this much text are pre-tokenised once.
 _SLICE_BYTES = 2 << 20
@@ -31,6 +31,9 @@ _SLICE_BYTES = 2 << 20
 # A pre-token is considered for the broadcast if it is this short, and occurs this often somewhere in this much text.
 _COMMON_BYTES, _COMMON_REPEATS, _COMMON_WITHIN_BYTES = 64, 2, 3 << 20
 
+# Texts reach Python in batches of this size. Both the JVM and the worker hold one, the worker at times two.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 # Frequencies that differ by less than this factor count as equal when the most common pre-tokens are chosen.
 _FREQUENCY_STEP = 1.05
 
@@ -44,17 +47,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     A null text counts as empty. Rows without an id are left out, a repeated id counts once, with the text that sorts
     first, and other columns are ignored.
     """
-    splitter = PreTokenizer(read_bytes(docs.sparkSession, tokenizer_path))
+    tokenizer = read_bytes(docs.sparkSession, tokenizer_path)
+    splitter = PreTokenizer(tokenizer)
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")))
-    common = _with_pieces(_common_pre_tokens(docs, splitter, broadcast_pre_tokens), splitter)
-
-    # All common pre-tokens of a document fold into one row without a pre-token, whose frequency is already in pieces.
-    matched = pre_token_frequencies(docs, splitter).join(F.broadcast(common), "pre_token", "left")
     tokens = F.sum(F.col("frequency") * F.coalesce("pieces", F.lit(1)))
-    if_rare = F.when(F.isnull("pieces"), F.col("pre_token")).alias("pre_token")
-    folded = materialize(matched.groupBy("doc_id", if_rare).agg(tokens.alias("frequency")))
+
+    with temporary_setting(docs.sparkSession, _BATCH_SETTING, str(_BATCH_BYTES)):
+        common = _with_pieces(_common_pre_tokens(docs, splitter, broadcast_pre_tokens), tokenizer)
+        matched = pre_token_frequencies(docs, splitter).join(F.broadcast(common), "pre_token", "left")
+        # A document's common pre-tokens fold into one row without a pre-token, whose frequency is already in pieces.
+        if_rare = F.when(F.isnull("pieces"), F.col("pre_token")).alias("pre_token")
+        folded = materialize(matched.groupBy("doc_id", if_rare).agg(tokens.alias("frequency")))
+
     rare = folded.where(F.col("pre_token").isNotNull())
-    rare = rare.join(_with_pieces(rare.select("pre_token"), splitter), "pre_token")
+    rare = rare.join(_with_pieces(rare.select("pre_token"), tokenizer), "pre_token")
     both = rare.unionByName(folded.where(F.isnull("pre_token")), allowMissingColumns=True)
 
     sizes = docs.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
@@ -98,10 +104,10 @@ def _common_pre_tokens(docs: DataFrame, splitter: PreTokenizer, count: int) -> D
     return levels.where(F.col("level") >= pc.min(fitting).as_py()).select("pre_token")
 
 
-def _with_pieces(pre_tokens: DataFrame, splitter: PreTokenizer) -> DataFrame:
+def _with_pieces(pre_tokens: DataFrame, tokenizer: bytes) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = splitter.pieces(batch["pre_token"].to_numpy(zero_copy_only=False))
+            pieces = piece_counts(tokenizer, batch["pre_token"].to_numpy(zero_copy_only=False))
             yield batch.append_column("pieces", pa.array(pieces, pa.int32()))
 
     return materialize(spread_by(pre_tokens, "pre_token").distinct().mapInArrow(count, "pre_token string, pieces int"))
