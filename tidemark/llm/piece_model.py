@@ -58,9 +58,10 @@ class PieceModel:
             bool(normalizer.get(_SQUEEZE_SPACES, 1)),
         )
 
-    def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches from one word into the next, so that words can be encoded one by one."""
-        return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces if piece.kind == _NORMAL)
+    def fragments(self) -> frozenset[str]:
+        """The characters that are a piece, and the pairs of characters that stand side by side in one."""
+        texts = [piece.text for piece in self.pieces if piece.kind == _NORMAL]
+        return frozenset(text[at : at + 2] for text in texts for at in range(max(len(text) - 1, 1)))
 
     def spellings(self) -> list[bytes]:
         """The UTF-8 bytes that each id stands for. A control piece such as ``<s>`` has none."""
