@@ -46,6 +46,8 @@ class PreTokenizer:
         specials = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, specials)) or _NO_MATCH)
         self._word_ends = np.isin(np.arange(256), list(_WORD_ENDS)) & (len(self._split_one("a,")) == 2)
+        line_ends_word = self._split_one("!\n") == self._split_one("!") + self._split_one("\n")
+        self._gaps = np.isin(np.arange(256), list(b" \n" if line_ends_word else b" "))
         self._spellings = self._letter_spellings()
         letters = "".join(map(chr, self._spellings)).strip()
         self._plain_word = f"^ [{letters}]+$" if letters else _NO_MATCH
@@ -58,11 +60,12 @@ class PreTokenizer:
     def stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut at word ends that no pre-token reaches across, and the row of each stretch."""
         data, offsets = utf8_bytes(texts)
-        byte, before, cuts = data[3:], data[2:-1], np.zeros(len(data) + 1, bool)
-        # White space beyond ASCII has two bytes led by C2, or three led by E1 to E3. No cut follows any such character.
-        after_word = (before > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+        byte, before, lead, cuts = data[3:], data[2:-1], data[:-3], np.zeros(len(data) + 1, bool)
+        # White space beyond ASCII has two bytes led by C2, three led by E1 or E2, or is E3 80 80. No cut follows it.
+        wide_space = (data[1:-2] == 0xC2) | (lead == 0xE1) | (lead == 0xE2) | ((lead == 0xE3) & (before == 0x80))
+        after_word = (before > 0x20) & ~wide_space
         after_letter = (before >= ord("a")) & (before <= ord("z"))
-        cuts[3:-1] = (after_word & (byte == 0x20)) | (after_letter & self._word_ends[byte])
+        cuts[3:-1] = (after_word & self._gaps[byte]) | (after_letter & self._word_ends[byte])
         cuts[offsets] = True
         starts = np.flatnonzero(cuts)
         stretches = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
