@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 import sentencepiece
+from tokenizers import normalizers
 
 from tests.llm.support import (
     ODD_TEXTS,
@@ -122,7 +123,20 @@ def test_the_job_gives_the_ids_of_the_original_library(spark, sample, original):
     encoded = sorted((doc_id, original.encode(text)) for doc_id, text in texts_by_id(sample).items())
     found = jobs.encoded_documents(spark, sample).toArrow()
     assert sorted(tuples(found.drop_columns("parity"))) == [(at, len(ids), True, ids) for at, ids in encoded]
-    assert set(found["parity"].to_pylist()) == {True, None}
+    assert set(found["parity"].to_pylist()) == {True}
+
+
+def test_every_text_with_wrong_ids_fails_the_parity_check(spark, model_path, monkeypatch):
+    sound = PieceModel._normalizer
+
+    # A fault made up for the test: the rebuilt model misreads a letter that none of the probes holds.
+    def faulty(model):
+        return normalizers.Sequence([normalizers.Replace("q", "k"), sound(model)])
+
+    monkeypatch.setattr(PieceModel, "_normalizer", faulty)
+    texts = [f"{word} {number}" for number in range(50) for word in ("quote", "price")]
+    found = tuples(encode_pieces(documents(spark, texts), model_path).select("text", "parity"))
+    assert found == [(text, "q" not in text) for text in texts]
 
 
 def test_odd_and_very_long_texts_make_the_round_trip(spark, model_path, original):

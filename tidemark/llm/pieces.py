@@ -43,13 +43,15 @@ class PieceCodec:
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._spellings, self._dummy_prefix = pa.array(model.spellings(), pa.binary()), b" " * model.dummy_prefix
         self._fragments, self._byte_fallback = model.fragments(), model.byte_fallback
+        # The library is slow at marking spaces, so they reach it marked unless a rule of the model has to see them.
+        self._space = " " if model.character_map or model.squeeze_spaces else MARKER
         if not all(map(self.agrees, _PROBES, self.encode(list(_PROBES)))):
             raise ValueError("The rebuilt tokenizer disagrees with the SentencePiece model.")
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each whole text, without begin or end marks."""
-        parts, ids = [self._parts(text, _PART_CHARACTERS) for text in texts], [np.empty(0, np.int32)]
-        waiting = itertools.chain(*parts)
+        parts = [self._parts(text.replace(" ", self._space), _PART_CHARACTERS) for text in texts]
+        waiting, ids = itertools.chain(*parts), [np.empty(0, np.int32)]
         while batch := list(itertools.islice(waiting, _SLICE_BYTES // _PART_CHARACTERS)):
             leads, led = (self._tokenizer.encode_batch_fast(side, add_special_tokens=False) for side in zip(*batch))
             ids += [np.array(part.ids, np.int32)[len(lead) :] for lead, part in zip(leads, led)]
@@ -95,13 +97,14 @@ class PieceCodec:
         return before.endswith(pair[0]) and around.startswith(before + pair[1])
 
 
-def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2, verify_every: int = 16) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2, verify_every: int = 1) -> DataFrame:
     """``docs`` with the ``ids`` of their whole ``text``, ``n_tokens``, and two checks: ``round_trip`` and ``parity``.
 
     Every text is decoded again. It does not come back if the model normalises it, lacks one of its characters, or if
     it holds the space marker U+2581 itself. A model that fails a parity test with the SentencePiece library is refused.
-    One text in ``verify_every``, chosen by its hash, is tested too, and ``parity`` is null for the others; 1 tests them
-    all, at nearly twice the cost. Each task encodes on ``threads`` threads, so set ``spark.task.cpus`` to match.
+    Every text is tested too: ``parity`` says whether that library gives the same ids. This is nearly half of the cost.
+    A ``verify_every`` above 1 tests only one text in so many, chosen by its hash, and leaves ``parity`` null for the
+    others. Each task encodes on ``threads`` threads, so set ``spark.task.cpus`` to match.
 
     A null text counts as empty and has no ids. Every row is encoded on its own, without a shuffle, so repeated rows
     and null ids pass through, as do other columns unless they have the name of a new one.
